@@ -1,0 +1,48 @@
+"""Small reshaping steps that many operators share."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def named(columns: Mapping[str, object]) -> list[Column]:
+    """Alias each expression or constant with its key."""
+    return [F.lit(column).alias(name) for name, column in columns.items()]
+
+
+def rows_of(rows: Iterable[Mapping[str, object]]) -> Column:
+    """A generator that turns every input row into one output row per mapping."""
+    return F.inline(F.array(*(F.struct(*named(row)) for row in rows)))
+
+
+def evaluate_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like `withColumns`, for costly expressions that later steps filter on.
+
+    Spark pushes a filter beneath a projection by copying the projected expression into every
+    predicate that names it, so a range check would parse the same text three times. Filters stop
+    at a generator, so the results are passed through a one-row one.
+    """
+    return df.withColumns(dict(columns)).selectExpr("inline(array(struct(*)))")
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name; a column that a frame lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def side_by_side(*summaries: DataFrame) -> DataFrame:
+    """Combine one-row summaries that have different column names into one row."""
+    stacked = union_all(summaries)
+    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+
+
+def count_where(df: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """One row that counts, in a single scan, the rows meeting each named condition."""
+    return df.agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
+
+
+def constant_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]]) -> DataFrame:
+    """A few rows of metadata or metrics as a DataFrame, without starting a Python worker."""
+    return spark.range(0, 1, numPartitions=1).select(rows_of(rows))

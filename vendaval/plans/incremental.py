@@ -1,0 +1,224 @@
+"""Keeping the fact table and the marts current without rebuilding them.
+
+For this the fact table is partitioned by order month, and each row also stores:
+
+- `record_hash`, the identity of its raw record, so that no record is merged twice;
+- `load_id`, the number of the merge that added it, so that marts can take in only what is new;
+- `loaded_payment_status` and `loaded_returned`, its values before any later update.
+
+Every job works out what is still missing from what is stored, so none needs to know whether an
+earlier run finished.
+"""
+
+from collections.abc import Sequence
+from datetime import date
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from vendaval.distributed.skew import lookup_join
+from vendaval.functions.dates import month_of
+from vendaval.functions.text import fingerprint
+from vendaval.operators import cleaning, marts, order_status, quarantine
+from vendaval.operators.frames import union_all
+from vendaval.operators.marts import MARTS, MONTHLY_SALES, Mart
+from vendaval.operators.order_status import STATUS_FIELDS
+from vendaval.plans import layers
+from vendaval.plans.concurrent import run_together
+from vendaval.schema import FACT_CLUSTERING, FACT_TABLE, SALES_COLUMNS
+from vendaval.sources.scratch import materialize
+from vendaval.sources.warehouse import Warehouse
+
+FEED_QUARANTINE_TABLE = "quarantine_feed_records"
+UPDATE_LOG_TABLE = "status_update_log"
+SET_ASIDE_TABLE = "quarantine_status_updates"
+
+
+def start_fact(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
+    """Replace the fact table with the rows of staging, in the layout that these jobs maintain."""
+    _mark_marts_outdated(warehouse)
+    return warehouse.replace(
+        FACT_TABLE,
+        _stored_rows(warehouse, cleaning.type_rows(_identified(staging)), load_id=0),
+        partition_by=["order_month"],
+        cluster_by=FACT_CLUSTERING,
+        description=layers.FACT_DESCRIPTION,
+    )
+
+
+def merge_batch(warehouse: Warehouse, messages: DataFrame) -> None:
+    """Add the valid records that the fact table has not seen, and quarantine the invalid ones.
+
+    Only the record hashes of the months in the batch are read, and no stored file is rewritten.
+    """
+    load_id = _last_load(warehouse) + 1
+    inspected = materialize(cleaning.type_rows(_identified(messages), keep_raw=True))
+    rows = _stored_rows(warehouse, inspected, load_id)
+    rejected = quarantine.rejected_records(inspected)
+    steps = [
+        partial(warehouse.append_missing, FACT_TABLE, rows, "record_hash", _in_months(_months(rows))),
+        partial(warehouse.append_missing, FEED_QUARANTINE_TABLE, rejected, "record_hash"),
+    ]
+    run_together(warehouse.spark, steps)
+
+
+def apply_status_updates(warehouse: Warehouse, updates: DataFrame) -> None:
+    """Apply a batch of order updates, rewriting only the months in which a row changes.
+
+    Winners are chosen among all updates logged so far, so an older one that arrives late changes
+    nothing. Unusable updates and those for unknown orders are set aside; the latter also stay in
+    the log and take effect if their order is merged later.
+    """
+    typed = materialize(order_status.type_updates(updates.distinct()))
+    warehouse.append_missing(UPDATE_LOG_TABLE, order_status.usable(typed), "update_id")
+    statuses = _logged_statuses(warehouse, order_status.usable(typed))
+
+    fact = warehouse.read(FACT_TABLE)
+    matches = materialize(
+        lookup_join(fact.select("order_id", "order_month", *STATUS_FIELDS), statuses, ["order_id"])
+        .groupBy("order_id", "order_month")
+        .agg(F.bool_or(_status_differs("new")).alias("changes"))
+    )
+    problem = F.coalesce("problem", F.lit("unknown_order"))
+    known_orders = matches.select("order_id", F.lit(True).alias("is_known")).distinct()
+    set_aside = (
+        lookup_join(typed, known_orders, ["order_id"], "left")
+        .where(F.isnotnull("problem") | F.isnull("is_known"))
+        .select("update_id", "received_at", "changed_at", "raw.*", problem.alias("problem"))
+    )
+    warehouse.append_missing(SET_ASIDE_TABLE, set_aside, "update_id")
+
+    if months := _months(matches.where("changes")):
+        _mark_marts_outdated(warehouse)
+        updated = _with_statuses(fact.where(_in_months(months)), statuses)
+        warehouse.replace_partitions(FACT_TABLE, updated)
+
+
+def was_changed() -> Column:
+    """Whether updates have left a stored fact row with another status or flag than it came with."""
+    return _status_differs("loaded").alias("was_changed")
+
+
+def backfill_month(warehouse: Warehouse, month: date, sources: Sequence[DataFrame]) -> None:
+    """Reload one month of the fact table from raw sources, and its row of the monthly mart."""
+    month = month.replace(day=1)
+    raw = union_all(source.select(*SALES_COLUMNS) for source in sources)
+    records = _identified(raw.where(month_of(cleaning.typed("order_date")) == month))
+    rows = _stored_rows(warehouse, cleaning.type_rows(records), load_id=0)
+    _mark_marts_outdated(warehouse)
+    warehouse.replace_partition(FACT_TABLE, month, rows)
+
+    fact, in_month = warehouse.read(FACT_TABLE), _in_months([month])
+    if warehouse.has(MONTHLY_SALES.name):
+        others = warehouse.read(MONTHLY_SALES.name).where(~in_month)
+        _rewrite_mart(warehouse, MONTHLY_SALES, [others, MONTHLY_SALES.build(fact.where(in_month))])
+    else:
+        layers.store_mart(warehouse, MONTHLY_SALES, fact)
+
+
+def refresh_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Bring the marts up to date and reconcile them; return the groups written, by mart.
+
+    A mart remembers the last load that it covers. Only the orders in later loads are aggregated,
+    and only their groups change. A mart that is missing, or older than a status update or a
+    backfill, is rebuilt instead.
+    """
+    fact, latest = warehouse.read(FACT_TABLE), _last_load(warehouse)
+    covered = {mart.name: warehouse.properties(mart.name).get("last_load") for mart in MARTS}
+    behind = set(covered.values()) - {None, latest}
+    lines_since = {load: _lines_of_orders_since(fact, load) for load in behind}
+
+    def refresh(mart: Mart) -> DataFrame:
+        load = covered[mart.name]
+        if load == latest:
+            return warehouse.read(mart.name).select(*mart.grain).limit(0)
+        if load is None:
+            written = layers.store_mart(warehouse, mart, fact)
+        else:
+            written = _add_to_mart(warehouse, mart, lines_since[load], F.col("load_id") > load)
+        warehouse.set_properties(mart.name, last_load=latest)
+        return written.select(*mart.grain)
+
+    groups = run_together(warehouse.spark, (partial(refresh, mart) for mart in MARTS))
+    layers.assert_reconciled(warehouse)
+    return dict(zip(covered, groups))
+
+
+def _identified(raw: DataFrame) -> DataFrame:
+    return cleaning.distinct_records(raw).withColumn("record_hash", fingerprint(SALES_COLUMNS))
+
+
+def _stored_rows(warehouse: Warehouse, typed: DataFrame, load_id: int) -> DataFrame:
+    """The valid typed records as rows of the fact table, with any logged updates applied."""
+    rows = cleaning.to_fact_rows(typed).withColumns(
+        {
+            "load_id": F.lit(load_id),
+            **{f"loaded_{field}": F.col(field) for field in STATUS_FIELDS},
+            "order_month": month_of("order_date"),
+        }
+    )
+    if not warehouse.has(UPDATE_LOG_TABLE):
+        return rows
+    rows = materialize(rows)
+    return _with_statuses(rows, _logged_statuses(warehouse, rows))
+
+
+def _logged_statuses(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """The winning `new_` status and flag of each order that occurs in `rows`."""
+    orders = materialize(rows.select("order_id").distinct())
+    updates = lookup_join(warehouse.read(UPDATE_LOG_TABLE), orders, ["order_id"], "left_semi")
+    winners = (F.col(field).alias(f"new_{field}") for field in STATUS_FIELDS)
+    return materialize(order_status.current_status(updates).select("order_id", *winners))
+
+
+def _with_statuses(rows: DataFrame, statuses: DataFrame) -> DataFrame:
+    updated = lookup_join(rows, statuses, ["order_id"], "left").withColumns(
+        {field: F.coalesce(f"new_{field}", field) for field in STATUS_FIELDS}
+    )
+    return cleaning.recognize_revenue(updated).select(rows.columns)
+
+
+def _status_differs(prefix: str) -> Column:
+    status, returned = (F.col(field) != F.col(f"{prefix}_{field}") for field in STATUS_FIELDS)
+    return status | returned
+
+
+def _months(rows: DataFrame) -> list[date]:
+    """The order months present, of which the calendar allows only so many."""
+    return [row.order_month for row in rows.select("order_month").distinct().collect()]
+
+
+def _in_months(months: Sequence[date]) -> Column:
+    return F.col("order_month").isin([month.isoformat() for month in months])
+
+
+def _last_load(warehouse: Warehouse) -> int:
+    return warehouse.read(FACT_TABLE).agg(F.max("load_id")).first()[0] or 0
+
+
+def _mark_marts_outdated(warehouse: Warehouse) -> None:
+    """Called before stored rows change, after which adding new loads would no longer suffice."""
+    for mart in MARTS:
+        if warehouse.properties(mart.name).get("last_load") is not None:
+            warehouse.set_properties(mart.name, last_load=None)
+
+
+def _lines_of_orders_since(fact: DataFrame, load_id: int) -> DataFrame:
+    orders = materialize(fact.where(F.col("load_id") > load_id).select("order_id").distinct())
+    unused = ("customer_id", "customer_name", "salesperson", "record_hash")
+    return materialize(lookup_join(fact.drop(*unused), orders, ["order_id"], "left_semi"))
+
+
+def _add_to_mart(warehouse: Warehouse, mart: Mart, lines: DataFrame, is_new: Column) -> DataFrame:
+    grain, stored = list(mart.grain), warehouse.read(mart.name)
+    gains = materialize(marts.sales_added(lines, is_new, grain, mart.measures))
+    touched = union_all([stored.join(gains, grain, "left_semi"), gains])
+    updated = mart.with_ratios(marts.add_up(touched, grain, mart.measures))
+    _rewrite_mart(warehouse, mart, [stored.join(gains, grain, "left_anti"), updated])
+    return gains
+
+
+def _rewrite_mart(warehouse: Warehouse, mart: Mart, parts: Sequence[DataFrame]) -> None:
+    """Replace a mart with rows that partly come from it. A stop midway leaves it to be rebuilt."""
+    warehouse.replace(mart.name, materialize(union_all(parts)), description=mart.description)
