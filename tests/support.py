@@ -1,8 +1,10 @@
 """Builders for small invented tables, and comparisons of results."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +13,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from vendaval.schema import SALES_COLUMNS
+from vendaval.sources.warehouse import Warehouse
 
 INSTANT = pa.timestamp("us", tz="UTC")
 AMOUNT = pa.decimal128(38, 9)
@@ -118,6 +121,35 @@ def values(df: DataFrame, *columns: str) -> list:
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
+def assert_equal_frames(actual: DataFrame, expected: DataFrame) -> None:
+    """`actual` holds exactly the rows of `expected`, in the columns that `expected` has."""
+    assert_same_rows(actual.select(expected.columns).toArrow(), expected.toArrow())
+
+
+def data_files(warehouse: Warehouse, table: str) -> set[Path]:
+    """The table's Parquet files. Every write gives its files new names."""
+    return set(Path(warehouse.path(table).removeprefix("file:")).rglob("*.parquet"))
+
+
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stopping(target: object, method: str, table: str, *, after: bool = False) -> Iterator[None]:
+    """Expect the block to die just before, or just after, `method` is called for `table`."""
+    original = getattr(target, method)
+
+    def interrupted(name, *arguments, **options):
+        result = original(name, *arguments, **options) if after or name != table else None
+        if name == table:
+            raise Stopped("stopped on purpose")
+        return result
+
+    with patch.object(target, method, interrupted), pytest.raises(Exception, match="on purpose"):
+        yield
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in INPUT_SCHEMAS:

@@ -1,6 +1,7 @@
 """From raw text to fact rows: deduplicate, type, validate and add revenue.
 
-Columns beyond the sixteen of a sales export pass through every step unchanged.
+Columns beyond the sixteen of a sales export pass through every step unchanged. The larger
+expressions are cached, since building one takes hundreds of calls into the JVM.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -18,16 +19,20 @@ from vendaval.schema import LINE_MONEY, PAYMENT_STATUSES, SALES_COLUMNS
 Parser = Callable[[Column], Column]
 Rule = Callable[[Column], Column]
 
-PARSERS: Mapping[str, Parser] = dict.fromkeys(SALES_COLUMNS, normalize_text) | {
+CONVERTERS: Mapping[str, Parser] = {
     "order_date": parsing.parse_date,
-    "state": partial(normalize_case, case="upper"),
     "quantity": parsing.parse_integer,
     "unit_price": parsing.parse_money,
     "discount_pct": parsing.parse_percent,
     "shipping_cost": parsing.parse_money,
-    "payment_status": partial(normalize_case, case="lower"),
     "returned": parsing.parse_boolean,
 }
+PARSERS: Mapping[str, Parser] = {
+    **dict.fromkeys(SALES_COLUMNS, normalize_text),
+    "state": partial(normalize_case, case="upper"),
+    "payment_status": partial(normalize_case, case="lower"),
+    **CONVERTERS,
+}
 
 # What the typed value of each column must satisfy in a valid sale. Null satisfies no rule.
 VALIDITY_RULES: Mapping[str, Rule] = {
@@ -79,7 +84,10 @@ def type_rows(
     """
     if keep_raw:
         raw = raw.withColumn("raw", F.struct(*columns))
-    return evaluate_once(raw, {name: typed(name) for name in columns})
+    # In one step, the generated method would outgrow what the JVM compiles and run interpreted.
+    converted = evaluate_once(raw, {name: typed(name) for name in columns if name in CONVERTERS})
+    text = {name: typed(name) for name in columns if name not in CONVERTERS}
+    return evaluate_once(converted, text) if text else converted
 
 
 @cache
@@ -107,6 +115,7 @@ def line_revenue() -> Column:
     return money.net_revenue(F.col("quantity"), F.col("unit_price"), F.col("discount_pct"))
 
 
+@cache
 def is_revenue_eligible() -> Column:
     """Whether a typed row is paid and not returned."""
     return (F.col("payment_status") == "paid") & ~F.col("returned")

@@ -28,7 +28,7 @@ from vendaval.plans import layers
 from vendaval.plans.concurrent import run_together
 from vendaval.schema import FACT_CLUSTERING, FACT_TABLE, SALES_COLUMNS
 from vendaval.sources.scratch import materialize
-from vendaval.sources.warehouse import Warehouse
+from vendaval.sources.warehouse import TableNotReady, Warehouse
 
 FEED_QUARANTINE_TABLE = "quarantine_feed_records"
 UPDATE_LOG_TABLE = "status_update_log"
@@ -47,17 +47,22 @@ def start_fact(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     )
 
 
+def is_started(warehouse: Warehouse) -> bool:
+    """Whether the fact table has the layout of `start_fact`. A full refresh undoes it."""
+    return warehouse.has(FACT_TABLE) and "record_hash" in warehouse.details(FACT_TABLE).columns
+
+
 def merge_batch(warehouse: Warehouse, messages: DataFrame) -> None:
     """Add the valid records that the fact table has not seen, and quarantine the invalid ones.
 
     Only the record hashes of the months in the batch are read, and no stored file is rewritten.
     """
-    load_id = _last_load(warehouse) + 1
+    load_id = _last_load(_fact(warehouse)) + 1
     inspected = materialize(cleaning.type_rows(_identified(messages), keep_raw=True))
     rows = _stored_rows(warehouse, inspected, load_id)
-    rejected = quarantine.rejected_records(inspected)
+    rejected, in_batch_months = quarantine.rejected_records(inspected), _in_months(_months(rows))
     steps = [
-        partial(warehouse.append_missing, FACT_TABLE, rows, "record_hash", _in_months(_months(rows))),
+        partial(warehouse.append_missing, FACT_TABLE, rows, "record_hash", in_batch_months),
         partial(warehouse.append_missing, FEED_QUARANTINE_TABLE, rejected, "record_hash"),
     ]
     run_together(warehouse.spark, steps)
@@ -74,7 +79,7 @@ def apply_status_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     warehouse.append_missing(UPDATE_LOG_TABLE, order_status.usable(typed), "update_id")
     statuses = _logged_statuses(warehouse, order_status.usable(typed))
 
-    fact = warehouse.read(FACT_TABLE)
+    fact = _fact(warehouse)
     matches = materialize(
         lookup_join(fact.select("order_id", "order_month", *STATUS_FIELDS), statuses, ["order_id"])
         .groupBy("order_id", "order_month")
@@ -109,7 +114,7 @@ def backfill_month(warehouse: Warehouse, month: date, sources: Sequence[DataFram
     _mark_marts_outdated(warehouse)
     warehouse.replace_partition(FACT_TABLE, month, rows)
 
-    fact, in_month = warehouse.read(FACT_TABLE), _in_months([month])
+    fact, in_month = _fact(warehouse), _in_months([month])
     if warehouse.has(MONTHLY_SALES.name):
         others = warehouse.read(MONTHLY_SALES.name).where(~in_month)
         _rewrite_mart(warehouse, MONTHLY_SALES, [others, MONTHLY_SALES.build(fact.where(in_month))])
@@ -124,7 +129,8 @@ def refresh_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     and only their groups change. A mart that is missing, or older than a status update or a
     backfill, is rebuilt instead.
     """
-    fact, latest = warehouse.read(FACT_TABLE), _last_load(warehouse)
+    fact = _fact(warehouse)
+    latest = _last_load(fact)
     covered = {mart.name: warehouse.properties(mart.name).get("last_load") for mart in MARTS}
     behind = set(covered.values()) - {None, latest}
     lines_since = {load: _lines_of_orders_since(fact, load) for load in behind}
@@ -145,6 +151,12 @@ def refresh_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     return dict(zip(covered, groups))
 
 
+def _fact(warehouse: Warehouse) -> DataFrame:
+    if not is_started(warehouse):
+        raise TableNotReady(f"{FACT_TABLE} must be built by start_fact before it can be updated")
+    return warehouse.read(FACT_TABLE)
+
+
 def _identified(raw: DataFrame) -> DataFrame:
     return cleaning.distinct_records(raw).withColumn("record_hash", fingerprint(SALES_COLUMNS))
 
@@ -193,8 +205,8 @@ def _in_months(months: Sequence[date]) -> Column:
     return F.col("order_month").isin([month.isoformat() for month in months])
 
 
-def _last_load(warehouse: Warehouse) -> int:
-    return warehouse.read(FACT_TABLE).agg(F.max("load_id")).first()[0] or 0
+def _last_load(fact: DataFrame) -> int:
+    return fact.agg(F.max("load_id")).first()[0] or 0
 
 
 def _mark_marts_outdated(warehouse: Warehouse) -> None:

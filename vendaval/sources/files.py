@@ -13,6 +13,10 @@ class SharedPath:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(location)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The absolute path with its file system, which means the same to every reader."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 

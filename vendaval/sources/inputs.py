@@ -2,8 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vendaval.schema import SALES_COLUMNS
 from vendaval.sources.files import SharedPath, as_glob
 
+MESSAGE_SCHEMAS = {
+    "sales_feed": "message_id bigint, received_at timestamp, source_system string, "
+    + ", ".join(f"{name} string" for name in SALES_COLUMNS),
+    "status_updates": "update_id bigint, received_at timestamp, changed_at timestamp, "
+    "order_id string, payment_status string, returned string",
+}
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table in full."""
@@ -13,12 +21,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read an input table as a stream of its files, those still to arrive included.
-
-    The schema is fixed when the stream is defined, from the files present at that time.
-    """
+    """Read a table of messages as a stream of its files, those still to arrive included."""
     path = _input_path(data_dir, name)
-    reader = spark.readStream.schema(read_input(spark, data_dir, name).schema)
+    reader = spark.readStream.schema(MESSAGE_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(as_glob(path) if SharedPath(spark, path).is_file() else path)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vendaval.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -25,7 +26,7 @@ def materialize(df: DataFrame) -> DataFrame:
     read only the columns they need, and tells the optimizer the real size.
     """
     path = scratch_folder(df.sparkSession, "step")
-    df.write.parquet(path)
+    df.write.option(SUCCESS_MARKER_OPTION, False).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -28,6 +28,10 @@ class TableDetails:
     description: str = ""
     properties: Mapping[str, object] = field(default_factory=dict)
 
+    @property
+    def columns(self) -> list[str]:
+        return [column["name"] for column in self.schema["fields"]]
+
 
 class Warehouse:
     """Plain Parquet tables in `<root>/<table>`, readable by any engine.
@@ -40,7 +44,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = SharedPath(spark, root).qualified()
         self.namespace = namespace
 
     def path(self, name: str) -> str:
@@ -114,8 +118,7 @@ class Warehouse:
         """Make `rows` the whole content of the partition for `value`, even if there are none."""
         details = self._partitioned_details(name)
         (column,) = details.partition_by
-        stored_columns = [stored["name"] for stored in details.schema["fields"]]
-        content = rows.select([stored for stored in stored_columns if stored != column])
+        content = rows.select([stored for stored in details.columns if stored != column])
         _cluster(content, details.cluster_by).write.parquet(
             f"{self.path(name)}/{column}={value}", mode="overwrite"
         )
@@ -210,7 +213,7 @@ def scan_table(spark: SparkSession, name: str, columns: Sequence[str] | None = N
 
 
 def _writer(rows: DataFrame, details: TableDetails) -> DataFrameWriter:
-    content = rows.select([stored["name"] for stored in details.schema["fields"]])
+    content = rows if rows.columns == details.columns else rows.select(details.columns)
     writer = _cluster(content, [*details.partition_by, *details.cluster_by]).write
     return writer.partitionBy(*details.partition_by) if details.partition_by else writer
 

@@ -1,9 +1,11 @@
 """Starting, stopping and resuming a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +14,8 @@ from vendaval.sources.warehouse import BATCH_COLUMN, Warehouse
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_settings_lock = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -36,20 +40,15 @@ class StreamJob:
             .option("checkpointLocation", f"{self.warehouse.root}/_checkpoints/{self.table}")
             .trigger(**trigger)
         )
-        # No message is ever too late, so state only grows and belongs on disk, not on the heap.
-        # A stream copies the session's settings when it starts, so they can be restored at once.
-        settings = self.changes.sparkSession.conf
-        if settings.get(STATE_STORE_SETTING, None):
-            return writer.start()
-        settings.set(STATE_STORE_SETTING, ROCKSDB)
-        try:
+        with _state_on_disk(self.changes.sparkSession):
             return writer.start()
-        finally:
-            settings.unset(STATE_STORE_SETTING)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the `result`."""
         self.start().awaitTermination()
+        if not self.warehouse.has(self.table):
+            # Nothing has ever arrived. The first real batch will replace this empty one.
+            self.write_batch(self.warehouse.spark.createDataFrame([], self.changes.schema), 0)
         return self.result()
 
     def result(self) -> DataFrame:
@@ -64,3 +63,17 @@ class StreamJob:
         values = F.struct(*stored.drop(self.upsert_key, BATCH_COLUMN).columns)
         newest = stored.groupBy(self.upsert_key).agg(F.max_by(values, BATCH_COLUMN).alias("row"))
         return newest.select(self.upsert_key, "row.*")
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that starts in this block RocksDB state, unless the session names a store.
+
+    No message is ever too late, so state only grows and does not belong on the heap. A stream
+    copies the session's settings when it starts, so they can be restored right afterwards.
+    """
+    with _settings_lock, ExitStack() as cleanup:
+        if not spark.conf.get(STATE_STORE_SETTING, None):
+            spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+            cleanup.callback(spark.conf.unset, STATE_STORE_SETTING)
+        yield

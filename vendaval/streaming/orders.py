@@ -25,8 +25,8 @@ def order_status(warehouse: Warehouse, updates: DataFrame) -> StreamJob:
     def write_batch(changed_orders: DataFrame, batch_id: int) -> None:
         warehouse.append_batch(STATUS_TABLE, batch_id, changed_orders)
 
-    distinct_updates = usable(type_updates(updates)).dropDuplicates(["update_id"])
-    return StreamJob(warehouse, STATUS_TABLE, current_status(distinct_updates), write_batch)
+    statuses = current_status(usable(type_updates(updates)).dropDuplicates(["update_id"]))
+    return StreamJob(warehouse, STATUS_TABLE, statuses, write_batch, upsert_key="order_id")
 
 
 def payment_matching(
@@ -75,4 +75,4 @@ def payment_matching(
         matches = waiting.join(paid, "order_id", "left").withColumn("overdue", F.isnull("paid_at"))
         warehouse.append_batch(MATCHES_TABLE, batch_id, matches)
 
-    return StreamJob(warehouse, MATCHES_TABLE, arriving, write_batch)
+    return StreamJob(warehouse, MATCHES_TABLE, arriving, write_batch, upsert_key="order_id")
