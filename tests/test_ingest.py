@@ -72,8 +72,8 @@ def test_loading_by_header_reports_unusual_files_and_keeps_refused_lines(spark,
         *file_lines(4, csv_line(), first=2),
     ]
     ingest.load_by_header(warehouse, archived_lines(frame(spark, "export_lines", lines)))
-    assert warehouse.read(STAGING_TABLE).columns == list(SALES_COLUMNS)
-    assert values(warehouse.read(STAGING_TABLE), "order_id") == ["PED-1", "PED-1"]
+    assert warehouse.read(ingest.BY_HEADER_TABLE).columns == ["file_id", *SALES_COLUMNS]
+    assert values(warehouse.read(ingest.BY_HEADER_TABLE), "order_id") == ["PED-1", "PED-1"]
     layouts = values(warehouse.read(ingest.LAYOUT_TABLE), "file_id", "layout")
     assert layouts == [(2, "rearranged"), (3, "refused"), (4, "refused")]
     problems = values(warehouse.read(ingest.MALFORMED_TABLE), "file_id", "problem")

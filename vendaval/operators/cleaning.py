@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vendaval.functions import money, parsing
 from vendaval.functions.text import normalize_case, normalize_text
-from vendaval.operators.frames import evaluate_once
+from vendaval.operators.frames import evaluate_once, group_identical
 from vendaval.schema import LINE_MONEY, PAYMENT_STATUSES, SALES_COLUMNS
 
 Parser = Callable[[Column], Column]
@@ -61,12 +61,12 @@ def build_fact(raw: DataFrame) -> DataFrame:
 
 def distinct_records(raw: DataFrame) -> DataFrame:
     """The different sales records among the raw rows, whatever else the rows carry."""
-    return raw.select(*SALES_COLUMNS).distinct()
+    return group_identical(raw.select(*SALES_COLUMNS))
 
 
 def dedup_exact(df: DataFrame) -> DataFrame:
     """One row per set of fully identical rows, with the number of `copies`."""
-    return df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
+    return group_identical(df, F.count("*").alias("copies"))
 
 
 @cache

@@ -23,8 +23,7 @@ def archived_lines(export_lines: DataFrame) -> DataFrame:
 
 def parse_by_position(lines: DataFrame) -> DataFrame:
     """Split every line below the header into `fields`, or name its `problem`."""
-    parsed = _split_body(lines)
-    return parsed.withColumn("problem", _line_problem(F.lit(len(SALES_COLUMNS))))
+    return _with_problem(_split_body(lines), _line_problem(F.lit(len(SALES_COLUMNS))))
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
@@ -50,7 +49,7 @@ def parse_by_header(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     parsed = _split_body(lookup_join(lines, usable, ["file_id"], "left"))
     problem = F.when(F.isnull("positions"), "refused_file").otherwise(_line_problem(F.col("width")))
     reordered = F.transform("positions", lambda position: F.try_element_at("fields", position))
-    return parsed.withColumns({"problem": problem, "fields": reordered}).drop("positions", "width")
+    return _with_problem(parsed, problem).withColumn("fields", reordered).drop("positions", "width")
 
 
 def records(parsed: DataFrame) -> DataFrame:
@@ -123,3 +122,9 @@ def _split_body(lines: DataFrame) -> DataFrame:
 def _line_problem(width: Column) -> Column:
     broken = F.when(F.isnull("fields"), "broken_quoting")
     return broken.when(F.size("fields") != width, "wrong_field_count")
+
+
+def _with_problem(parsed: DataFrame, problem: Column) -> DataFrame:
+    """Name each line's problem, and keep its text only if it has one."""
+    text = F.when(F.isnotnull("problem"), F.col("line_text"))
+    return parsed.withColumn("problem", problem).withColumn("line_text", text)

@@ -12,6 +12,7 @@ from vendaval.sources.scratch import materialize, reused
 from vendaval.sources.warehouse import BATCH_COLUMN, Warehouse
 
 MALFORMED_TABLE = "quarantine_malformed_lines"
+BY_HEADER_TABLE = "stg_sales_by_header"
 LAYOUT_TABLE = "nonstandard_export_layouts"
 DELIVERED_TABLE = "stg_sales_delivered"
 LEDGER_TABLE = "delivery_ledger"
@@ -36,20 +37,18 @@ def load_staging(warehouse: Warehouse, folder: str, *, strict: bool = False) ->
 
 
 def load_by_header(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Replace staging with records whose fields are matched to columns by each file's header.
+    """Stage records, with their `file_id`, by matching fields to columns through each header.
 
     Malformed lines and all lines of refused files are quarantined, and files with a header other
-    than the standard one are reported. Returns the records with their `file_id`.
+    than the standard one are reported.
     """
     layouts = materialize(deliveries.file_layouts(lines))
-    parsed = materialize(deliveries.parse_by_header(lines, layouts))
     files = lines.select("file_id").distinct().join(layouts.drop("positions"), "file_id", "left")
     unusual = files.fillna({"layout": "refused"}).where(F.col("layout") != "standard")
-    records = deliveries.records(parsed)
     warehouse.replace(LAYOUT_TABLE, unusual)
-    warehouse.replace(MALFORMED_TABLE, deliveries.malformed_lines(parsed))
-    warehouse.replace(STAGING_TABLE, records.select(*SALES_COLUMNS))
-    return records
+    with reused(deliveries.parse_by_header(lines, layouts)) as parsed:
+        warehouse.replace(MALFORMED_TABLE, deliveries.malformed_lines(parsed))
+        return warehouse.replace(BY_HEADER_TABLE, deliveries.records(parsed))
 
 
 def load_deliveries(warehouse: Warehouse, export_files: DataFrame, lines: DataFrame) -> DataFrame:

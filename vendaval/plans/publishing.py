@@ -2,16 +2,15 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructField
 
 from vendaval.distributed.skew import lookup_join
 from vendaval.functions.dates import month_label, utc_date
 from vendaval.functions.money import money_or_zero
 from vendaval.functions.text import fingerprint
 from vendaval.operators import cleaning
-from vendaval.operators.frames import named
+from vendaval.operators.frames import group_identical, named
 from vendaval.operators.quality import CheckFailed
 from vendaval.plans.concurrent import run_together
 from vendaval.schema import FACT_COLUMNS, FACT_TABLE, SALES_COLUMNS
@@ -43,7 +42,7 @@ def publish_batches(
     replay. Pass complete days; passing one again writes nothing twice. Returns one row per batch.
     """
     batch = F.struct(utc_date("received_at").alias("batch_date"), "source_system").alias("batch")
-    records = feed.select(batch, *SALES_COLUMNS).distinct()
+    records = group_identical(feed.select(batch, *SALES_COLUMNS))
     records = records.withColumn("record_hash", fingerprint(records.columns))
     inspected = materialize(cleaning.type_rows(records, keep_raw=True))
     total, invalid = F.count("*"), F.count_if(~cleaning.is_valid())
@@ -90,8 +89,10 @@ def export_fact(fact: DataFrame, folder: str) -> DataFrame:
     """
     path, fact = f"{folder}/{FACT_TABLE}", fact.select(*FACT_COLUMNS)
     month = month_label(F.col("order_date")).alias("order_month")
+    # The CSV writer would put a zero amount as '0E-9'. This cast never uses an exponent.
+    as_text = [F.col(name).try_cast("string").alias(name) for name in fact.columns]
     (
-        fact.select(*map(_as_plain_text, fact.schema), month)
+        fact.select(*as_text, month)
         .hint("rebalance", "order_month")
         .write.partitionBy("order_month")
         .options(partitionOverwriteMode="static", **CSV_OPTIONS)
@@ -105,11 +106,3 @@ def export_fact(fact: DataFrame, folder: str) -> DataFrame:
     if written != wanted:
         raise CheckFailed(f"The export holds {written}, but the fact table {wanted}")
     return exported
-
-
-def _as_plain_text(column: StructField) -> Column:
-    """Decimals in full, since the CSV writer would put zero as '0E-9'."""
-    if not isinstance(column.dataType, DecimalType):
-        return F.col(column.name)
-    pattern = F.lit("0." + "0" * column.dataType.scale)
-    return F.call_function("format_number", F.col(column.name), pattern).alias(column.name)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from vendaval.operators.frames import union_all
 
-LINES_PER_FILE = 500_000
+LINES_PER_FILE = 100_000
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
