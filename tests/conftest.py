@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
             # Tiny inputs spend their time compiling code and reserving memory.
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.buffer.pageSize": "1m",
         },
     )

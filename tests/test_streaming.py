@@ -5,6 +5,7 @@ import shutil
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -25,7 +26,7 @@ from tests.support import (
 from vendaval.queries.definitions import sql_definition
 from vendaval.sources.inputs import read_input, stream_input
 from vendaval.sources.warehouse import Warehouse
-from vendaval.streaming import loading, orders, totals
+from vendaval.streaming import loading, orders, state, totals
 from vendaval.streaming.job import STATE_STORE_SETTING
 
 FEED, UPDATES, STAGING = "sales_feed", "status_updates", "stg_sales_raw"
@@ -78,11 +79,11 @@ def run_with_a_stop(spark, name: str, data_dir: str, inbox: Path):
 
 @pytest.fixture(scope="module")
 def resumed(spark, awkward_tables, tmp_path_factory):
-    with ThreadPoolExecutor(len(JOBS)) as pool:
-        yield {
-            name: pool.submit(run_with_a_stop, spark, name, awkward_tables, tmp_path_factory.mktemp(name))
-            for name in JOBS
-        }
+    def run(name):
+        return run_with_a_stop(spark, name, awkward_tables, tmp_path_factory.mktemp(name))
+
+    with patch.object(state, "BATCHES_PER_SNAPSHOT", 2), ThreadPoolExecutor(len(JOBS)) as pool:
+        return {name: pool.submit(run, name) for name in JOBS}
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -90,6 +91,16 @@ def test_stream_survives_disorder_and_a_repeated_batch(resumed, awkward_tables,
     assert_same_rows(resumed[name].result(), run_sql(sql_definition(name), awkward_tables))
 
 
+def test_upserts_keep_the_newest_row_across_repeated_batches_and_snapshots(
+    spark, warehouse, monkeypatch
+):
+    monkeypatch.setattr(state, "BATCHES_PER_SNAPSHOT", 2)
+    for batch_id in (0, 1, 1, 2, 2, 3, 4, 5):
+        changed = spark.range(batch_id, batch_id + 2).selectExpr("id", f"{batch_id} AS version")
+        state.upsert(warehouse, "things", batch_id, changed, "id")
+    assert values(state.current_rows(warehouse, "things", "id")) == [(n, min(n, 5)) for n in range(7)]
+
+
 def test_each_landed_file_is_appended_once(warehouse, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()

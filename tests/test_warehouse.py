@@ -79,6 +79,14 @@ def test_a_table_name_cannot_leave_its_folder(warehouse, numbers, name):
         warehouse.replace(name, numbers)
 
 
+def test_a_folder_that_someone_else_made_is_never_replaced(spark, numbers, tmp_path):
+    (tmp_path / "numbers").mkdir()
+    (tmp_path / "numbers" / "notes.txt").write_text("not ours")
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, str(tmp_path)).replace("numbers", numbers)
+    assert (tmp_path / "numbers" / "notes.txt").exists()
+
+
 def test_reclustering_loses_no_row_when_it_stops_with_the_table_gone(warehouse, numbers):
     warehouse.replace("numbers", numbers, partition_by=["part"])
     with stopping(warehouse, "_store_details", "numbers"):

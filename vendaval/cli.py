@@ -28,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.run(options)
-    except (CheckFailed, TableNotReady) as error:
+    except (CheckFailed, TableNotReady, FileExistsError) as error:
         sys.exit(f"vendaval: {error}")
 
 

@@ -1,11 +1,13 @@
 """A many-to-one join in which no single key can overload a task."""
 
 from collections.abc import Mapping, Sequence
+from math import ceil
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vendaval.session import shuffle_partitions
 from vendaval.sources.scratch import materialize
 
 # A key with fewer rows than this is never worth splitting.
@@ -21,24 +23,21 @@ def lookup_join(
 ) -> DataFrame:
     """Join `rows` to a `lookup` that has one row per key, spreading hot keys over many tasks.
 
-    Adaptive execution does not split a skewed join whose other side is an aggregate on the join
-    key, which is what a lookup usually is. So a frequent-items sketch first finds the hot keys,
-    in one pass over the key columns and without a shuffle. Their rows are salted, and only their
-    lookup rows are repeated per salt. The result always equals that of the plain join.
+    A lookup within Spark's broadcast threshold needs no shuffle at all. For a larger one, a
+    frequent-items sketch finds the hot keys in one pass over the key columns. Their rows are
+    salted, and only their lookup rows are repeated per salt. Adaptive execution alone would not
+    do: it leaves a skewed join unsplit when an aggregate on the same key feeds or follows it.
 
-    None of this is needed when the lookup is small enough for Spark to broadcast. Both sides should
-    be stored or materialized: the lookup so that its size is known, `rows` because it is read twice.
+    The result always equals that of the plain join. Both sides should be stored or materialized:
+    the lookup so that its size is known, and `rows` because it may be read twice.
     """
-    if _is_broadcast_size(lookup):
-        return rows.join(lookup, list(keys), how)
-
     key_hash = F.xxhash64(*keys)
-    salts_by_hash = _salts_for_hot_keys(rows.select(key_hash.alias("key_hash")))
-    if not salts_by_hash:
+    hot = {} if _is_broadcast_size(lookup) else _salts_for_hot_keys(rows, key_hash)
+    if not hot:
         return rows.join(lookup, list(keys), how)
 
-    salt_table = F.map_from_arrays(F.lit(list(salts_by_hash)), F.lit(list(salts_by_hash.values())))
-    salts = F.coalesce(F.try_element_at(salt_table, key_hash), F.lit(1))
+    salts_by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    salts = F.when(key_hash.isin(list(hot)), salts_by_hash[key_hash]).otherwise(1)
     # The salt follows from a row's content and input partition, so a retried task repeats it.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -60,9 +59,12 @@ def _is_broadcast_size(df: DataFrame) -> bool:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def _salts_for_hot_keys(hashes: DataFrame) -> dict[int, int]:
-    """How many ways to split each hot key, by its hash. There are at most MAX_HOT_KEYS."""
+def _salts_for_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """How many ways to split each hot key, by its hash. There are at most MAX_HOT_KEYS.
+
+    Pieces are a quarter of an average task, so that a few landing together do no harm.
+    """
     sketch = F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})")
-    hot = hashes.select(F.filter(sketch, lambda key: key["count"] > HOT_KEY_ROWS)).first()[0]
-    most_salts = 4 * int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return {key_hash: min(4 * count // HOT_KEY_ROWS, most_salts) for key_hash, count in hot}
+    total, commonest = rows.select(key_hash.alias("key_hash")).agg(F.count("*"), sketch).first()
+    piece = max(HOT_KEY_ROWS, total / shuffle_partitions(rows.sparkSession)) / 4
+    return {key: ceil(count / piece) for key, count in commonest if count > max(HOT_KEY_ROWS, piece)}

@@ -4,15 +4,16 @@ A trusted load is not spotless, so each rule records the `trusted_share` of valu
 there. A delivery fails a rule only if it breaks it clearly more often than that.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendaval.functions.dates import utc_date
 from vendaval.functions.text import value_shape
 from vendaval.operators import cleaning
-from vendaval.operators.frames import constant_rows, named, union_all
+from vendaval.operators.frames import constant_rows, group_identical, named, rows_of, union_all
 from vendaval.schema import SALES_COLUMNS
 from vendaval.sources.scratch import materialize
 
@@ -33,30 +34,56 @@ MIN_EXCESS_SHARE = 0.05
 FALSE_ALARM_CHANCE = 1e-6
 
 RULE_KEY = ["column_name", "rule_type"]
+DELIVERY_KEY = ["delivery_date", "source_system"]
+
+
+class Rule(NamedTuple):
+    """A row of the rules table.
+
+    The types are 'required' (readable and not blank), 'format' and 'values' (one of `allowed`), and
+    'range' and 'daily_volume' (from `lower_bound` to `upper_bound`).
+    """
+
+    column_name: str
+    rule_type: str
+    allowed: list[str] | None = None
+    lower_bound: float | None = None
+    upper_bound: float | None = None
+    trusted_share: float = 0.0
+
+    def observed(self) -> Column:
+        """What the rule looks at: in a typed row with its `raw` text, or for volume in a day."""
+        if self.rule_type == "daily_volume":
+            return F.col("checked_rows")
+        if self.rule_type == "format":
+            return value_shape(F.col(f"raw.{self.column_name}"))
+        return F.col(self.column_name).cast("double" if self.rule_type == "range" else "string")
+
+    def is_broken(self) -> Column:
+        """Whether the observed value breaks the rule. A missing one breaks only 'required'."""
+        if self.rule_type == "required":
+            return F.isnull(self.column_name)
+        if self.allowed is not None:
+            return self.observed().isin(self.allowed).eqNullSafe(False)
+        return self.observed().between(self.lower_bound, self.upper_bound).eqNullSafe(False)
 
 
 def learn_rules(trusted: DataFrame) -> DataFrame:
-    """Suggest rules from raw sales rows, from fixed-size sketches taken in one scan.
+    """Suggest rules from raw sales rows, without shuffling them.
 
-    The types are 'required' (readable and not blank), 'format' and 'values' (one of `allowed`),
-    and 'range' and 'daily_volume' (from `lower_bound` to `upper_bound`).
+    What is normal is learned from fixed-size sketches of the valid rows, so that common faults do
+    not become allowed. A second scan measures how often all rows break each proposal.
     """
-    most = round(1 / MIN_ALLOWED_SHARE)
-    observed = _observations()
-    sketches = {"rows": F.count("*")}
-    for key in observed:
-        if key.startswith("required"):
-            sketches[key] = F.count(key)
-        elif key.startswith("range"):
-            sketches[key] = F.percentile_approx(key, [RANGE_TAIL, 1 - RANGE_TAIL])
-        else:
-            sketches[key] = F.expr(f"approx_top_k({key}, {most}, {20 * most})")
     typed = cleaning.type_rows(trusted, keep_raw=True)
-    summary = typed.select(named(observed)).agg(*named(sketches)).first()
-
-    column_rules = list(_column_rules(summary)) if summary.rows else []
-    rules = [rule for rule in column_rules if rule["trusted_share"] <= MAX_TRUSTED_SHARE]
-    return constant_rows(trusted.sparkSession, [*rules, _volume_rule(trusted)])
+    proposals = [Rule(name, "required") for name in SALES_COLUMNS]
+    proposals += _propose(cleaning.filter_valid_rows(typed))
+    rows, violations = _count_violations(typed, proposals).first()
+    rules = [
+        rule._replace(trusted_share=broken / rows)
+        for rule, broken in zip(proposals, violations)
+        if rows and broken <= MAX_TRUSTED_SHARE * rows
+    ]
+    return _as_table(trusted.sparkSession, [*rules, _volume_rule(trusted)])
 
 
 def check_deliveries(rules: DataFrame, feed: DataFrame) -> DataFrame:
@@ -64,36 +91,30 @@ def check_deliveries(rules: DataFrame, feed: DataFrame) -> DataFrame:
 
     Volume is checked per day over all senders, whose `source_system` is then '*'.
     """
-    learned = rules.collect()
+    learned = [Rule(*row) for row in rules.select(*Rule._fields).collect()]
     row_rules = [rule for rule in learned if rule.rule_type != "daily_volume"]
-    observed = _observations()
-    violations = [F.count_if(_violates(rule, observed[_key(*rule[:2])])) for rule in row_rules]
-    deliveries = materialize(
-        cleaning.type_rows(feed.distinct(), keep_raw=True)
-        .groupBy(utc_date("received_at").alias("delivery_date"), "source_system")
-        .agg(
-            F.count("*").alias("checked_rows"),
-            F.array(*violations).cast("array<bigint>").alias("violations"),
+    messages = cleaning.type_rows(group_identical(feed), keep_raw=True)
+    messages = messages.withColumn("delivery_date", utc_date("received_at"))
+    deliveries = materialize(_count_violations(messages, row_rules, DELIVERY_KEY))
+
+    results = []
+    if row_rules:
+        per_rule = rows_of(
+            {
+                **_label(rule),
+                "trusted_share": rule.trusted_share,
+                "violating_rows": F.col("violations")[index],
+            }
+            for index, rule in enumerate(row_rules)
         )
-    )
-    by_rule = deliveries.select("*", F.posexplode("violations").alias("rule", "violating_rows"))
-    for field in (*RULE_KEY, "trusted_share"):
-        values = F.lit([rule[field] for rule in row_rules])[F.col("rule")]
-        by_rule = by_rule.withColumn(field, values.cast(rules.schema[field].dataType))
-    results = [by_rule.withColumn("passed", ~_is_clear_excess())]
-
+        results.append(deliveries.select("*", per_rule).withColumn("passed", ~_is_clear_excess()))
     days = deliveries.groupBy("delivery_date").agg(F.sum("checked_rows").alias("checked_rows"))
     for rule in learned:
         if rule.rule_type == "daily_volume":
-            outcome = {
-                "source_system": "*",
-                "column_name": rule.column_name,
-                "rule_type": rule.rule_type,
-                "passed": ~_violates(rule, F.col("checked_rows")).eqNullSafe(True),
-            }
-            results.append(days.select("*", *named(outcome)))
+            outcome = {"violating_rows": F.lit(None).cast("bigint"), "passed": ~rule.is_broken()}
+            results.append(days.select("*", *named({"source_system": "*", **_label(rule), **outcome})))
     return union_all(results).select(
-        "delivery_date", "source_system", *RULE_KEY, "checked_rows", "violating_rows", "passed"
+        *DELIVERY_KEY, *RULE_KEY, "checked_rows", "violating_rows", "passed"
     )
 
 
@@ -111,62 +132,46 @@ def rule_report(rules: DataFrame, checks: DataFrame) -> DataFrame:
     return rules.join(checks.groupBy(RULE_KEY).agg(*named(outcomes)), RULE_KEY, "left")
 
 
-def _key(column_name: str, rule_type: str) -> str:
-    return f"{rule_type}__{column_name}"
+def _propose(valid: DataFrame) -> Iterator[Rule]:
+    candidates = [Rule(name, "format") for name in FORMATTED_COLUMNS]
+    candidates += [Rule(name, "values") for name in CODED_COLUMNS]
+    candidates += [Rule(name, "range") for name in NUMERIC_COLUMNS]
+    most = round(1 / MIN_ALLOWED_SHARE)
 
+    def sketch_of(rule: Rule) -> Column:
+        if rule.rule_type == "range":
+            return F.percentile_approx(rule.observed(), [RANGE_TAIL, 1 - RANGE_TAIL])
+        return F.call_function("approx_top_k", rule.observed(), F.lit(most), F.lit(20 * most))
 
-def _observations() -> dict[str, Column]:
-    """What each possible rule looks at in a typed row that kept its `raw` text."""
-    return {
-        **{_key(name, "required"): F.col(name) for name in SALES_COLUMNS},
-        **{_key(name, "format"): value_shape(F.col(f"raw.{name}")) for name in FORMATTED_COLUMNS},
-        **{_key(name, "values"): F.col(name).cast("string") for name in CODED_COLUMNS},
-        **{_key(name, "range"): F.col(name).cast("double") for name in NUMERIC_COLUMNS},
-    }
+    rows, *sketches = valid.agg(F.count("*"), *map(sketch_of, candidates)).first()
+    for rule, sketch in zip(candidates, sketches):
+        if sketch and rule.rule_type == "range":
+            yield rule._replace(lower_bound=sketch[0], upper_bound=sketch[1])
+        elif sketch:
+            common = {value for value, count in sketch if count >= MIN_ALLOWED_SHARE * rows}
+            yield rule._replace(allowed=sorted(common - {None}))
 
 
-def _column_rules(summary: Row) -> Iterator[dict]:
-    sketches = summary.asDict()
-    rows = sketches.pop("rows")
-    for key, sketch in sketches.items():
-        rule_type, name = key.split("__")
-        if rule_type == "required":
-            yield _rule(name, rule_type, 1 - sketch / rows)
-        elif rule_type == "range":
-            if sketch:
-                yield _rule(name, rule_type, 2 * RANGE_TAIL, bounds=sketch)
-        else:
-            counts = dict(sketch)
-            missing = counts.pop(None, 0)
-            common = {value: n for value, n in counts.items() if n >= MIN_ALLOWED_SHARE * rows}
-            share = max(0.0, 1 - (missing + sum(common.values())) / rows)
-            yield _rule(name, rule_type, share, allowed=sorted(common))
-
-
-def _volume_rule(trusted: DataFrame) -> dict:
+def _volume_rule(trusted: DataFrame) -> Rule:
     days = trusted.groupBy(cleaning.typed("order_date").alias("day")).count().dropna()
     (typical,) = days.agg(F.percentile_approx("count", [0.02, 0.98])).first()
-    bounds = (typical[0] / VOLUME_SLACK, typical[1] * VOLUME_SLACK) if typical else (None, None)
-    return _rule("*", "daily_volume", 0.0, bounds=bounds)
-
-
-def _rule(name: str, rule_type: str, share: float, allowed=None, bounds=(None, None)) -> dict:
-    return {
-        "column_name": name,
-        "rule_type": rule_type,
-        "allowed": F.lit(allowed).cast("array<string>"),
-        "lower_bound": F.lit(bounds[0]).cast("double"),
-        "upper_bound": F.lit(bounds[1]).cast("double"),
-        "trusted_share": share,
-    }
+    bounds = (typical[0] / VOLUME_SLACK, typical[1] * VOLUME_SLACK) if typical else ()
+    return Rule("*", "daily_volume", None, *bounds)
+
+
+def _count_violations(typed: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
+    violations = F.array(*(F.count_if(rule.is_broken()) for rule in rules)).cast("array<bigint>")
+    return typed.groupBy(*by).agg(F.count("*").alias("checked_rows"), violations.alias("violations"))
+
+
+def _as_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
+    optional = {"allowed": "array<string>", "lower_bound": "double", "upper_bound": "double"}
+    table = constant_rows(spark, [rule._asdict() for rule in rules])
+    return table.withColumns({name: F.col(name).cast(kind) for name, kind in optional.items()})
 
 
-def _violates(rule: Row, observed: Column) -> Column:
-    if rule.rule_type == "required":
-        return observed.isNull()
-    if rule.allowed is not None:
-        return observed.isNotNull() & ~observed.isin(rule.allowed)
-    return ~observed.between(rule.lower_bound, rule.upper_bound)
+def _label(rule: Rule) -> dict[str, str]:
+    return {"column_name": rule.column_name, "rule_type": rule.rule_type}
 
 
 def _is_clear_excess() -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vendaval.distributed.skew import lookup_join
 from vendaval.operators.frames import union_all
+from vendaval.session import shuffle_partitions
 from vendaval.sources.scratch import materialize
 
 BLOCK_PRODUCTS = 256
@@ -130,10 +131,9 @@ def _count_pairs(coded: DataFrame, large: DataFrame) -> DataFrame:
     tile = ["order_id", "low", "high"]
     lower = tiles.where(block < partner).select("order_id", block, partner, "products")
     upper = tiles.where(block > partner).select("order_id", partner, block, "products")
-    tasks = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     across = (
         lower.toDF(*tile, "ones")
-        .repartition(tasks, *tile)
+        .repartition(shuffle_partitions(coded.sparkSession), *tile)
         .join(upper.toDF(*tile, "others"), tile)
         .select(F.explode("ones").alias("one"), "others")
         .select("one", F.explode("others").alias("other"))

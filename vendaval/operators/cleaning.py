@@ -5,7 +5,7 @@ expressions are cached, since building one takes hundreds of calls into the JVM.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import cache, partial, reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from vendaval.functions import money, parsing
 from vendaval.functions.text import normalize_case, normalize_text
 from vendaval.operators.frames import evaluate_once, group_identical
 from vendaval.schema import LINE_MONEY, PAYMENT_STATUSES, SALES_COLUMNS
+from vendaval.session import once_per_application
 
 Parser = Callable[[Column], Column]
 Rule = Callable[[Column], Column]
@@ -69,7 +70,7 @@ def dedup_exact(df: DataFrame) -> DataFrame:
     return group_identical(df, F.count("*").alias("copies"))
 
 
-@cache
+@once_per_application
 def typed(name: str) -> Column:
     """The typed value of the raw sales column `name`."""
     return PARSERS[name](F.col(name))
@@ -90,13 +91,13 @@ def type_rows(
     return evaluate_once(converted, text) if text else converted
 
 
-@cache
+@once_per_application
 def passes(name: str) -> Column:
     """Whether the typed column `name` satisfies its validity rule; never null."""
     return VALIDITY_RULES[name](F.col(name)).eqNullSafe(True)
 
 
-@cache
+@once_per_application
 def is_valid() -> Column:
     """Whether a typed row satisfies every validity rule; never null."""
     return reduce(and_, map(passes, VALIDITY_RULES))
@@ -109,13 +110,13 @@ def filter_valid_rows(rows: DataFrame, rules: Mapping[str, Rule] | None = None)
     return rows.where(reduce(and_, (rule(F.col(name)) for name, rule in rules.items())))
 
 
-@cache
+@once_per_application
 def line_revenue() -> Column:
     """The net revenue of a valid typed row. Shipping is not revenue."""
     return money.net_revenue(F.col("quantity"), F.col("unit_price"), F.col("discount_pct"))
 
 
-@cache
+@once_per_application
 def is_revenue_eligible() -> Column:
     """Whether a typed row is paid and not returned."""
     return (F.col("payment_status") == "paid") & ~F.col("returned")

@@ -8,6 +8,7 @@ from vendaval.distributed.skew import with_group_totals
 from vendaval.functions.money import money_sum
 from vendaval.functions.text import fold_spelling
 from vendaval.operators.customers import identified_sales
+from vendaval.session import shuffle_partitions
 from vendaval.sources.scratch import materialize
 
 DIMENSIONS = ("region", "channel", "product_category", "product_name", "salesperson")
@@ -54,8 +55,8 @@ def product_spellings(fact: DataFrame) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
     texts = names.select("node", F.lower("product_name").alias("text"))
-    tasks = max(names.sparkSession.sparkContext.defaultParallelism, len(names.inputFiles()))
-    edges = edges_from_shared_keys(_edit_patterns(texts.repartition(tasks)), ["forward", "backward"])
+    patterns = _edit_patterns(texts.repartition(shuffle_partitions(fact.sparkSession)))
+    edges = edges_from_shared_keys(patterns, ["forward", "backward"])
     totals = {"canonical_name": _most_used("product_name"), **_cluster_totals()}
     return with_group_totals(_with_component(names, edges), ["component"], totals).select(
         "product_name", "fact_rows", *totals

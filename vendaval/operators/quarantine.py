@@ -1,7 +1,5 @@
 """The rows that cleaning drops: why they fail, and which of them can be recovered."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +8,7 @@ from vendaval.operators import cleaning
 from vendaval.operators.cleaning import VALIDITY_RULES
 from vendaval.operators.frames import constant_rows, named, rows_of, union_all
 from vendaval.schema import SALES_COLUMNS
+from vendaval.session import once_per_application
 
 # Unambiguous slips in trimmed raw text, as a pattern and its replacement per column.
 REPAIRS = {
@@ -69,7 +68,7 @@ def inspect_repaired(rejected: DataFrame) -> DataFrame:
     return cleaning.type_rows(delivered.withColumns(repaired))
 
 
-@cache
+@once_per_application
 def _failed_rules() -> Column:
     failed = F.array(*(F.when(~cleaning.passes(name), name) for name in VALIDITY_RULES))
     return F.array_compact(failed).alias("failed_rules")

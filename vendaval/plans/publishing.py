@@ -13,12 +13,14 @@ from vendaval.operators import cleaning
 from vendaval.operators.frames import group_identical, named
 from vendaval.operators.quality import CheckFailed
 from vendaval.plans.concurrent import run_together
-from vendaval.schema import FACT_COLUMNS, FACT_TABLE, SALES_COLUMNS
+from vendaval.schema import FACT_COLUMNS, SALES_COLUMNS
+from vendaval.sources.files import claim_subfolder
 from vendaval.sources.scratch import materialize
 from vendaval.sources.warehouse import Warehouse
 
 PUBLISHED_TABLE = "published_sales"
 HELD_TABLE = "held_batches"
+EXPORT_FOLDER = "fact_sales_csv"
 BATCH_KEY = ("batch_date", "source_system")
 
 # RFC 4180 quoting, with padding and line breaks inside fields left as they are.
@@ -82,12 +84,13 @@ def publish_batches(
 
 
 def export_fact(fact: DataFrame, folder: str) -> DataFrame:
-    """Write the fact as CSV under `<folder>/fact_sales_clean/order_month=<yyyy-MM>/`.
+    """Write the fact as CSV under `<folder>/fact_sales_csv/order_month=<yyyy-MM>/`.
 
     An earlier export is replaced; nothing else in `folder` is touched. The files are read back,
     checked against the fact's row count and revenue, and returned.
     """
-    path, fact = f"{folder}/{FACT_TABLE}", fact.select(*FACT_COLUMNS)
+    spark, fact = fact.sparkSession, fact.select(*FACT_COLUMNS)
+    path = claim_subfolder(spark, folder, EXPORT_FOLDER)
     month = month_label(F.col("order_date")).alias("order_month")
     # The CSV writer would put a zero amount as '0E-9'. This cast never uses an exponent.
     as_text = [F.col(name).try_cast("string").alias(name) for name in fact.columns]
@@ -98,7 +101,7 @@ def export_fact(fact: DataFrame, folder: str) -> DataFrame:
         .options(partitionOverwriteMode="static", **CSV_OPTIONS)
         .csv(path, mode="overwrite")
     )
-    reader = fact.sparkSession.read.options(mode="FAILFAST", recursiveFileLookup=True, **CSV_OPTIONS)
+    reader = spark.read.options(mode="FAILFAST", recursiveFileLookup=True, **CSV_OPTIONS)
     exported = reader.schema(fact.schema).csv(path)
 
     totals = (F.count("*").alias("rows"), F.sum("net_revenue").alias("net_revenue"))

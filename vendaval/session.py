@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -27,3 +29,17 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Asking for it explicitly stops Spark from merging partitions that are small but hold much work.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def once_per_application(function: Callable) -> Callable:
+    """Cache results for the running Spark application only, since they refer into its JVM."""
+    cached = cache(lambda context, *arguments: function(*arguments))
+    return wraps(function)(lambda *arguments: cached(SparkContext.getOrCreate(), *arguments))

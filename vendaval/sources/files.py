@@ -45,6 +45,19 @@ class SharedPath:
         self._file_system.deleteOnExit(self._path)
 
 
+def claim_subfolder(spark: SparkSession, folder: str, name: str) -> str:
+    """Reserve `<folder>/<name>` for output that later writes will replace, and return its path.
+
+    A path that exists without having been claimed belongs to someone else, so it is refused.
+    """
+    path, claim = f"{folder}/{name}", SharedPath(spark, f"{folder}/_claimed/{name}")
+    if not claim.exists():
+        if SharedPath(spark, path).exists():
+            raise FileExistsError(f"{path} was not written by this library and is left alone")
+        claim.write_text("")
+    return path
+
+
 def as_glob(file_path: str) -> str:
     """A pattern that matches exactly one file, for readers that take only folders or patterns."""
     return re.sub(r"[^/]+$", r"{\g<0>}", file_path)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from vendaval.operators.frames import union_all
+from vendaval.session import shuffle_partitions
 
 LINES_PER_FILE = 100_000
 
@@ -54,7 +55,7 @@ def restore_deliveries(
     (
         union_all([headers.fillna({"line_text": ""}), lines.where(~is_header)])
         .withColumn("delivery", F.concat_ws("_", "file_id", "part"))
-        .repartition("delivery")
+        .repartition(shuffle_partitions(lines.sparkSession), "delivery")
         .sortWithinPartitions("delivery", F.asc_nulls_first("line_no"))
         .select("delivery", "line_text")
         .write.partitionBy("delivery")

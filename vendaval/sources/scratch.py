@@ -3,11 +3,11 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vendaval.session import once_per_application
 from vendaval.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -16,7 +16,7 @@ SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's scratch area, which is removed when it ends."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{purpose}-{uuid4().hex[:12]}"
+    return f"{_application_folder(_shared_folder(spark))}/{purpose}-{uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -48,8 +48,8 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-@cache
-def _application_folder(spark: SparkSession, shared_folder: str) -> str:
+@once_per_application
+def _application_folder(shared_folder: str) -> str:
     folder = f"{shared_folder}/vendaval-{uuid4().hex}"
-    SharedPath(spark, folder).make_temporary_folder()
+    SharedPath(SparkSession.active(), folder).make_temporary_folder()
     return folder

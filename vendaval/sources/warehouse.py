@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vendaval.sources.files import SharedPath
+from vendaval.sources.files import SharedPath, claim_subfolder
 
 DETAILS_FILE = "_table.json"
 BATCH_COLUMN = "batch_id"
@@ -52,6 +52,12 @@ class Warehouse:
             raise ValueError(f"Not a table name: {name!r}")
         return f"{self.root}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The table's path, once it is certain that no one else's files lie there."""
+        path = self.path(name)
+        claim_subfolder(self.spark, self.root, name)
+        return path
+
     def qualified_name(self, name: str) -> str:
         if not self.namespace:
             raise ValueError(f"The warehouse in {self.root} has no catalog namespace")
@@ -100,7 +106,7 @@ class Warehouse:
         """
         details = TableDetails(rows.schema.jsonValue(), partition_by, cluster_by, description)
         _writer(rows, details).option("partitionOverwriteMode", "static").parquet(
-            self.path(name), mode="overwrite"
+            self.claim(name), mode="overwrite"
         )
         self._store_details(name, details)
         self._register(name, details)
@@ -161,6 +167,7 @@ class Warehouse:
     ) -> None:
         """Create an empty table, to be filled piece by piece, unless it exists."""
         if not self.has(name):
+            self.claim(name)
             details = TableDetails(schema.jsonValue(), partition_by, cluster_by)
             self._store_details(name, details)
             self._register(name, details)

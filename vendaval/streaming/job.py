@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vendaval.sources.warehouse import BATCH_COLUMN, Warehouse
+from vendaval.streaming.state import current_rows
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -52,17 +52,10 @@ class StreamJob:
         return self.result()
 
     def result(self) -> DataFrame:
-        """The table as of the last batch written.
-
-        A table with an `upsert_key` is too large to rewrite for each batch. Batches append the rows
-        that they change, and the newest row per key is chosen here.
-        """
-        stored = self.warehouse.read(self.table)
-        if self.upsert_key is None:
-            return stored.drop(BATCH_COLUMN)
-        values = F.struct(*stored.drop(self.upsert_key, BATCH_COLUMN).columns)
-        newest = stored.groupBy(self.upsert_key).agg(F.max_by(values, BATCH_COLUMN).alias("row"))
-        return newest.select(self.upsert_key, "row.*")
+        """The table as of the last batch written."""
+        if self.upsert_key:
+            return current_rows(self.warehouse, self.table, self.upsert_key)
+        return self.warehouse.read(self.table).drop(BATCH_COLUMN)
 
 
 @contextmanager

@@ -10,20 +10,21 @@ from vendaval.functions.dates import elapsed_between
 from vendaval.operators import cleaning
 from vendaval.operators.frames import union_all
 from vendaval.operators.order_status import current_status, type_updates, usable
-from vendaval.sources.scratch import materialize
 from vendaval.sources.warehouse import BATCH_COLUMN, Warehouse
 from vendaval.streaming.job import StreamJob
+from vendaval.streaming.state import upsert
 
 STATUS_TABLE = "live_order_status"
 MATCHES_TABLE = "live_payment_matches"
 EVENTS_TABLE = "live_payment_events"
+WAITING_TABLE = "live_payment_batch_orders"
 
 
 def order_status(warehouse: Warehouse, updates: DataFrame) -> StreamJob:
     """Keep each order's current payment status and return flag, whatever order updates come in."""
 
     def write_batch(changed_orders: DataFrame, batch_id: int) -> None:
-        warehouse.append_batch(STATUS_TABLE, batch_id, changed_orders)
+        upsert(warehouse, STATUS_TABLE, batch_id, changed_orders, "order_id")
 
     statuses = current_status(usable(type_updates(updates)).dropDuplicates(["update_id"]))
     return StreamJob(warehouse, STATUS_TABLE, statuses, write_batch, upsert_key="order_id")
@@ -59,12 +60,8 @@ def payment_matching(
 
         events = warehouse.read(EVENTS_TABLE)
         touched = events.where(F.col(BATCH_COLUMN) == batch_id).select("order_id").distinct()
-        waiting = materialize(
-            events.where(F.isnotnull("pending_since"))
-            .join(touched, "order_id", "left_semi")
-            .groupBy("order_id")
-            .agg(first_pending)
-        )
+        notices = events.where(F.isnotnull("pending_since")).join(touched, "order_id", "left_semi")
+        waiting = warehouse.replace(WAITING_TABLE, notices.groupBy("order_id").agg(first_pending))
         all_payments = events.select("order_id", "paid_at").dropna()
         paid = (
             lookup_join(all_payments, waiting, ["order_id"])
@@ -73,6 +70,6 @@ def payment_matching(
             .agg(F.min("paid_at").alias("paid_at"))
         )
         matches = waiting.join(paid, "order_id", "left").withColumn("overdue", F.isnull("paid_at"))
-        warehouse.append_batch(MATCHES_TABLE, batch_id, matches)
+        upsert(warehouse, MATCHES_TABLE, batch_id, matches, "order_id")
 
     return StreamJob(warehouse, MATCHES_TABLE, arriving, write_batch, upsert_key="order_id")
