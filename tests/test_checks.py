@@ -53,7 +53,8 @@ def test_checklist_passes_a_sound_fact_and_counts_each_fault_of_a_damaged_one(ra
     raw_counts = profiling.duplicate_counts(raw)
     assert values(quality.checklist(raw_counts, fact, COUNTS), "validation_status") == ["PASS"] * 6
     broken = damaged(fact, order_id=None, order_date=None, quantity=None, shipping_cost=-1)
-    failed = failures(quality.checklist(raw_counts, broken, COUNTS), "validation_name", "actual_value")
+    checks = quality.checklist(raw_counts, broken, COUNTS)
+    failed = failures(checks, "validation_name", "actual_value")
     assert failed == [("invalid_numeric_values", "2"), ("null_required_fields", "2")]
 
 
@@ -92,7 +93,8 @@ def test_a_category_missing_from_the_mart_shows_only_in_a_full_comparison(fact,
 
 def test_differing_mart_rows_are_located(fact, stored):
     mart = damaged(stored[PRODUCT_SALES.name], quantity_sold=2).where("product_category != 'Casa'")
-    found = reconciliation.differing_rows(PRODUCT_SALES, mart, fact.where("product_category != 'Moda'"))
+    newer_fact = fact.where("product_category != 'Moda'")
+    found = reconciliation.differing_rows(PRODUCT_SALES, mart, newer_fact)
     assert values(found, "product_category", "finding", "difference") == [
         ("Casa", "missing", -100),
         ("Moda", "orphan", 100),

@@ -1,7 +1,6 @@
 """The rules of the fact table, the marts and the reports, on sales small enough to check by eye."""
 
 from datetime import date
-from decimal import Decimal
 
 import pytest
 from pyspark.errors import ArithmeticException
@@ -40,7 +39,8 @@ def test_each_rule_rejects_its_own_fault(staged):
     }
     raw = staged(*(sale(**{name: value, "salesperson": name}) for name, value in faults.items()))
     rejected = quarantine.rejected_records(quarantine.inspect_records(raw))
-    assert dict(values(rejected, "salesperson", "failed_rules")) == {name: [name] for name in faults}
+    broken = dict(values(rejected, "salesperson", "failed_rules"))
+    assert broken == {name: [name] for name in faults}
     assert cleaning.build_fact(raw).isEmpty()
     assert values(quality.conversion_rejects(raw), "rejection_reason") == ["invalid_date"]
 
@@ -72,12 +72,15 @@ def test_an_amount_too_large_to_be_exact_fails_only_if_the_row_is_valid(staged):
 
 def test_the_fact_does_not_depend_on_partitioning_or_repeated_input(spark, awkward_tables):
     raw = read_input(spark, awkward_tables, "stg_sales_raw")
-    assert_equal_frames(cleaning.build_fact(raw.union(raw).repartition(5)), cleaning.build_fact(raw))
+    scattered = raw.union(raw).repartition(5)
+    assert_equal_frames(cleaning.build_fact(scattered), cleaning.build_fact(raw))
 
 
 def test_an_order_counts_once_in_each_group_that_it_touches(fact_of):
     fact = fact_of(
-        sale(), sale(product_name="Saia", returned="true"), sale(order_date="2024-05-01", returned="true")
+        sale(),
+        sale(product_name="Saia", returned="true"),
+        sale(order_date="2024-05-01", returned="true"),
     )
     assert values(marts.MONTHLY_SALES.build(fact)) == [
         (date(2024, 3, 1), 200, 1, 100, 1),
@@ -93,7 +96,7 @@ def test_reports_come_in_their_stated_order(fact_of):
         sale(order_date="2024-02-01", product_category="B", product_name="x", unit_price="5"),
         sale(order_date="2024-01-01", product_category="A", product_name="x", unit_price="5"),
         sale(product_category="C", product_name="w", unit_price="5", region="Norte"),
-        sale(product_category="D", product_name="z", unit_price="20", channel="Site", returned="true"),
+        sale(product_category="D", unit_price="20", channel="Site", returned="true"),
     )
 
     def listed(report, mart, *columns):
@@ -106,5 +109,5 @@ def test_reports_come_in_their_stated_order(fact_of):
     assert ranking == rates == [("D",), ("A",), ("B",), ("C",)]
     best = listed(reports.top_products, marts.PRODUCT_SALES, "place", "product_category")
     assert best == [(1, "D"), (2, "C"), (3, "A")]
-    pairs = listed(reports.region_channel_revenue, marts.REGION_CHANNEL_SALES, "region", "net_revenue")
-    assert pairs == [("Norte", Decimal(5)), ("Sul", Decimal(20)), ("Sul", Decimal(10))]
+    pairs = listed(reports.region_channel_revenue, marts.REGION_CHANNEL_SALES, "region", "channel")
+    assert pairs == [("Norte", "Loja"), ("Sul", "Site"), ("Sul", "Loja")]

@@ -119,7 +119,8 @@ def test_money_ignores_letters_and_takes_any_comma_as_the_decimal_mark(spark):
 
 
 def test_percentages(spark):
-    examples = dict.fromkeys(["0.10", "0,10", "10%"], "0.1") | dict.fromkeys(["5 %", "5e-2"], "0.05")
+    examples = dict.fromkeys(["0.10", "0,10", "10%"], "0.1")
+    examples |= dict.fromkeys(["5 %", "5e-2"], "0.05")
     examples |= {"150%": "1.5", "-5%": "-0.05", "5,5%": "0.55", "10": "10", "0.0000000495%": "1e-9"}
     examples |= dict.fromkeys(["%", "", "5d", "NaN", None])
     assert_maps(spark, parsing.parse_percent, decimals(examples))

@@ -114,7 +114,8 @@ def test_marts_recover_from_a_stop_and_follow_status_updates(started, staged):
 def test_backfill_replaces_one_month_even_after_a_stop(started, staged):
     layers.store_marts(started, [MONTHLY_SALES])
     untouched = april_files(started)
-    sources = [staged(*STAGED), staged(STAGED[0], sale(order_id="3"), sale(order_date="2024-04-01"))]
+    feed = staged(STAGED[0], sale(order_id="3"), sale(order_date="2024-04-01"))
+    sources = [staged(*STAGED), feed]
     with stopping(started, "_store_details", MONTHLY_SALES.name):
         incremental.backfill_month(started, MARCH, sources)
     for _ in range(2):

@@ -4,7 +4,16 @@ import gzip
 
 import pytest
 
-from tests.support import HEADER, csv_line, data_files, delivery, file_lines, frame, stopping, values
+from tests.support import (
+    HEADER,
+    csv_line,
+    data_files,
+    delivery,
+    file_lines,
+    frame,
+    stopping,
+    values,
+)
 from vendaval.operators.deliveries import archived_lines
 from vendaval.operators.quality import CheckFailed
 from vendaval.plans import ingest
@@ -45,7 +54,8 @@ def test_malformed_lines_are_quarantined_or_fail_a_strict_load(warehouse, folder
 
 def test_a_file_read_in_many_splits_loses_only_its_header(spark, warehouse, folder):
     orders = [f"{number:04}" for number in range(500)]
-    (folder / "a.csv").write_bytes("\n".join([HEADER, *(csv_line(order_id=o) for o in orders)]).encode())
+    lines = [HEADER, *(csv_line(order_id=order) for order in orders)]
+    (folder / "a.csv").write_bytes("\n".join(lines).encode())
     spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
     try:
         assert values(ingest.load_staging(warehouse, str(folder)), "order_id") == orders

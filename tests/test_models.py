@@ -1,4 +1,4 @@
-"""Models, judged on data that they did not learn from and with measures computed apart from them."""
+"""Models, judged on data that they did not learn from and by measures computed here."""
 
 from datetime import timedelta
 
@@ -94,7 +94,8 @@ def test_recommendations_are_new_products_and_beat_best_sellers(spark, data_dir,
     sales = fact[fact.customer_id.notna() & (fact.customer_id != WALK_IN_CUSTOMER)]
     past, future = sales[sales.order_date < CUTOFF], sales[sales.order_date >= CUTOFF]
     owned, later, advised = (
-        rows.groupby("customer_id").product_name.agg(set).to_dict() for rows in (past, future, advice)
+        rows.groupby("customer_id").product_name.agg(set).to_dict()
+        for rows in (past, future, advice)
     )
     buyers = past.groupby("product_name").customer_id.nunique().to_dict()
     popular = sorted(buyers, key=lambda name: (-buyers[name], name))
@@ -145,7 +146,8 @@ def test_learned_rules_pass_ordinary_deliveries_and_catch_each_kind_of_break(spa
         "2025-01-04": sales(100, unit_price="10000.00"),
         "2025-01-05": sales(5),
     }
-    feed = [message(n, day, **row) for day, rows in deliveries.items() for n, row in enumerate(rows)]
+    sent = [(day, record) for day, records in deliveries.items() for record in records]
+    feed = [message(number, day, **record) for number, (day, record) in enumerate(sent)]
     rules = validation_rules.learn_rules(staged(*sales(100)))
     checks = validation_rules.check_deliveries(rules, frame(spark, "sales_feed", feed))
     failed = checks.where("NOT passed").select(F.day("delivery_date"), *validation_rules.RULE_KEY)

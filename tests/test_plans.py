@@ -47,7 +47,8 @@ def test_only_needed_columns_are_read(explain):
 
 
 def test_validation_does_not_parse_the_text_again(explain):
-    assert explain("filter_valid_rows").count("regexp_") == explain("type_sales_rows").count("regexp_")
+    typed, validated = explain("type_sales_rows"), explain("filter_valid_rows")
+    assert validated.count("regexp_") == typed.count("regexp_")
 
 
 def test_top_rows_are_cut_before_the_shuffle(explain):

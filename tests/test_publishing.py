@@ -1,6 +1,7 @@
 """Gated publishing, the CSV export and the quarantine."""
 
 import csv
+import random
 
 import pytest
 
@@ -41,6 +42,15 @@ def test_export_is_plain_csv_and_replaces_only_an_earlier_export(fact_of, tmp_pa
     assert written == [name, "0.000000001", "0.000000000", ""]
 
 
+def test_any_text_survives_the_export(fact_of, tmp_path):
+    dice = random.Random(6)
+    # Made-up text from the characters that CSV readers and writers treat specially.
+    troublemakers = '"",,\\#\n\r\t\0\x01\x1a\x85\u2028\ufeff\uffff aé😀'
+    texts = ["".join(dice.choices(troublemakers, k=dice.randint(1, 6))) for _ in range(3000)]
+    fact = fact_of(*(sale(order_id=text, customer_name=text, salesperson=text) for text in texts))
+    assert_equal_frames(publishing.export_fact(fact, str(tmp_path)), fact)
+
+
 def test_repair_keeps_what_it_cannot_fix_as_delivered(warehouse, staged):
     fixable = sale(order_date=" 05/03/2024", quantity="2,0", payment_status="CANCELED")
     hopeless = sale(order_date="05/03/2024", quantity="2.5")
@@ -54,6 +64,10 @@ def test_repair_keeps_what_it_cannot_fix_as_delivered(warehouse, staged):
 
 def test_a_row_lost_on_the_way_to_quarantine_is_noticed(warehouse, staged, monkeypatch):
     complete = quarantine.rejected_records
-    monkeypatch.setattr(quarantine, "rejected_records", lambda df: complete(df).where("quantity = '0'"))
+
+    def incomplete(inspected):
+        return complete(inspected).where("quantity = '0'")
+
+    monkeypatch.setattr(quarantine, "rejected_records", incomplete)
     with pytest.raises(CheckFailed, match="Staging has 3 rows"):
         rejects.store_quarantine(warehouse, staged(sale(), sale(quantity="0"), sale(quantity="x")))

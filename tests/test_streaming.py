@@ -98,7 +98,8 @@ def test_upserts_keep_the_newest_row_across_repeated_batches_and_snapshots(
     for batch_id in (0, 1, 1, 2, 2, 3, 4, 5):
         changed = spark.range(batch_id, batch_id + 2).selectExpr("id", f"{batch_id} AS version")
         state.upsert(warehouse, "things", batch_id, changed, "id")
-    assert values(state.current_rows(warehouse, "things", "id")) == [(n, min(n, 5)) for n in range(7)]
+    current = state.current_rows(warehouse, "things", "id")
+    assert values(current) == [(n, min(n, 5)) for n in range(7)]
 
 
 def test_each_landed_file_is_appended_once(warehouse, tmp_path):
@@ -106,7 +107,7 @@ def test_each_landed_file_is_appended_once(warehouse, tmp_path):
     folder.mkdir()
 
     def land(name: str) -> None:
-        (folder / name).write_text(f"{HEADER}\n{csv_line(order_id=name)}\ncut off", encoding="utf-8")
+        (folder / name).write_bytes(f"{HEADER}\n{csv_line(order_id=name)}\ncut off".encode())
 
     job = loading.ingest_csv(warehouse, str(folder), files_per_batch=1)
     assert job.catch_up().isEmpty()
@@ -128,7 +129,8 @@ def test_a_running_stream_rewrites_only_changed_months_and_keeps_state_on_disk(
     try:
         query.processAllAvailable()
         march = data_files(warehouse, job.table)
-        deliver(tmp_path, FEED, 1, arrow_table(FEED, [message(2), message(3, order_date="2024-4-1")]))
+        replay_and_april = [message(2), message(3, order_date="2024-04-01")]
+        deliver(tmp_path, FEED, 1, arrow_table(FEED, replay_and_april))
         query.processAllAvailable()
         metrics = query.recentProgress[0].stateOperators[0].customMetrics
     finally:

@@ -26,7 +26,9 @@ def catalogued(spark, tmp_path):
     spark.sql("DROP DATABASE IF EXISTS shop CASCADE")
 
 
-def test_fact_replaces_a_partitioned_table_and_is_clustered(spark, catalogued, numbers, awkward_tables):
+def test_fact_replaces_a_partitioned_table_and_is_clustered(
+    spark, catalogued, numbers, awkward_tables
+):
     catalogued.replace(FACT_TABLE, numbers, partition_by=["part"])
     fact = layers.store_fact(catalogued, read_input(spark, awkward_tables, "stg_sales_raw"))
 
@@ -62,7 +64,8 @@ def test_a_table_whose_rewrite_failed_is_not_read(warehouse, numbers):
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(warehouse, numbers):
-    assert warehouse.replace("none", numbers.limit(0), partition_by=["part"]).dtypes == numbers.dtypes
+    stored = warehouse.replace("none", numbers.limit(0), partition_by=["part"])
+    assert stored.dtypes == numbers.dtypes
 
 
 def test_repeated_appends_add_nothing(warehouse, numbers):
@@ -93,7 +96,8 @@ def test_reclustering_loses_no_row_when_it_stops_with_the_table_gone(warehouse,
         maintenance.recluster(warehouse, "numbers", ["part"], "Numbers")
     assert not warehouse.has("numbers")
 
-    assert values(maintenance.recluster(warehouse, "numbers", ["part"], "Numbers")) == values(numbers)
+    table = maintenance.recluster(warehouse, "numbers", ["part"], "Numbers")
+    assert values(table) == values(numbers)
     assert not warehouse.details("numbers").partition_by
     assert warehouse.read("numbers_backup").isEmpty()
 

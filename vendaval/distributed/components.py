@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = materialize(_label_remainder(edges))
     for merge in reversed(merges):
-        labelled = lookup_join(merge, labels.withColumnRenamed("node", "target"), ["target"], "left")
+        labelled = lookup_join(merge, labels.toDF("target", "component"), ["target"], "left")
         component = F.coalesce("component", "target").alias("component")
         labels = materialize(labelled.select("node", component))
     return labels

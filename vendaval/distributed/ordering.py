@@ -58,7 +58,7 @@ def rank(df: DataFrame, by: Sequence[str], value: str, *, descending: bool) -> D
     order = F.desc(value) if descending else F.asc(value)
     rows = materialize(df)
     if rows.count() <= ROWS_PER_TASK:
-        window = Window.partitionBy(*by or [F.lit(0)]).orderBy(order)
+        window = Window.partitionBy(*by).orderBy(order)
         return rows.withColumn("place", F.rank().over(window).cast("bigint"))
 
     ties = _cumulative_counts(rows, by, value, order)
@@ -91,7 +91,7 @@ def _cumulative_counts(df: DataFrame, by: Sequence[str], value: str, order: Colu
 def _sum_within(
     df: DataFrame, by: Sequence[str], order: SortKeys, sums: Mapping[str, Column]
 ) -> DataFrame:
-    window = Window.partitionBy(*by or [F.lit(0)]).orderBy(*order)
+    window = Window.partitionBy(*by).orderBy(*order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     columns = {}

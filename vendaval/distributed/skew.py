@@ -67,4 +67,5 @@ def _salts_for_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     sketch = F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})")
     total, commonest = rows.select(key_hash.alias("key_hash")).agg(F.count("*"), sketch).first()
     piece = max(HOT_KEY_ROWS, total / shuffle_partitions(rows.sparkSession)) / 4
-    return {key: ceil(count / piece) for key, count in commonest if count > max(HOT_KEY_ROWS, piece)}
+    threshold = max(HOT_KEY_ROWS, piece)
+    return {key: ceil(count / piece) for key, count in commonest if count > threshold}

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.distributed.skew import lookup_join
-from vendaval.operators.frames import union_all
+from vendaval.frames import union_all
+from vendaval.functions.aggregates import heaviest
 from vendaval.sources.scratch import materialize
 
 # A name seen in training outweighs any number of words.
@@ -29,7 +30,7 @@ def fit(labels: DataFrame) -> DataFrame:
         labels.groupBy("product_name", F.col("product_category").alias("category"))
         .agg(F.sum("lines").alias("weight"))
         .groupBy("product_name")
-        .agg(_heaviest_category().alias("category"))
+        .agg(heaviest("category", "weight").alias("category"))
     )
     # One imagined counter-example keeps a word seen once from counting as certain.
     purity = F.max("weight") / (F.sum("weight") + 1)
@@ -39,7 +40,7 @@ def fit(labels: DataFrame) -> DataFrame:
         .groupBy("clue", "category")
         .agg(F.count("*").alias("weight"))
         .groupBy("clue")
-        .agg(_heaviest_category().alias("category"), weight.alias("weight"))
+        .agg(heaviest("category", "weight").alias("category"), weight.alias("weight"))
     )
     known = names.select(_name_clue().alias("clue"), "category")
     return union_all([words, known.withColumn("weight", F.lit(KNOWN_NAME_WEIGHT))])
@@ -56,7 +57,7 @@ def predict(model: DataFrame, names: DataFrame) -> DataFrame:
         .groupBy("product_name")
         .agg(
             (F.max("weight") < KNOWN_NAME_WEIGHT).alias("is_new"),
-            _heaviest_category().alias("predicted_category"),
+            heaviest("category", "weight").alias("predicted_category"),
         )
     )
     return names.join(predictions, "product_name", "left").fillna({"is_new": True})
@@ -86,7 +87,3 @@ def _word_clues() -> Column:
     anywhere = F.transform(F.array_distinct(words), lambda word: F.concat(F.lit("word:"), word))
     leading = F.concat_ws(":", F.lit("first"), F.get(words, 0))
     return F.concat(anywhere, F.array(leading, F.lit(FALLBACK_CLUE)))
-
-
-def _heaviest_category() -> Column:
-    return F.min_by("category", F.struct(-F.col("weight"), "category"))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from vendaval.distributed.ordering import running_sums, top_per_group
 from vendaval.distributed.skew import lookup_join
-from vendaval.operators.frames import rows_of, union_all
+from vendaval.frames import rows_of, union_all
+from vendaval.functions.aggregates import heaviest
 from vendaval.sources.scratch import materialize
 
 # How many purchases the taste of all customers is worth beside a customer's own.
@@ -27,16 +28,15 @@ def purchases(sales: DataFrame) -> DataFrame:
 
 def shelves(bought: DataFrame) -> DataFrame:
     """The model: each product's `position` and `share` by buyers, in its category and the store."""
-    main_category = F.min_by("category", F.struct(-F.col("count"), "category"))
     products = (
         bought.groupBy("product_name", "category")
         .count()
         .groupBy("product_name")
-        .agg(main_category.alias("category"), F.sum("count").alias("buyers"))
+        .agg(heaviest("category", "count").alias("category"), F.sum("count").alias("buyers"))
         .withColumn("shelf", F.explode(F.array("category", F.lit(WHOLE_STORE))))
     )
-    order = [F.desc("buyers"), "product_name"]
-    ranked = running_sums(products, ["shelf"], order, {"position": F.lit(1), "sum": F.col("buyers")})
+    sums = {"position": F.lit(1), "sum": F.col("buyers")}
+    ranked = running_sums(products, ["shelf"], [F.desc("buyers"), "product_name"], sums)
     share = (F.col("buyers") / F.col("sum_total")).alias("share")
     store_share = (F.col("buyers") / bought.count()).alias("store_share")
     return materialize(ranked.select("shelf", "position", "product_name", share, store_share))
@@ -89,8 +89,9 @@ def _categories(model: DataFrame) -> DataFrame:
 def _best_unbought(
     bought: DataFrame, model: DataFrame, on_shelves: DataFrame, count: int
 ) -> DataFrame:
-    tastes = materialize(on_shelves.groupBy("customer_id", "shelf").agg(F.count("*").alias("owned")))
-    slots = tastes.withColumn("position", F.explode(F.sequence(F.lit(1), F.col("owned") + count)))
+    tastes = on_shelves.groupBy("customer_id", "shelf").agg(F.count("*").alias("owned"))
+    positions = F.explode(F.sequence(F.lit(1), F.col("owned") + count))
+    slots = materialize(tastes).withColumn("position", positions)
     own_taste = F.when(F.col("shelf") != WHOLE_STORE, F.col("owned") * F.col("share")).otherwise(0)
     score = own_taste + PRIOR_PURCHASES * F.col("store_share")
     candidates = lookup_join(slots, model, ["shelf", "position"]).select(

@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vendaval.operators.frames import constant_rows, named, union_all
+from vendaval.frames import constant_rows, named, union_all
 
 TRAITS = ("channel", "product_category", "payment_status")
 TRAIT_BUCKETS = 1024
@@ -40,7 +40,8 @@ def fit(orders: DataFrame, before: date) -> LogisticRegressionModel:
     """Fit on the `order_features` dated before the given day."""
     # One featureless order of each outcome keeps the fit defined without history or returns.
     neutral = {"traits": F.array().cast("array<int>"), **dict.fromkeys(MEASURES, 0.0)}
-    prior = constant_rows(orders.sparkSession, [{**neutral, "had_return": x} for x in (True, False)])
+    outcomes = [neutral | {"had_return": outcome} for outcome in (True, False)]
+    prior = constant_rows(orders.sparkSession, outcomes)
     training = union_all([orders.where(F.col("order_date") < before), prior])
     examples = _with_vector(training).withColumn("label", F.col("had_return").cast("double"))
     return LogisticRegression(regParam=0.002, maxIter=30, tol=1e-4).fit(examples)
@@ -55,7 +56,7 @@ def score(model: LogisticRegressionModel, orders: DataFrame) -> DataFrame:
 def evaluate(scored: DataFrame) -> DataFrame:
     """One row on calibration and the area under the ROC curve, from scores in SCORE_BINS bins."""
     returned, kept = F.col("returned"), F.col("kept")
-    kept_below = F.sum(kept).over(Window.partitionBy(F.lit(0)).orderBy("bin")) - kept / 2
+    kept_below = F.sum(kept).over(Window.orderBy("bin")) - kept / 2
     orders = F.sum(returned + kept)
     measures = {
         "scored_orders": F.coalesce(orders, F.lit(0)),

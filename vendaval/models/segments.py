@@ -2,11 +2,11 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from vendaval.frames import constant_rows
 from vendaval.operators.customers import customer_totals
-from vendaval.operators.frames import constant_rows
 from vendaval.sources.scratch import materialize
 
 FEATURES = ("recency_days", "order_count", "net_revenue")
@@ -22,7 +22,7 @@ def customer_features(fact: DataFrame) -> DataFrame:
 
 
 def fit(customers: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
-    """The model as a table: each `segment` and its `centre`, with the scaling's means and scales."""
+    """The model as a table: each `segment` and its `centre`, with the `means` and `scales` used."""
     logs = _logarithms()
     moments = customers.agg(
         F.count("*").alias("customers"),
@@ -52,14 +52,13 @@ def assign(model: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the `segment` with the nearest centre, to the fitted customers or to later ones."""
     segments = model.collect()
     point = _scaled(segments[0].means, segments[0].scales)
-    distances = [
-        F.struct(
-            sum((value - centre) ** 2 for value, centre in zip(point, row.centre)).alias("distance"),
-            F.lit(row.segment).alias("segment"),
-        )
-        for row in segments
-    ]
-    return customers.withColumn("segment", F.array_min(F.array(*distances))["segment"])
+
+    def candidate(segment: Row) -> Column:
+        distance = sum((value - centre) ** 2 for value, centre in zip(point, segment.centre))
+        return F.struct(distance.alias("distance"), F.lit(segment.segment).alias("segment"))
+
+    nearest = F.array_min(F.array(*map(candidate, segments)))
+    return customers.withColumn("segment", nearest["segment"])
 
 
 def _logarithms() -> list[Column]:

@@ -10,10 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vendaval.frames import constant_rows, evaluate_once, group_identical, named, rows_of, union_all
 from vendaval.functions.dates import utc_date
 from vendaval.functions.text import value_shape
 from vendaval.operators import cleaning
-from vendaval.operators.frames import constant_rows, group_identical, named, rows_of, union_all
 from vendaval.schema import SALES_COLUMNS
 from vendaval.sources.scratch import materialize
 
@@ -111,8 +111,13 @@ def check_deliveries(rules: DataFrame, feed: DataFrame) -> DataFrame:
     days = deliveries.groupBy("delivery_date").agg(F.sum("checked_rows").alias("checked_rows"))
     for rule in learned:
         if rule.rule_type == "daily_volume":
-            outcome = {"violating_rows": F.lit(None).cast("bigint"), "passed": ~rule.is_broken()}
-            results.append(days.select("*", *named({"source_system": "*", **_label(rule), **outcome})))
+            outcome = {
+                **_label(rule),
+                "source_system": "*",
+                "violating_rows": F.lit(None).cast("bigint"),
+                "passed": ~rule.is_broken(),
+            }
+            results.append(days.select("*", *named(outcome)))
     return union_all(results).select(
         *DELIVERY_KEY, *RULE_KEY, "checked_rows", "violating_rows", "passed"
     )
@@ -160,8 +165,10 @@ def _volume_rule(trusted: DataFrame) -> Rule:
 
 
 def _count_violations(typed: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
-    violations = F.array(*(F.count_if(rule.is_broken()) for rule in rules)).cast("array<bigint>")
-    return typed.groupBy(*by).agg(F.count("*").alias("checked_rows"), violations.alias("violations"))
+    flags = {f"breaks_{index}": rule.is_broken() for index, rule in enumerate(rules)}
+    violations = F.array(*map(F.count_if, flags)).cast("array<bigint>").alias("violations")
+    checked_rows = F.count("*").alias("checked_rows")
+    return evaluate_once(typed, flags).groupBy(*by).agg(checked_rows, violations)
 
 
 def _as_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from vendaval.distributed.ordering import exact_quantiles
 from vendaval.distributed.skew import lookup_join
+from vendaval.frames import constant_rows, named, union_all
+from vendaval.functions.aggregates import sum_or_zero
 from vendaval.functions.money import money_sum
 from vendaval.functions.text import normalize_text
 from vendaval.operators import cleaning
-from vendaval.operators.frames import constant_rows, named, union_all
 from vendaval.schema import MONEY, PRODUCT_KEY, SALES_COLUMNS
 from vendaval.sources.scratch import materialize
 
@@ -113,7 +114,7 @@ def distribution_drift(
         .select(*sides, *_as_text(columns))
         .unpivot(list(sides), list(columns), "column_name", "value")
         .groupBy("column_name", "value")
-        .agg(*(F.coalesce(F.sum(side), F.lit(0)).alias(side) for side in sides))
+        .agg(*(sum_or_zero(side).alias(side) for side in sides))
     )
     every_column = constant_rows(baseline.sparkSession, [{"column_name": name} for name in columns])
 
@@ -124,7 +125,7 @@ def distribution_drift(
     index = F.sum(after * growth) / F.sum(after) - F.sum(before * growth) / F.sum(before)
     measures = {
         "value_count": F.count("baseline_rows"),
-        **{side: F.coalesce(F.sum(side), F.lit(0)) for side in sides},
+        **{side: sum_or_zero(side) for side in sides},
         "stability_index": F.greatest(index, F.lit(0.0)),
     }
     return union_all([value_rows, every_column]).groupBy("column_name").agg(*named(measures))

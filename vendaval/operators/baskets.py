@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.distributed.skew import lookup_join
-from vendaval.operators.frames import union_all
+from vendaval.frames import union_all
 from vendaval.session import shuffle_partitions
 from vendaval.sources.scratch import materialize
 
@@ -30,7 +30,8 @@ def pair_affinity(fact: DataFrame, min_orders: int = 3) -> DataFrame:
     products = materialize(
         _frequent_products(items, min_orders).withColumn("product", F.monotonically_increasing_id())
     )
-    coded = materialize(lookup_join(items, products, ["product_name"]).select("order_id", "product"))
+    coded = lookup_join(items, products, ["product_name"])
+    coded = materialize(coded.select("order_id", "product"))
     large = materialize(coded.groupBy("order_id").count().where(F.col("count") > BLOCK_PRODUCTS))
     largest = large.orderBy(F.desc("count")).take(min(min_orders - 1, MAX_SET_ASIDE))
     set_aside = F.lit([basket.order_id for basket in largest]).cast("array<string>")
@@ -89,7 +90,8 @@ def frequent_sets(
         candidates = _add_one_product(materialize(growing))
         counts = candidates.groupBy("members").agg(F.sum("baskets").alias("order_count"))
         levels.append(materialize(counts.where(F.col("order_count") >= threshold)))
-        growing = _keep_later_products(lookup_join(candidates, levels[-1], ["members"], "left_semi"))
+        survivors = lookup_join(candidates, levels[-1], ["members"], "left_semi")
+        growing = _keep_later_products(survivors)
     return union_all(levels).select(
         F.sort_array("members").alias("products"),
         F.size("members").alias("set_size"),

@@ -7,13 +7,14 @@ expressions are cached, since building one takes hundreds of calls into the JVM.
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from operator import and_
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vendaval.frames import evaluate_once, group_identical
 from vendaval.functions import money, parsing
 from vendaval.functions.text import normalize_case, normalize_text
-from vendaval.operators.frames import evaluate_once, group_identical
 from vendaval.schema import LINE_MONEY, PAYMENT_STATUSES, SALES_COLUMNS
 from vendaval.session import once_per_application
 
@@ -55,9 +56,13 @@ VALIDITY_RULES: Mapping[str, Rule] = {
 def build_fact(raw: DataFrame) -> DataFrame:
     """The fact rows of a staging table or feed: one per distinct valid sales record.
 
-    Records are compared before typing, so two that differ only in padding both count.
+    Records are compared before typing, so two that differ only in padding both count. The number
+    of rows is reported to query listeners as an observed metric.
     """
-    return to_fact_rows(type_rows(distinct_records(raw)))
+    fact = to_fact_rows(type_rows(distinct_records(raw)))
+    # Observing also ends the generated stage here, so all jobs share one compiled cleaning loop
+    # instead of each warming up a copy fused with its own next step.
+    return fact.observe(f"cleaning_{uuid4().hex}", F.count("*").alias("fact_rows"))
 
 
 def distinct_records(raw: DataFrame) -> DataFrame:

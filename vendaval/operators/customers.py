@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendaval.distributed.ordering import exact_quantiles
+from vendaval.frames import rows_of
 from vendaval.functions.dates import month_number, order_month
 from vendaval.functions.money import money_sum
-from vendaval.operators.frames import rows_of
 from vendaval.schema import MONEY, WALK_IN_CUSTOMER
 from vendaval.sources.scratch import materialize
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.distributed.skew import lookup_join
+from vendaval.frames import evaluate_once
 from vendaval.functions.csv import is_empty_line, split_fields, strip_byte_order_mark
 from vendaval.functions.text import normalize_case
-from vendaval.operators.frames import evaluate_once
 from vendaval.schema import SALES_COLUMNS
 
 WORKING_COLUMNS = ("is_header", "line_no", "line_text", "fields", "problem")

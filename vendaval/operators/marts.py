@@ -6,9 +6,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vendaval.frames import named
 from vendaval.functions import money
 from vendaval.functions.dates import month_of, order_month
-from vendaval.operators.frames import named
 from vendaval.schema import MONEY, PRODUCT_KEY
 
 # Measures that add up a fact column: the column and the type of the sum.

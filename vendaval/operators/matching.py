@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vendaval.distributed.components import connected_components, edges_from_shared_keys
 from vendaval.distributed.skew import with_group_totals
+from vendaval.functions.aggregates import heaviest
 from vendaval.functions.money import money_sum
 from vendaval.functions.text import fold_spelling
 from vendaval.operators.customers import identified_sales
@@ -24,7 +25,7 @@ def spelling_variants(fact: DataFrame, columns: tuple[str, ...] = DIMENSIONS) ->
         .agg(F.count("*").alias("fact_rows"), money_sum("net_revenue").alias("net_revenue"))
         .withColumn("folded", fold_spelling(F.col("spelling")))
     )
-    totals = {"canonical": _most_used("spelling"), "spellings": F.count("*")}
+    totals = {"canonical": heaviest("spelling", "fact_rows"), "spellings": F.count("*")}
     return (
         with_group_totals(spellings, ["column_name", "folded"], totals)
         .where(F.col("spellings") > 1)
@@ -36,7 +37,8 @@ def customer_identities(fact: DataFrame) -> DataFrame:
     """Group customer ids that are connected by chains of a shared name and state."""
     aliases = materialize(
         identified_sales(fact)
-        .groupBy(F.col("customer_id").alias("node"), "state", F.lower("customer_name").alias("name"))
+        .withColumnRenamed("customer_id", "node")
+        .groupBy("node", "state", F.lower("customer_name").alias("name"))
         .agg(money_sum("net_revenue").alias("net_revenue"))
     )
     edges = edges_from_shared_keys(aliases.drop("net_revenue").dropna(), ["state", "name"])
@@ -57,7 +59,7 @@ def product_spellings(fact: DataFrame) -> DataFrame:
     texts = names.select("node", F.lower("product_name").alias("text"))
     patterns = _edit_patterns(texts.repartition(shuffle_partitions(fact.sparkSession)))
     edges = edges_from_shared_keys(patterns, ["forward", "backward"])
-    totals = {"canonical_name": _most_used("product_name"), **_cluster_totals()}
+    totals = {"canonical_name": heaviest("product_name", "fact_rows"), **_cluster_totals()}
     return with_group_totals(_with_component(names, edges), ["component"], totals).select(
         "product_name", "fact_rows", *totals
     )
@@ -102,8 +104,3 @@ def _with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _cluster_totals() -> dict[str, Column]:
     return {"cluster_size": F.count("*"), "cluster_net_revenue": money_sum("net_revenue")}
-
-
-def _most_used(spelling: str) -> Column:
-    """The spelling with the most fact rows, the smallest on a tie."""
-    return F.min_by(spelling, F.struct(-F.col("fact_rows"), spelling))

@@ -11,10 +11,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vendaval.frames import named, rows_of
 from vendaval.functions.dates import order_month, utc_midnight
-from vendaval.functions.money import money_or_zero, money_sum
+from vendaval.functions.money import money_or_zero
 from vendaval.operators import cleaning
-from vendaval.operators.frames import named, rows_of
 from vendaval.schema import MONEY
 
 STATUS_FIELDS = ("payment_status", "returned")
@@ -61,7 +61,8 @@ def restated_revenue(fact: DataFrame, updates: DataFrame, closings: Sequence[dat
     The fact is reduced to one row per order and month, holding the revenue that would be recognized
     under each combination of overridden fields. One join then serves all closings.
     """
-    paid, kept, revenue = F.col("payment_status") == "paid", ~F.col("returned"), F.col("net_revenue")
+    paid, kept = F.col("payment_status") == "paid", ~F.col("returned")
+    revenue = F.col("net_revenue")
     orders = fact.groupBy("order_id", order_month()).agg(
         F.sum(F.when(paid & kept, revenue)).alias("as_sold"),
         F.sum(F.when(kept, revenue)).alias("if_paid"),

@@ -1,14 +1,15 @@
 """Profiles of a raw table, taken before cleaning so that repeated rows count each time."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vendaval.frames import constant_rows, named, rows_of, side_by_side
+from vendaval.functions.aggregates import heaviest, sum_or_zero
 from vendaval.functions.parsing import parse_integer
 from vendaval.functions.text import normalize_text, value_shape
 from vendaval.operators.cleaning import Parser, dedup_exact
-from vendaval.operators.frames import constant_rows, named, rows_of, side_by_side
 
 
 def is_nonstandard_money(text: Column) -> Column:
@@ -60,7 +61,7 @@ def duplicate_counts(df: DataFrame) -> DataFrame:
 
 def copy_counters() -> dict[str, Column]:
     """The aggregates of `duplicate_counts`, over distinct rows with their number of `copies`."""
-    raw_rows = F.coalesce(F.sum("copies"), F.lit(0))
+    raw_rows = sum_or_zero("copies")
     return {
         "raw_rows": raw_rows,
         "unique_raw_rows": F.count("*"),
@@ -118,7 +119,7 @@ def staging_summary(raw: DataFrame) -> DataFrame:
     )
     formats = by_spelling.agg(
         F.count("*").alias("status_spellings"),
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in problems),
+        *(sum_or_zero(name).alias(name) for name in problems),
     )
     return side_by_side(duplicate_counts(raw), formats).select(
         "raw_rows",
@@ -134,7 +135,8 @@ def column_profiles(raw: DataFrame) -> DataFrame:
 
     Values are counted first, so each distinct value is examined once however often it occurs.
     """
-    counted = value_counts(raw.unpivot([], raw.columns, "column_name", "value"), "column_name", "value")
+    cells = raw.unpivot([], raw.columns, "column_name", "value")
+    counted = value_counts(cells, "column_name", "value")
     # A count of zero per column keeps every column in the profile of an empty table.
     every_column = constant_rows(
         raw.sparkSession, [{"column_name": name, "total_rows": 0} for name in raw.columns]
@@ -150,7 +152,7 @@ def column_profiles(raw: DataFrame) -> DataFrame:
         "padded_rows": rows_where(trimmed != value),
         "distinct_values": F.count(value),
         "max_length": F.max(F.length(value)).cast("bigint"),
-        "top_value": F.min_by(value, F.when(value.isNotNull(), F.struct(-rows, value))),
+        "top_value": heaviest("value", "total_rows"),
         "top_value_rows": F.max(F.when(value.isNotNull(), rows).otherwise(0)),
     }
     return (

@@ -8,8 +8,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vendaval.frames import count_where, named, rows_of, side_by_side, union_all
 from vendaval.operators import cleaning
-from vendaval.operators.frames import count_where, named, rows_of, side_by_side, union_all
 from vendaval.operators.profiling import copy_counters, value_counts
 
 REQUIRED_COLUMNS = ("order_id", "order_date", "quantity", "unit_price", "discount_pct")
@@ -156,7 +156,7 @@ def checklist(raw_counts: DataFrame, fact: DataFrame, expected: ExpectedCounts)
 
 
 def checklist_before_and_after(raw: DataFrame, expected: ExpectedCounts) -> DataFrame:
-    """The `checklist` for the valid rows ('fact') and all typed rows ('unfiltered'), in one pass."""
+    """The `checklist` of valid rows ('fact') and of all typed rows ('unfiltered'), in one pass."""
     subjects = {"fact": cleaning.is_valid(), "unfiltered": F.lit(True)}
     eligible = cleaning.is_revenue_eligible()
     per_subject = F.array(

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vendaval.frames import constant_rows, named, rows_of, union_all
 from vendaval.functions.text import normalize_text
 from vendaval.operators import cleaning
 from vendaval.operators.cleaning import VALIDITY_RULES
-from vendaval.operators.frames import constant_rows, named, rows_of, union_all
 from vendaval.schema import SALES_COLUMNS
 from vendaval.session import once_per_application
 

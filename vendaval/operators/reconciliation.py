@@ -6,9 +6,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vendaval.frames import named, rows_of, side_by_side, union_all
 from vendaval.functions.money import money_or_zero, money_sum
 from vendaval.operators import marts
-from vendaval.operators.frames import named, rows_of, side_by_side, union_all
 from vendaval.operators.quality import verdict
 from vendaval.schema import MONEY
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendaval.distributed.ordering import rank
+from vendaval.frames import named, union_all
 from vendaval.functions.dates import month_label
 from vendaval.operators import marts
-from vendaval.operators.frames import named, union_all
 from vendaval.schema import MONEY, PRODUCT_KEY
 
 
@@ -39,7 +39,7 @@ def category_ranking(categories: DataFrame) -> DataFrame:
 def top_products(products: DataFrame, count: int = 3) -> DataFrame:
     """The products with the most revenue overall, with their place."""
     best = products.orderBy(best_products_first()).limit(count)
-    place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(best_products_first()))
+    place = F.row_number().over(Window.orderBy(best_products_first()))
     return best.select(
         place.cast("bigint").alias("place"),
         *PRODUCT_KEY,

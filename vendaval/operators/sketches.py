@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.distributed.skew import lookup_join
+from vendaval.frames import rows_of
 from vendaval.functions.dates import order_month
 from vendaval.functions.money import money_sum
-from vendaval.operators.frames import rows_of
 from vendaval.schema import MONEY
 from vendaval.sources.scratch import materialize
 

@@ -9,9 +9,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vendaval.frames import named, rows_of
 from vendaval.functions.dates import month_number, order_month
 from vendaval.functions.money import gross_amount, money_or_zero, money_sum, ratio
-from vendaval.operators.frames import named, rows_of
+from vendaval.functions.text import fingerprint
 from vendaval.operators.marts import grain_columns
 from vendaval.schema import MONEY
 
@@ -65,30 +66,41 @@ def revenue_bridge(fact: DataFrame) -> DataFrame:
 def sales_cube(fact: DataFrame, dimensions: tuple[str, ...] = CUBE_DIMENSIONS) -> DataFrame:
     """Revenue and exact order counts for every subset of the dimensions; null means all.
 
-    `DataFrame.cube` would shuffle every order once per subset and per distinct count. Here an
-    order's lines are first reduced to the cells they touch and brought to one task. The subtotals
-    of that order are then formed in place, and only counts per group are shuffled.
+    A plain cube would shuffle every line once per subset and per distinct count. Here each order is
+    reduced to its footprint, the set of finest cells that it touches, which is never larger than
+    the cube. Orders share few footprints, and only the distinct ones are expanded into subtotals.
+    Revenue needs no order, so it travels apart, on the one-cell footprint of its own cell.
     """
-    revenue = [money_sum(name).alias(name) for name in ("net_revenue", "recognized_net_revenue")]
-    per_order = [*revenue, F.bool_or("returned").alias("returned")]
+    amounts = {name: F.col(name) for name in ("net_revenue", "recognized_net_revenue")}
+    sums = [money_sum(name).alias(name) for name in amounts]
+    order_and_revenue = rows_of(
+        [
+            {"order_id": F.col("order_id"), "revenue_cell": None, **dict.fromkeys(amounts)},
+            {"order_id": None, "revenue_cell": F.col("cell"), **amounts},
+        ]
+    )
+    footprints = (
+        fact.withColumn("cell", F.struct(*grain_columns(dimensions), "returned"))
+        .select("cell", order_and_revenue)
+        .groupBy("order_id", "revenue_cell")
+        .agg(F.sort_array(F.collect_set("cell")).alias("cells"), *sums)
+        .groupBy(fingerprint(["cells"]).alias("footprint"))
+        .agg(F.first("cells").alias("cells"), F.count("order_id").alias("orders"), *sums)
+    )
+    # Unlike `cube`, exploding keeps the partitioning, so a footprint's subtotals form in place.
     subset = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1)))
-    kept = [
+    subtotal = [
         F.when(F.getbit("subset", F.lit(bit)) == 1, F.col(name)).alias(name)
         for bit, name in enumerate(dimensions)
     ]
+    returned_orders = F.sum(F.when(F.col("returned"), F.col("orders")).otherwise(0))
     return (
-        fact.groupBy("order_id", *grain_columns(dimensions))
-        .agg(*per_order)
-        .repartition("order_id")
+        footprints.select("footprint", "orders", *amounts, F.inline("cells"))
         .withColumn("subset", subset)
-        .groupBy("order_id", *kept)
-        .agg(*per_order)
+        .groupBy("footprint", "orders", *subtotal)
+        .agg(F.bool_or("returned").alias("returned"), *sums)
         .groupBy(*dimensions)
-        .agg(
-            *revenue,
-            F.count("*").alias("order_count"),
-            F.count_if("returned").alias("returned_orders"),
-        )
+        .agg(*sums, F.sum("orders").alias("order_count"), returned_orders.alias("returned_orders"))
     )
 
 

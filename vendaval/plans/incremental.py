@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.distributed.skew import lookup_join
+from vendaval.frames import union_all
 from vendaval.functions.dates import month_of
 from vendaval.functions.text import fingerprint
 from vendaval.operators import cleaning, marts, order_status, quarantine
-from vendaval.operators.frames import union_all
 from vendaval.operators.marts import MARTS, MONTHLY_SALES, Mart
 from vendaval.operators.order_status import STATUS_FIELDS
 from vendaval.plans import layers

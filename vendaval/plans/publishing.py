@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.distributed.skew import lookup_join
+from vendaval.frames import group_identical, named
 from vendaval.functions.dates import month_label, utc_date
 from vendaval.functions.money import money_or_zero
 from vendaval.functions.text import fingerprint
 from vendaval.operators import cleaning
-from vendaval.operators.frames import group_identical, named
 from vendaval.operators.quality import CheckFailed
 from vendaval.plans.concurrent import run_together
 from vendaval.schema import FACT_COLUMNS, SALES_COLUMNS
@@ -28,6 +28,8 @@ CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this is the NUL character, which would then be dropped next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,

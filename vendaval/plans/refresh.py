@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendaval.operators.frames import count_where, named, side_by_side, union_all
+from vendaval.frames import count_where, named, side_by_side, union_all
 from vendaval.operators.marts import MARTS, Mart
 from vendaval.operators.quality import NO_EXPECTATIONS, ExpectedCounts
 from vendaval.plans import ingest, layers
@@ -50,9 +50,10 @@ class Attempt:
         properties = self.warehouse.properties(table)
         return properties["attempt"] if properties.get("run_id") == self.run_id else 0
 
-    def _build(self, table: str, step: Callable[[], object], source: str | None = None) -> DataFrame:
-        """Run `step`, unless this run completed `table` no earlier than the table it is made from."""
-        if self.completed_in(table) < max(1, self.completed_in(source) if source else 0):
+    def _build(self, table: str, step: Callable, source: str | None = None) -> DataFrame:
+        """Run `step`, unless this run completed `table`, and no earlier than its `source`."""
+        completed = self.completed_in(table)
+        if not completed or (source and completed < self.completed_in(source)):
             step()
             self.warehouse.set_properties(table, run_id=self.run_id, attempt=self.number)
         return self.warehouse.read(table)

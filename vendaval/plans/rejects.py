@@ -14,7 +14,7 @@ RECOVERED_TABLE = "fact_sales_recovered"
 
 
 def store_quarantine(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
-    """Replace the quarantine with the invalid rows of staging, and check that no row went astray."""
+    """Replace the quarantine with the invalid rows of staging, and check that none was lost."""
     records = cleaning.dedup_exact(staging.select(*SALES_COLUMNS))
     tally = Observation()
     inspected = cleaning.type_rows(records, keep_raw=True).observe(

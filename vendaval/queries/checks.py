@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vendaval.operators import cleaning, marts, profiling, quality, reconciliation
-from vendaval.operators.frames import union_all
+from vendaval.frames import union_all
+from vendaval.operators import cleaning, marts, quality, reconciliation
 from vendaval.operators.quality import ExpectedCounts
 from vendaval.plans import incremental, layers
 from vendaval.plans.concurrent import save_results
 from vendaval.queries.common import (
     ACCEPTANCE_COUNTS,
+    fact_and_raw_counts,
     fact_rows,
     scratch_warehouse,
     staging,
@@ -22,8 +23,8 @@ from vendaval.sources.inputs import read_input
 def report_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the quality report on staging and the stored fact, and list all its counts."""
     raw = staging(spark, data_dir)
-    warehouse = warehouse_with_fact(raw)
-    sections = layers.quality_report(warehouse, raw, profiling.duplicate_counts(raw))
+    warehouse, raw_counts = fact_and_raw_counts(raw)
+    sections = layers.quality_report(warehouse, raw, raw_counts)
     return quality.quality_overview(save_results(warehouse, "quality", sections))
 
 
@@ -31,10 +32,9 @@ def validate_warehouse(
     spark: SparkSession, data_dir: str, expected: ExpectedCounts = ACCEPTANCE_COUNTS
 ) -> DataFrame:
     """Save the final validation of the stored staging, fact and marts, and list its verdicts."""
-    raw = staging(spark, data_dir)
-    warehouse = warehouse_with_fact(raw)
+    warehouse, raw_counts = fact_and_raw_counts(staging(spark, data_dir))
     layers.store_marts(warehouse)
-    sections = layers.validation(warehouse, profiling.duplicate_counts(raw), expected)
+    sections = layers.validation(warehouse, raw_counts, expected)
     return reconciliation.validation_overview(save_results(warehouse, "validation", sections))
 
 

@@ -1,6 +1,7 @@
 """The inputs and workspaces that queries start from."""
 
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,14 @@ from pyspark.sql import functions as F
 
 from vendaval.functions.dates import utc_midnight
 from vendaval.operators.cleaning import build_fact
+from vendaval.operators.profiling import duplicate_counts
 from vendaval.operators.quality import ExpectedCounts
 from vendaval.plans import layers
+from vendaval.plans.concurrent import run_together
 from vendaval.schema import STAGING_TABLE
 from vendaval.sources import landing
 from vendaval.sources.inputs import read_input
-from vendaval.sources.scratch import scratch_folder
+from vendaval.sources.scratch import materialize, scratch_folder
 from vendaval.sources.warehouse import Warehouse
 
 # The counts of the 5,000-row acceptance load, which checks compare with unless told otherwise.
@@ -38,7 +41,7 @@ def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scratch_warehouse(spark: SparkSession, *, in_catalog: bool = False) -> Warehouse:
-    """An empty warehouse that lasts as long as the application, optionally with its own namespace."""
+    """An empty warehouse that lasts as long as the application, optionally with a namespace."""
     namespace = f"vendaval_scratch_{uuid4().hex[:12]}" if in_catalog else None
     return Warehouse(spark, scratch_folder(spark, "warehouse"), namespace)
 
@@ -50,6 +53,12 @@ def warehouse_with_fact(raw: DataFrame) -> Warehouse:
     return warehouse
 
 
+def fact_and_raw_counts(raw: DataFrame) -> tuple[Warehouse, DataFrame]:
+    """The `warehouse_with_fact` and the `duplicate_counts` of `raw`, computed at the same time."""
+    steps = [partial(warehouse_with_fact, raw), partial(materialize, duplicate_counts(raw))]
+    return tuple(run_together(raw.sparkSession, steps))
+
+
 def landing_folder(spark: SparkSession, data_dir: str) -> str:
     """A scratch folder in which the archived deliveries lie as CSV files."""
     folder = scratch_folder(spark, "landing")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vendaval.frames import named
 from vendaval.functions.dates import order_month
 from vendaval.operators import cleaning, marts
-from vendaval.operators.frames import named
 from vendaval.operators.quality import NO_EXPECTATIONS, REVENUE_INPUTS, ExpectedCounts
 from vendaval.plans import layers, maintenance, publishing
 from vendaval.queries.common import fact_rows, scratch_warehouse, staging
@@ -99,7 +99,7 @@ def export_fact_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recluster_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the archive from a month-partitioned into a clustered table and describe its clusters."""
+    """Turn the month-partitioned archive into a clustered table and describe its clusters."""
     warehouse, name = scratch_warehouse(spark, in_catalog=True), "sales_archive"
     by_month = read_input(spark, data_dir, name).select("*", order_month())
     warehouse.replace(name, by_month, partition_by=["order_month"])

@@ -93,18 +93,20 @@ def infer_product_category(spark: SparkSession, data_dir: str, cutoff: date = CU
         .groupBy(*PRODUCT_KEY, is_valid.alias("is_valid"), is_past.alias("is_past"))
         .agg(F.count("*").alias("lines"))
     )
-    model = warehouse.replace("category_model", categories.fit(labels.where("is_valid AND is_past")))
+    sold = labels.where("is_valid")
+    model = warehouse.replace("category_model", categories.fit(sold.where("is_past")))
     uncategorized = F.sum(F.when(F.isnull("product_category"), F.col("lines")).otherwise(0))
     names = labels.groupBy("product_name").agg(uncategorized.alias("uncategorized_rows"))
     stored = warehouse.replace("predicted_categories", categories.predict(model, names))
-    _report(warehouse, "category_model_quality", categories.evaluate(stored, labels.where("is_valid")))
+    _report(warehouse, "category_model_quality", categories.evaluate(stored, sold))
     return stored.select("product_name", "is_new", "uncategorized_rows", "predicted_category")
 
 
 def suggest_validation_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn validation rules from staging and show how the feed's deliveries fare under each."""
     warehouse, feed = scratch_warehouse(spark), read_input(spark, data_dir, "sales_feed")
-    rules = warehouse.replace("learned_rules", validation_rules.learn_rules(staging(spark, data_dir)))
+    learned = validation_rules.learn_rules(staging(spark, data_dir))
+    rules = warehouse.replace("learned_rules", learned)
     checks = warehouse.replace("delivery_checks", validation_rules.check_deliveries(rules, feed))
     return validation_rules.rule_report(rules, checks)
 

@@ -2,10 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vendaval.operators import marts, profiling, quality, reconciliation, reports
+from vendaval.operators import marts, quality, reconciliation, reports
 from vendaval.plans import layers
 from vendaval.plans.concurrent import save_results
-from vendaval.queries.common import fact_rows, scratch_warehouse, staging, warehouse_with_fact
+from vendaval.queries.common import (
+    fact_and_raw_counts,
+    fact_rows,
+    scratch_warehouse,
+    staging,
+    warehouse_with_fact,
+)
 
 
 def agg_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +78,9 @@ def report_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_business_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all six questions from stored tables, save each answer and list them together."""
-    raw = staging(spark, data_dir)
-    warehouse = warehouse_with_fact(raw)
+    warehouse, raw_counts = fact_and_raw_counts(staging(spark, data_dir))
     layers.store_marts(warehouse)
-    answers = layers.answers(warehouse, profiling.duplicate_counts(raw))
+    answers = layers.answers(warehouse, raw_counts)
     return reports.answer_sheet(save_results(warehouse, "answer", answers))
 
 

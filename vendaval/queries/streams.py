@@ -12,8 +12,8 @@ from vendaval.streaming import loading, orders, totals
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each CSV file in the landing folder to staging exactly once."""
-    staged = loading.ingest_csv(scratch_warehouse(spark), landing_folder(spark, data_dir)).catch_up()
-    return staged.select(delivery_id(F.col("source_file")).alias("file_id"), *SALES_COLUMNS)
+    job = loading.ingest_csv(scratch_warehouse(spark), landing_folder(spark, data_dir))
+    return job.catch_up().select(delivery_id(F.col("source_file")).alias("file_id"), *SALES_COLUMNS)
 
 
 def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:

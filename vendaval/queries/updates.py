@@ -35,7 +35,7 @@ def upsert_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_marts_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the feed into marts built from staging, and list their rows with whether they changed."""
+    """Take the feed into marts built from staging, and list their rows, marking changed ones."""
     warehouse = _started_warehouse(spark, data_dir)
     incremental.refresh_marts(warehouse)
     incremental.merge_batch(warehouse, read_input(spark, data_dir, "sales_feed"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from vendaval.operators.frames import union_all
+from vendaval.frames import union_all
 from vendaval.session import shuffle_partitions
 
 LINES_PER_FILE = 100_000

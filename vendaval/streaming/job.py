@@ -22,7 +22,7 @@ class StreamJob:
     """A stream of `changes` and the function that writes each micro-batch of them to `table`.
 
     Progress is checkpointed beside the warehouse's tables. After a stop Spark repeats the last
-    unfinished batch under the same number, so `write_batch` must give the same result when repeated.
+    unfinished batch under the same number, so `write_batch` must be safe to repeat.
     """
 
     warehouse: Warehouse

@@ -41,4 +41,5 @@ def clean_sales(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
             warehouse.append_batch(FACT_TABLE, batch_id, fact_rows)
             warehouse.append_batch(QUARANTINE_TABLE, batch_id, quarantine.rejected_records(typed))
 
-    return StreamJob(warehouse, FACT_TABLE, first_arrivals(feed.select(*SALES_COLUMNS)), write_batch)
+    new_records = first_arrivals(feed.select(*SALES_COLUMNS))
+    return StreamJob(warehouse, FACT_TABLE, new_records, write_batch)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.distributed.skew import lookup_join
+from vendaval.frames import union_all
 from vendaval.functions.dates import elapsed_between
 from vendaval.operators import cleaning
-from vendaval.operators.frames import union_all
 from vendaval.operators.order_status import current_status, type_updates, usable
 from vendaval.sources.warehouse import BATCH_COLUMN, Warehouse
 from vendaval.streaming.job import StreamJob

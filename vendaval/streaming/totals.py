@@ -1,14 +1,14 @@
 """Streams that keep revenue and quality totals current. Replays count once; nothing is too late."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.distributed.ordering import top_per_group
+from vendaval.frames import named, rows_of
 from vendaval.functions.dates import month_of, order_month, utc_date
 from vendaval.functions.money import money_or_zero, money_sum
 from vendaval.functions.text import fingerprint
 from vendaval.operators import cleaning
-from vendaval.operators.frames import named, rows_of
 from vendaval.operators.reports import best_products_first
 from vendaval.schema import MONEY, PRODUCT_KEY, SALES_COLUMNS
 from vendaval.sources.warehouse import BATCH_COLUMN, Warehouse
@@ -29,15 +29,14 @@ def monthly_sales(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     A sale yields up to three facts: its record, that its order has a line in the month, and that
     it has an eligible one. Each counts when first seen, so no month's orders are held as one set.
     """
-
-    def fact_of(kind: str, identity: Column, *revenue: Column | None) -> dict[str, object]:
-        return dict(zip(("kind", "identity", "net", "recognized"), (kind, identity, *revenue)))
-
     order = F.col("order_id").cast("binary")
+    revenue = {"net": F.col("net_revenue"), "recognized": F.col("recognized_net_revenue")}
+    no_revenue = dict.fromkeys(revenue)
+    eligible_order = F.when(F.col("is_revenue_eligible"), order)
     facts = [
-        fact_of("record", *map(F.col, ("record_hash", "net_revenue", "recognized_net_revenue"))),
-        fact_of("order", order, None, None),
-        fact_of("eligible_order", F.when(F.col("is_revenue_eligible"), order), None, None),
+        {"kind": "record", "identity": F.col("record_hash"), **revenue},
+        {"kind": "order", "identity": order, **no_revenue},
+        {"kind": "eligible_order", "identity": eligible_order, **no_revenue},
     ]
     gains = {
         "net_revenue": money_or_zero("net"),
@@ -84,8 +83,8 @@ def quality_monitor(
         "unreadable_dates": F.isnull("order_date"),
         "unreadable_quantities": F.isnull("quantity"),
     }
-    invalid = F.col("invalid_messages")
-    alert = (invalid >= min_invalid) & (invalid * 100 > F.col("message_count") * max_invalid_percent)
+    invalid, total = F.col("invalid_messages"), F.col("message_count")
+    alert = (invalid >= min_invalid) & (invalid * 100 > total * max_invalid_percent)
     keys = ["window_start", "source_system"]
 
     def write_batch(messages: DataFrame, batch_id: int) -> None:
@@ -117,7 +116,8 @@ def late_revenue(warehouse: Warehouse, feed: DataFrame, staging: DataFrame) -> S
         unstaged = arrivals.join(warehouse.read(STAGED_TABLE), "record_hash", "left_anti")
         warehouse.append_batch(ARRIVALS_TABLE, batch_id, unstaged)
         moves = _arrival_moves(warehouse.read(ARRIVALS_TABLE), batch_id)
-        days = accumulate(warehouse, LATENESS_TABLE, batch_id, moves, ["order_date", "arrival_date"])
+        keys = ["order_date", "arrival_date"]
+        days = accumulate(warehouse, LATENESS_TABLE, batch_id, moves, keys)
         warehouse.replace(LATENESS_TABLE, _lateness_by_month(days))
 
     arrivals = _sales(feed).select(
@@ -127,7 +127,7 @@ def late_revenue(warehouse: Warehouse, feed: DataFrame, staging: DataFrame) -> S
 
 
 def _sales(feed: DataFrame) -> DataFrame:
-    """The valid messages as fact rows with a `record_hash`, which keeps the stream's state small."""
+    """The valid messages as fact rows with a `record_hash`, which keeps the state small."""
     identified = feed.withColumn("record_hash", fingerprint(SALES_COLUMNS))
     return cleaning.to_fact_rows(cleaning.type_rows(identified))
 
