@@ -31,6 +31,16 @@ def test_refresh_merge_update_backfill_and_export(warehouse, tmp_path, capsys):
     assert list((tmp_path / "out").rglob("*.csv"))
 
 
+def test_streams_catch_up_and_show_their_table(warehouse, tmp_path, capsys):
+    inputs = write_inputs(tmp_path / "inputs", sales_feed=[message(1, received="2025-01-10")])
+    main(["stream", warehouse.root, inputs, "late_revenue"])
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports" / "a.csv").write_text(f"{HEADER}\n{csv_line()}", encoding="utf-8")
+    main(["watch", warehouse.root, str(tmp_path / "exports")])
+    shown = capsys.readouterr().out
+    assert "2025-01-10" in shown and "Ana Lima" in shown
+
+
 def test_a_missing_table_ends_with_a_message(warehouse):
     with pytest.raises(SystemExit, match="stg_sales_raw is missing"):
         main(["validate", warehouse.root])

@@ -63,6 +63,17 @@ def test_a_file_read_in_many_splits_loses_only_its_header(spark, warehouse, fold
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_headers_are_dropped_without_shuffling_the_lines(spark, folder, capsys):
+    for name in "abc":
+        (folder / name).write_text(f"header\n{name}\nheader")
+    lines = landing.read_lines(spark, str(folder))
+    with landing.below_headers(lines, parse=lambda unparsed: unparsed) as body:
+        assert values(body, "line_text") == [*"abc", *["header"] * 3]
+        body.explain()
+    plan = capsys.readouterr().out
+    assert "InMemoryTableScan" in plan and "hashpartitioning" not in plan
+
+
 def test_a_long_delivery_is_restored_in_parts_with_a_header_each(spark, tmp_path):
     lines = frame(spark, "export_lines", reversed(file_lines(7, "head", *"abcde")))
     landing.restore_deliveries(lines, str(tmp_path / "restored"), lines_per_file=2)

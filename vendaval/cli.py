@@ -16,10 +16,24 @@ from vendaval.plans.refresh import full_refresh
 from vendaval.queries.catalog import all_queries
 from vendaval.schema import FACT_TABLE, STAGING_TABLE
 from vendaval.session import build_session
+from vendaval.sources.inputs import read_input, stream_input
 from vendaval.sources.warehouse import TableNotReady, Warehouse
+from vendaval.streaming import loading, orders, totals
+from vendaval.streaming.job import StreamJob
 
 ROWS_SHOWN = 50
 
+# Each stream over input tables: the function that defines it, and the tables that it takes.
+STREAMS = {
+    "clean_sales": (loading.clean_sales, "sales_feed"),
+    "monthly_sales": (totals.monthly_sales, "sales_feed"),
+    "top_products": (totals.top_products, "sales_feed"),
+    "quality_monitor": (totals.quality_monitor, "sales_feed"),
+    "late_revenue": (totals.late_revenue, "sales_feed", STAGING_TABLE),
+    "order_status": (orders.order_status, "status_updates"),
+    "payment_matching": (orders.payment_matching, "sales_feed", "status_updates"),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A failed check or a missing table ends it with a message and status 1."""
@@ -84,6 +98,22 @@ def export(options: argparse.Namespace) -> None:
     publishing.export_fact(_warehouse(options).read(FACT_TABLE), options.folder)
 
 
+def watch(options: argparse.Namespace) -> None:
+    """Append each CSV file that has arrived in a folder to the live staging table, once."""
+    _run_stream(loading.ingest_csv(_warehouse(options), options.exports), options.every)
+
+
+def stream(options: argparse.Namespace) -> None:
+    """Bring a live table up to date with the messages that have arrived."""
+    warehouse, (define, *tables) = _warehouse(options), STREAMS[options.name]
+
+    def source(table: str) -> DataFrame:
+        read = read_input if table == STAGING_TABLE else stream_input
+        return read(warehouse.spark, options.data, table)
+
+    _run_stream(define(warehouse, *map(source, tables)), options.every)
+
+
 def query(options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     result = all_queries()[options.name](build_session(options.master), options.data)
@@ -136,6 +166,11 @@ def _parser() -> argparse.ArgumentParser:
     backfilling.add_argument("sources", nargs="*", help="every merged Parquet table of raw sales")
     warehouse_command(export, folder="folder in which to put the export")
 
+    streaming = warehouse_command(stream, data="folder of input tables")
+    streaming.add_argument("name", choices=STREAMS)
+    for following in (streaming, warehouse_command(watch, exports="folder of CSV files")):
+        following.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+
     querying = command(query)
     querying.add_argument("name", choices=all_queries(), metavar="name", help="see list-queries")
     querying.add_argument("data", help="folder of input tables")
@@ -165,6 +200,13 @@ def _refresh_marts(warehouse: Warehouse) -> None:
     reconciliation.mart_sizes(layers.read_marts(warehouse)).show(truncate=False)
 
 
+def _run_stream(job: StreamJob, every: str | None) -> None:
+    if every:
+        job.start(every).awaitTermination()
+    else:
+        _show_all({job.table: job.catch_up()})
+
+
 def _show_all(results: dict[str, DataFrame]) -> None:
     for name, result in results.items():
         print(name)

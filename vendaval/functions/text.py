@@ -1,9 +1,10 @@
 """Text cleanup that treats all Unicode white space alike, not only the ASCII space."""
 
-import unicodedata
 from collections.abc import Sequence
 from typing import Literal
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,18 +44,17 @@ def value_shape(text: Column) -> Column:
 def fold_spelling(text: Column) -> Column:
     """Erase differences of accent, case and inner spacing.
 
-    Spark has no Unicode decomposition, so that step runs in Python. Apply this to the distinct
-    values of a column rather than to all its rows.
+    Spark has no Unicode decomposition, so Arrow does that step in a Python worker. Apply this to
+    the distinct values of a column rather than to all its rows.
     """
 
-    @F.udf("string", useArrow=True)
-    def strip_accents(value: str | None) -> str | None:
-        if value is None or value.isascii():
-            return value
-        decomposed = unicodedata.normalize("NFD", value)
-        return "".join(char for char in decomposed if unicodedata.category(char) != "Mn")
+    # Nested, so that it travels with the task and executors need not have this package installed.
+    @F.arrow_udf("string")
+    def decompose(values: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(values, "NFD")
 
-    return F.regexp_replace(F.lower(strip_accents(text)), f"{WHITE_SPACE_PATTERN}+", " ")
+    unaccented = F.regexp_replace(decompose(text), r"\p{Mn}", "")
+    return F.regexp_replace(F.lower(unaccented), f"{WHITE_SPACE_PATTERN}+", " ")
 
 
 def fingerprint(columns: Sequence[str]) -> Column:

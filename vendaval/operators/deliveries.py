@@ -1,7 +1,7 @@
 """Turning the lines of delivered CSV files into raw sales records.
 
-Line tables have `is_header`, `line_text` and any columns that identify the file; those pass
-through to the records and to the refused lines.
+Line tables have `line_text` and any columns that identify the file; those pass through to the
+records and to the refused lines. Functions that read headers also need `file_id` and `is_header`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +22,8 @@ def archived_lines(export_lines: DataFrame) -> DataFrame:
 
 
 def parse_by_position(lines: DataFrame) -> DataFrame:
-    """Split every line below the header into `fields`, or name its `problem`."""
-    return _with_problem(_split_body(lines), _line_problem(F.lit(len(SALES_COLUMNS))))
+    """Split every line into sixteen `fields`, or name its `problem`."""
+    return _with_problem(_split(lines), _line_problem(F.lit(len(SALES_COLUMNS))))
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
 def parse_by_header(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Like `parse_by_position`, with fields put in standard order by each file's layout."""
     usable = layouts.select("file_id", "positions", F.size("header").alias("width"))
-    parsed = _split_body(lookup_join(lines, usable, ["file_id"], "left"))
+    parsed = _split(lookup_join(lines.where(_is_body()), usable, ["file_id"], "left"))
     problem = F.when(F.isnull("positions"), "refused_file").otherwise(_line_problem(F.col("width")))
     reordered = F.transform("positions", lambda position: F.try_element_at("fields", position))
     return _with_problem(parsed, problem).withColumn("fields", reordered).drop("positions", "width")
@@ -59,19 +59,18 @@ def records(parsed: DataFrame) -> DataFrame:
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that give no record, as they were delivered and with their `problem`."""
-    return parsed.where(F.isnotnull("problem")).drop("is_header", "fields")
+    """The non-empty lines that give no record, as they were delivered and with their `problem`."""
+    return parsed.where(F.col("problem") != "empty").drop("is_header", "fields")
 
 
 def audit_files(export_files: DataFrame, lines: DataFrame) -> DataFrame:
     """One verdict per delivery, from its log entry, its header and its line counts."""
-    is_header, is_body = F.col("is_header"), _is_body()
-    text = F.when(is_header, strip_byte_order_mark(F.col("line_text")))
-    unmarked = lines.withColumn("unmarked", text.otherwise(F.col("line_text")))
+    text, is_header, is_body = F.col("line_text"), F.col("is_header"), _is_body()
+    unmarked = F.when(is_header, strip_byte_order_mark(text)).otherwise(text)
     well_formed = _line_problem(F.lit(len(SALES_COLUMNS))).isNull()
     is_standard = F.col("fields") == F.lit(list(SALES_COLUMNS))
     measured = (
-        evaluate_once(unmarked, {"fields": split_fields(F.col("unmarked"))})
+        _split(lines.withColumn("line_text", unmarked))
         .groupBy("file_id")
         .agg(
             F.count_if(is_body & well_formed).alias("loaded_rows"),
@@ -115,13 +114,16 @@ def _header_fields() -> Column:
     return split_fields(strip_byte_order_mark(F.col("line_text")))
 
 
-def _split_body(lines: DataFrame) -> DataFrame:
-    return evaluate_once(lines.where(_is_body()), {"fields": split_fields(F.col("line_text"))})
+def _split(lines: DataFrame) -> DataFrame:
+    return evaluate_once(lines, {"fields": split_fields(F.col("line_text"))})
 
 
 def _line_problem(width: Column) -> Column:
-    broken = F.when(F.isnull("fields"), "broken_quoting")
-    return broken.when(F.size("fields") != width, "wrong_field_count")
+    return (
+        F.when(is_empty_line(F.col("line_text")), "empty")
+        .when(F.isnull("fields"), "broken_quoting")
+        .when(F.size("fields") != width, "wrong_field_count")
+    )
 
 
 def _with_problem(parsed: DataFrame, problem: Column) -> DataFrame:

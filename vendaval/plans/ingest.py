@@ -25,7 +25,7 @@ def load_staging(warehouse: Warehouse, folder: str, *, strict: bool = False) ->
     before staging is touched.
     """
     lines = landing.read_lines(warehouse.spark, folder)
-    with reused(deliveries.parse_by_position(lines)) as parsed:
+    with landing.below_headers(lines, deliveries.parse_by_position) as parsed:
         malformed = warehouse.replace(MALFORMED_TABLE, deliveries.malformed_lines(parsed))
         if strict and (line := malformed.first()):
             raise CheckFailed(f"{line.source_file} has a malformed line: {line.problem}")
@@ -64,8 +64,8 @@ def load_deliveries(warehouse: Warehouse, export_files: DataFrame, lines: DataFr
         export_files = export_files.join(ledger, "file_id", "left_anti")
     unseen = materialize(export_files.select("file_id", "file_name", "received_at"))
 
-    unseen_lines = lookup_join(lines, unseen.drop("received_at"), ["file_id"])
-    records = deliveries.records(deliveries.parse_by_position(unseen_lines))
+    body = lookup_join(lines.where("NOT is_header"), unseen.drop("received_at"), ["file_id"])
+    records = deliveries.records(deliveries.parse_by_position(body))
     columns = ["file_name", "file_id", *SALES_COLUMNS]
     warehouse.append_batch(DELIVERED_TABLE, batch_id, records.select(columns))
 

@@ -1,39 +1,44 @@
 """The landing folder in which CSV exports arrive."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from vendaval.frames import union_all
 from vendaval.session import shuffle_partitions
+from vendaval.sources.scratch import materialize, reused
 
 LINES_PER_FILE = 100_000
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every UTF-8 file under `folder`: source_file, is_header and line_text."""
-    return mark_headers(_scan_lines(spark.read, folder))
+    """Every `line_text` of every UTF-8 file under `folder`, with its `source_file`."""
+    return _scan_lines(spark.read, folder)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of files as they arrive under `folder`. Pass each batch to `mark_headers`."""
+    """Like `read_lines`, for files as they arrive. A batch holds whole files."""
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _scan_lines(reader, folder)
 
 
-def mark_headers(scanned: DataFrame) -> DataFrame:
-    """Flag the first line of each file, whatever it holds.
+@contextmanager
+def below_headers(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+    """The lines after `parse`, without each file's first, cached for the length of the block.
 
-    Lines are numbered within each input split, never within a whole file, so a very large file
-    is still read and loaded by many tasks.
+    The text reader has no line numbers, and a window over each file would shuffle every line. So
+    lines get ascending positions as they are read, and the lowest of each file is left out. The
+    cache makes both steps see the same positions. `parse` must keep every row and column.
     """
-    split = Window.partitionBy("source_file", "split_start").orderBy("position")
-    is_first = (F.col("split_start") == 0) & (F.row_number().over(split) == 1)
-    return scanned.withColumn("position", F.monotonically_increasing_id()).select(
-        "source_file", is_first.alias("is_header"), "line_text"
-    )
+    with reused(parse(lines.withColumn("position", F.monotonically_increasing_id()))) as parsed:
+        starts = parsed.where("in_first_split").groupBy("source_file")
+        headers = materialize(starts.agg(F.min("position").alias("position")).drop("source_file"))
+        yield parsed.join(headers, "position", "left_anti").drop("position", "in_first_split")
 
 
 def restore_deliveries(
@@ -74,6 +79,6 @@ def _scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> Data
     without_ending = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
         without_ending.alias("line_text"),
     )

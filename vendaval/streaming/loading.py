@@ -24,7 +24,7 @@ def ingest_csv(warehouse: Warehouse, folder: str, files_per_batch: int | None =
     """
 
     def write_batch(lines: DataFrame, batch_id: int) -> None:
-        with reused(deliveries.parse_by_position(landing.mark_headers(lines))) as parsed:
+        with landing.below_headers(lines, deliveries.parse_by_position) as parsed:
             warehouse.append_batch(STAGING_TABLE, batch_id, deliveries.records(parsed))
             warehouse.append_batch(MALFORMED_TABLE, batch_id, deliveries.malformed_lines(parsed))
 
