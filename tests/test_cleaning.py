@@ -1,12 +1,14 @@
 """The rules of the fact table, the marts and the reports, on sales small enough to check by eye."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import ArithmeticException
 
 from tests.support import assert_equal_frames, sale, values
 from vendaval.operators import cleaning, marts, profiling, quality, quarantine, reports
+from vendaval.operators.corrections import build_corrected_fact
 from vendaval.schema import SALES_COLUMNS
 from vendaval.sources.inputs import read_input
 
@@ -16,6 +18,18 @@ def test_only_raw_copies_are_removed(staged):
     assert values(cleaning.build_fact(raw), "region", "payment_status") == [("Sul", "paid")] * 3
 
 
+def test_the_corrected_fact_repairs_rereads_and_drops_hidden_copies(staged):
+    raw = staged(
+        sale(),
+        sale(region=" Sul"),
+        sale(order_date="05/03/2024"),
+        sale(quantity="2,0"),
+        sale(unit_price="R$ 1.000", discount_pct="5,5%"),
+    )
+    assert values(cleaning.build_fact(raw), "net_revenue") == [Decimal("0.45"), 100, 100]
+    assert values(build_corrected_fact(raw), "net_revenue") == [100, 200, 945]
+
+
 def test_rows_with_nulls_are_duplicates_too(staged):
     nothing = dict.fromkeys(SALES_COLUMNS)
     raw = staged(nothing, nothing, nothing, sale(state=None), sale(state=""))

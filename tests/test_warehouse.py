@@ -76,6 +76,14 @@ def test_repeated_appends_add_nothing(warehouse, numbers):
         assert values(warehouse.read(table), "id") == list(range(6))
 
 
+def test_files_left_by_a_killed_append_are_not_published_with_the_next(warehouse, numbers):
+    warehouse.append_missing("numbers", numbers.where("id < 2"), "id")
+    # Where a finished task's files wait for the commit of their job.
+    numbers.where("id = 4").write.parquet(f"{warehouse.path('numbers')}/_temporary/0/task_1")
+    warehouse.append_missing("numbers", numbers, "id")
+    assert values(warehouse.read("numbers"), "id") == list(range(6))
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b"])
 def test_a_table_name_cannot_leave_its_folder(warehouse, numbers, name):
     with pytest.raises(ValueError):

@@ -32,7 +32,7 @@ def lookup_join(
     the lookup so that its size is known, and `rows` because it may be read twice.
     """
     key_hash = F.xxhash64(*keys)
-    hot = {} if _is_broadcast_size(lookup) else _salts_for_hot_keys(rows, key_hash)
+    hot = {} if is_broadcast_size(lookup) else _salts_for_hot_keys(rows, key_hash)
     if not hot:
         return rows.join(lookup, list(keys), how)
 
@@ -53,7 +53,7 @@ def with_group_totals(
     return lookup_join(rows, groups, keys)
 
 
-def _is_broadcast_size(df: DataFrame) -> bool:
+def is_broadcast_size(df: DataFrame) -> bool:
     """Whether the optimizer's size for `df` is within the session's broadcast threshold."""
     threshold = df.sparkSession._jconf.autoBroadcastJoinThreshold()
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold

@@ -12,8 +12,7 @@ from vendaval.distributed.skew import lookup_join
 from vendaval.frames import constant_rows, named, union_all
 from vendaval.functions.aggregates import sum_or_zero
 from vendaval.functions.money import money_sum
-from vendaval.functions.text import normalize_text
-from vendaval.operators import cleaning
+from vendaval.operators import cleaning, corrections
 from vendaval.schema import MONEY, PRODUCT_KEY, SALES_COLUMNS
 from vendaval.sources.scratch import materialize
 
@@ -32,28 +31,16 @@ def hidden_duplicates(fact: DataFrame) -> DataFrame:
 
 
 def misread_numbers(raw: DataFrame) -> DataFrame:
-    """The valid sales whose price or discount is probably misread, with the intended revenue.
-
-    The suspects are a decimal comma in a percentage ('5,5%'), a comma as thousands mark
-    ('1,234.56') and a dot as thousands mark without cents ('R$ 1.234').
-    """
+    """The valid sales whose price or discount is probably misread, with the intended revenue."""
     price, discount = F.col("unit_price"), F.col("discount_pct")
-    flags = {
-        "comma_percent": discount.contains(",") & discount.contains("%"),
-        "comma_thousands": price.rlike(r"\A[^,]*+,[^.]*+\."),
-        "dot_thousands": normalize_text(price).rlike(r"\AR\$[^,]*\.[0-9]{3}\z"),
-    }
+    flags = corrections.misreadings(price, discount)
     # The flags depend on raw text alone, so only the few suspects are deduplicated and typed.
     suspects = cleaning.distinct_records(raw.where(reduce(or_, flags.values()))).withColumns(
         {**flags, "unit_price_raw": price, "discount_raw": discount}
     )
-    thousands_mark = F.when(F.col("comma_thousands"), ",").when(F.col("dot_thousands"), ".")
-    corrections = {
-        "unit_price": F.replace("unit_price_raw", thousands_mark.otherwise(""), F.lit("")),
-        "discount_pct": F.translate("discount_raw", ",", "."),
-    }
+    intended = corrections.intended_numbers(F.col("unit_price_raw"), F.col("discount_raw"))
     as_read = cleaning.to_fact_rows(cleaning.type_rows(suspects))
-    as_meant = cleaning.type_rows(as_read.withColumns(corrections), list(corrections))
+    as_meant = cleaning.type_rows(as_read.withColumns(intended), list(intended))
     corrected = F.when(cleaning.is_valid(), cleaning.line_revenue()).alias("corrected_net_revenue")
     return as_meant.select(
         "order_id", "unit_price_raw", "discount_raw", *flags, "net_revenue", corrected

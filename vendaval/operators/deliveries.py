@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.distributed.skew import lookup_join
-from vendaval.frames import evaluate_once
+from vendaval.frames import evaluate_once, named
+from vendaval.functions.aggregates import sum_or_zero
 from vendaval.functions.csv import is_empty_line, split_fields, strip_byte_order_mark
-from vendaval.functions.text import normalize_case
+from vendaval.functions.text import fingerprint, normalize_case
 from vendaval.schema import SALES_COLUMNS
+from vendaval.sources.scratch import materialize
 
 WORKING_COLUMNS = ("is_header", "line_no", "line_text", "fields", "problem")
 
@@ -106,6 +108,43 @@ def first_deliveries(export_files: DataFrame) -> DataFrame:
     return export_files.groupBy("file_name").agg(earliest).select("entry.*")
 
 
+def resend_changes(export_files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per resent file, how many records its current version kept, removed and added.
+
+    It is compared with the first version; deliveries without a record count as neither.
+    """
+    counted = materialize(
+        records(parse_by_position(lines.where(_is_body())))
+        .groupBy("file_id", fingerprint(SALES_COLUMNS).alias("record_hash"))
+        .count()
+    )
+    first, current = F.col("first_file_id"), F.col("current_file_id")
+    arrival = F.struct("received_at", "file_id")
+    versions = (
+        export_files.join(counted.select("file_id").distinct(), "file_id")
+        .groupBy("file_name")
+        .agg(
+            F.min_by("file_id", arrival).alias("first_file_id"),
+            F.max_by("file_id", arrival).alias("current_file_id"),
+        )
+        .where(first != current)
+    )
+    compared = materialize(versions.withColumn("file_id", F.explode(F.array(first, current))))
+    before, after = (
+        sum_or_zero(F.when(F.col("file_id") == version, F.col("count")))
+        for version in (first, current)
+    )
+    kept = F.least(before, after)
+    changes = {"unchanged_rows": kept, "removed_rows": before - kept, "added_rows": after - kept}
+    return (
+        lookup_join(counted, compared, ["file_id"])
+        .groupBy(*versions.columns, "record_hash")
+        .agg(*named(changes))
+        .groupBy(*versions.columns)
+        .agg(*(F.sum(name).alias(name) for name in changes))
+    )
+
+
 def _is_body() -> Column:
     return ~F.col("is_header") & ~is_empty_line(F.col("line_text"))
 

@@ -5,18 +5,11 @@ from pyspark.sql import functions as F
 
 from vendaval.frames import constant_rows, named, rows_of, union_all
 from vendaval.functions.text import normalize_text
-from vendaval.operators import cleaning
+from vendaval.operators import cleaning, corrections
 from vendaval.operators.cleaning import VALIDITY_RULES
 from vendaval.schema import SALES_COLUMNS
 from vendaval.session import once_per_application
 
-# Unambiguous slips in trimmed raw text, as a pattern and its replacement per column.
-REPAIRS = {
-    "order_date": (r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$2-$1"),
-    "quantity": (r"\A([0-9]+)[.,]00?\z", "$1"),
-    "payment_status": (r"(?i)\Acanceled\z", "cancelled"),
-}
-
 
 def inspect_records(raw: DataFrame) -> DataFrame:
     """The distinct records of a raw table, typed and with their original text in `raw`."""
@@ -59,13 +52,9 @@ def rule_failure_summary(inspected: DataFrame) -> DataFrame:
 
 
 def inspect_repaired(rejected: DataFrame) -> DataFrame:
-    """Rejected records typed again after the REPAIRS; `raw` keeps the text as delivered."""
-    repaired = {
-        name: F.regexp_replace(normalize_text(F.col(name)), pattern, replacement)
-        for name, (pattern, replacement) in REPAIRS.items()
-    }
+    """Rejected records typed again after the known repairs; `raw` keeps the text as delivered."""
     delivered = rejected.select(*SALES_COLUMNS, F.struct(*SALES_COLUMNS).alias("raw"))
-    return cleaning.type_rows(delivered.withColumns(repaired))
+    return cleaning.type_rows(delivered.withColumns(corrections.repaired_text()))
 
 
 @once_per_application

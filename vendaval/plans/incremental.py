@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vendaval.distributed.skew import lookup_join
+from vendaval.distributed.skew import is_broadcast_size, lookup_join
 from vendaval.frames import union_all
 from vendaval.functions.dates import month_of
 from vendaval.functions.text import fingerprint
@@ -97,7 +97,7 @@ def apply_status_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     if months := _months(matches.where("changes")):
         _mark_marts_outdated(warehouse)
         updated = _with_statuses(fact.where(_in_months(months)), statuses)
-        warehouse.replace_partitions(FACT_TABLE, updated)
+        warehouse.replace_partitions(FACT_TABLE, updated, shuffle=not is_broadcast_size(statuses))
 
 
 def was_changed() -> Column:

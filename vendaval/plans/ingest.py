@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendaval.distributed.skew import lookup_join
+from vendaval.distributed.skew import is_broadcast_size, lookup_join
 from vendaval.operators import deliveries
 from vendaval.operators.quality import CheckFailed
 from vendaval.schema import SALES_COLUMNS, STAGING_TABLE
@@ -95,7 +95,7 @@ def _remove_superseded(warehouse: Warehouse) -> None:
     if thinned:
         rows = table.where(F.col(BATCH_COLUMN).isin(thinned))
         kept = lookup_join(rows, current, ["file_id"], "left_semi")
-        warehouse.replace_partitions(DELIVERED_TABLE, kept)
+        warehouse.replace_partitions(DELIVERED_TABLE, kept, shuffle=not is_broadcast_size(current))
     for batch in affected:
         if not batch.kept:
             warehouse.replace_partition(DELIVERED_TABLE, batch.batch_id, table.limit(0))

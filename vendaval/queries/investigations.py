@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vendaval.operators import audits, cleaning, matching, quarantine, sampling
+from vendaval.operators import audits, cleaning, corrections, matching, quarantine, sampling
 from vendaval.plans import rejects
 from vendaval.queries.common import fact_rows, scratch_warehouse, staging
 from vendaval.sources.inputs import read_input
@@ -35,6 +35,16 @@ def audit_misread_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.misread_numbers(staging(spark, data_dir))
 
 
+def build_corrected_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the fact rows with repairs, intended numbers and no hidden duplicates."""
+    return corrections.build_corrected_fact(staging(spark, data_dir))
+
+
+def report_cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much each month's reported revenue would move under the corrected cleaning."""
+    return corrections.cleaning_impact(staging(spark, data_dir))
+
+
 def find_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find dimension values that split the marts by differing only in case, accents or spacing."""
     return matching.spelling_variants(fact_rows(spark, data_dir))

@@ -38,5 +38,11 @@ def replace_resent_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_deliveries(warehouse, export_files, lines)
 
 
+def diff_resent_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell corrected resends from identical ones by the records that they removed and added."""
+    export_files = read_input(spark, data_dir, "export_files")
+    return deliveries.resend_changes(export_files, _lines(spark, data_dir))
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.archived_lines(read_input(spark, data_dir, "export_lines"))

@@ -12,6 +12,7 @@ from vendaval.sources.files import SharedPath, claim_subfolder
 
 DETAILS_FILE = "_table.json"
 BATCH_COLUMN = "batch_id"
+COMMITTER_OPTION = "mapreduce.fileoutputcommitter.algorithm.version"
 
 
 class TableNotReady(LookupError):
@@ -112,10 +113,14 @@ class Warehouse:
         self._register(name, details)
         return self.read(name)
 
-    def replace_partitions(self, name: str, rows: DataFrame) -> None:
-        """Replace the partitions in which `rows` fall. The rows may come from the table itself."""
+    def replace_partitions(self, name: str, rows: DataFrame, *, shuffle: bool = True) -> None:
+        """Replace the partitions in which `rows` fall.
+
+        The rows may come from the table itself. If nothing has shuffled them since, they are still
+        clustered, and `shuffle` can be turned off.
+        """
         details = self._partitioned_details(name)
-        _writer(rows, details).option("partitionOverwriteMode", "dynamic").parquet(
+        _writer(rows, details, shuffle).option("partitionOverwriteMode", "dynamic").parquet(
             self.path(name), mode="overwrite"
         )
         self._refresh(name, details)
@@ -136,6 +141,7 @@ class Warehouse:
         if details is None:
             self.replace(name, rows)
             return
+        self._abandon_killed_append(name, details)
         _writer(rows, details).parquet(self.path(name), mode="append")
         self._refresh(name, details)
 
@@ -172,6 +178,16 @@ class Warehouse:
             self._store_details(name, details)
             self._register(name, details)
 
+    def _abandon_killed_append(self, name: str, details: TableDetails) -> None:
+        """Keep the finished tasks of a killed append from being published with the next one.
+
+        Hadoop's default committer moves whatever it finds in `_temporary` into the table. Its
+        second algorithm only tidies that folder, so an empty append with it leaves a clean start.
+        """
+        if SharedPath(self.spark, f"{self.path(name)}/_temporary").exists():
+            nothing = _writer(self.read(name).limit(0), details)
+            nothing.option(COMMITTER_OPTION, 2).parquet(self.path(name), mode="append")
+
     def _details_file(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path(name)}/{DETAILS_FILE}")
 
@@ -219,16 +235,18 @@ def scan_table(spark: SparkSession, name: str, columns: Sequence[str] | None = N
     return table if columns is None else table.select(*columns)
 
 
-def _writer(rows: DataFrame, details: TableDetails) -> DataFrameWriter:
+def _writer(rows: DataFrame, details: TableDetails, shuffle: bool = True) -> DataFrameWriter:
     content = rows if rows.columns == details.columns else rows.select(details.columns)
-    writer = _cluster(content, [*details.partition_by, *details.cluster_by]).write
+    writer = _cluster(content, [*details.partition_by, *details.cluster_by], shuffle).write
     return writer.partitionBy(*details.partition_by) if details.partition_by else writer
 
 
-def _cluster(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _cluster(rows: DataFrame, keys: Sequence[str], shuffle: bool = True) -> DataFrame:
     """Bring equal keys together.
 
     Rebalancing spreads a dominant key over many files and merges small ones. Unlike a range
     shuffle it needs no sampling pass, which would compute the rows a second time.
     """
-    return rows.hint("rebalance", *keys).sortWithinPartitions(*keys) if keys else rows
+    if not keys:
+        return rows
+    return (rows.hint("rebalance", *keys) if shuffle else rows).sortWithinPartitions(*keys)
