@@ -125,6 +125,19 @@ def test_backfill_replaces_one_month_even_after_a_stop(started, staged):
     assert april_files(started) == untouched
 
 
+def test_a_month_lost_in_a_stop_blocks_other_jobs_until_it_is_backfilled(started, staged):
+    with stopping(started, "replace_partitions", FACT_TABLE):
+        apply(started, update(1, "2025-01-09", payment_status="cancelled"))
+    # As if the stop had come between removing the old month and moving in the new one.
+    started.replace_partition(FACT_TABLE, MARCH, started.read(FACT_TABLE).limit(0))
+    with pytest.raises(TableNotReady, match="2024-03"):
+        incremental.refresh_marts(started)
+
+    incremental.backfill_month(started, MARCH, [staged(*STAGED)])
+    incremental.merge_batch(started, staged(*STAGED))
+    assert values(started.read(FACT_TABLE), "payment_status") == ["cancelled", "paid"]
+
+
 def test_backfill_empties_a_month_that_the_sources_no_longer_hold(started, staged):
     incremental.backfill_month(started, MARCH, [staged(STAGED[1])])
     assert values(started.read(FACT_TABLE), "order_month") == [APRIL]

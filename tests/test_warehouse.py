@@ -98,6 +98,14 @@ def test_a_folder_that_someone_else_made_is_never_replaced(spark, numbers, tmp_p
     assert (tmp_path / "numbers" / "notes.txt").exists()
 
 
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, catalogued, numbers):
+    spark.sql("CREATE DATABASE shop")
+    spark.range(3).write.saveAsTable("shop.numbers")
+    with pytest.raises(FileExistsError):
+        catalogued.replace("numbers", numbers)
+    assert spark.table("shop.numbers").count() == 3
+
+
 def test_reclustering_loses_no_row_when_it_stops_with_the_table_gone(warehouse, numbers):
     warehouse.replace("numbers", numbers, partition_by=["part"])
     with stopping(warehouse, "_store_details", "numbers"):

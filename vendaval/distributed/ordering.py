@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendaval.distributed.skew import lookup_join
+from vendaval.session import shuffle_partitions
 from vendaval.sources.scratch import materialize
 
 ROWS_PER_TASK = 200_000
@@ -31,11 +32,11 @@ def running_sums(
     """Add, per group, `<name>`, the sum through each row, and `<name>_total`, the group's sum.
 
     `order` must tell the rows of a group apart, and the summed values must not be null. The rows
-    are cut into sorted ranges of about ROWS_PER_TASK. Each range sums its own rows and adds the
-    subtotals of the same group in other ranges.
+    are cut into sorted ranges once there are more than ROWS_PER_TASK. Each range sums its own rows
+    and adds the subtotals of the same group in other ranges.
     """
     rows = materialize(df)
-    range_count = ceil(rows.count() / ROWS_PER_TASK)
+    range_count = min(ceil(rows.count() / ROWS_PER_TASK), 4 * shuffle_partitions(df.sparkSession))
     if range_count <= 1:
         return _sum_within(rows, by, order, sums)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.distributed.skew import lookup_join
-from vendaval.frames import rows_of
+from vendaval.frames import named, rows_of
 from vendaval.functions.dates import order_month
 from vendaval.functions.money import money_sum
 from vendaval.schema import MONEY
@@ -22,9 +22,9 @@ ROLLUP_GRAIN = ("order_month", "product_category")
 
 def distinct_profile(df: DataFrame) -> DataFrame:
     """Estimated distinct values per column, and of whole rows as '*', in one scan."""
-    hashes = {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in df.columns}
-    # Hashing the hashes keeps the position of a null, which a single hash call would skip.
-    hashes["*"] = F.xxhash64(*(F.xxhash64(name) for name in df.columns))
+    hashes = df.select(named({n: F.when(F.isnotnull(n), F.xxhash64(n)) for n in df.columns}))
+    # A null is hashed as 0, since skipping it would make shifted rows look alike.
+    whole_row = F.xxhash64(*(F.coalesce(name, F.lit(0)) for name in df.columns))
     profile = F.array(
         *(
             F.struct(
@@ -32,10 +32,10 @@ def distinct_profile(df: DataFrame) -> DataFrame:
                 F.count(value).alias("filled_rows"),
                 F.hll_sketch_estimate(_sketch(value)).alias("approx_distinct"),
             )
-            for name, value in hashes.items()
+            for name, value in [*zip(df.columns, df.columns), ("*", whole_row)]
         )
     )
-    return df.agg(profile.alias("profile")).select(F.inline("profile"))
+    return hashes.agg(profile.alias("profile")).select(F.inline("profile"))
 
 
 def order_summaries(fact: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ Every job works out what is still missing from what is stored, so none needs to
 earlier run finished.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -95,9 +96,10 @@ def apply_status_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     warehouse.append_missing(SET_ASIDE_TABLE, set_aside, "update_id")
 
     if months := _months(matches.where("changes")):
-        _mark_marts_outdated(warehouse)
         updated = _with_statuses(fact.where(_in_months(months)), statuses)
-        warehouse.replace_partitions(FACT_TABLE, updated, shuffle=not is_broadcast_size(statuses))
+        was_shuffled = not is_broadcast_size(statuses)
+        with _rewriting(warehouse, months):
+            warehouse.replace_partitions(FACT_TABLE, updated, shuffle=was_shuffled)
 
 
 def was_changed() -> Column:
@@ -107,14 +109,15 @@ def was_changed() -> Column:
 
 def backfill_month(warehouse: Warehouse, month: date, sources: Sequence[DataFrame]) -> None:
     """Reload one month of the fact table from raw sources, and its row of the monthly mart."""
+    _require_started(warehouse)
     month = month.replace(day=1)
     raw = union_all(source.select(*SALES_COLUMNS) for source in sources)
     records = _identified(raw.where(month_of(cleaning.typed("order_date")) == month))
     rows = _stored_rows(warehouse, cleaning.type_rows(records), load_id=0)
-    _mark_marts_outdated(warehouse)
-    warehouse.replace_partition(FACT_TABLE, month, rows)
+    with _rewriting(warehouse, [month]):
+        warehouse.replace_partition(FACT_TABLE, month, rows)
 
-    fact, in_month = _fact(warehouse), _in_months([month])
+    fact, in_month = warehouse.read(FACT_TABLE), _in_months([month])
     if warehouse.has(MONTHLY_SALES.name):
         others = warehouse.read(MONTHLY_SALES.name).where(~in_month)
         _rewrite_mart(warehouse, MONTHLY_SALES, [others, MONTHLY_SALES.build(fact.where(in_month))])
@@ -151,10 +154,33 @@ def refresh_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     return dict(zip(covered, groups))
 
 
-def _fact(warehouse: Warehouse) -> DataFrame:
+def _require_started(warehouse: Warehouse) -> None:
     if not is_started(warehouse):
         raise TableNotReady(f"{FACT_TABLE} must be built by start_fact before it can be updated")
-    return warehouse.read(FACT_TABLE)
+
+
+def _fact(warehouse: Warehouse) -> DataFrame:
+    """The stored fact, unless a stop in the middle of replacing a month has left that month out."""
+    _require_started(warehouse)
+    fact = warehouse.read(FACT_TABLE)
+    if unfinished := _unfinished_months(warehouse):
+        if lost := unfinished - set(_months(fact.where(_in_months(unfinished)))):
+            raise TableNotReady(f"{FACT_TABLE} lacks the month of {min(lost)}; backfill it first")
+    return fact
+
+
+def _unfinished_months(warehouse: Warehouse) -> set[date]:
+    return set(map(date.fromisoformat, warehouse.properties(FACT_TABLE).get("rewriting", [])))
+
+
+@contextmanager
+def _rewriting(warehouse: Warehouse, months: Collection[date]) -> Iterator[None]:
+    """Note that stored months are being replaced, until the block has finished."""
+    others = _unfinished_months(warehouse).difference(months)
+    _mark_marts_outdated(warehouse)
+    warehouse.set_properties(FACT_TABLE, rewriting=[str(month) for month in (*others, *months)])
+    yield
+    warehouse.set_properties(FACT_TABLE, rewriting=[str(month) for month in others])
 
 
 def _identified(raw: DataFrame) -> DataFrame:
@@ -201,7 +227,7 @@ def _months(rows: DataFrame) -> list[date]:
     return [row.order_month for row in rows.select("order_month").distinct().collect()]
 
 
-def _in_months(months: Sequence[date]) -> Column:
+def _in_months(months: Collection[date]) -> Column:
     return F.col("order_month").isin([month.isoformat() for month in months])
 
 

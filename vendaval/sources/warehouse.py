@@ -1,8 +1,8 @@
 """Named Parquet tables under one folder."""
 
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from vendaval.sources.files import SharedPath, claim_subfolder
 
 DETAILS_FILE = "_table.json"
+PROPERTIES_FILE = "_properties.json"
 BATCH_COLUMN = "batch_id"
 COMMITTER_OPTION = "mapreduce.fileoutputcommitter.algorithm.version"
 
@@ -27,7 +28,6 @@ class TableDetails:
     partition_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
     description: str = ""
-    properties: Mapping[str, object] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -74,15 +74,13 @@ class Warehouse:
             raise TableNotReady(f"{name} is missing or incomplete in {self.root}")
         return details
 
-    def properties(self, name: str) -> Mapping[str, object]:
-        """What jobs have noted about the table's current contents; empty if it is not complete."""
-        details = self._stored_details(name)
-        return details.properties if details else {}
+    def properties(self, name: str) -> dict:
+        """What jobs have noted about the table's current contents."""
+        return self._read_json(name, PROPERTIES_FILE)
 
     def set_properties(self, name: str, **properties: object) -> None:
-        """Note facts about the table's current contents. Replacing the table drops them."""
-        details = self.details(name)
-        self._store_details(name, replace(details, properties={**details.properties, **properties}))
+        """Note facts about a complete table's contents. Replacing the table drops them."""
+        self._file(name, PROPERTIES_FILE).write_text(json.dumps(self.properties(name) | properties))
 
     def read(self, name: str) -> DataFrame:
         """The table's rows as of now. Read again after changing it."""
@@ -184,20 +182,24 @@ class Warehouse:
         Hadoop's default committer moves whatever it finds in `_temporary` into the table. Its
         second algorithm only tidies that folder, so an empty append with it leaves a clean start.
         """
-        if SharedPath(self.spark, f"{self.path(name)}/_temporary").exists():
+        if self._file(name, "_temporary").exists():
             nothing = _writer(self.read(name).limit(0), details)
             nothing.option(COMMITTER_OPTION, 2).parquet(self.path(name), mode="append")
 
-    def _details_file(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path(name)}/{DETAILS_FILE}")
+    def _file(self, name: str, file_name: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path(name)}/{file_name}")
+
+    def _read_json(self, name: str, file_name: str) -> dict:
+        """The file's content; nothing if it is missing or a stop left it empty."""
+        file = self._file(name, file_name)
+        return json.loads(file.read_text() or "{}") if file.exists() else {}
 
     def _stored_details(self, name: str) -> TableDetails | None:
-        file = self._details_file(name)
-        text = file.read_text() if file.exists() else ""
-        return TableDetails(**json.loads(text)) if text else None
+        details = self._read_json(name, DETAILS_FILE)
+        return TableDetails(**details) if details else None
 
     def _store_details(self, name: str, details: TableDetails) -> None:
-        self._details_file(name).write_text(json.dumps(asdict(details)))
+        self._file(name, DETAILS_FILE).write_text(json.dumps(asdict(details)))
 
     def _partitioned_details(self, name: str) -> TableDetails:
         details = self.details(name)
@@ -206,9 +208,15 @@ class Warehouse:
         return details
 
     def _register(self, name: str, details: TableDetails) -> None:
-        if self.namespace:
-            self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [self.qualified_name(name)])
-            self._refresh(name, details)
+        """Replace the catalog entry. That of a managed table stays, as its data would go too."""
+        if not self.namespace:
+            return
+        catalog, table = self.spark.catalog, self.qualified_name(name)
+        if catalog.tableExists(table):
+            if catalog.getTable(table).tableType != "EXTERNAL":
+                raise FileExistsError(f"{table} was not created by this library and is left alone")
+            self.spark.sql("DROP TABLE IDENTIFIER(?)", [table])
+        self._refresh(name, details)
 
     def _refresh(self, name: str, details: TableDetails) -> None:
         """Make the catalog entry show the table's current files."""
