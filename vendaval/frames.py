@@ -27,13 +27,13 @@ def evaluate_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return df.withColumns(dict(columns)).selectExpr("inline(array(struct(*)))")
 
 
-def group_identical(df: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per set of identical rows, with any aggregates over the set.
+def group_identical(df: DataFrame, *aggregates: Column, ignoring: Sequence[str] = ()) -> DataFrame:
+    """One row per set of rows that are identical, `ignoring` some columns, with any aggregates.
 
     The row is grouped as a single struct, which is hashed, compared and copied as one block. For
     sixteen text columns that takes a third less time than grouping by each of them.
     """
-    rows = df.select(F.struct("*").alias("_row"))
+    rows = df.select(F.struct(df.drop(*ignoring).columns).alias("_row"), *ignoring)
     groups = rows.groupBy("_row").agg(*aggregates) if aggregates else rows.distinct()
     return groups.select("_row.*", *groups.columns[1:])
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vendaval.distributed.ordering import running_sums, top_per_group
 from vendaval.distributed.skew import lookup_join
-from vendaval.frames import rows_of, union_all
+from vendaval.frames import rows_of, side_by_side, union_all
 from vendaval.functions.aggregates import heaviest
 from vendaval.sources.scratch import materialize
 
@@ -60,25 +60,22 @@ def best_sellers(bought: DataFrame, model: DataFrame, count: int = 10) -> DataFr
     return _best_unbought(bought, model, bought.withColumn("shelf", F.lit(WHOLE_STORE)), count)
 
 
-def evaluate(bought: DataFrame, later_sales: DataFrame, **advice: DataFrame) -> DataFrame:
-    """One row: the customers who later bought something new, and the hits of each named advice."""
-    evidence = {"is_known": bought, "is_later": later_sales, **advice}
-    stacked = union_all(
-        rows.select(*PURCHASE, F.lit(name).alias("source")) for name, rows in evidence.items()
-    )
-    is_new = F.col("is_later") & ~F.col("is_known")
-    return (
-        stacked.groupBy(PURCHASE)
-        .agg(*(F.bool_or(F.col("source") == name).alias(name) for name in evidence))
-        .groupBy("customer_id")
-        .agg(
-            (F.bool_or("is_known") & F.bool_or(is_new)).alias("is_tested"),
-            *(F.bool_or(is_new & F.col(name)).alias(name) for name in advice),
-        )
-        .agg(
-            F.count_if("is_tested").alias("test_customers"),
-            *(F.count_if(name).alias(f"{name}_hits") for name in advice),
-        )
+def evaluate(
+    advice: DataFrame, bought: DataFrame, model: DataFrame, later_sales: DataFrame
+) -> DataFrame:
+    """One row with the hits of the advice and of the `best_sellers` baseline.
+
+    Known customers who later bought something new are tested; it is a hit if that was recommended.
+    """
+    new = materialize(later_sales.select(PURCHASE).distinct().join(bought, PURCHASE, "left_anti"))
+    tested = materialize(bought.join(new.select("customer_id").distinct(), "customer_id"))
+    customers = {
+        "test_customers": tested,
+        "model_hits": advice.join(new, PURCHASE),
+        "baseline_hits": best_sellers(tested, model).join(new, PURCHASE),
+    }
+    return side_by_side(
+        *(rows.agg(F.count_distinct("customer_id").alias(name)) for name, rows in customers.items())
     )
 
 

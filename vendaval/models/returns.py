@@ -44,7 +44,7 @@ def fit(orders: DataFrame, before: date) -> LogisticRegressionModel:
     prior = constant_rows(orders.sparkSession, outcomes)
     training = union_all([orders.where(F.col("order_date") < before), prior])
     examples = _with_vector(training).withColumn("label", F.col("had_return").cast("double"))
-    return LogisticRegression(regParam=0.002, maxIter=30, tol=1e-4).fit(examples)
+    return LogisticRegression(regParam=0.002, maxIter=30, tol=1e-3).fit(examples)
 
 
 def score(model: LogisticRegressionModel, orders: DataFrame) -> DataFrame:

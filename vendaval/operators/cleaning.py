@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vendaval.frames import evaluate_once, group_identical
+from vendaval.frames import evaluate_once, group_identical, union_all
 from vendaval.functions import money, parsing
 from vendaval.functions.text import normalize_case, normalize_text
 from vendaval.schema import LINE_MONEY, PAYMENT_STATUSES, SALES_COLUMNS
@@ -65,6 +65,16 @@ def build_fact(raw: DataFrame) -> DataFrame:
     return fact.observe(f"cleaning_{uuid4().hex}", F.count("*").alias("fact_rows"))
 
 
+def build_merged_fact(staging: DataFrame, feed: DataFrame) -> DataFrame:
+    """The fact rows of both sources together; `is_staged` marks those that staging alone gives."""
+    records = union_all(
+        source.select(*SALES_COLUMNS, F.lit(is_staged).alias("is_staged"))
+        for source, is_staged in ((staging, True), (feed, False))
+    )
+    is_staged = F.bool_or("is_staged").alias("is_staged")
+    return to_fact_rows(type_rows(group_identical(records, is_staged, ignoring=["is_staged"])))
+
+
 def distinct_records(raw: DataFrame) -> DataFrame:
     """The different sales records among the raw rows, whatever else the rows carry."""
     return group_identical(raw.select(*SALES_COLUMNS))

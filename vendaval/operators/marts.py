@@ -24,6 +24,16 @@ ORDER_COUNTS = {
     "eligible_order_count": "is_revenue_eligible",
     "returned_orders": "returned",
 }
+# The fact columns that the marts are made from.
+MART_INPUTS = (
+    "order_id",
+    "order_date",
+    "region",
+    "channel",
+    *PRODUCT_KEY,
+    *(column for column, _ in SUMS.values()),
+    *filter(None, ORDER_COUNTS.values()),
+)
 
 
 def sales_by(fact: DataFrame, grain: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -244,8 +244,8 @@ def _mark_marts_outdated(warehouse: Warehouse) -> None:
 
 def _lines_of_orders_since(fact: DataFrame, load_id: int) -> DataFrame:
     orders = materialize(fact.where(F.col("load_id") > load_id).select("order_id").distinct())
-    unused = ("customer_id", "customer_name", "salesperson", "record_hash")
-    return materialize(lookup_join(fact.drop(*unused), orders, ["order_id"], "left_semi"))
+    lines = fact.select(*marts.MART_INPUTS, "load_id")
+    return materialize(lookup_join(lines, orders, ["order_id"], "left_semi"))
 
 
 def _add_to_mart(warehouse: Warehouse, mart: Mart, lines: DataFrame, is_new: Column) -> DataFrame:

@@ -1,12 +1,13 @@
 """Quality reports, gates and reconciliations."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from vendaval.frames import union_all
 from vendaval.operators import cleaning, marts, quality, reconciliation
 from vendaval.operators.quality import ExpectedCounts
-from vendaval.plans import incremental, layers
-from vendaval.plans.concurrent import save_results
+from vendaval.plans import layers
+from vendaval.plans.concurrent import run_together, save_results
 from vendaval.queries.common import (
     ACCEPTANCE_COUNTS,
     fact_and_raw_counts,
@@ -16,8 +17,8 @@ from vendaval.queries.common import (
     warehouse_with_fact,
 )
 from vendaval.queries.fact import type_sales_rows
-from vendaval.schema import FACT_TABLE
 from vendaval.sources.inputs import read_input
+from vendaval.sources.scratch import materialize
 
 
 def report_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,31 +90,35 @@ def dq_checklist(
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile mart revenue with the fact after a feed merge that reached only two marts."""
-    warehouse = scratch_warehouse(spark)
-    incremental.start_fact(warehouse, staging(spark, data_dir))
-    stale = layers.store_marts(warehouse, [marts.PRODUCT_SALES, marts.REGION_CHANNEL_SALES])
-    incremental.merge_batch(warehouse, read_input(spark, data_dir, "sales_feed"))
-    fresh = layers.store_marts(warehouse, [marts.MONTHLY_SALES, marts.CATEGORY_SALES])
-    return reconciliation.reconcile_totals(warehouse.read(FACT_TABLE), stale | fresh)
+    before, merged = _fact_before_and_after_feed(spark, data_dir)
+    sources = [
+        (marts.MONTHLY_SALES, merged),
+        (marts.CATEGORY_SALES, merged),
+        (marts.PRODUCT_SALES, before),
+        (marts.REGION_CHANNEL_SALES, before),
+    ]
+    store = partial(layers.store_mart, scratch_warehouse(spark))
+    tables = run_together(spark, (partial(store, mart, fact) for mart, fact in sources))
+    stored = {mart.name: table for (mart, _), table in zip(sources, tables)}
+    return reconciliation.reconcile_totals(merged, stored)
 
 
 def reconcile_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the returns mart stored from staging with rates that include the feed."""
-    stored = _stored_from_staging(marts.CATEGORY_RETURNS, spark, data_dir)
-    return reconciliation.reconcile_return_rates(_fact_with_feed(spark, data_dir), stored)
+    before, merged = _fact_before_and_after_feed(spark, data_dir)
+    stored = layers.store_mart(scratch_warehouse(spark), marts.CATEGORY_RETURNS, before)
+    return reconciliation.reconcile_return_rates(merged, stored)
 
 
 def reconcile_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the rows of the product mart stored from staging that the feed has made wrong."""
-    stored = _stored_from_staging(marts.PRODUCT_SALES, spark, data_dir)
-    current_fact = _fact_with_feed(spark, data_dir)
-    return reconciliation.differing_rows(marts.PRODUCT_SALES, stored, current_fact)
-
-
-def _stored_from_staging(mart: marts.Mart, spark: SparkSession, data_dir: str) -> DataFrame:
-    return layers.store_mart(scratch_warehouse(spark), mart, fact_rows(spark, data_dir))
+    before, merged = _fact_before_and_after_feed(spark, data_dir)
+    stored = layers.store_mart(scratch_warehouse(spark), marts.PRODUCT_SALES, before)
+    return reconciliation.differing_rows(marts.PRODUCT_SALES, stored, merged)
 
 
-def _fact_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def _fact_before_and_after_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     feed = read_input(spark, data_dir, "sales_feed")
-    return cleaning.build_fact(union_all([staging(spark, data_dir), feed]))
+    merged = cleaning.build_merged_fact(staging(spark, data_dir), feed)
+    merged = materialize(merged.select(*marts.MART_INPUTS, "is_staged"))
+    return merged.where("is_staged"), merged

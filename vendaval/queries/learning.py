@@ -77,8 +77,7 @@ def recommend_products(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
     bought = recommendations.purchases(sales.where(is_past))
     model = recommendations.shelves(bought)
     stored = warehouse.replace("recommendations", recommendations.recommend(bought, model))
-    baseline = recommendations.best_sellers(bought, model)
-    hits = recommendations.evaluate(bought, sales.where(~is_past), model=stored, baseline=baseline)
+    hits = recommendations.evaluate(stored, bought, model, sales.where(~is_past))
     _report(warehouse, "recommendation_hits", hits)
     return stored
 
