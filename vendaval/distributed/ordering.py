@@ -10,6 +10,7 @@ from vendaval.distributed.skew import lookup_join
 from vendaval.session import shuffle_partitions
 from vendaval.sources.scratch import materialize
 
+# Up to this many rows, one task sorts a table faster than it could be split.
 ROWS_PER_TASK = 200_000
 
 SortKeys = Sequence[Column | str]

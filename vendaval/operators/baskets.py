@@ -14,7 +14,9 @@ from vendaval.frames import union_all
 from vendaval.session import shuffle_partitions
 from vendaval.sources.scratch import materialize
 
+# A basket with more products than this is large, and is paired up in blocks of about this size.
 BLOCK_PRODUCTS = 256
+# As many baskets as fit in the mask.
 MAX_SET_ASIDE = 62
 
 
@@ -34,13 +36,11 @@ def pair_affinity(fact: DataFrame, min_orders: int = 3) -> DataFrame:
     coded = materialize(coded.select("order_id", "product"))
     large = materialize(coded.groupBy("order_id").count().where(F.col("count") > BLOCK_PRODUCTS))
     largest = large.orderBy(F.desc("count")).take(min(min_orders - 1, MAX_SET_ASIDE))
-    set_aside = F.lit([basket.order_id for basket in largest]).cast("array<string>")
-    coded = coded.withColumn("bit", F.array_position(set_aside, F.col("order_id")).cast("int"))
+    set_aside = [basket.order_id for basket in largest]
 
-    masks = coded.where("bit > 0").groupBy("product").agg(F.expr("bit_or(1L << bit) AS mask"))
-    products = materialize(products.join(masks, "product", "left").fillna({"mask": 0}))
-    pairs = _count_pairs(coded.where("bit = 0"), large)
-    pairs = pairs.where(F.col("count") >= min_orders - len(largest))
+    products = materialize(_with_masks(products, coded, set_aside))
+    pairs = _count_pairs(coded.where(~F.col("order_id").isin(set_aside)), large)
+    pairs = pairs.where(F.col("count") >= min_orders - len(set_aside))
     for side in "ab":
         columns = products.select("product", "product_name", "orders", "mask")
         details = columns.toDF(side, f"product_{side}", f"orders_{side}", f"mask_{side}")
@@ -111,6 +111,14 @@ def _frequent_products(items: DataFrame, min_orders: int) -> DataFrame:
     return counted.where(F.col("orders") >= min_orders)
 
 
+def _with_masks(products: DataFrame, coded: DataFrame, order_ids: list[str]) -> DataFrame:
+    """Add to each product a `mask` with one bit for each of the given orders that holds it."""
+    bit = F.array_position(F.lit(order_ids).cast("array<string>"), F.col("order_id")).cast("int")
+    held = coded.where(F.col("order_id").isin(order_ids)).withColumn("bit", bit)
+    masks = held.groupBy("product").agg(F.expr("bit_or(1L << bit) AS mask"))
+    return products.join(masks, "product", "left").fillna({"mask": 0})
+
+
 def _count_pairs(coded: DataFrame, large: DataFrame) -> DataFrame:
     """How many baskets hold each pair of product codes `a` < `b`.
 

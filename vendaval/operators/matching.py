@@ -13,6 +13,7 @@ from vendaval.session import shuffle_partitions
 from vendaval.sources.scratch import materialize
 
 DIMENSIONS = ("region", "channel", "product_category", "product_name", "salesperson")
+# How many characters of a name are hashed anew for each position of the wildcard.
 BLOCK_LENGTH = 64
 
 
