@@ -131,6 +131,14 @@ def data_files(warehouse: Warehouse, table: str) -> set[Path]:
     return set(Path(warehouse.path(table).removeprefix("file:")).rglob("*.parquet"))
 
 
+def lose_cached_blocks(spark: SparkSession) -> int:
+    """Drop all cached data, as losing the executors would; return how many caches were hit."""
+    cached = list(spark._jsc.getPersistentRDDs().keySet())
+    for identifier in cached:
+        spark._jsc.sc().env().blockManager().master().removeRdd(identifier, True)
+    return len(cached)
+
+
 class Stopped(Exception):
     """Stands for the process being killed."""
 

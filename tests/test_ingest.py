@@ -11,6 +11,7 @@ from tests.support import (
     delivery,
     file_lines,
     frame,
+    lose_cached_blocks,
     stopping,
     values,
 )
@@ -74,6 +75,15 @@ def test_headers_are_dropped_without_shuffling_the_lines(spark, folder, capsys):
     assert "InMemoryTableScan" in plan and "hashpartitioning" not in plan
 
 
+def test_the_right_lines_are_dropped_after_the_cache_is_lost(spark, folder):
+    for number in range(12):
+        (folder / str(number)).write_text("header" + "\nline" * number)
+    lines = landing.read_lines(spark, str(folder))
+    with landing.below_headers(lines, parse=lambda unparsed: unparsed) as body:
+        assert lose_cached_blocks(spark)
+        assert values(body, "line_text") == ["line"] * sum(range(12))
+
+
 def test_a_long_delivery_is_restored_in_parts_with_a_header_each(spark, tmp_path):
     lines = frame(spark, "export_lines", reversed(file_lines(7, "head", *"abcde")))
     landing.restore_deliveries(lines, str(tmp_path / "restored"), lines_per_file=2)

@@ -18,6 +18,7 @@ SIZES = dict(zip(TABLES, [(4, None), (2, 200), (2, 200), (1, 200), (1, 200), (1,
 
 @pytest.fixture
 def exports(tmp_path):
+    """A made-up export with one copy, one invalid record and one damaged line."""
     returned = csv_line(order_date="2024-04-01", returned="true")
     lines = [HEADER, csv_line(), csv_line(), returned, csv_line(quantity="dois"), "cut off"]
     (tmp_path / "exports").mkdir()

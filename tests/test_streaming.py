@@ -18,6 +18,7 @@ from tests.support import (
     assert_same_rows,
     csv_line,
     data_files,
+    lose_cached_blocks,
     message,
     run_sql,
     stopping,
@@ -102,11 +103,30 @@ def test_upserts_keep_the_newest_row_across_repeated_batches_and_snapshots(
     assert values(current) == [(n, min(n, 5)) for n in range(7)]
 
 
+def test_invalid_records_are_quarantined_even_if_the_batch_must_be_recomputed(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    append_batch = warehouse.append_batch
+
+    def append_and_lose_cache(*arguments):
+        append_batch(*arguments)
+        assert lose_cached_blocks(spark)
+
+    monkeypatch.setattr(warehouse, "append_batch", append_and_lose_cache)
+    messages = [message(1), message(2, quantity="dois"), message(3, quantity="3")]
+    deliver(tmp_path, FEED, 0, arrow_table(FEED, messages[:2]))
+    deliver(tmp_path, FEED, 1, arrow_table(FEED, messages))
+    job = loading.clean_sales(warehouse, stream_input(spark, str(tmp_path), FEED, 1))
+    assert values(job.catch_up(), "quantity") == [1, 3]
+    assert values(warehouse.read(loading.QUARANTINE_TABLE), "quantity") == ["dois"]
+
+
 def test_each_landed_file_is_appended_once(warehouse, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
 
     def land(name: str) -> None:
+        """A made-up export whose last line is damaged on purpose."""
         (folder / name).write_bytes(f"{HEADER}\n{csv_line(order_id=name)}\ncut off".encode())
 
     job = loading.ingest_csv(warehouse, str(folder), files_per_batch=1)
