@@ -56,11 +56,23 @@ def test_top_rows_are_cut_before_the_shuffle(explain):
     assert re.search("WindowGroupLimit.*Partial", explain("sample_orders_for_audit"))
 
 
-@pytest.mark.parametrize("name", ["report_monthly_revenue", "dq_checklist", "rule_failure_summary"])
-def test_generated_methods_are_small_enough_to_compile(spark, explain, name):
+@pytest.fixture
+def generated_code(spark, explain):
+    """The code of each stage, which an adaptive plan would only reveal while running."""
     spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(name, "codegen"))
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    yield lambda name: explain(name, "codegen").split("== Subtree")[1:]
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+@pytest.mark.parametrize("name", ["report_monthly_revenue", "dq_checklist", "rule_failure_summary"])
+def test_generated_methods_are_small_enough_to_compile(generated_code, name):
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", "".join(generated_code(name)))
     assert max(map(int, sizes)) < JIT_LIMIT
+
+
+def test_different_reports_share_one_compiled_cleaning_stage(generated_code):
+    def cleaning_code(name):
+        return re.findall(r"^/\* \d+ \*/.*", generated_code(name)[1], re.MULTILINE)
+
+    monthly = cleaning_code("report_monthly_revenue")
+    assert "Matcher" in "".join(monthly) and monthly == cleaning_code("report_return_rates")

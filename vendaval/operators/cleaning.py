@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vendaval.frames import evaluate_once, group_identical, union_all
 from vendaval.functions import money, parsing
 from vendaval.functions.text import normalize_case, normalize_text
-from vendaval.schema import LINE_MONEY, PAYMENT_STATUSES, SALES_COLUMNS
+from vendaval.schema import FACT_COLUMNS, LINE_MONEY, PAYMENT_STATUSES, SALES_COLUMNS
 from vendaval.session import once_per_application
 
 Parser = Callable[[Column], Column]
@@ -56,13 +56,14 @@ VALIDITY_RULES: Mapping[str, Rule] = {
 def build_fact(raw: DataFrame) -> DataFrame:
     """The fact rows of a staging table or feed: one per distinct valid sales record.
 
-    Records are compared before typing, so two that differ only in padding both count. The number
-    of rows is reported to query listeners as an observed metric.
+    Records are compared before typing, so two that differ only in padding both count. The numbers
+    of rows, and of rows without any null, are reported to query listeners as observed metrics.
     """
     fact = to_fact_rows(type_rows(distinct_records(raw)))
-    # Observing also ends the generated stage here, so all jobs share one compiled cleaning loop
-    # instead of each warming up a copy fused with its own next step.
-    return fact.observe(f"cleaning_{uuid4().hex}", F.count("*").alias("fact_rows"))
+    complete_rows = F.expr(f"count({', '.join(FACT_COLUMNS)})").alias("complete_rows")
+    # Observing every column also ends the generated stage here, in the same form for all jobs. They
+    # then share one compiled cleaning loop instead of each warming up a copy of its own.
+    return fact.observe(f"cleaning_{uuid4().hex}", F.count("*").alias("fact_rows"), complete_rows)
 
 
 def build_merged_fact(staging: DataFrame, feed: DataFrame) -> DataFrame:
