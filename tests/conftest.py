@@ -5,7 +5,7 @@ import pytest
 
 from tests import awkward
 from tests.support import frame, write_inputs
-from vendaval.distributed import components, ordering, skew
+from vendaval.distributed import ordering, skew
 from vendaval.operators import baskets
 from vendaval.operators.cleaning import build_fact
 from vendaval.session import build_session
@@ -38,6 +38,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_tables() -> Path:
     """The folder that holds the generated tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -68,7 +70,6 @@ def as_if_large(spark, monkeypatch):
     """Lowers every size limit, so that small tables take the paths meant for large ones."""
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 4)
     monkeypatch.setattr(ordering, "ROWS_PER_TASK", 16)
-    monkeypatch.setattr(components, "EDGES_PER_TASK", 20)
     monkeypatch.setattr(baskets, "BLOCK_PRODUCTS", 4)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield

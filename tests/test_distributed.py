@@ -87,7 +87,6 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
 
 def test_single_edits_are_found_across_block_boundaries(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(matching, "BLOCK_LENGTH", 3)
-    monkeypatch.setattr(components, "EDGES_PER_TASK", 1000)
     dice, names = random.Random(4), []
     for length in range(4, 12):
         for position in range(length + 1):

@@ -1,16 +1,14 @@
 """Connected components by repeated contraction."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.distributed.skew import lookup_join
+from vendaval.frames import rows_of
 from vendaval.sources.scratch import materialize
 
-EDGES_PER_TASK = 200_000
-
 
 def edges_from_shared_keys(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Edges (`node`, `neighbor`) that connect all nodes with equal `keys`.
@@ -29,18 +27,16 @@ def edges_from_shared_keys(members: DataFrame, keys: Sequence[str]) -> DataFrame
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every `node` that has a `neighbor` with its `component`, one of the component's nodes.
 
-    Each pass merges every node into its neighbor with the lowest hash, which shrinks the graph by
-    a constant factor however long its chains are (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020). Passes stop once the contracted graph has at most
-    EDGES_PER_TASK edges, and one task finishes that remainder.
+    Each pass merges every node into a nearby one with a lower hash, which shrinks the graph by a
+    constant factor however long its chains are (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020). Passes go on until no edge is left.
     """
     edges = _simplify(edges)
-    merges = []
-    while edges.count() > EDGES_PER_TASK:
+    merges = [_merge_targets(edges, seed=0)]
+    while not (edges := _contract(edges, merges[-1])).isEmpty():
         merges.append(_merge_targets(edges, seed=len(merges)))
-        edges = _contract(edges, merges[-1])
 
-    labels = materialize(_label_remainder(edges))
+    labels = merges.pop().toDF("node", "component")
     for merge in reversed(merges):
         labelled = lookup_join(merge, labels.toDF("target", "component"), ["target"], "left")
         component = F.coalesce("component", "target").alias("component")
@@ -56,14 +52,21 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ends = ("node", "neighbor")
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("end")) for end in ends]
-    return (
-        edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*ranked).alias("lower"))
-        .groupBy("node")
-        .agg(F.min("lower")["end"].alias("target"))
-        .transform(materialize)
-    )
+    """Every node picks its lowest neighbor, and its `target` is that pick or the pick's own.
+
+    Looking two steps ahead collapses a star or a clique, the usual shapes, in a single pass.
+    """
+
+    def height(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    node, neighbor = F.col("node"), F.col("neighbor")
+    both_ways = rows_of([{"node": node, "other": neighbor}, {"node": neighbor, "other": node}])
+    lowest = F.min_by("other", height("other")).alias("pick")
+    picks = materialize(edges.select(both_ways).groupBy("node").agg(lowest))
+    target = F.when(height("pick") < height("next"), F.col("pick")).otherwise(F.col("next"))
+    followed = lookup_join(picks, picks.toDF("pick", "next"), ["pick"])
+    return materialize(followed.select("node", target.alias("target")))
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
@@ -72,26 +75,3 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
         return moved.select("neighbor", "target").toDF("node", "neighbor")
 
     return _simplify(move_one_end(materialize(move_one_end(edges))))
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    # Nested, so that it travels with the task and executors need not have this package installed.
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node):
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parent
-            return node
-
-        for batch in batches:
-            node_type = batch.schema.field("node").type
-            for node, neighbor in zip(batch["node"].to_pylist(), batch["neighbor"].to_pylist()):
-                parents[root(node)] = root(neighbor)
-        if parents:
-            columns = {"node": list(parents), "component": [root(node) for node in parents]}
-            yield pa.record_batch({name: pa.array(ids, node_type) for name, ids in columns.items()})
-
-    node_type = edges.schema["node"].dataType.simpleString()
-    return edges.coalesce(1).mapInArrow(union_find, f"node {node_type}, component {node_type}")
