@@ -40,7 +40,17 @@ def running_sums(
     range_count = min(ceil(rows.count() / ROWS_PER_TASK), 4 * shuffle_partitions(df.sparkSession))
     if range_count <= 1:
         return _sum_within(rows, by, order, sums)
+    return running_sums_by_range(rows, by, order, sums, range_count)
 
+
+def running_sums_by_range(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: SortKeys,
+    sums: Mapping[str, Column],
+    range_count: int,
+) -> DataFrame:
+    """`running_sums` over a given number of sorted ranges. `rows` is read twice."""
     # Range boundaries are sampled, so they are fixed by storing the rows before the two reads.
     ranges = rows.repartitionByRange(range_count, *by, *order)
     ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
@@ -50,7 +60,7 @@ def running_sums(
     )
     outputs = [output for name in sums for output in (name, f"{name}_total")]
     return summed.select(
-        *df.columns,
+        *rows.columns,
         *((F.col(name) + F.coalesce(f"_other_{name}", F.lit(0))).alias(name) for name in outputs),
     )
 

@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -19,14 +19,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folder(_shared_folder(spark))}/{purpose}-{uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute `df` once and continue from the stored result.
 
     This cuts the lineage, fixes any value that a recomputation could change, lets later steps
-    read only the columns they need, and tells the optimizer the real size.
+    read only the columns they need, and tells the optimizer the real size. `options` are those
+    of Spark's Parquet writer.
     """
     path = scratch_folder(df.sparkSession, "step")
-    df.write.option(SUCCESS_MARKER_OPTION, False).parquet(path)
+    df.write.option(SUCCESS_MARKER_OPTION, False).options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
