@@ -29,8 +29,14 @@ def test_the_scan_finds_the_best_run(scores):
     "page, text",
     [
         ("no markup &amp; 1 < 2", "no markup & 1 < 2"),
-        ("<p>un<b>bro</b>ken<br>a\n\t b&nbsp;&#233;&#x1F600;&lt;p&gt;<p>next", "unbroken a b é😀<p> next"),
-        ('<P title="a > b">one<!-- <p>no --> two<SCRIPT>x="</p>no"</script> three<a href="', "one two three"),
+        (
+            "<p>un<b>bro</b>ken<br>a\n\t b&nbsp;&#233;&#x1F600;&lt;p&gt;<p>next",
+            "unbroken a b é😀<p> next",
+        ),
+        (
+            '<P title="a > b">one<!-- <p>no --> two<SCRIPT>x="</p>no"</script> three<a href="',
+            "one two three",
+        ),
         ("<title>no</title><style>p{}</style><p>yes</p><script>never closed", "yes"),
         (f"<nav>{MENU}</nav><footer>{CHATTER}</footer>", ""),
         (
@@ -62,13 +68,16 @@ def test_labelled_pages_teach_the_weights_for_unmarked_ones(spark):
     assert main_text(page, TokenWeights()) == prose(99, 25)
     assert main_text(page, weights) == " ".join(f"line {n}" for n in range(9))
     for token in markup.tokenize(labelled[0][1]):
-        assert all((weights.score(token, marked) < 0) == bool(token.tag) for marked in (True, False))
+        assert all(
+            (weights.score(token, marked) < 0) == bool(token.tag) for marked in (True, False)
+        )
 
 
 @pytest.mark.parametrize("copies", [0, 2])
 def test_odd_very_long_and_no_pages(spark, copies):
     long = "<article>" + "<div>" * 5_000 + f"<p>{STORY}" * 2_000
-    pages = [(None, None, ""), (1, "", ""), (2, "<", "<"), (3, long, " ".join([STORY] * 2_000))] * copies
+    pages = [(None, None, ""), (1, "", ""), (2, "<", "<"), (3, long, " ".join([STORY] * 2_000))]
+    pages *= copies
     df = frame(spark, PAGES, [(page_id, page, "replaced") for page_id, page, _ in pages])
     found = extraction.extract_main_text(df, extraction.fit_token_weights(df)).collect()
     assert counted((row.page_id, row.html, row.text) for row in found) == counted(pages)

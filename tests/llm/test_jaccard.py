@@ -53,7 +53,15 @@ def test_thresholds_chains_large_groups_and_odd_rows(spark):
         *(numbered("chain", first, first + 104) for first in range(0, 200, 10)),
         *(edited(base, seed, seed % 5) for seed in range(300)),
         *(prose(seed, 40) + " " + base[:150] for seed in range(3, 30)),
-        *["Two  WORDS", "two\x0bwords\n", "two words more", "É a", "é a", "no\xa0break", "no break"],
+        *[
+            "Two  WORDS",
+            "two\x0bwords\n",
+            "two words more",
+            "É a",
+            "é a",
+            "no\xa0break",
+            "no break",
+        ],
         *["la " * 50, "la " * 5, "la " * 4, long, edited(long, 0, 300)],
     ]
     random.Random(0).shuffle(texts)

@@ -31,7 +31,9 @@ def test_the_kernel_counts_shared_ngrams_once():
 def test_unseen_odd_and_very_long_texts(spark, model):
     rows = [(n, prose(n, 8, SYLLABLES[name]), name) for name in SYLLABLES for n in range(50, 80)]
     late_switch = prose(0, 500, SYLLABLES["open"][:2]) + " " + prose(0, 50_000, SYLLABLES["other"])
-    rows += [(None, late_switch, "other"), *((1, text, "und") for text in (None, "", "12 + 😀", None))]
+    rows += [
+        (None, late_switch, "other"), *((1, text, "und") for text in (None, "", "12 + 😀", None))
+    ]
     found = language.identify_languages(frame(spark, LABELLED, rows), model).collect()
     assert model.languages == ("closed", "open", "other")
     assert len(found) == len(rows) and kept_extra_columns(found)
@@ -54,7 +56,9 @@ def test_nothing_to_learn_from(spark):
     assert (guess.lang_pred, guess.score) == ("und", 0)
 
 
-def test_the_query_is_accurate_on_documents_whose_labels_it_never_saw(spark, sample_tables, tmp_path):
+def test_the_query_is_accurate_on_documents_whose_labels_it_never_saw(
+    spark, sample_tables, tmp_path
+):
     docs = pq.read_table(sample_tables / "sf0.01/documents.parquet").to_pylist()
     truth = {
         doc["doc_id"]: doc["lang"] for doc in docs if zlib.crc32(b"%d" % doc["doc_id"]) % 4 == 2

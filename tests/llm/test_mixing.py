@@ -58,7 +58,8 @@ def test_the_plan_does_not_depend_on_the_layout(spark, plan, rows):
     docs = frame(spark, SOURCED, random.Random(0).sample(rows, len(rows)), partitions=5)
     again = mixing.mix_sources(docs, mixing.cyclic_weights(docs, [1, 2, 3]))
     before = [(row.doc_id, position) for row in plan for position in row.positions]
-    assert counted(mixing.mixed_rows(again).select("doc_id", "position").collect()) == counted(before)
+    after = mixing.mixed_rows(again).select("doc_id", "position").collect()
+    assert counted(after) == counted(before)
 
 
 def test_a_budget_weightless_sources_and_a_text_too_long_for_it(spark):

@@ -43,7 +43,9 @@ def test_the_tree_finds_the_tightest_bin(data, capacity):
         filled[number] = offset + length
 
 
-@pytest.mark.parametrize("name, word_by_word", [(queries.TOKENIZER, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, word_by_word", [(queries.TOKENIZER, True), ("byte_bpe_50k.json", False)]
+)
 def test_pieces_hold_the_ids_of_whole_texts(spark, name, word_by_word):
     texts = [
         "It's  O'Neil's 1234\x0bΟΔΟΣ ΟΔΟΣ. İ é ́x a\xa0b\x1cc\x85d   😀\0",

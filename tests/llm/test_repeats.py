@@ -22,7 +22,8 @@ from tests.llm.support import (
 from vendaval.llm import arrays, phrases, queries
 from vendaval.llm.repeats import remove_repeats
 
-SMALL_ALPHABET = st.lists(st.sampled_from([b"\0", b"a", b"ab", b"\xff" * 9]), max_size=60).map(b"".join)
+FRAGMENTS = st.sampled_from([b"\0", b"a", b"ab", b"\xff" * 9])
+SMALL_ALPHABET = st.lists(FRAGMENTS, max_size=60).map(b"".join)
 
 
 def brute_force(texts, length):
@@ -41,7 +42,9 @@ def brute_force(texts, length):
 
 def assert_exact(spark, rows, length, **options):
     found = remove_repeats(frame(spark, DOCUMENTS, rows), length, **options).collect()
-    expected = [row + cut for row, cut in zip(rows, brute_force([text for _, text in rows], length))]
+    expected = [
+        row + cut for row, cut in zip(rows, brute_force([text for _, text in rows], length))
+    ]
     actual = [(row.doc_id, row.text, row.kept, tuple(map(tuple, row.spans))) for row in found]
     assert counted(actual) == counted(expected)
     assert kept_extra_columns(found)
@@ -58,8 +61,11 @@ def parsed(texts, length):
 def test_every_match_starts_in_exactly_one_phrase_that_is_no_longer(texts, length):
     _, parse = parsed(texts, length)
     bounds = arrays.offsets_of([len(text) for text in texts])
-    expected = [n for first, last in zip(bounds, bounds[1:]) for n in range(first, last - length + 1)]
-    assert arrays.ragged_range(parse.start, parse.end - parse.start - length + 1).tolist() == expected
+    expected = [
+        n for first, last in zip(bounds, bounds[1:]) for n in range(first, last - length + 1)
+    ]
+    starts = arrays.ragged_range(parse.start, parse.end - parse.start - length + 1)
+    assert starts.tolist() == expected
     assert (parse.head + phrases.trigger_width(length) <= length).all()
 
 
@@ -124,11 +130,10 @@ def test_an_empty_table(spark):
 
 def test_the_query_equals_brute_force(spark, sample_tables):
     docs = pq.read_table(sample_tables / "sf0.001/documents.parquet").to_pydict()
+    sizes, cuts = [len(text.encode()) for text in docs["text"]], brute_force(docs["text"], 200)
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, (kept, spans) in zip(
-            docs["doc_id"], (len(text.encode()) for text in docs["text"]), brute_force(docs["text"], 200)
-        )
+        for doc_id, size, (kept, spans) in zip(docs["doc_id"], sizes, cuts)
     ]
     found = queries.remove_repeated_strings(spark, str(sample_tables / "sf0.001")).drop("spans")
     assert counted(found.collect()) == counted(expected)

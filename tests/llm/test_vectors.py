@@ -28,7 +28,9 @@ def recall(found, by_id, query_ids, k):
         assert row.score == pytest.approx(np.dot(by_id[row.query_id], by_id[row.vec_id]), rel=1e-12)
     assert answers.keys() == set(query_ids)
     for query, answer in answers.items():
-        best = sorted((-np.dot(by_id[query], by_id[other]), other) for other in by_id if other != query)
+        best = sorted(
+            (-np.dot(by_id[query], by_id[other]), other) for other in by_id if other != query
+        )
         assert answer == sorted(answer) and len(answer) == k
         hits += len({other for _, other in answer} & {other for _, other in best[:k]})
     return hits / (k * len(answers))
@@ -86,7 +88,9 @@ def brute_force_groups(rows):
 def test_the_range_join_equals_brute_force(spark, tile_rows):
     spread = random_vectors(3, 400, 6)
     crowd = (np.array(random_vectors(4, 150, 6)) * 0.1 + 1).astype(np.float32).tolist()
-    found = [*spread, *crowd, *spread[:1] * 30, [1.0, 1.0], [3e38, 3e38], [1e-40, 1e-40], *UNUSABLE * 2]
+    found = [
+        *spread, *crowd, *spread[:1] * 30, [1.0, 1.0], [3e38, 3e38], [1e-40, 1e-40], *UNUSABLE * 2
+    ]
     rows = [(n, vector, 0) for n, vector in enumerate(found)]
     rows += [(1_000 + n, vector, [1, 2, None][n % 3]) for n, vector in enumerate(crowd[:30])]
     rows += [rows[5], (5, spread[6], 0), (None, spread[7], 0), (None, None, None)]

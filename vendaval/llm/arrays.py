@@ -11,6 +11,8 @@ import xxhash
 
 # A task takes this much text at a time, or one document if that is longer.
 SLICE_BYTES = 4 << 20
+# It computes a large matrix in blocks of about this many cells.
+MATRIX_CELLS = 1 << 20
 
 # 2^64 divided by the golden ratio: the usual odd multiplier for spreading bits.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -38,6 +40,11 @@ def cut_by_weight(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*run_starts(offsets_of(weights)[:-1] // limit).tolist(), len(weights)])
 
 
+def row_blocks(rows: int, columns: int) -> Iterator[tuple[int, int]]:
+    """Consecutive row ranges of a matrix, each with about MATRIX_CELLS cells."""
+    return pairwise([*range(0, rows, MATRIX_CELLS // (columns + 1) + 1), rows])
+
+
 def byte_lengths(values: pa.Array) -> np.ndarray:
     """The length of each string or binary value, 0 for null."""
     return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)

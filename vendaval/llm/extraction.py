@@ -31,7 +31,7 @@ class TokenWeights:
     counts: Mapping[str, tuple[int, int]] = field(default_factory=dict)
 
     def score(self, token: Token, marked_page: bool) -> float:
-        """What a token adds to a run. On a `marked_page`, its place relative to the article counts."""
+        """What a token adds to a run. On a `marked_page`, being in the article counts too."""
         kind, placed_kind = _kinds(token)
         chance = self._chance(kind, _assumed_chance(token))
         if marked_page:
@@ -92,7 +92,9 @@ def extract_main_text(
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array((main_text(html.as_py() or "", weights) for html in htmls), pa.string())
 
-    return tables.unwrap(tables.wrap(pages, {"text": extract(html_column)}), {"text": F.col("text")})
+    return tables.unwrap(
+        tables.wrap(pages, {"text": extract(html_column)}), {"text": F.col("text")}
+    )
 
 
 def main_text(html: str, weights: TokenWeights) -> str:

@@ -81,7 +81,8 @@ class LanguageModel:
         outputs = self.spectrum.products(texts, self.weights)
         claims = np.maximum(outputs, 1e-9)
         lettered = pc.match_substring_regex(texts.fill_null(""), r"\p{L}").to_numpy(False)
-        language = np.where(lettered, np.array(self.languages)[outputs.argmax(axis=1)], UNDETERMINED)
+        likeliest = np.array(self.languages)[outputs.argmax(axis=1)]
+        language = np.where(lettered, likeliest, UNDETERMINED)
         return language, lettered * claims.max(axis=1) / claims.sum(axis=1)
 
 
@@ -161,7 +162,7 @@ def _training_sample(labelled: DataFrame, limit: int) -> DataFrame:
 def _kernel_moments(
     sample: DataFrame, spectrum: Spectrum, basis: np.ndarray, languages: tuple[str, ...]
 ) -> np.ndarray:
-    """KᵀK beside KᵀY, for the kernel K between sample and landmarks and the one-hot labels Y."""
+    """KᵀK beside KᵀY, for the kernel K of sample and landmarks, and the one-hot labels Y."""
     shared = sample.sparkSession.sparkContext.broadcast((np.packbits(basis > 0, 0), basis.max(0)))
     shape = (basis.shape[1], basis.shape[1] + len(languages))
 

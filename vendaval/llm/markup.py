@@ -1,4 +1,4 @@
-"""A web page as a flat sequence of tags and runs of text, each with the part of the page it is in."""
+"""A web page as a flat sequence of tags and runs of text, each with its zone of the page."""
 
 import re
 from collections import Counter
@@ -26,7 +26,8 @@ FURNITURE_WORDS = frozenset(
 ARTICLE_ELEMENTS = frozenset(["article", "main"])
 
 _MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*)>?)""",
+    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?"""
+    r"""|(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*)>?)""",
     re.DOTALL,
 )
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)

@@ -80,8 +80,8 @@ def mixed_rows(plan: DataFrame) -> DataFrame:
 def _targets(sizes: DataFrame, weights: DataFrame, budget: int, max_epochs: int) -> DataFrame:
     """Fill the sources like vessels, to one level per unit of weight, without iterating.
 
-    Sources overflow in the order of cap per weight. Taking the first k as full gives a level that is
-    too low unless k is right, so the true level is the highest of them.
+    Sources overflow in the order of cap per weight. Taking the first k as full gives a level that
+    is too low unless k is right, so the true level is the highest of them.
     """
     weights = weights.select(F.struct("source").alias("queue"), "weight")
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))

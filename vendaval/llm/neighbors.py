@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 from vendaval.distributed.ordering import top_per_group
 from vendaval.llm import arrays, tables, vectors
 
-# A task holds about this many estimates, or components of vectors to rerank, at a time.
-NUMBERS_PER_STEP = 1 << 20
-
 
 @dataclass(frozen=True)
 class Quantizer:
@@ -63,7 +60,9 @@ def build_index(
     """
     usable = _usable_rows(df, id_column, vector_column)
     sample = tables.bounded_sample(usable, sample_rows).toArrow()
-    means = (vectors.as_matrix(rows["vector"]).mean(axis=0) for rows in vectors.by_dimension(sample))
+    means = (
+        vectors.as_matrix(rows["vector"]).mean(axis=0) for rows in vectors.by_dimension(sample)
+    )
     quantizer = Quantizer({len(mean): mean for mean in means}, min_bits, seed)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,8 +91,8 @@ def search(
     with its own id. Ties go to the smaller id. Indexed rows that share an id are separate
     candidates; of queries that do, the least vector is asked. Unusable queries give no rows.
     """
-    asked = _usable_rows(queries, id_column, vector_column)
-    asked = tables.store_numbered(asked.groupBy("id").agg(F.min("vector").alias("vector")), "number")
+    by_id = _usable_rows(queries, id_column, vector_column).groupBy("id")
+    asked = tables.store_numbered(by_id.agg(F.min("vector").alias("vector")), "number")
     blocks = {
         "query_block": max(1, ceil(asked.count() / tile_rows)),
         "index_block": max(1, ceil(index.rows.count() / tile_rows)),
@@ -127,7 +126,7 @@ def _usable_rows(df: DataFrame, id_column: str, vector_column: str) -> DataFrame
 
 
 def _encode(matrix: np.ndarray, quantizer: Quantizer) -> dict[str, object]:
-    """A vector is near centre + `scale` × its signs rotated back, with `error` per unit of query."""
+    """A vector is near centre + `scale` × its signs rotated back; `error` says how near."""
     rotated = (matrix - quantizer.centre(matrix.shape[1])) @ quantizer.rotation(matrix.shape[1])
     bits, squares = rotated.shape[1], np.square(rotated).sum(axis=1)
     scale = squares / np.maximum(np.abs(rotated).sum(axis=1), np.finfo(float).tiny)
@@ -158,7 +157,7 @@ def _search_tile(
     decoded = _decode(rows, quantizer, asked.shape[1])
     margins = confidence * rows["error"].to_numpy() + 1e-6 * np.linalg.norm(decoded, axis=1)
     k, found = min(k, len(rows)), []
-    for start, stop in arrays.cut_by_weight(np.full(len(asked), len(rows)), NUMBERS_PER_STEP):
+    for start, stop in arrays.row_blocks(len(asked), len(rows)):
         block, is_own = asked[start:stop], query_ids[start:stop, None] == ids
         estimates = np.where(is_own, -np.inf, block @ decoded.T)
 
@@ -185,7 +184,7 @@ def _inner_products(
 ) -> np.ndarray:
     """Summed from the first component on, so that equal vectors score equally in every tile."""
     scores = np.empty(len(left_rows))
-    for start, stop in arrays.cut_by_weight(np.full(len(scores), left.shape[1]), NUMBERS_PER_STEP):
+    for start, stop in arrays.row_blocks(len(scores), left.shape[1]):
         products = left[left_rows[start:stop]] * right[right_rows[start:stop]]
         scores[start:stop] = products.cumsum(axis=1)[:, -1]
     return scores

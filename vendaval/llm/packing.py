@@ -57,7 +57,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     sequences = packed.groupBy("sequence_id").agg(in_order)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    return sequences.select(
+        "sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets")
+    )
 
 
 def best_fit(lengths: Iterable[int], capacity: int) -> Iterator[tuple[int, int]]:

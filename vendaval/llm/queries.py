@@ -45,7 +45,8 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the corpus's own size takes."""
     docs = read_input(spark, data_dir, "documents")
     sizes = docs.select("doc_id", "source", mixing.word_count("text").alias("size"))
-    plan = mixing.mix_sources(sizes, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), size=F.col("size"))
+    weights = mixing.cyclic_weights(docs, SOURCE_WEIGHTS)
+    plan = mixing.mix_sources(sizes, weights, size=F.col("size"))
     taken = (F.size("positions") * F.col("size")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "positions")
 
@@ -103,7 +104,9 @@ def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, as plain text."""
     pages = read_input(spark, data_dir, "pages").select("page_id", "url", "html")
     extracted = extraction.extract_main_text(pages, extraction.fit_token_weights(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def find_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

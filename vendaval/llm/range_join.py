@@ -1,10 +1,10 @@
 """Groups of near-duplicate embeddings, by an exact range join on the unit sphere.
 
 A cosine threshold is a radius there. Each vector's home is the cell of its nearest pivot. By the
-triangle inequality, it can be within the radius of a vector in another cell only if it is that close
-to the boundary between them, so it is a guest in just those cells, and cells join independently (Das
-Sarma, He and Chaudhuri, "ClusterJoin", 2014). Large cells are joined in tiles of bounded size, and a
-tile returns a count and one edge per vector, never the pairs.
+triangle inequality, it can be within the radius of a vector in another cell only if it is that
+close to the boundary between them. So it is a guest in just those cells, and cells join
+independently (Das Sarma, He and Chaudhuri, "ClusterJoin", 2014). Large cells are joined in tiles of
+bounded size, and a tile returns a count and one edge per vector, never the pairs.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,8 +19,6 @@ from vendaval.distributed.components import connected_components
 from vendaval.distributed.skew import lookup_join
 from vendaval.llm import arrays, tables, vectors
 
-COSINES_PER_STEP = 1 << 20
-
 # Widens the boundaries by far more than rounding can move a distance.
 _SLACK = 1e-9
 
@@ -43,7 +41,8 @@ def near_duplicate_vectors(
     each other, and a null id is never the least. `max_pivots` and `tile_rows` only divide the work.
     """
     label = F.col(label_column) if label_column else F.lit(0)
-    rows = df.select(F.col(id_column).cast("long"), vector_column, label).toDF("id", "vector", "label")
+    columns = (F.col(id_column).cast("long"), vector_column, label)
+    rows = df.select(*columns).toDF("id", "vector", "label")
     # Exact copies become one weighted node, known by a 128-bit hash.
     halves = (F.xxhash64(F.lit(seed), "label", "vector").alias(f"half{seed}") for seed in (1, 2))
     comparable = F.col("label").isNotNull() & vectors.is_usable("vector")
@@ -90,7 +89,7 @@ def _place(points: DataFrame, radius: float, max_pivots: int) -> DataFrame:
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (rows for batch in batches for rows in vectors.by_dimension(batch)):
-            for start, stop in arrays.cut_by_weight(np.full(len(rows), most_cells), COSINES_PER_STEP):
+            for start, stop in arrays.row_blocks(len(rows), most_cells):
                 part = rows[start:stop]
                 units = vectors.unit_rows(vectors.as_matrix(part["vector"]))
                 own_pivots = shared.value.get(units.shape[1], np.zeros((1, units.shape[1])))
@@ -144,7 +143,7 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
     links, roots, others = np.zeros(len(tile), np.int64), np.arange(len(tile)), units[right].T
-    for start, stop in arrays.cut_by_weight(np.full(len(left), len(right)), COSINES_PER_STEP):
+    for start, stop in arrays.row_blocks(len(left), len(right)):
         rows, columns = np.nonzero(units[left[start:stop]] @ others >= min_cosine)
         ends = np.stack([left[start + rows], right[columns]])
         ends = ends[:, ends[0] < ends[1]] if low == high else ends

@@ -40,7 +40,7 @@ def assign_shards(
 ) -> DataFrame:
     """Return every input row with its `size`, its `shard`, and its `slot` there, from 0.
 
-    Shards and slots follow the 64-bit `key`, by default a hash of `doc_id`, which shuffles the rows.
+    Shards and slots follow the 64-bit `key`, by default a hash of `doc_id` that shuffles them.
     `size` defaults to the UTF-8 bytes of `text`. Each cut between shards is within `tolerance` of a
     shard's size from the ideal one, or else at the nearest edge of the row that lies across it.
 
@@ -49,9 +49,11 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("shards must be positive")
+    size = F.octet_length("text") if size is None else size
+    key = F.xxhash64("doc_id") if key is None else key
     working = {
-        "size": F.greatest((F.octet_length("text") if size is None else size).cast("long"), F.lit(0)),
-        "key": F.coalesce((F.xxhash64("doc_id") if key is None else key).cast("long"), F.lit(0)),
+        "size": F.greatest(size.cast("long"), F.lit(0)),
+        "key": F.coalesce(key.cast("long"), F.lit(0)),
     }
     rows = tables.store_numbered(tables.wrap(docs, working), "number")
     rows = rows.withColumn("key", F.concat(_sortable_digits("key"), _sortable_digits("number")))
@@ -80,6 +82,7 @@ def _find_cuts(rows: DataFrame, count: int, tolerance: float) -> list[_Interval]
     """The intervals at which `count` ranges of near-equal bytes begin."""
     row_count, byte_count = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     ideals = [byte_count * n / count for n in range(1, count)]
+    slack = tolerance * byte_count / count
     everything = _Interval("", row_count, byte_count, 0, 0)
     cuts, intervals = [everything], [everything]
     while ideals:
@@ -88,7 +91,7 @@ def _find_cuts(rows: DataFrame, count: int, tolerance: float) -> list[_Interval]
         for ideal in ideals:
             around = intervals[bisect_right(starts, ideal) - 1]
             nearest = min(around, _after(around), key=lambda cut: abs(cut.bytes_below - ideal))
-            if around.rows <= 1 or abs(nearest.bytes_below - ideal) <= tolerance * byte_count / count:
+            if around.rows <= 1 or abs(nearest.bytes_below - ideal) <= slack:
                 cuts.append(nearest)
             else:
                 unsettled.append((ideal, around))
@@ -135,5 +138,7 @@ def _last_at_most(splitters: Sequence[str], key: Column) -> Column:
     table = _array_of(splitters)
     steps = F.lit([1 << bit for bit in reversed(range(len(splitters).bit_length()))])
     return F.aggregate(
-        steps, F.lit(0), lambda low, step: low + F.when(F.get(table, low + step) <= key, step).otherwise(0)
+        steps,
+        F.lit(0),
+        lambda low, step: low + F.when(F.get(table, low + step) <= key, step).otherwise(0),
     )

@@ -1,8 +1,8 @@
-"""Documents as sets of word shingles, ordered from the rarest shingle of the corpus to the commonest.
+"""Documents as sets of word shingles, ordered from the rarest in the corpus to the commonest.
 
-A shingle is a 56-bit hash. Its *token* has the corpus frequency, on a logarithmic scale, in the bits
-above, so sorting tokens puts rare shingles first. A set is known by its `fingerprint` and `size`,
-which makes documents with equal sets one set from the start.
+A shingle is a 56-bit hash. Its *token* has the corpus frequency, on a logarithmic scale, in the
+bits above, so sorting tokens puts rare shingles first. A set is known by its `fingerprint` and
+`size`, which makes documents with equal sets one set from the start.
 
 Shingles cross the network in packets: one row for all that a slice of text has for one bucket.
 """
