@@ -9,6 +9,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vendaval.distributed.ordering import running_sums
 from vendaval.distributed.skew import lookup_join
 from vendaval.frames import union_all
 from vendaval.session import shuffle_partitions
@@ -16,8 +17,8 @@ from vendaval.sources.scratch import materialize
 
 # A basket with more products than this is large, and is paired up in blocks of about this size.
 BLOCK_PRODUCTS = 256
-# As many baskets as fit in the mask.
-MAX_SET_ASIDE = 62
+# The lowest bits of a product's code say which of the largest baskets hold it.
+MASK_BITS = 8
 
 
 def pair_affinity(fact: DataFrame, min_orders: int = 3) -> DataFrame:
@@ -26,31 +27,29 @@ def pair_affinity(fact: DataFrame, min_orders: int = 3) -> DataFrame:
     Three things keep large baskets from dominating. Products too rare to be in such a pair are
     removed first. The `min_orders` - 1 largest baskets are never expanded into pairs: a pair must
     also occur in some other basket, so it is found there and then checked against those few with a
-    bit mask. Any other large basket is cut into blocks that different tasks pair up.
+    bit mask. Any other large basket is cut into blocks that different tasks pair up. The masks are
+    part of the products' codes, so pairs below the support go before any is stored or joined.
     """
     items, order_count = _basket_items(fact)
-    products = materialize(
-        _frequent_products(items, min_orders).withColumn("product", F.monotonically_increasing_id())
-    )
-    coded = lookup_join(items, products, ["product_name"])
-    coded = materialize(coded.select("order_id", "product"))
-    large = materialize(coded.groupBy("order_id").count().where(F.col("count") > BLOCK_PRODUCTS))
-    largest = large.orderBy(F.desc("count")).take(min(min_orders - 1, MAX_SET_ASIDE))
+    large = materialize(items.groupBy("order_id").count().where(F.col("count") > BLOCK_PRODUCTS))
+    largest = large.orderBy(F.desc("count")).take(min(min_orders - 1, MASK_BITS))
     set_aside = [basket.order_id for basket in largest]
+    products = materialize(_with_codes(_frequent_products(items, min_orders), items, set_aside))
+    coded = lookup_join(items.where(~F.col("order_id").isin(set_aside)), products, ["product_name"])
 
-    products = materialize(_with_masks(products, coded, set_aside))
-    pairs = _count_pairs(coded.where(~F.col("order_id").isin(set_aside)), large)
-    pairs = pairs.where(F.col("count") >= min_orders - len(set_aside))
+    in_set_aside = F.bit_count(F.col("a").bitwiseAND(F.col("b")).bitwiseAND((1 << MASK_BITS) - 1))
+    together = F.col("count") + in_set_aside
+    pairs = _count_pairs(materialize(coded.select("order_id", "product")), large)
+    pairs = pairs.where(together >= min_orders)
     for side in "ab":
-        columns = products.select("product", "product_name", "orders", "mask")
-        details = columns.toDF(side, f"product_{side}", f"orders_{side}", f"mask_{side}")
+        columns = products.select("product", "product_name", "orders")
+        details = columns.toDF(side, f"product_{side}", f"orders_{side}")
         pairs = lookup_join(materialize(pairs), details, [side])
 
-    together = F.col("count") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
     ends = [F.expr(f"struct(product_{side} AS name, orders_{side} AS orders)") for side in "ab"]
     first, second = F.least(*ends), F.greatest(*ends)
     confidence = together / first["orders"]
-    return pairs.where(together >= min_orders).select(
+    return pairs.select(
         first["name"].alias("product_a"),
         second["name"].alias("product_b"),
         together.alias("pair_orders"),
@@ -66,21 +65,22 @@ def frequent_sets(
 ) -> DataFrame:
     """The sets of two or more products found in at least `min_orders` and `min_share` of baskets.
 
-    Sets grow by one product per pass, and only frequent sets grow. A basket keeps only its frequent
-    products, of which `min_share` allows few, and identical baskets are carried as one weighted
+    Sets grow by one product per pass, and only frequent sets grow. A basket keeps only the codes of
+    its frequent products, of which `min_share` allows few, and identical baskets are one weighted
     row. Products are added from rarest to commonest, which leaves each set the fewest candidates.
     """
     items, order_count = _basket_items(fact)
     threshold = max(min_orders, ceil(order_count * min_share))
-    rarest_first = F.sort_array(F.collect_list(F.struct("orders", "product_name")))["product_name"]
+    frequent, rarest_first = _frequent_products(items, threshold), ["orders", "product_name"]
+    products = materialize(running_sums(frequent, [], rarest_first, {"product": F.lit(1)}))
     growing = (
-        lookup_join(items, materialize(_frequent_products(items, threshold)), ["product_name"])
+        lookup_join(items, products, ["product_name"])
         .groupBy("order_id")
-        .agg(rarest_first.alias("rest"))
+        .agg(F.sort_array(F.collect_list(F.col("product").cast("int"))).alias("rest"))
         .where(F.size("rest") > 1)
         .groupBy("rest")
         .agg(F.count("*").alias("baskets"))
-        .withColumn("members", F.array().cast("array<string>"))
+        .withColumn("members", F.array().cast("array<int>"))
         .transform(_add_one_product)
         .transform(_keep_later_products)
         .hint("rebalance")
@@ -92,11 +92,19 @@ def frequent_sets(
         levels.append(materialize(counts.where(F.col("order_count") >= threshold)))
         survivors = lookup_join(candidates, levels[-1], ["members"], "left_semi")
         growing = _keep_later_products(survivors)
-    return union_all(levels).select(
-        F.sort_array("members").alias("products"),
-        F.size("members").alias("set_size"),
-        "order_count",
-        (F.col("order_count") / order_count).alias("support"),
+    members = union_all(levels).select(
+        "*", F.explode(F.col("members").cast("array<long>")).alias("product")
+    )
+    return (
+        lookup_join(members, products, ["product"])
+        .groupBy("members", "order_count")
+        .agg(F.sort_array(F.collect_list("product_name")).alias("products"))
+        .select(
+            "products",
+            F.size("members").alias("set_size"),
+            "order_count",
+            (F.col("order_count") / order_count).alias("support"),
+        )
     )
 
 
@@ -111,12 +119,13 @@ def _frequent_products(items: DataFrame, min_orders: int) -> DataFrame:
     return counted.where(F.col("orders") >= min_orders)
 
 
-def _with_masks(products: DataFrame, coded: DataFrame, order_ids: list[str]) -> DataFrame:
-    """Add to each product a `mask` with one bit for each of the given orders that holds it."""
-    bit = F.array_position(F.lit(order_ids).cast("array<string>"), F.col("order_id")).cast("int")
-    held = coded.where(F.col("order_id").isin(order_ids)).withColumn("bit", bit)
-    masks = held.groupBy("product").agg(F.expr("bit_or(1L << bit) AS mask"))
-    return products.join(masks, "product", "left").fillna({"mask": 0})
+def _with_codes(products: DataFrame, items: DataFrame, order_ids: list[str]) -> DataFrame:
+    """Add a unique `product` code that ends in a bit for each of the given orders that holds it."""
+    place = F.array_position(F.lit(order_ids).cast("array<string>"), F.col("order_id"))
+    held = items.where(F.col("order_id").isin(order_ids)).withColumn("bit", place.cast("int") - 1)
+    masks = held.groupBy("product_name").agg(F.expr("bit_or(1L << bit) AS mask"))
+    code = F.monotonically_increasing_id() * (1 << MASK_BITS) + F.coalesce("mask", F.lit(0))
+    return products.join(masks, "product_name", "left").withColumn("product", code).drop("mask")
 
 
 def _count_pairs(coded: DataFrame, large: DataFrame) -> DataFrame:
