@@ -1,6 +1,6 @@
 """Models, judged on data that they did not learn from and by measures computed here."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -157,4 +157,31 @@ def test_learned_rules_pass_ordinary_deliveries_and_catch_each_kind_of_break(spa
         (3, "channel", "values"),
         (4, "unit_price", "range"),
         (5, "*", "daily_volume"),
+        (5, "*", "sender_volume"),
     ]
+
+
+def test_an_empty_day_and_a_silent_sender_fail(spark, staged):
+    rules = validation_rules.learn_rules(staged(*(sale(order_id=f"PED-{n}") for n in range(100))))
+    volumes = {1: (80, 20), 2: (80, 20), 4: (80, 0), 5: (80, 20)}
+    sent = [
+        (day, who)
+        for day, counts in volumes.items()
+        for who, n in zip(("app", None), counts)
+        for _ in range(n)
+    ]
+    feed = [message(n, f"2025-01-0{day}", who) for n, (day, who) in enumerate([*sent, (1, "rare")])]
+    period = (date(2025, 1, 1), date(2025, 1, 6))
+    checks = validation_rules.check_deliveries(rules, frame(spark, "sales_feed", feed), period)
+    failed = values(checks.where("NOT passed").select(F.day("delivery_date"), "source_system"))
+    assert failed == [(3, None), (3, "*"), (3, "app"), (4, None), (6, None), (6, "*"), (6, "app")]
+
+
+def test_a_rule_that_the_trusted_load_breaks_is_returned_but_not_suggested(staged):
+    trusted = staged(*[sale()] * 9, sale(salesperson=None))
+    doubtful = validation_rules.learn_rules(trusted).where("NOT suggested")
+    assert values(doubtful, "column_name", "rule_type", "trusted_share") == [
+        ("salesperson", "required", 0.1)
+    ]
+    lenient = validation_rules.learn_rules(trusted, max_trusted_share=0.1)
+    assert lenient.where("NOT suggested").isEmpty()

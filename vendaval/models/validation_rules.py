@@ -5,6 +5,7 @@ there. A delivery fails a rule only if it breaks it clearly more often than that
 """
 
 from collections.abc import Iterator, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from vendaval.frames import constant_rows, evaluate_once, group_identical, named, rows_of, union_all
 from vendaval.functions.dates import utc_date
 from vendaval.functions.text import value_shape
+from vendaval.models import volumes
 from vendaval.operators import cleaning
 from vendaval.schema import SALES_COLUMNS
 from vendaval.sources.scratch import materialize
@@ -21,14 +23,12 @@ NUMERIC_COLUMNS = ("quantity", "unit_price", "discount_pct", "shipping_cost")
 FORMATTED_COLUMNS = ("order_id", "order_date", "customer_id", *NUMERIC_COLUMNS)
 CODED_COLUMNS = ("region", "state", "channel", "product_category", "payment_status", "returned")
 
-# A value or format is allowed if this share of the trusted rows has it, so at most 500 are.
-MIN_ALLOWED_SHARE = 0.002
-# A rule that the trusted load itself breaks more often than this is not suggested.
-MAX_TRUSTED_SHARE = 0.05
 # Ranges leave out this share of the trusted values at each end.
 RANGE_TAIL = 0.001
 # A day may have this many times fewer or more rows than the trusted load's quiet and busy days.
 VOLUME_SLACK = 1.5
+# A sender's day fails if it has less than this share of its usual rows, beyond chance.
+MIN_SENDER_SHARE = 0.1
 # A delivery fails if its excess is both this large and this unlikely to be chance.
 MIN_EXCESS_SHARE = 0.05
 FALSE_ALARM_CHANCE = 1e-6
@@ -40,8 +40,9 @@ DELIVERY_KEY = ["delivery_date", "source_system"]
 class Rule(NamedTuple):
     """A row of the rules table.
 
-    The types are 'required' (readable and not blank), 'format' and 'values' (one of `allowed`), and
-    'range' and 'daily_volume' (from `lower_bound` to `upper_bound`).
+    The types are 'required' (readable and not blank), 'format' and 'values' (one of `allowed`),
+    'range' and 'daily_volume' (from `lower_bound` to `upper_bound`), and 'sender_volume' (at least
+    `lower_bound` times the sender's usual day). Only `suggested` rules are checked.
     """
 
     column_name: str
@@ -50,6 +51,7 @@ class Rule(NamedTuple):
     lower_bound: float | None = None
     upper_bound: float | None = None
     trusted_share: float = 0.0
+    suggested: bool = True
 
     def observed(self) -> Column:
         """What the rule looks at: in a typed row with its `raw` text, or for volume in a day."""
@@ -68,31 +70,40 @@ class Rule(NamedTuple):
         return self.observed().between(self.lower_bound, self.upper_bound).eqNullSafe(False)
 
 
-def learn_rules(trusted: DataFrame) -> DataFrame:
+def learn_rules(
+    trusted: DataFrame, min_allowed_share: float = 0.002, max_trusted_share: float = 0.05
+) -> DataFrame:
     """Suggest rules from raw sales rows, without shuffling them.
 
     What is normal is learned from fixed-size sketches of the valid rows, so that common faults do
-    not become allowed. A second scan measures how often all rows break each proposal.
+    not become allowed: a value or format is if `min_allowed_share` of those rows have it. A second
+    scan measures how often all rows break each proposal. One that more than `max_trusted_share` of
+    them break is returned too, but not `suggested`.
     """
     typed = cleaning.type_rows(trusted, keep_raw=True)
     proposals = [Rule(name, "required") for name in SALES_COLUMNS]
-    proposals += _propose(cleaning.filter_valid_rows(typed))
+    proposals += _propose(cleaning.filter_valid_rows(typed), min_allowed_share)
     rows, violations = _count_violations(typed, proposals).first()
     rules = [
-        rule._replace(trusted_share=broken / rows)
+        rule._replace(trusted_share=broken / rows, suggested=broken <= max_trusted_share * rows)
         for rule, broken in zip(proposals, violations)
-        if rows and broken <= MAX_TRUSTED_SHARE * rows
+        if rows
     ]
-    return _as_table(trusted.sparkSession, [*rules, _volume_rule(trusted)])
+    volume_rules = [_volume_rule(trusted), Rule("*", "sender_volume", lower_bound=MIN_SENDER_SHARE)]
+    return _as_table(trusted.sparkSession, rules + volume_rules)
 
 
-def check_deliveries(rules: DataFrame, feed: DataFrame) -> DataFrame:
+def check_deliveries(
+    rules: DataFrame, feed: DataFrame, period: tuple[date, date] | None = None
+) -> DataFrame:
     """One row per rule and delivery, a sender's messages of one UTC day, with whether it `passed`.
 
-    Volume is checked per day over all senders, whose `source_system` is then '*'.
+    Volumes are checked on every day of the `period`, also those without a message: per sender, and
+    over all senders, whose `source_system` is then '*'. The period defaults to the days that the
+    feed spans, so give it to notice an outage that has not ended.
     """
-    learned = [Rule(*row) for row in rules.select(*Rule._fields).collect()]
-    row_rules = [rule for rule in learned if rule.rule_type != "daily_volume"]
+    learned = [Rule(*row) for row in rules.where("suggested").select(*Rule._fields).collect()]
+    row_rules = [rule for rule in learned if rule.column_name != "*"]
     messages = cleaning.type_rows(group_identical(feed), keep_raw=True)
     messages = messages.withColumn("delivery_date", utc_date("received_at"))
     deliveries = materialize(_count_violations(messages, row_rules, DELIVERY_KEY))
@@ -108,16 +119,10 @@ def check_deliveries(rules: DataFrame, feed: DataFrame) -> DataFrame:
             for index, rule in enumerate(row_rules)
         )
         results.append(deliveries.select("*", per_rule).withColumn("passed", ~_is_clear_excess()))
-    days = deliveries.groupBy("delivery_date").agg(F.sum("checked_rows").alias("checked_rows"))
-    for rule in learned:
-        if rule.rule_type == "daily_volume":
-            outcome = {
-                **_label(rule),
-                "source_system": "*",
-                "violating_rows": F.lit(None).cast("bigint"),
-                "passed": ~rule.is_broken(),
-            }
-            results.append(days.select("*", *named(outcome)))
+    period = period or deliveries.agg(F.min("delivery_date"), F.max("delivery_date")).first()
+    results += [
+        _check_volume(rule, deliveries, *period) for rule in learned if rule not in row_rules
+    ]
     return union_all(results).select(
         *DELIVERY_KEY, *RULE_KEY, "checked_rows", "violating_rows", "passed"
     )
@@ -137,11 +142,25 @@ def rule_report(rules: DataFrame, checks: DataFrame) -> DataFrame:
     return rules.join(checks.groupBy(RULE_KEY).agg(*named(outcomes)), RULE_KEY, "left")
 
 
-def _propose(valid: DataFrame) -> Iterator[Rule]:
+def _check_volume(rule: Rule, deliveries: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    outcome = {**_label(rule), "violating_rows": F.lit(None).cast("bigint")}
+    if rule.rule_type == "daily_volume":
+        days = volumes.daily_volumes(deliveries, first_day, last_day)
+        return days.select(
+            "*", *named(outcome | {"source_system": "*", "passed": ~rule.is_broken()})
+        )
+    rows, usual = F.col("checked_rows"), F.col("usual_rows")
+    beyond_chance = volumes.chance_of(rows, usual) < FALSE_ALARM_CHANCE
+    too_few = (rows < rule.lower_bound * usual) & beyond_chance
+    days = volumes.sender_volumes(deliveries, last_day)
+    return days.select("*", *named(outcome | {"passed": ~too_few}))
+
+
+def _propose(valid: DataFrame, min_allowed_share: float) -> Iterator[Rule]:
     candidates = [Rule(name, "format") for name in FORMATTED_COLUMNS]
     candidates += [Rule(name, "values") for name in CODED_COLUMNS]
     candidates += [Rule(name, "range") for name in NUMERIC_COLUMNS]
-    most = round(1 / MIN_ALLOWED_SHARE)
+    most = round(1 / min_allowed_share)
 
     def sketch_of(rule: Rule) -> Column:
         if rule.rule_type == "range":
@@ -153,7 +172,7 @@ def _propose(valid: DataFrame) -> Iterator[Rule]:
         if sketch and rule.rule_type == "range":
             yield rule._replace(lower_bound=sketch[0], upper_bound=sketch[1])
         elif sketch:
-            common = {value for value, count in sketch if count >= MIN_ALLOWED_SHARE * rows}
+            common = {value for value, count in sketch if count >= min_allowed_share * rows}
             yield rule._replace(allowed=sorted(common - {None}))
 
 
@@ -182,9 +201,8 @@ def _label(rule: Rule) -> dict[str, str]:
 
 
 def _is_clear_excess() -> Column:
-    """Whether violations exceed the trusted share beyond chance, by the Chernoff bound."""
+    """Whether violations exceed the trusted share beyond chance."""
     rows, seen = F.col("checked_rows"), F.col("violating_rows")
     expected = rows * F.greatest("trusted_share", F.lit(RANGE_TAIL))
-    surprise = seen * F.log(seen / expected) - (seen - expected)
     is_large = seen - expected > MIN_EXCESS_SHARE * rows
-    return is_large & (F.exp(-surprise) < FALSE_ALARM_CHANCE)
+    return is_large & (volumes.chance_of(seen, expected) < FALSE_ALARM_CHANCE)
