@@ -70,9 +70,7 @@ def test_generated_methods_are_small_enough_to_compile(generated_code, name):
     assert max(map(int, sizes)) < JIT_LIMIT
 
 
-def test_different_reports_share_one_compiled_cleaning_stage(generated_code):
-    def cleaning_code(name):
-        return re.findall(r"^/\* \d+ \*/.*", generated_code(name)[1], re.MULTILINE)
-
-    monthly = cleaning_code("report_monthly_revenue")
-    assert "Matcher" in "".join(monthly) and monthly == cleaning_code("report_return_rates")
+def test_a_report_types_only_the_columns_that_it_needs(explain):
+    plan = explain("report_monthly_revenue", "formatted")
+    assert re.search(r"trim\(region", plan)
+    assert not re.search(r"trim\((customer_name|customer_id|state|salesperson)", plan)

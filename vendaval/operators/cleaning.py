@@ -7,7 +7,6 @@ expressions are cached, since building one takes hundreds of calls into the JVM.
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from operator import and_
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from vendaval.frames import evaluate_once, group_identical, union_all
 from vendaval.functions import money, parsing
 from vendaval.functions.text import normalize_case, normalize_text
-from vendaval.schema import FACT_COLUMNS, LINE_MONEY, PAYMENT_STATUSES, SALES_COLUMNS
+from vendaval.schema import LINE_MONEY, PAYMENT_STATUSES, SALES_COLUMNS
 from vendaval.session import once_per_application
 
 Parser = Callable[[Column], Column]
@@ -56,14 +55,13 @@ VALIDITY_RULES: Mapping[str, Rule] = {
 def build_fact(raw: DataFrame) -> DataFrame:
     """The fact rows of a staging table or feed: one per distinct valid sales record.
 
-    Records are compared before typing, so two that differ only in padding both count. The numbers
-    of rows, and of rows without any null, are reported to query listeners as observed metrics.
+    Records are compared before typing, so two that differ only in padding both count. Columns that
+    no rule tests are typed last, where Spark skips those that a query does not use.
     """
-    fact = to_fact_rows(type_rows(distinct_records(raw)))
-    complete_rows = F.expr(f"count({', '.join(FACT_COLUMNS)})").alias("complete_rows")
-    # Observing every column also ends the generated stage here, in the same form for all jobs. They
-    # then share one compiled cleaning loop instead of each warming up a copy of its own.
-    return fact.observe(f"cleaning_{uuid4().hex}", F.count("*").alias("fact_rows"), complete_rows)
+    validated = to_fact_rows(type_rows(distinct_records(raw), list(VALIDITY_RULES)))
+    return validated.withColumns(
+        {name: typed(name) for name in SALES_COLUMNS if name not in VALIDITY_RULES}
+    )
 
 
 def build_merged_fact(staging: DataFrame, feed: DataFrame) -> DataFrame:
