@@ -1,5 +1,7 @@
 """Builders for small invented tables, and comparisons of results."""
 
+import os
+import time
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -115,6 +117,19 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def backdate(file: Path, days: int) -> None:
+    modified = time.time() - days * 24 * 3600
+    os.utime(file, (modified, modified))
+
+
+def deliver(inbox: Path, table: str, number: int, rows: pa.Table, days_old: int = 0) -> None:
+    """Move a finished file into the folder of a streamed table."""
+    (inbox / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows, inbox / "partial")
+    backdate(inbox / "partial", days_old)
+    (inbox / "partial").rename(inbox / f"{table}.parquet" / f"{number}.parquet")
+
+
 def values(df: DataFrame, *columns: str) -> list:
     """The rows as sorted tuples, or as bare values for one column."""
     rows = _sorted(df.select(*columns or df.columns).toArrow())

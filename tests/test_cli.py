@@ -31,6 +31,28 @@ def test_refresh_merge_update_backfill_and_export(warehouse, tmp_path, capsys):
     assert list((tmp_path / "out").rglob("*.csv"))
 
 
+def test_recurring_runs_reports_and_gated_publishing(warehouse, tmp_path, capsys):
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports" / "a.csv").write_text(f"{HEADER}\n{csv_line()}", encoding="utf-8")
+    feed = [message(1, order_id="PED-2"), message(2, order_date="05/03/2024")]
+    inputs = write_inputs(tmp_path / "inputs", sales_feed=feed)
+    tables = [f"{inputs}/sales_feed.parquet", f"{inputs}/status_updates.parquet"]
+    commands = {
+        "refresh": ([str(tmp_path / "exports")], "clean_rows"),
+        "update": ([*tables, "--cutoff", "2025-02-01"], "Finished run 1"),
+        "customers": ([], "Ana Lima"),
+        "report": ([], "question_14"),
+        "publish": (tables[:1], "false"),
+        "replay": ([], "true"),
+        "list-unused": ([], "fact_sales_clean/_versions"),
+    }
+    for command, (arguments, shown) in commands.items():
+        main([command, warehouse.root, *arguments])
+        assert shown in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="unless it is adopted"):
+        main(["migrate", warehouse.root, tables[0]])
+
+
 def test_streams_catch_up_and_show_their_table(warehouse, tmp_path, capsys):
     inputs = write_inputs(tmp_path / "inputs", sales_feed=[message(1, received="2025-01-10")])
     main(["stream", warehouse.root, inputs, "late_revenue"])

@@ -2,10 +2,21 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_equal_frames, data_files, frame, sale, stopping, update, values
+from tests.support import (
+    assert_equal_frames,
+    data_files,
+    frame,
+    message,
+    sale,
+    stopping,
+    update,
+    values,
+)
 from vendaval.operators.marts import MARTS, MONTHLY_SALES, PRODUCT_SALES
+from vendaval.operators.quality import CheckFailed
 from vendaval.plans import incremental, layers
 from vendaval.schema import FACT_TABLE
 from vendaval.sources.warehouse import TableNotReady
@@ -52,9 +63,10 @@ def test_a_fact_without_the_incremental_layout_is_refused(warehouse, staged):
 
 
 def test_a_late_older_update_or_a_replay_rewrites_nothing(started):
-    untouched, payment = april_files(started), update(5, "2025-01-09", payment_status="paid")
+    untouched = data_files(started, FACT_TABLE)
+    payment = update(5, "2025-01-09", payment_status="paid")
     apply(started, payment)
-    assert april_files(started) == untouched
+    assert untouched < data_files(started, FACT_TABLE)
 
     files = data_files(started, FACT_TABLE)
     apply(started, update(6, "2025-01-08", payment_status="cancelled"))
@@ -101,7 +113,7 @@ def test_marts_take_in_late_lines_without_recounting_orders(started, staged):
 def test_marts_recover_from_a_stop_and_follow_status_updates(started, staged):
     incremental.refresh_marts(started)
     incremental.merge_batch(started, staged(sale(product_name="Saia")))
-    with stopping(started, "replace", PRODUCT_SALES.name, after=True):
+    with stopping(started, "upsert", PRODUCT_SALES.name, after=True):
         incremental.refresh_marts(started)
     incremental.refresh_marts(started)
     assert_marts_are_exact(started)
@@ -116,7 +128,7 @@ def test_backfill_replaces_one_month_even_after_a_stop(started, staged):
     untouched = april_files(started)
     feed = staged(STAGED[0], sale(order_id="3"), sale(order_date="2024-04-01"))
     sources = [staged(*STAGED), feed]
-    with stopping(started, "_store_details", MONTHLY_SALES.name):
+    with stopping(started, "_publish", MONTHLY_SALES.name):
         incremental.backfill_month(started, MARCH, sources)
     for _ in range(2):
         incremental.backfill_month(started, MARCH, sources)
@@ -126,8 +138,9 @@ def test_backfill_replaces_one_month_even_after_a_stop(started, staged):
 
 
 def test_a_month_lost_in_a_stop_blocks_other_jobs_until_it_is_backfilled(started, staged):
-    with stopping(started, "replace_partitions", FACT_TABLE):
-        apply(started, update(1, "2025-01-09", payment_status="cancelled"))
+    apply(started, update(1, "2025-01-09", payment_status="cancelled"))
+    with stopping(started, "replace_partition", FACT_TABLE):
+        incremental.backfill_month(started, MARCH, [staged(*STAGED)])
     # As if the stop had come between removing the old month and moving in the new one.
     started.replace_partition(FACT_TABLE, MARCH, started.read(FACT_TABLE).limit(0))
     with pytest.raises(TableNotReady, match="2024-03"):
@@ -139,5 +152,80 @@ def test_a_month_lost_in_a_stop_blocks_other_jobs_until_it_is_backfilled(started
 
 
 def test_backfill_empties_a_month_that_the_sources_no_longer_hold(started, staged):
+    apply(started, update(1, "2025-01-09", payment_status="cancelled"))
     incremental.backfill_month(started, MARCH, [staged(STAGED[1])])
     assert values(started.read(FACT_TABLE), "order_month") == [APRIL]
+
+
+def test_a_changed_order_in_every_month_writes_only_its_rows_and_groups(warehouse, staged):
+    sales = [
+        sale(order_id=f"{month}-{n}", order_date=f"2024-{month}-1", product_name=str(n))
+        for month in (1, 2, 3)
+        for n in range(10)
+    ]
+    incremental.start_fact(warehouse, staged(*sales))
+    incremental.refresh_marts(warehouse)
+    before = {table: data_files(warehouse, table) for table in (FACT_TABLE, PRODUCT_SALES.name)}
+    apply(
+        warehouse, *(update(n, "2025-01-09", order_id=f"{n}-0", returned="true") for n in (1, 2, 3))
+    )
+    incremental.refresh_marts(warehouse)
+    for (table, files), expected in zip(before.items(), (3, 1)):
+        added = data_files(warehouse, table) - files
+        assert files < data_files(warehouse, table)
+        assert sum(pq.read_metadata(file).num_rows for file in added) == expected
+    assert_marts_are_exact(warehouse)
+
+
+def test_runs_survive_stops_compactions_and_inputs_that_turn_up_late(spark, started, monkeypatch):
+    monkeypatch.setattr("vendaval.sources.warehouse.UPSERTS_PER_COMPACTION", 2)
+    line = message(1, "2025-02-01", quantity="2")
+    overlooked = message(2, "2025-01-01", order_id="3")
+    changes = [
+        update(1, "2025-01-02", "2025-01-02", payment_status="cancelled"),
+        update(2, "2025-02-02", "2025-02-02", order_id="PED-2", returned="true"),
+    ]
+
+    def run(messages, cutoff=None):
+        inputs = frame(spark, "sales_feed", messages), frame(spark, "status_updates", changes)
+        return incremental.run_refresh(started, *inputs, cutoff)
+
+    assert run([line], date(2025, 2, 1)) == 1
+    with stopping(started, "upsert", PRODUCT_SALES.name):
+        run([line])
+    assert run([line, overlooked, message(3, **STAGED[0])]) == 2
+    assert values(started.read(FACT_TABLE), "order_id", "payment_status", "returned") == [
+        ("3", "paid", False),
+        ("PED-1", "cancelled", False),
+        ("PED-1", "cancelled", False),
+        ("PED-2", "paid", True),
+    ]
+    assert_marts_are_exact(started)
+    intake = started.read(incremental.INTAKE_TABLES["message_id"])
+    assert values(intake, "batch_id", "message_id") == [(2, 1), (2, 2), (2, 3)]
+
+
+def test_late_sales_split_and_merge_customer_versions(warehouse, staged):
+    def visit(customer, day, state):
+        return sale(customer_id=customer, order_date=f"2024-03-{day}", state=state)
+
+    split = [visit("a", 1, "RS"), visit("a", 9, "RS")]
+    merged = [visit("b", 1, "RS"), visit("b", 5, "SC")]
+    incremental.start_fact(
+        warehouse, staged(*split, *merged, visit("a", 7, None), visit("c", 1, None))
+    )
+    incremental.refresh_customers(warehouse)
+    for _ in range(2):
+        incremental.merge_batch(warehouse, staged(visit("a", 5, "SC"), visit("b", 5, "RS")))
+        versions = incremental.refresh_customers(warehouse)
+        assert values(versions, "customer_id", "version", "state", "valid_to", "fact_rows") == [
+            ("a", 1, "RS", date(2024, 3, 5), 1),
+            ("a", 2, "SC", date(2024, 3, 9), 2),
+            ("a", 3, "RS", None, 1),
+            ("b", 1, "RS", None, 3),
+            ("c", 1, None, None, 1),
+        ]
+    table = incremental.CUSTOMER_TABLE
+    warehouse.upsert(table, 99, versions.where("version = 2"), ["customer_id"])
+    with pytest.raises(CheckFailed, match="a has 0 versions"):
+        incremental.refresh_customers(warehouse)

@@ -1,6 +1,7 @@
 """Loading CSV files. The damaged lines are made up for the tests."""
 
 import gzip
+import re
 
 import pytest
 
@@ -11,7 +12,6 @@ from tests.support import (
     delivery,
     file_lines,
     frame,
-    lose_cached_blocks,
     stopping,
     values,
 )
@@ -20,6 +20,7 @@ from vendaval.operators.quality import CheckFailed
 from vendaval.plans import ingest
 from vendaval.schema import SALES_COLUMNS, STAGING_TABLE
 from vendaval.sources import landing
+from vendaval.streaming import loading
 
 
 @pytest.fixture
@@ -42,7 +43,7 @@ def test_malformed_lines_are_quarantined_or_fail_a_strict_load(warehouse, folder
     (folder / "a.csv").write_bytes("\n".join([HEADER, csv_line(), "too,short", '"open']).encode())
     assert ingest.load_staging(warehouse, str(folder)).count() == 1
     source = (folder / "a.csv").as_uri().replace("///", "/")
-    quarantined = values(warehouse.read(ingest.MALFORMED_TABLE))
+    quarantined = values(warehouse.read(ingest.MALFORMED_TABLE).drop("file_id"))
     assert [(file.replace("///", "/"), *rest) for file, *rest in quarantined] == [
         (source, '"open', "broken_quoting"),
         (source, "too,short", "wrong_field_count"),
@@ -64,24 +65,33 @@ def test_a_file_read_in_many_splits_loses_only_its_header(spark, warehouse, fold
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_headers_are_dropped_without_shuffling_the_lines(spark, folder, capsys):
+def test_headers_are_dropped_without_caching_joining_or_shuffling(spark, folder, capsys):
     for name in "abc":
         (folder / name).write_text(f"header\n{name}\nheader")
-    lines = landing.read_lines(spark, str(folder))
-    with landing.below_headers(lines, parse=lambda unparsed: unparsed) as body:
-        assert values(body, "line_text") == [*"abc", *["header"] * 3]
-        body.explain()
-    plan = capsys.readouterr().out
-    assert "InMemoryTableScan" in plan and "hashpartitioning" not in plan
+    body = landing.below_headers(landing.read_lines(spark, str(folder)))
+    assert values(body, "line_text") == [*"abc", *["header"] * 3]
+    assert values(body.where("line_text != 'header'"), "line_text") == [*"abc"]
+    body.explain()
+    assert not re.search("InMemoryTableScan|Join|Exchange", capsys.readouterr().out)
 
 
-def test_the_right_lines_are_dropped_after_the_cache_is_lost(spark, folder):
+def test_the_right_lines_are_dropped_wherever_a_batch_of_lines_ends(spark, folder):
     for number in range(12):
         (folder / str(number)).write_text("header" + "\nline" * number)
-    lines = landing.read_lines(spark, str(folder))
-    with landing.below_headers(lines, parse=lambda unparsed: unparsed) as body:
-        assert lose_cached_blocks(spark)
-        assert values(body, "line_text") == ["line"] * sum(range(12))
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    body = landing.below_headers(landing.read_lines(session, str(folder)))
+    assert values(body, "line_text") == ["line"] * sum(range(12))
+
+
+def test_malformed_lines_of_a_delivery_in_parts_keep_its_file_id(spark, warehouse, tmp_path):
+    lines = frame(spark, "export_lines", file_lines(7, HEADER, *"abc"))
+    restored = str(tmp_path / "in")
+    landing.restore_deliveries(lines, restored, lines_per_file=2)
+    ingest.load_staging(warehouse, restored)
+    loading.ingest_csv(warehouse, restored).catch_up()
+    for quarantine in (ingest.MALFORMED_TABLE, loading.MALFORMED_TABLE):
+        assert values(warehouse.read(quarantine), "file_id") == [7, 7, 7]
 
 
 def test_a_long_delivery_is_restored_in_parts_with_a_header_each(spark, tmp_path):
@@ -127,3 +137,14 @@ def test_the_latest_usable_resend_wins_in_any_order_and_after_stops(spark, wareh
             load(order[1])
     assert values(load(*order), "file_id", "order_id") == [(2, "corrected")]
     assert values(warehouse.read(ingest.LEDGER_TABLE), "file_id") == [1, 2, 3]
+
+
+def test_a_delivery_logged_before_its_lines_arrive_loads_later_and_once(spark, warehouse):
+    log = frame(spark, "export_files", [delivery(1, "a.csv"), delivery(2, "b.csv")])
+    for arrived in ([1], [1, 2], [1, 2]):
+        rows = [line for number in arrived for line in file_lines(number, HEADER, csv_line())]
+        loaded = ingest.load_deliveries(
+            warehouse, log, archived_lines(frame(spark, "export_lines", rows))
+        )
+        assert values(loaded, "file_id") == arrived
+        assert values(warehouse.read(ingest.LEDGER_TABLE), "file_id") == arrived

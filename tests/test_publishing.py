@@ -26,6 +26,29 @@ def test_a_fifth_may_be_invalid_and_reruns_publish_nothing_twice(spark, warehous
         assert values(warehouse.read(publishing.HELD_TABLE), "quantity") == quantities[None]
 
 
+def test_held_batches_keep_every_message_and_are_published_once_on_replay(spark, warehouse):
+    repairable = [message(n, order_date="05/03/2024", quantity=q) for n, q in enumerate("112")]
+    hopeless = [message(3, source=None, order_date=" 05/03/2024", quantity="dois")]
+    held = frame(spark, "sales_feed", repairable + hopeless)
+    publishing.publish_batches(
+        warehouse, held.union(frame(spark, "sales_feed", [message(4, source="ok")]))
+    )
+    assert_equal_frames(warehouse.read(publishing.HELD_TABLE), held)
+
+    with stopping(warehouse, "append_missing", publishing.PUBLISHED_TABLE, after=True):
+        publishing.replay_held(warehouse)
+    for _ in range(2):
+        assert values(publishing.replay_held(warehouse).drop("batch_date")) == [
+            (None, 1, 1, 1, 1, False, 0, 0),
+            ("app", 3, 2, 2, 0, True, 2, 300),
+        ]
+    published = warehouse.read(publishing.PUBLISHED_TABLE)
+    assert values(published, "source_system") == ["app", "app", "ok"]
+    assert_equal_frames(publishing.still_held(warehouse), frame(spark, "sales_feed", hopeless))
+    again = publishing.publish_batches(warehouse, publishing.still_held(warehouse))
+    assert values(again, "published") == [False]
+
+
 def test_export_is_plain_csv_and_replaces_only_an_earlier_export(fact_of, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     publishing.export_fact(fact_of(sale(order_date="2023-01-01")), str(tmp_path))

@@ -3,7 +3,6 @@
 import pytest
 
 from tests.support import HEADER, csv_line, data_files, stopping, values
-from vendaval.operators import profiling
 from vendaval.operators.marts import MARTS, PRODUCT_SALES
 from vendaval.operators.quality import CheckFailed, ExpectedCounts
 from vendaval.plans import layers
@@ -45,11 +44,14 @@ def test_a_wrong_count_stops_before_the_marts_and_again_on_resume(warehouse, exp
 
 
 @pytest.mark.parametrize("stop", [STAGING_TABLE, FACT_TABLE, PRODUCT_SALES.name, TABLES[-1]])
-def test_resuming_rebuilds_the_half_written_table_and_keeps_earlier_ones(warehouse, exports, stop):
-    with stopping(warehouse, "_store_details", stop):
+def test_resuming_rebuilds_the_half_written_table_and_keeps_earlier_ones(
+    warehouse, exports, tmp_path, stop
+):
+    with stopping(warehouse, "_publish", stop):
         refresh_tables(warehouse, exports, "nightly")
     done = TABLES[: TABLES.index(stop)]
-    files = {table: data_files(warehouse, table) for table in (*done, stop)}
+    files = {table: data_files(warehouse, table) for table in done}
+    files[stop] = set((tmp_path / "warehouse" / stop).rglob("*.parquet"))
 
     progress = refresh_tables(Warehouse(warehouse.spark, warehouse.root), exports, "nightly")
     assert values(progress) == sorted((t, 1 if t in done else 2, *SIZES[t]) for t in TABLES)
@@ -60,7 +62,7 @@ def test_resuming_rebuilds_the_half_written_table_and_keeps_earlier_ones(warehou
 def test_validation_reads_the_stored_tables_so_stale_marts_fail(warehouse, exports):
     refresh_tables(warehouse, exports, "nightly")
     warehouse.replace(FACT_TABLE, materialize(warehouse.read(FACT_TABLE).where("NOT returned")))
-    checks = layers.validation(warehouse, profiling.duplicate_counts(warehouse.read(STAGING_TABLE)))
+    checks = layers.validation(warehouse, layers.measure(warehouse))
     assert [row.validation_status for row in checks["totals"].collect()] == ["FAIL"] * 4 + ["PASS"]
     assert values(checks["return_rates"], "validation_status") == ["FAIL"]
     with pytest.raises(CheckFailed, match="monthly_net"):

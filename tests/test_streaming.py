@@ -1,7 +1,6 @@
 """Streams end with the same table whatever the arrival order, batch sizes and stops."""
 
 import random
-import shutil
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
@@ -16,8 +15,10 @@ from tests.support import (
     Stopped,
     arrow_table,
     assert_same_rows,
+    backdate,
     csv_line,
     data_files,
+    deliver,
     lose_cached_blocks,
     message,
     run_sql,
@@ -27,7 +28,7 @@ from tests.support import (
 from vendaval.queries.definitions import sql_definition
 from vendaval.sources.inputs import read_input, stream_input
 from vendaval.sources.warehouse import Warehouse
-from vendaval.streaming import loading, orders, state, totals
+from vendaval.streaming import loading, orders, totals
 from vendaval.streaming.job import STATE_STORE_SETTING
 
 FEED, UPDATES, STAGING = "sales_feed", "status_updates", "stg_sales_raw"
@@ -42,14 +43,11 @@ JOBS = {
 }
 
 
-def deliver(inbox: Path, table: str, number: int, rows) -> None:
-    (inbox / f"{table}.parquet").mkdir(exist_ok=True)
-    pq.write_table(rows, inbox / "partial")
-    shutil.move(inbox / "partial", inbox / f"{table}.parquet" / f"{number}.parquet")
-
-
 def run_with_a_stop(spark, name: str, data_dir: str, inbox: Path):
-    """Deliver the messages shuffled in three files, and die once after writing the second batch."""
+    """Deliver the messages shuffled in three files, and die once after writing the second batch.
+
+    Each file is dated thirty days before the one that came before it.
+    """
     define, *inputs = JOBS[name]
     warehouse = Warehouse(spark, str(inbox / "warehouse"))
 
@@ -57,7 +55,7 @@ def run_with_a_stop(spark, name: str, data_dir: str, inbox: Path):
         for table in (FEED, UPDATES):
             rows = pq.read_table(f"{data_dir}/{table}.parquet")
             shuffled = random.Random(3).sample(range(len(rows)), len(rows))
-            deliver(inbox, table, number, rows.take(shuffled[number::3]))
+            deliver(inbox, table, number, rows.take(shuffled[number::3]), days_old=30 * number)
 
     def new_job():
         sources = {table: stream_input(spark, str(inbox), table, 1) for table in (FEED, UPDATES)}
@@ -83,7 +81,8 @@ def resumed(spark, awkward_tables, tmp_path_factory):
     def run(name):
         return run_with_a_stop(spark, name, awkward_tables, tmp_path_factory.mktemp(name))
 
-    with patch.object(state, "BATCHES_PER_SNAPSHOT", 2), ThreadPoolExecutor(len(JOBS)) as pool:
+    compacting_often = patch("vendaval.sources.warehouse.UPSERTS_PER_COMPACTION", 2)
+    with compacting_often, ThreadPoolExecutor(len(JOBS)) as pool:
         return {name: pool.submit(run, name) for name in JOBS}
 
 
@@ -92,17 +91,6 @@ def test_stream_survives_disorder_and_a_repeated_batch(resumed, awkward_tables,
     assert_same_rows(resumed[name].result(), run_sql(sql_definition(name), awkward_tables))
 
 
-def test_upserts_keep_the_newest_row_across_repeated_batches_and_snapshots(
-    spark, warehouse, monkeypatch
-):
-    monkeypatch.setattr(state, "BATCHES_PER_SNAPSHOT", 2)
-    for batch_id in (0, 1, 1, 2, 2, 3, 4, 5):
-        changed = spark.range(batch_id, batch_id + 2).selectExpr("id", f"{batch_id} AS version")
-        state.upsert(warehouse, "things", batch_id, changed, "id")
-    current = state.current_rows(warehouse, "things", "id")
-    assert values(current) == [(n, min(n, 5)) for n in range(7)]
-
-
 def test_invalid_records_are_quarantined_even_if_the_batch_must_be_recomputed(
     spark, warehouse, tmp_path, monkeypatch
 ):
@@ -135,6 +123,7 @@ def test_each_landed_file_is_appended_once(warehouse, tmp_path):
     with stopping(warehouse, "append_batch", loading.MALFORMED_TABLE):
         job.catch_up()
     land("b")
+    backdate(folder / "b", days=30)
     assert values(job.catch_up(), "order_id") == ["a", "b"]
     quarantined = values(warehouse.read(loading.MALFORMED_TABLE), "source_file")
     assert [Path(file).name for file in quarantined] == ["a", "b"]

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.support import data_files, stopping, values
 from vendaval.plans import layers, maintenance
+from vendaval.plans.concurrent import save_results
 from vendaval.schema import FACT_CLUSTERING, FACT_TABLE
+from vendaval.sources import files
+from vendaval.sources.catalog import scan_table
 from vendaval.sources.inputs import read_input
-from vendaval.sources.scratch import materialize, scratch_folder
-from vendaval.sources.warehouse import TableNotReady, Warehouse, scan_table
+from vendaval.sources.scratch import distill, materialize, scratch_folder
+from vendaval.sources.warehouse import TableNotReady, Warehouse
 
 
 @pytest.fixture
@@ -38,7 +41,7 @@ def test_fact_replaces_a_partitioned_table_and_is_clustered(
     assert values(scan_table(spark, name, ["order_id"])) == values(fact.select("order_id"))
     seen = set()
     for file in data_files(catalogued, FACT_TABLE):
-        assert file.parent.name == FACT_TABLE
+        assert catalogued.path(FACT_TABLE).endswith(str(file.parent))
         keys = list(zip(*pq.read_table(file, columns=list(FACT_CLUSTERING)).to_pydict().values()))
         assert keys == sorted(keys) and seen.isdisjoint(keys)
         seen.update(keys)
@@ -53,14 +56,70 @@ def test_catalog_follows_partition_changes(spark, catalogued, numbers):
     assert values(spark.table("shop.numbers"), "part", "id") == [(0, 3), (2, 2), (2, 5), (7, 70)]
 
 
-def test_a_table_whose_rewrite_failed_is_not_read(warehouse, numbers):
-    warehouse.replace("numbers", numbers)
-    warehouse.set_properties("numbers", checked=True)
+def test_a_failed_write_leaves_the_old_table_and_nothing_else(spark, catalogued, numbers, tmp_path):
+    failing = numbers.where(F.when(F.col("id") > 4, F.raise_error("disk full")).isNull())
     with pytest.raises(Exception, match="disk full"):
-        warehouse.replace("numbers", numbers.where(F.raise_error("disk full").isNull()))
-    assert warehouse.properties("numbers") == {}
+        catalogued.replace("numbers", failing)
     with pytest.raises(TableNotReady):
-        warehouse.read("numbers")
+        catalogued.read("numbers")
+
+    catalogued.replace("numbers", numbers, properties={"checked": True})
+    with pytest.raises(Exception, match="disk full"):
+        catalogued.replace("numbers", failing)
+    assert values(catalogued.read("numbers")) == values(numbers)
+    assert values(spark.table("shop.numbers")) == values(numbers)
+    assert catalogued.properties("numbers") == {"checked": True}
+
+    catalogued.replace("numbers", numbers.limit(2))
+    catalogued.drop_superseded("numbers")
+    assert spark.table("shop.numbers").count() == 2 and catalogued.properties("numbers") == {}
+    assert set(tmp_path.rglob("*.parquet")) == data_files(catalogued, "numbers")
+
+
+def test_readers_keep_their_rows_while_a_table_is_replaced(warehouse, numbers):
+    def read_meanwhile(written):
+        assert warehouse.read("numbers").count() == 6
+
+    opened = warehouse.replace("numbers", numbers)
+    warehouse.replace("numbers", opened.limit(2), check=read_meanwhile)
+    assert (opened.count(), warehouse.read("numbers").count()) == (6, 2)
+
+
+def test_only_versions_made_by_this_run_are_removed(warehouse, numbers, monkeypatch):
+    warehouse.replace("numbers", numbers)
+    monkeypatch.setattr(files, "_own_folders", set())
+    for _ in range(4):
+        warehouse.replace("numbers", numbers)
+    assert [int(Path(folder).name) for folder in warehouse.unused_folders()] == [4, 1]
+
+
+def test_upserts_keep_the_newest_rows_across_repeats_and_compactions(spark, catalogued):
+    for batch_id in (0, 1, 1, 2, 3, 3, 4, 5, 6):
+        changed = spark.range(batch_id, batch_id + 2).selectExpr("id", f"{batch_id} AS version")
+        catalogued.upsert("things", batch_id, changed, ["id"], last=batch_id)
+        catalogued.compact("things", min_upserts=3)
+        expected = [(n, min(n, batch_id)) for n in range(batch_id + 2)]
+        assert values(catalogued.read("things")) == values(spark.table("shop.things")) == expected
+    assert catalogued.read_base("things").count() == 7
+    assert catalogued.properties("things")["last"] == 6
+
+
+def test_a_saved_result_keeps_its_order_over_many_files(spark, warehouse):
+    rows = spark.range(0, 5_000, numPartitions=7).select(
+        F.repeat(F.col("id").cast("string"), 9).alias("n")
+    )
+    save_results(warehouse, "answer", {"long": rows})
+    assert len(data_files(warehouse, "answer_long")) == 7
+    assert Warehouse(spark, warehouse.root).read("answer_long").collect() == rows.collect()
+
+
+def test_notes_are_replaced_on_a_file_system_that_does_not_rename_over_a_file(spark, tmp_path):
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.notes.link./mounted", tmp_path.as_uri())
+    note = files.SharedPath(spark, "viewfs://notes/mounted/note")
+    for text in ("old", "new"):
+        note.write_text(text)
+    assert note.read_text() == "new"
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(warehouse, numbers):
@@ -103,19 +162,20 @@ def test_a_managed_table_of_the_same_name_is_never_dropped(spark, catalogued, nu
     spark.range(3).write.saveAsTable("shop.numbers")
     with pytest.raises(FileExistsError):
         catalogued.replace("numbers", numbers)
-    assert spark.table("shop.numbers").count() == 3
+    assert spark.table("shop.numbers").count() == 3 and not catalogued.has("numbers")
 
 
-def test_reclustering_loses_no_row_when_it_stops_with_the_table_gone(warehouse, numbers):
+def test_reclustering_loses_no_row_when_it_stops(warehouse, numbers):
     warehouse.replace("numbers", numbers, partition_by=["part"])
-    with stopping(warehouse, "_store_details", "numbers"):
+    partitioned = data_files(warehouse, "numbers")
+    with stopping(warehouse, "_publish", "numbers"):
         maintenance.recluster(warehouse, "numbers", ["part"], "Numbers")
-    assert not warehouse.has("numbers")
+    assert values(warehouse.read("numbers")) == values(numbers)
 
     table = maintenance.recluster(warehouse, "numbers", ["part"], "Numbers")
     assert values(table) == values(numbers)
     assert not warehouse.details("numbers").partition_by
-    assert warehouse.read("numbers_backup").isEmpty()
+    assert not any(file.exists() for file in partitioned)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark, numbers):
@@ -123,6 +183,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark, numbers):
     assert all(file.startswith(shared) for file in materialize(numbers).inputFiles())
 
 
+def test_distilling_removes_the_steps_on_the_way_and_nothing_else(numbers):
+    source, step_files = materialize(numbers), []
+
+    def build():
+        step = distill(lambda: materialize(source))
+        step_files.extend(Path(file.removeprefix("file://")) for file in step.inputFiles())
+        assert all(file.exists() for file in step_files)
+        return step
+
+    assert values(distill(build)) == values(source) == values(numbers)
+    assert step_files and not any(file.exists() for file in step_files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -9,10 +9,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from vendaval.operators import profiling, reconciliation
+from vendaval.operators import reconciliation
 from vendaval.operators.quality import CheckFailed, ExpectedCounts
-from vendaval.plans import incremental, layers, publishing
+from vendaval.plans import incremental, layers, maintenance, publishing
 from vendaval.plans.refresh import full_refresh
+from vendaval.plans.report import report_outline, save_report
 from vendaval.queries.catalog import all_queries
 from vendaval.schema import FACT_TABLE, STAGING_TABLE
 from vendaval.session import build_session
@@ -61,14 +62,58 @@ def refresh(options: argparse.Namespace) -> None:
 def validate(options: argparse.Namespace) -> None:
     """Check the stored staging, fact and marts against each other."""
     warehouse = _warehouse(options)
-    raw_counts = profiling.duplicate_counts(warehouse.read(STAGING_TABLE))
-    _show_all(layers.validation(warehouse, raw_counts, _expected(options)))
+    measured = layers.measure(warehouse, recount=True)
+    _show_all(layers.validation(warehouse, measured, _expected(options)))
 
 
 def answer(options: argparse.Namespace) -> None:
     """Answer the six business questions from the stored tables."""
     warehouse = _warehouse(options)
-    _show_all(layers.answers(warehouse, profiling.duplicate_counts(warehouse.read(STAGING_TABLE))))
+    _show_all(layers.answers(warehouse, layers.measure(warehouse)))
+
+
+def report(options: argparse.Namespace) -> None:
+    """Save the six answers and the four validation results as the closing report."""
+    warehouse = _warehouse(options)
+    save_report(warehouse, _expected(options))
+    _show_all({"report": report_outline(warehouse).orderBy("section", "position")})
+
+
+def update(options: argparse.Namespace) -> None:
+    """Take new sales and status changes through the fact table and the marts."""
+    warehouse = _incremental_warehouse(options)
+    inputs = map(warehouse.spark.read.parquet, (options.messages, options.updates))
+    print(f"Finished run {incremental.run_refresh(warehouse, *inputs, options.cutoff)}")
+
+
+def customers(options: argparse.Namespace) -> None:
+    """Bring the dated versions of each customer up to date with the fact table."""
+    versions = incremental.refresh_customers(_incremental_warehouse(options))
+    _show_all({incremental.CUSTOMER_TABLE: versions})
+
+
+def migrate(options: argparse.Namespace) -> None:
+    """Turn another system's fact table, named by --adopt, into this warehouse's."""
+    warehouse = _warehouse(options)
+    account = maintenance.migrate_fact(warehouse, warehouse.spark.read.parquet(options.staging))
+    _show_all({FACT_TABLE: account.orderBy("order_month")})
+
+
+def publish(options: argparse.Namespace) -> None:
+    """Publish each sender's daily batch of messages, or hold it if too many are invalid."""
+    warehouse = _warehouse(options)
+    feed = warehouse.spark.read.parquet(options.messages)
+    _show_all({"batches": publishing.publish_batches(warehouse, feed)})
+
+
+def replay(options: argparse.Namespace) -> None:
+    """Repair the held batches and publish those that then pass."""
+    _show_all({"batches": publishing.replay_held(_warehouse(options))})
+
+
+def list_unused(options: argparse.Namespace) -> None:
+    """List the folders of superseded table versions, which you may delete once they are unread."""
+    print(*_warehouse(options).unused_folders(), sep="\n")
 
 
 def merge(options: argparse.Namespace) -> None:
@@ -149,18 +194,33 @@ def _parser() -> argparse.ArgumentParser:
     def warehouse_command(run: Callable, **positionals: str) -> argparse.ArgumentParser:
         subparser = command(run, warehouse="folder that holds the tables", **positionals)
         subparser.add_argument("--namespace", help="catalog database to register the tables in")
+        adopting = "another system's table that may be read and replaced"
+        subparser.add_argument(
+            "--adopt", action="append", default=[], metavar="TABLE", help=adopting
+        )
         return subparser
 
     refreshing = warehouse_command(refresh, exports="folder of CSV files")
     refreshing.add_argument("--strict", action="store_true", help="fail on a malformed line")
     refreshing.add_argument("--run-id", help="give the same id again to resume a stopped run")
-    for checking in (refreshing, warehouse_command(validate)):
+    for checking in (refreshing, warehouse_command(validate), warehouse_command(report)):
         for count in fields(ExpectedCounts):
             flag = f"--expect-{count.name.replace('_', '-')}"
             checking.add_argument(flag, dest=count.name, type=int, metavar="N")
     warehouse_command(answer)
     warehouse_command(merge, messages="Parquet table with the sixteen raw sales columns")
     warehouse_command(update_status, updates="Parquet table of status updates")
+    updating = warehouse_command(
+        update, messages="Parquet table of sales messages", updates="Parquet table of updates"
+    )
+    updating.add_argument(
+        "--cutoff", type=date.fromisoformat, help="first UTC day to leave for later"
+    )
+    warehouse_command(customers)
+    warehouse_command(migrate, staging="Parquet table of raw sales to add")
+    warehouse_command(publish, messages="Parquet table of sales messages, in whole UTC days")
+    warehouse_command(replay)
+    warehouse_command(list_unused)
     backfilling = warehouse_command(backfill)
     backfilling.add_argument("month", type=month, help="the month as yyyy-MM")
     backfilling.add_argument("sources", nargs="*", help="every merged Parquet table of raw sales")
@@ -180,7 +240,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(options.master), options.warehouse, options.namespace)
+    spark = build_session(options.master)
+    return Warehouse(spark, options.warehouse, options.namespace, options.adopt)
 
 
 def _incremental_warehouse(options: argparse.Namespace) -> Warehouse:

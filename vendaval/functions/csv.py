@@ -13,13 +13,17 @@ FIELD = '"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|'
 
 
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line, with null for an empty one; null if the quoting is broken."""
+    """The unquoted fields of a line, with null for an empty one; null if the quoting is broken.
+
+    Functions over arrays are interpreted, so a line without quotes or empty fields needs none.
+    """
     terminated = F.concat(line, F.lit(","))
-    fields = F.when(~line.contains('"'), F.split(line, ",")).when(
+    bare, has_empty = ~line.contains('"'), terminated.startswith(",") | terminated.contains(",,")
+    fields = F.when(bare, F.split(line, ",")).when(
         terminated.rlike(rf"\A(?:(?:{FIELD}),)++\z"),
         F.regexp_extract_all(terminated, F.lit(f"({FIELD}),"), 1),
     )
-    return F.transform(fields, _unquote)
+    return F.when(bare & ~has_empty, F.split(line, ",")).otherwise(F.transform(fields, _unquote))
 
 
 def is_empty_line(line: Column) -> Column:

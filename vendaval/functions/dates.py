@@ -40,6 +40,11 @@ def utc_midnight(day: date) -> Column:
     return F.timestamp_micros(F.lit((day - date(1970, 1, 1)).days * MICROS_PER_DAY))
 
 
+def shifted(instant: Column | str, by: timedelta) -> Column:
+    """The instant that much real time later, whatever the clocks do meanwhile."""
+    return F.timestamp_micros(F.unix_micros(instant) + by // timedelta(microseconds=1))
+
+
 def elapsed_between(start: str, end: str, shortest: timedelta, longest: timedelta) -> Column:
     """Whether the real time from one instant to another, across clock changes, is in the range."""
     bounds = (span // timedelta(microseconds=1) for span in (shortest, longest))

@@ -10,6 +10,9 @@ from vendaval.functions.money import money_sum
 from vendaval.schema import MONEY, WALK_IN_CUSTOMER
 from vendaval.sources.scratch import materialize
 
+# What the customer dimension keeps dated versions of.
+ATTRIBUTES = ("customer_name", "region", "state")
+
 
 def identified_sales(fact: DataFrame) -> DataFrame:
     """The fact rows of known customers: neither without an id nor on the walk-in account."""
@@ -70,3 +73,49 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
             (F.col("active_customers") / size).alias("retention"),
         )
     )
+
+
+def customer_versions(fact: DataFrame) -> DataFrame:
+    """Each identified customer's ATTRIBUTES over time, from `valid_from` to before `valid_to`.
+
+    A sales day has the least value given that day, or else keeps the one before. Sales are merged
+    per day first, so the calendar bounds what the windows hold for even the busiest customer.
+    """
+    over_time = Window.partitionBy("customer_id").orderBy("order_date")
+    profile, identity = F.struct(*ATTRIBUTES), ("customer_id", "version", *ATTRIBUTES)
+    changes = ~profile.eqNullSafe(F.lag(profile).over(over_time))
+    next_start = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("version"))
+    return (
+        identified_sales(fact)
+        .groupBy("customer_id", "order_date")
+        .agg(
+            *(F.min(name).alias(name) for name in ATTRIBUTES),
+            F.count("*").alias("fact_rows"),
+            F.sum("net_revenue").alias("net_revenue"),
+        )
+        .withColumns({name: F.last(name, ignorenulls=True).over(over_time) for name in ATTRIBUTES})
+        .withColumn("changes", changes)
+        .withColumn("version", F.count_if("changes").over(over_time).cast("int"))
+        .groupBy(*identity)
+        .agg(
+            F.min("order_date").alias("valid_from"),
+            F.sum("fact_rows").alias("fact_rows"),
+            money_sum("net_revenue").alias("net_revenue"),
+        )
+        .withColumn("valid_to", next_start)
+        .select(*identity, "valid_from", "valid_to", "fact_rows", "net_revenue")
+    )
+
+
+def badly_linked_days(fact: DataFrame, versions: DataFrame) -> DataFrame:
+    """The days on which a customer bought but did not have exactly one of the `versions`."""
+    days = identified_sales(fact).select("customer_id", "order_date").distinct()
+    spans = versions.select(F.col("customer_id").alias("holder"), "valid_from", "valid_to")
+    day, until = F.col("order_date"), F.col("valid_to")
+    holds = (day >= F.col("valid_from")) & (until.isNull() | (day < until))
+    return (
+        days.join(spans, (F.col("customer_id") == F.col("holder")) & holds, "left")
+        .groupBy("customer_id", "order_date")
+        .agg(F.count("holder").alias("versions"))
+        .where(F.col("versions") != 1)
+    )

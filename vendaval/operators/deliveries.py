@@ -56,8 +56,16 @@ def parse_by_header(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def records(parsed: DataFrame) -> DataFrame:
     """The well-formed lines as sixteen text columns, neither trimmed nor converted."""
-    fields = [F.col("fields")[index].alias(name) for index, name in enumerate(SALES_COLUMNS)]
-    return parsed.where(F.isnull("problem")).select("*", *fields).drop(*WORKING_COLUMNS)
+    return parsed.where(F.isnull("problem")).select("*", *_sales_columns()).drop(*WORKING_COLUMNS)
+
+
+def outcomes(parsed: DataFrame) -> DataFrame:
+    """The `records` and the `malformed_lines` together, each with nulls in the other's columns."""
+    has_content = ~F.col("problem").eqNullSafe("empty")
+    lines = parsed.where(has_content).withColumn(
+        "fields", F.when(F.isnull("problem"), F.col("fields"))
+    )
+    return lines.select("*", *_sales_columns()).drop("is_header", "fields")
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
@@ -145,6 +153,10 @@ def resend_changes(export_files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _sales_columns() -> list[Column]:
+    return [F.col("fields")[index].alias(name) for index, name in enumerate(SALES_COLUMNS)]
+
+
 def _is_body() -> Column:
     return ~F.col("is_header") & ~is_empty_line(F.col("line_text"))
 

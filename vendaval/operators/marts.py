@@ -50,23 +50,23 @@ def sales_by(fact: DataFrame, grain: Sequence[str], measures: Sequence[str]) ->
     return add_up(orders, grain, measures)
 
 
-def sales_added(
-    lines: DataFrame, is_new: Column, grain: Sequence[str], measures: Sequence[str]
+def sales_change(
+    lines: DataFrame, then: Column, now: Column, grain: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
-    """How much the new lines add to each measure of `sales_by`, for the groups that they touch.
+    """How each measure of `sales_by` moves from the lines of `then` to those of `now`.
 
-    `lines` must also hold the earlier lines of the same orders, so that a late line does not count
-    its order a second time.
+    Only groups with a line in just one of the two appear. `lines` must hold whole orders, so that a
+    late line does not count its order a second time.
     """
-    gains = {}
-    for name in measures:
+
+    def change(name: str) -> Column:
         if name in SUMS:
-            gains[name] = F.sum(F.when(is_new, F.col(SUMS[name][0])))
-        else:
-            counts = _counts(name)
-            gains[name] = (F.bool_or(counts) & ~F.bool_or(counts & ~is_new)).cast("int")
+            return F.sum(F.col(SUMS[name][0]) * (now.cast("tinyint") - then.cast("tinyint")))
+        before, after = (F.bool_or(_counts(name) & moment).cast("int") for moment in (then, now))
+        return after - before
+
     orders = lines.groupBy(*grain_columns(grain), "order_id").agg(
-        F.bool_or(is_new).alias("is_touched"), *named(gains)
+        F.bool_or(then != now).alias("is_touched"), *(change(name).alias(name) for name in measures)
     )
     return add_up(orders.where("is_touched"), grain, measures)
 
@@ -151,15 +151,20 @@ MARTS = (MONTHLY_SALES, CATEGORY_SALES, PRODUCT_SALES, REGION_CHANNEL_SALES, CAT
 
 def fact_summary(fact: DataFrame) -> DataFrame:
     """One row on the fact table: size, date range, months with sales and revenue."""
-    return fact.agg(
-        F.count("*").alias("total_rows"),
-        F.count_if("is_revenue_eligible").alias("revenue_eligible_rows"),
-        F.min("order_date").alias("min_order_date"),
-        F.max("order_date").alias("max_order_date"),
-        F.count_distinct(month_of("order_date")).alias("total_months"),
-        money.money_sum("net_revenue").alias("total_net_revenue"),
-        money.money_sum("recognized_net_revenue").alias("total_recognized_net_revenue"),
-    )
+    return fact.agg(*named(summary_measures()))
+
+
+def summary_measures() -> dict[str, Column]:
+    """The aggregates of `fact_summary`. The calendar keeps the set of months small."""
+    return {
+        "total_rows": F.count("*"),
+        "revenue_eligible_rows": F.count_if("is_revenue_eligible"),
+        "min_order_date": F.min("order_date"),
+        "max_order_date": F.max("order_date"),
+        "total_months": F.size(F.collect_set(month_of("order_date"))).cast("bigint"),
+        "total_net_revenue": money.money_sum("net_revenue"),
+        "total_recognized_net_revenue": money.money_sum("recognized_net_revenue"),
+    }
 
 
 def _counts(measure: str) -> Column:

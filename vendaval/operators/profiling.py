@@ -107,8 +107,11 @@ def format_problems(raw: DataFrame) -> DataFrame:
     return raw.select(candidates).where(F.col("problem").isNotNull())
 
 
-def staging_summary(raw: DataFrame) -> DataFrame:
-    """One row on the volume, duplicates, status spellings and odd formats of a staging table."""
+def staging_summary(raw: DataFrame, known_counts: Mapping[str, int] | None = None) -> DataFrame:
+    """One row on the volume, duplicates, status spellings and odd formats of a staging table.
+
+    Giving its `duplicate_counts`, if they are known, saves a shuffle of all rows.
+    """
     problems = {
         "uncastable_quantity_rows": is_uncastable_integer(F.col("quantity")),
         "nonstandard_price_rows": is_nonstandard_money(F.col("unit_price")),
@@ -121,7 +124,11 @@ def staging_summary(raw: DataFrame) -> DataFrame:
         F.count("*").alias("status_spellings"),
         *(sum_or_zero(name).alias(name) for name in problems),
     )
-    return side_by_side(duplicate_counts(raw), formats).select(
+    if known_counts:
+        summary = formats.withColumns({n: F.lit(v).cast("bigint") for n, v in known_counts.items()})
+    else:
+        summary = side_by_side(duplicate_counts(raw), formats)
+    return summary.select(
         "raw_rows",
         F.lit(len(raw.columns)).cast("bigint").alias("column_count"),
         "unique_raw_rows",

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from vendaval.frames import count_where, named, rows_of, side_by_side, union_all
 from vendaval.operators import cleaning
+from vendaval.operators.marts import summary_measures
 from vendaval.operators.profiling import copy_counters, value_counts
 
 REQUIRED_COLUMNS = ("order_id", "order_date", "quantity", "unit_price", "discount_pct")
 REVENUE_INPUTS = ("quantity", "unit_price", "discount_pct")
 STATUS_COLUMNS = ("payment_status", "returned")
+NULL_COUNTERS = tuple(f"null_{name}" for name in (*REQUIRED_COLUMNS, "net_revenue"))
+RAW_COUNTS = ("raw_rows", "unique_raw_rows", "exact_duplicate_rows")
+VOLUME_FUNNEL = (*RAW_COUNTS, "clean_rows", "revenue_eligible_rows")
 
 # The counter under which out-of-range values of each numeric column are reported.
 RANGE_COUNTERS = {
@@ -50,15 +54,16 @@ def verdict(passed: Column) -> Column:
     return F.when(passed, "PASS").otherwise("FAIL").alias("validation_status")
 
 
-def volume_summary(raw_counts: DataFrame, fact: DataFrame) -> DataFrame:
-    """The funnel from raw to eligible rows, from staging's `duplicate_counts` and a stored fact."""
-    raw_counts = raw_counts.select("raw_rows", "unique_raw_rows", "exact_duplicate_rows")
-    counted = {"clean_rows": F.lit(True), "revenue_eligible_rows": F.col("is_revenue_eligible")}
-    return side_by_side(raw_counts, count_where(fact, counted))
+def fact_measures(fact: DataFrame) -> DataFrame:
+    """One row with all that the summary, the quality report and the validation count in a fact."""
+    conditions = _null_conditions(fact, REQUIRED_COLUMNS) | _range_conditions()
+    counters = {name: F.count_if(condition) for name, condition in conditions.items()}
+    checked = _checklist_measures(F.lit(True), F.col("is_revenue_eligible"))
+    return fact.agg(*named(checked | counters | summary_measures()))
 
 
 def staging_funnel(raw: DataFrame) -> DataFrame:
-    """The `volume_summary` that building the fact would give, in one pass and storing nothing."""
+    """The VOLUME_FUNNEL that building the fact would give, in one pass and storing nothing."""
     valid = cleaning.is_valid()
     return cleaning.type_rows(cleaning.dedup_exact(raw)).agg(
         *named(copy_counters()),
@@ -72,18 +77,12 @@ def null_counts(rows: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> D
 
     In a table that stores no revenue, those are the rows for which it could not be computed.
     """
-    nulls = {f"null_{name}": F.isnull(name) for name in columns}
-    inputs = ["net_revenue"] if "net_revenue" in rows.columns else REVENUE_INPUTS
-    nulls["null_net_revenue"] = _how_many([F.isnull(name) for name in inputs]) > 0
-    return count_where(rows, nulls)
+    return count_where(rows, _null_conditions(rows, columns))
 
 
 def range_violations(rows: DataFrame) -> DataFrame:
     """One row counting the out-of-range values of each numeric column. Null is not a violation."""
-    rules = cleaning.VALIDITY_RULES
-    return count_where(
-        rows, {counter: ~rules[name](F.col(name)) for name, counter in RANGE_COUNTERS.items()}
-    )
+    return count_where(rows, _range_conditions())
 
 
 def value_combinations(rows: DataFrame, columns: Sequence[str] = STATUS_COLUMNS) -> DataFrame:
@@ -147,12 +146,8 @@ def assert_metrics(summary: DataFrame, expected: ExpectedCounts) -> None:
 
 
 def checklist(raw_counts: DataFrame, fact: DataFrame, expected: ExpectedCounts) -> DataFrame:
-    """Six ordered checks of staging's `duplicate_counts` and a stored fact table.
-
-    A check without an expected count reports its value and has no verdict.
-    """
-    measures = _checklist_measures(F.lit(True), F.col("is_revenue_eligible"))
-    return _judge_checklist(side_by_side(raw_counts, fact.agg(*named(measures))), expected)
+    """`judge_checklist` for staging's `duplicate_counts` and a stored fact table."""
+    return judge_checklist(side_by_side(raw_counts, fact_measures(fact)), expected)
 
 
 def checklist_before_and_after(raw: DataFrame, expected: ExpectedCounts) -> DataFrame:
@@ -171,20 +166,11 @@ def checklist_before_and_after(raw: DataFrame, expected: ExpectedCounts) -> Data
         .agg(*named(copy_counters()), per_subject.alias("per_subject"))
         .select("*", F.inline("per_subject"))
     )
-    return _judge_checklist(measured, expected, "subject")
+    return judge_checklist(measured, expected, "subject")
 
 
-def _checklist_measures(included: Column, eligible: Column) -> dict[str, Column]:
-    per_row = {
-        "clean_rows": F.lit(1),
-        "revenue_eligible_rows": eligible.cast("int"),
-        "null_required_fields": _how_many([F.isnull("order_id"), F.isnull("order_date")]),
-        "invalid_numeric_values": _how_many([~cleaning.passes(name) for name in RANGE_COUNTERS]),
-    }
-    return {name: F.coalesce(F.sum(F.when(included, n)), F.lit(0)) for name, n in per_row.items()}
-
-
-def _judge_checklist(measured: DataFrame, expected: ExpectedCounts, *labels: str) -> DataFrame:
+def judge_checklist(measured: DataFrame, expected: ExpectedCounts, *labels: str) -> DataFrame:
+    """Six ordered checks of measured counts. One without an expected count has no verdict."""
     volumes = ("raw_rows", "exact_duplicate_rows", "clean_rows", "revenue_eligible_rows")
     targets = {name: getattr(expected, name) for name in volumes}
     targets |= {"null_required_fields": 0, "invalid_numeric_values": 0}
@@ -202,6 +188,27 @@ def _judge_checklist(measured: DataFrame, expected: ExpectedCounts, *labels: str
     return measured.select(*labels, checks).withColumn("validation_status", status)
 
 
+def _null_conditions(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    inputs = ["net_revenue"] if "net_revenue" in rows.columns else REVENUE_INPUTS
+    nulls = {f"null_{name}": F.isnull(name) for name in columns}
+    return nulls | {"null_net_revenue": _how_many([F.isnull(name) for name in inputs]) > 0}
+
+
+def _range_conditions() -> dict[str, Column]:
+    rules = cleaning.VALIDITY_RULES
+    return {counter: ~rules[name](F.col(name)) for name, counter in RANGE_COUNTERS.items()}
+
+
+def _checklist_measures(included: Column, eligible: Column) -> dict[str, Column]:
+    per_row = {
+        "clean_rows": F.lit(1),
+        "revenue_eligible_rows": eligible.cast("int"),
+        "null_required_fields": _how_many([F.isnull("order_id"), F.isnull("order_date")]),
+        "invalid_numeric_values": _how_many([~cleaning.passes(name) for name in RANGE_COUNTERS]),
+    }
+    return {name: F.coalesce(F.sum(F.when(included, n)), F.lit(0)) for name, n in per_row.items()}
+
+
 def _how_many(conditions: Sequence[Column]) -> Column:
     return reduce(add, (condition.cast("int") for condition in conditions))
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 from decimal import Decimal
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vendaval.frames import named, rows_of, side_by_side, union_all
+from vendaval.frames import named, rows_of, union_all
 from vendaval.functions.money import money_or_zero, money_sum
 from vendaval.operators import marts
 from vendaval.operators.quality import verdict
@@ -34,11 +35,10 @@ def reconcile_totals(
     A check passes only if the gap is below the tolerance, so by default a single cent fails. An
     empty table sums to null and fails too.
     """
-    fact_totals = fact.agg(*(money_sum(name).alias(name) for name in REVENUE_COLUMNS))
-    mart_totals = union_all(
+    amounts = [fact.select(*REVENUE_COLUMNS)] + [
         stored[mart.name].select(F.col(column).alias(check))
         for check, (mart, column) in TOTAL_CHECKS.items()
-    ).agg(*(money_sum(check).alias(check) for check in TOTAL_CHECKS))
+    ]
     checks = rows_of(
         {
             "validation_order": order,
@@ -50,7 +50,8 @@ def reconcile_totals(
         for order, (check, (_, column)) in enumerate(TOTAL_CHECKS.items(), start=1)
     )
     return (
-        side_by_side(fact_totals, mart_totals)
+        union_all(amounts)
+        .agg(*(money_sum(name).alias(name) for name in (*REVENUE_COLUMNS, *TOTAL_CHECKS)))
         .select(checks)
         .select("*", verdict(F.abs("difference") < tolerance))
     )
@@ -108,19 +109,18 @@ def differing_rows(mart: marts.Mart, stored: DataFrame, fact: DataFrame) -> Data
 
 def mart_sizes(stored: Mapping[str, DataFrame]) -> DataFrame:
     """Each mart's row count, intended grain and revenue totals, in table name order."""
+    present = sorted((mart for mart in marts.MARTS if mart.name in stored), key=attrgetter("name"))
 
-    def size_of(mart: marts.Mart) -> DataFrame:
-        size = {
-            "table_name": mart.name,
-            "row_count": F.count("*"),
-            "expected_description": mart.description,
+    def size_of(mart: marts.Mart) -> dict[str, object]:
+        totals = {
+            name: money_sum(F.col(mart.name)[name] if name in mart.columns else F.lit(None))
+            for name in REVENUE_COLUMNS
         }
-        for name in REVENUE_COLUMNS:
-            size[name] = money_sum(name) if name in mart.columns else F.lit(None).cast(MONEY)
-        return stored[mart.name].agg(*named(size))
+        counted = {"table_name": mart.name, "row_count": F.count(mart.name)}
+        return counted | {"expected_description": mart.description} | totals
 
-    sizes = union_all(size_of(mart) for mart in marts.MARTS if mart.name in stored)
-    return sizes.orderBy("table_name")
+    rows = union_all(stored[mart.name].select(F.struct("*").alias(mart.name)) for mart in present)
+    return rows.agg(rows_of(map(size_of, present)))
 
 
 def validation_overview(sections: Mapping[str, DataFrame]) -> DataFrame:

@@ -11,6 +11,8 @@ from vendaval.functions.dates import month_label
 from vendaval.operators import marts
 from vendaval.schema import MONEY, PRODUCT_KEY
 
+LISTED_MEASURES = ("net_revenue", "recognized_net_revenue", "order_count", "returned_orders")
+
 
 def best_products_first() -> list[Column]:
     """The order of every product ranking: by revenue, with ties broken by name and category."""
@@ -107,18 +109,14 @@ def answer_sheet(answers: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def mart_listing(stored: Mapping[str, DataFrame], refreshed: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of all five marts as one list, with whether each is among the `refreshed` groups."""
-
-    def rows(mart: marts.Mart) -> DataFrame:
-        marks = refreshed[mart.name].withColumn("refreshed", F.lit(True))
-        return (
-            stored[mart.name]
-            .join(marks, list(mart.grain), "left")
-            .withColumnRenamed("total_orders", "order_count")
-            .select(F.lit(mart.name).alias("table_name"), *group_labels(mart.grain), "*")
-        )
-
-    measures = ("net_revenue", "recognized_net_revenue", "order_count", "returned_orders")
-    listing = union_all(map(rows, marts.MARTS)).fillna({"refreshed": False})
-    return listing.select("table_name", "label", "sublabel", *measures, "refreshed")
+def mart_listing(
+    stored: Mapping[str, DataFrame], columns: Sequence[str] = LISTED_MEASURES
+) -> DataFrame:
+    """The rows of all five marts as one list, with null in the `columns` that a mart lacks."""
+    listing = union_all(
+        stored[mart.name]
+        .withColumnRenamed("total_orders", "order_count")
+        .select(F.lit(mart.name).alias("table_name"), *group_labels(mart.grain), "*")
+        for mart in marts.MARTS
+    )
+    return listing.select("table_name", "label", "sublabel", *columns)

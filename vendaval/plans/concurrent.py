@@ -6,7 +6,9 @@ from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vendaval.sources.layout import ORDER_COLUMN
 from vendaval.sources.warehouse import Warehouse
 
 MAX_CONCURRENT_JOBS = 6
@@ -22,6 +24,13 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) ->
 def save_results(
     warehouse: Warehouse, prefix: str, results: Mapping[str, DataFrame]
 ) -> dict[str, DataFrame]:
-    """Store each result as the table `<prefix>_<name>` and return the stored rows by name."""
-    steps = (partial(warehouse.replace, f"{prefix}_{name}", rows) for name, rows in results.items())
-    return dict(zip(results, run_together(warehouse.spark, steps)))
+    """Store each result as the table `<prefix>_<name>`, which is later read in the same order.
+
+    Returns the stored rows by name, in no particular order.
+    """
+
+    def save(name: str) -> DataFrame:
+        rows = results[name].withColumn(ORDER_COLUMN, F.monotonically_increasing_id())
+        return warehouse.replace(f"{prefix}_{name}", rows).drop(ORDER_COLUMN)
+
+    return dict(zip(results, run_together(warehouse.spark, (partial(save, n) for n in results))))

@@ -1,16 +1,18 @@
-"""Keeping the fact table and the marts current without rebuilding them.
+"""Keeping the fact table, the marts and the customer dimension current without rebuilding them.
 
 For this the fact table is partitioned by order month, and each row also stores:
 
 - `record_hash`, the identity of its raw record, so that no record is merged twice;
-- `load_id`, the number of the merge that added it, so that marts can take in only what is new;
+- `load_id`, the number of the load that added or last changed it, so that the tables made from it
+  can take in only what is new;
 - `loaded_payment_status` and `loaded_returned`, its values before any later update.
 
 Every job works out what is still missing from what is stored, so none needs to know whether an
 earlier run finished.
 """
 
-from vendaval.plans.incremental.fact_table import is_started
+from vendaval.plans.incremental.dimension import refresh_customers
+from vendaval.plans.incremental.fact_table import CUSTOMER_TABLE, is_started
 from vendaval.plans.incremental.mart_refresh import refresh_marts
 from vendaval.plans.incremental.records import (
     FEED_QUARANTINE_TABLE,
@@ -18,16 +20,21 @@ from vendaval.plans.incremental.records import (
     merge_batch,
     start_fact,
 )
+from vendaval.plans.incremental.runs import INTAKE_TABLES, run_refresh
 from vendaval.plans.incremental.statuses import SET_ASIDE_TABLE, apply_status_updates, was_changed
 
 __all__ = [
+    "CUSTOMER_TABLE",
     "FEED_QUARANTINE_TABLE",
+    "INTAKE_TABLES",
     "SET_ASIDE_TABLE",
     "apply_status_updates",
     "backfill_month",
     "is_started",
     "merge_batch",
+    "refresh_customers",
     "refresh_marts",
+    "run_refresh",
     "start_fact",
     "was_changed",
 ]

@@ -4,13 +4,20 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vendaval.distributed.lookup import matching
 from vendaval.operators.marts import MARTS
 from vendaval.schema import FACT_TABLE
+from vendaval.sources.layout import BATCH_COLUMN
+from vendaval.sources.scratch import materialize
 from vendaval.sources.warehouse import TableNotReady, Warehouse
 
+CUSTOMER_TABLE = "dim_customer"
+# Under each load's `batch_id`, the orders and months that it touched. It may list too many.
+ORDER_INDEX_TABLE = "fact_order_months"
+
 
 def is_started(warehouse: Warehouse) -> bool:
     """Whether the fact table has the layout of `start_fact`. A full refresh undoes it."""
@@ -22,35 +29,67 @@ def require_started(warehouse: Warehouse) -> None:
         raise TableNotReady(f"{FACT_TABLE} must be built by start_fact before it can be updated")
 
 
-def read_fact(warehouse: Warehouse) -> DataFrame:
-    """The stored fact, unless a stop in the middle of replacing a month has left that month out."""
+def require_whole(warehouse: Warehouse) -> None:
+    """Refuse a fact table from which a stop in the middle of a backfill has left a month out."""
     require_started(warehouse)
-    fact = warehouse.read(FACT_TABLE)
     if unfinished := _unfinished_months(warehouse):
-        if lost := unfinished - set(months_of(fact.where(in_months(unfinished)))):
+        present = months_of(warehouse.read_base(FACT_TABLE).where(in_months(unfinished)))
+        if lost := unfinished.difference(present):
             raise TableNotReady(f"{FACT_TABLE} lacks the month of {min(lost)}; backfill it first")
-    return fact
+
+
+def read_fact(warehouse: Warehouse) -> DataFrame:
+    require_whole(warehouse)
+    return warehouse.read(FACT_TABLE)
 
 
 @contextmanager
 def rewriting_months(warehouse: Warehouse, months: Collection[date]) -> Iterator[None]:
     """Note that stored months are being replaced, until the block has finished."""
     others = _unfinished_months(warehouse).difference(months)
-    mark_marts_outdated(warehouse)
+    mark_dependents_outdated(warehouse)
     warehouse.set_properties(FACT_TABLE, rewriting=[str(month) for month in (*others, *months)])
     yield
     warehouse.set_properties(FACT_TABLE, rewriting=[str(month) for month in others])
 
 
-def mark_marts_outdated(warehouse: Warehouse) -> None:
-    """Called before stored rows change, after which adding new loads would no longer suffice."""
-    for mart in MARTS:
-        if warehouse.properties(mart.name).get("last_load") is not None:
-            warehouse.set_properties(mart.name, last_load=None)
+def mark_dependents_outdated(warehouse: Warehouse) -> None:
+    """Called before rows are rewritten, after which taking in new loads would no longer suffice."""
+    for table in (*(mart.name for mart in MARTS), CUSTOMER_TABLE):
+        if warehouse.properties(table).get("last_load") is not None:
+            warehouse.set_properties(table, last_load=None)
+
+
+def last_load(warehouse: Warehouse) -> int:
+    return warehouse.properties(FACT_TABLE).get("last_load", 0)
+
 
+def begin_load(warehouse: Warehouse, rows: DataFrame) -> int:
+    """Take the next load number for `rows` and index their orders, before any of them is stored."""
+    load_id = last_load(warehouse) + 1
+    _order_index(warehouse)
+    warehouse.append_batch(ORDER_INDEX_TABLE, load_id, _order_months(rows))
+    warehouse.set_properties(FACT_TABLE, last_load=load_id)
+    return load_id
 
-def last_load(fact: DataFrame) -> int:
-    return fact.agg(F.max("load_id")).first()[0] or 0
+
+def orders_since(warehouse: Warehouse, load_id: int) -> DataFrame:
+    """The distinct orders that later loads may have added to or changed."""
+    later = _order_index(warehouse).where(F.col(BATCH_COLUMN) > load_id)
+    return materialize(later.select("order_id").distinct())
+
+
+def line_history(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """Every stored state of some orders' lines, with the load that it was `superseded_by`, if any.
+
+    Only the months that hold such a line are read.
+    """
+    months = months_of(matching(_order_index(warehouse), orders, "order_id"))
+    lines = matching(
+        warehouse.read_history(FACT_TABLE).where(in_months(months)), orders, "order_id"
+    )
+    states = Window.partitionBy("record_hash").orderBy("load_id")
+    return lines.withColumn("superseded_by", F.lead("load_id").over(states))
 
 
 def months_of(rows: DataFrame) -> list[date]:
@@ -62,5 +101,19 @@ def in_months(months: Collection[date]) -> Column:
     return F.col("order_month").isin([month.isoformat() for month in months])
 
 
+def _order_months(rows: DataFrame) -> DataFrame:
+    return rows.select("order_id", "order_month").distinct()
+
+
+def _order_index(warehouse: Warehouse) -> DataFrame:
+    """The index, which is built when it is first needed after the fact table was."""
+    if not warehouse.properties(FACT_TABLE).get("indexed"):
+        first_load = F.lit(0).cast("bigint").alias(BATCH_COLUMN)
+        entries = _order_months(warehouse.read(FACT_TABLE)).select("*", first_load)
+        warehouse.replace(ORDER_INDEX_TABLE, entries, partition_by=[BATCH_COLUMN], shuffle=False)
+        warehouse.set_properties(FACT_TABLE, indexed=True)
+    return warehouse.read(ORDER_INDEX_TABLE)
+
+
 def _unfinished_months(warehouse: Warehouse) -> set[date]:
     return set(map(date.fromisoformat, warehouse.properties(FACT_TABLE).get("rewriting", [])))

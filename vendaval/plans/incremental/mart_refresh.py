@@ -1,19 +1,23 @@
 """Updating the marts from only what has changed in the fact table."""
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendaval.distributed.skew import lookup_join
 from vendaval.frames import union_all
 from vendaval.operators import marts
 from vendaval.operators.marts import MARTS, MONTHLY_SALES, Mart
 from vendaval.plans import layers
 from vendaval.plans.concurrent import run_together
-from vendaval.plans.incremental.fact_table import in_months, last_load, read_fact
+from vendaval.plans.incremental.fact_table import (
+    in_months,
+    last_load,
+    line_history,
+    orders_since,
+    read_fact,
+)
 from vendaval.schema import FACT_TABLE
 from vendaval.sources.scratch import materialize
 from vendaval.sources.warehouse import Warehouse
@@ -22,29 +26,29 @@ from vendaval.sources.warehouse import Warehouse
 def refresh_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Bring the marts up to date and reconcile them; return the groups written, by mart.
 
-    A mart remembers the last load that it covers. Only the orders in later loads are aggregated,
-    and only their groups change. A mart that is missing, or older than a status update or a
-    backfill, is rebuilt instead.
+    A mart remembers the last load that it covers. Only the orders that later loads added to or
+    changed are aggregated, and only their groups are written. A mart that is missing, or older than
+    a backfill, is rebuilt instead.
     """
-    fact = read_fact(warehouse)
-    latest = last_load(fact)
+    fact, latest = read_fact(warehouse), last_load(warehouse)
     covered = {mart.name: warehouse.properties(mart.name).get("last_load") for mart in MARTS}
     behind = set(covered.values()) - {None, latest}
-    lines_since = {load: _lines_of_orders_since(fact, load) for load in behind}
+    lines_since = {load: _lines_then_and_now(warehouse, load) for load in behind}
 
     def refresh(mart: Mart) -> DataFrame:
         load = covered[mart.name]
         if load == latest:
-            return warehouse.read(mart.name).select(*mart.grain).limit(0)
-        if load is None:
-            written = layers.store_mart(warehouse, mart, fact)
+            written = warehouse.read(mart.name).limit(0)
+        elif load is None:
+            written = layers.store_mart(warehouse, mart, fact, last_load=latest)
         else:
-            written = _add_to_mart(warehouse, mart, lines_since[load], F.col("load_id") > load)
-        warehouse.set_properties(mart.name, last_load=latest)
+            written = _change_groups(warehouse, mart, lines_since[load], latest)
         return written.select(*mart.grain)
 
     groups = run_together(warehouse.spark, (partial(refresh, mart) for mart in MARTS))
     layers.assert_reconciled(warehouse)
+    # Only now does no mart need the superseded rows any more.
+    warehouse.compact(FACT_TABLE)
     return dict(zip(covered, groups))
 
 
@@ -53,26 +57,31 @@ def refresh_month(warehouse: Warehouse, month: date) -> None:
     fact, in_month = warehouse.read(FACT_TABLE), in_months([month])
     if warehouse.has(MONTHLY_SALES.name):
         others = warehouse.read(MONTHLY_SALES.name).where(~in_month)
-        _rewrite_mart(warehouse, MONTHLY_SALES, [others, MONTHLY_SALES.build(fact.where(in_month))])
+        rows = union_all([others, MONTHLY_SALES.build(fact.where(in_month))])
+        warehouse.replace(MONTHLY_SALES.name, rows, description=MONTHLY_SALES.description)
     else:
         layers.store_mart(warehouse, MONTHLY_SALES, fact)
 
 
-def _lines_of_orders_since(fact: DataFrame, load_id: int) -> DataFrame:
-    orders = materialize(fact.where(F.col("load_id") > load_id).select("order_id").distinct())
-    lines = fact.select(*marts.MART_INPUTS, "load_id")
-    return materialize(lookup_join(lines, orders, ["order_id"], "left_semi"))
-
-
-def _add_to_mart(warehouse: Warehouse, mart: Mart, lines: DataFrame, is_new: Column) -> DataFrame:
-    grain, stored = list(mart.grain), warehouse.read(mart.name)
-    gains = materialize(marts.sales_added(lines, is_new, grain, mart.measures))
-    touched = union_all([stored.join(gains, grain, "left_semi"), gains])
+def _lines_then_and_now(warehouse: Warehouse, load_id: int) -> DataFrame:
+    """The lines of the orders touched since a load, and if each `held` then and `holds` now."""
+    until = F.col("superseded_by")
+    held = (F.col("load_id") <= load_id) & (until.isNull() | (until > load_id))
+    lines = line_history(warehouse, orders_since(warehouse, load_id))
+    return materialize(
+        lines.select(*marts.MART_INPUTS, held.alias("held"), until.isNull().alias("holds"))
+    )
+
+
+def _change_groups(warehouse: Warehouse, mart: Mart, lines: DataFrame, load_id: int) -> DataFrame:
+    grain = list(mart.grain)
+    then, now = F.col("held"), F.col("holds")
+    changes = materialize(marts.sales_change(lines, then, now, grain, mart.measures))
+    if changes.isEmpty():
+        warehouse.set_properties(mart.name, last_load=load_id)
+        return changes
+    touched = union_all([warehouse.read(mart.name).join(changes, grain, "left_semi"), changes])
     updated = mart.with_ratios(marts.add_up(touched, grain, mart.measures))
-    _rewrite_mart(warehouse, mart, [stored.join(gains, grain, "left_anti"), updated])
-    return gains
-
-
-def _rewrite_mart(warehouse: Warehouse, mart: Mart, parts: Sequence[DataFrame]) -> None:
-    """Replace a mart with rows that partly come from it. A stop midway leaves it to be rebuilt."""
-    warehouse.replace(mart.name, materialize(union_all(parts)), description=mart.description)
+    warehouse.upsert(mart.name, load_id, updated, grain, last_load=load_id)
+    warehouse.compact(mart.name)
+    return changes

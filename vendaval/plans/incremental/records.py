@@ -15,12 +15,12 @@ from vendaval.operators.order_status import STATUS_FIELDS
 from vendaval.plans import layers
 from vendaval.plans.concurrent import run_together
 from vendaval.plans.incremental.fact_table import (
+    begin_load,
     in_months,
-    last_load,
-    mark_marts_outdated,
+    mark_dependents_outdated,
     months_of,
-    read_fact,
     require_started,
+    require_whole,
     rewriting_months,
 )
 from vendaval.plans.incremental.mart_refresh import refresh_month
@@ -34,10 +34,11 @@ FEED_QUARANTINE_TABLE = "quarantine_feed_records"
 
 def start_fact(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     """Replace the fact table with the rows of staging, in the layout that these jobs maintain."""
-    mark_marts_outdated(warehouse)
+    mark_dependents_outdated(warehouse)
+    rows = _stored_rows(warehouse, cleaning.type_rows(_identified(staging)))
     return warehouse.replace(
         FACT_TABLE,
-        _stored_rows(warehouse, cleaning.type_rows(_identified(staging)), load_id=0),
+        rows.withColumn("load_id", F.lit(0)),
         partition_by=["order_month"],
         cluster_by=FACT_CLUSTERING,
         description=layers.FACT_DESCRIPTION,
@@ -49,9 +50,9 @@ def merge_batch(warehouse: Warehouse, messages: DataFrame) -> None:
 
     Only the record hashes of the months in the batch are read, and no stored file is rewritten.
     """
-    load_id = last_load(read_fact(warehouse)) + 1
+    require_whole(warehouse)
     inspected = materialize(cleaning.type_rows(_identified(messages), keep_raw=True))
-    rows = _stored_rows(warehouse, inspected, load_id)
+    rows = _as_next_load(warehouse, _stored_rows(warehouse, inspected))
     rejected, in_batch_months = quarantine.rejected_records(inspected), in_months(months_of(rows))
     steps = [
         partial(warehouse.append_missing, FACT_TABLE, rows, "record_hash", in_batch_months),
@@ -66,7 +67,8 @@ def backfill_month(warehouse: Warehouse, month: date, sources: Sequence[DataFram
     month = month.replace(day=1)
     raw = union_all(source.select(*SALES_COLUMNS) for source in sources)
     records = _identified(raw.where(month_of(cleaning.typed("order_date")) == month))
-    rows = _stored_rows(warehouse, cleaning.type_rows(records), load_id=0)
+    typed = materialize(cleaning.type_rows(records))
+    rows = _as_next_load(warehouse, _stored_rows(warehouse, typed))
     with rewriting_months(warehouse, [month]):
         warehouse.replace_partition(FACT_TABLE, month, rows)
     refresh_month(warehouse, month)
@@ -76,11 +78,14 @@ def _identified(raw: DataFrame) -> DataFrame:
     return cleaning.distinct_records(raw).withColumn("record_hash", fingerprint(SALES_COLUMNS))
 
 
-def _stored_rows(warehouse: Warehouse, typed: DataFrame, load_id: int) -> DataFrame:
+def _as_next_load(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    return rows.withColumn("load_id", F.lit(begin_load(warehouse, rows)))
+
+
+def _stored_rows(warehouse: Warehouse, typed: DataFrame) -> DataFrame:
     """The valid typed records as rows of the fact table, with any logged updates applied."""
     rows = cleaning.to_fact_rows(typed).withColumns(
         {
-            "load_id": F.lit(load_id),
             **{f"loaded_{field}": F.col(field) for field in STATUS_FIELDS},
             "order_month": month_of("order_date"),
         }

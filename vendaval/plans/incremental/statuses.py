@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vendaval.distributed.skew import is_broadcast_size, lookup_join
+from vendaval.distributed.lookup import matching
+from vendaval.distributed.skew import lookup_join
 from vendaval.operators import cleaning, order_status
 from vendaval.operators.order_status import STATUS_FIELDS
-from vendaval.plans.incremental.fact_table import in_months, months_of, read_fact, rewriting_months
+from vendaval.plans.incremental.fact_table import begin_load, line_history, require_whole
 from vendaval.schema import FACT_TABLE
 from vendaval.sources.scratch import materialize
 from vendaval.sources.warehouse import Warehouse
@@ -16,29 +17,27 @@ SET_ASIDE_TABLE = "quarantine_status_updates"
 
 
 def apply_status_updates(warehouse: Warehouse, updates: DataFrame) -> None:
-    """Apply a batch of order updates, rewriting only the months in which a row changes.
+    """Apply a batch of order updates, writing only the fact rows that they change.
 
     Winners are chosen among all updates logged so far, so an older one that arrives late changes
     nothing. Unusable updates and those for unknown orders are set aside; the latter also stay in
     the log and take effect if their order is merged later.
     """
+    require_whole(warehouse)
     typed = materialize(order_status.type_updates(updates.distinct()))
     warehouse.append_missing(UPDATE_LOG_TABLE, order_status.usable(typed), "update_id")
-    statuses = _logged_statuses(warehouse, order_status.usable(typed))
 
-    fact = read_fact(warehouse)
-    matches = materialize(
-        lookup_join(fact.select("order_id", "order_month", *STATUS_FIELDS), statuses, ["order_id"])
-        .groupBy("order_id", "order_month")
-        .agg(F.bool_or(_status_differs("new")).alias("changes"))
-    )
-    _set_aside(warehouse, typed, matches)
+    orders = _orders_of(order_status.usable(typed))
+    lines = line_history(warehouse, orders).where(F.isnull("superseded_by"))
+    lines = materialize(lines.withColumns({f"old_{name}": F.col(name) for name in STATUS_FIELDS}))
+    _set_aside(warehouse, typed, lines)
 
-    if months := months_of(matches.where("changes")):
-        updated = _with_statuses(fact.where(in_months(months)), statuses)
-        was_shuffled = not is_broadcast_size(statuses)
-        with rewriting_months(warehouse, months):
-            warehouse.replace_partitions(FACT_TABLE, updated, shuffle=was_shuffled)
+    updated = _with_statuses(lines, _logged_statuses(warehouse, orders))
+    changed = materialize(updated.where(_status_differs("old")))
+    if not changed.isEmpty():
+        load_id = begin_load(warehouse, changed)
+        rows = changed.withColumn("load_id", F.lit(load_id))
+        warehouse.upsert(FACT_TABLE, load_id, rows, ["order_month", "record_hash"])
 
 
 def with_logged_updates(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ def with_logged_updates(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     if not warehouse.has(UPDATE_LOG_TABLE):
         return rows
     rows = materialize(rows)
-    return _with_statuses(rows, _logged_statuses(warehouse, rows))
+    return _with_statuses(rows, _logged_statuses(warehouse, _orders_of(rows)))
 
 
 def was_changed() -> Column:
@@ -66,10 +65,13 @@ def _set_aside(warehouse: Warehouse, typed: DataFrame, matches: DataFrame) -> No
     warehouse.append_missing(SET_ASIDE_TABLE, set_aside, "update_id")
 
 
-def _logged_statuses(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """The winning `new_` status and flag of each order that occurs in `rows`."""
-    orders = materialize(rows.select("order_id").distinct())
-    updates = lookup_join(warehouse.read(UPDATE_LOG_TABLE), orders, ["order_id"], "left_semi")
+def _orders_of(rows: DataFrame) -> DataFrame:
+    return materialize(rows.select("order_id").distinct())
+
+
+def _logged_statuses(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """The winning `new_` status and flag of each of the orders."""
+    updates = matching(warehouse.read(UPDATE_LOG_TABLE), orders, "order_id")
     winners = (F.col(field).alias(f"new_{field}") for field in STATUS_FIELDS)
     return materialize(order_status.current_status(updates).select("order_id", *winners))
 

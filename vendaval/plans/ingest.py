@@ -1,5 +1,7 @@
 """Loading CSV exports into staging, with every column as text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from vendaval.operators import deliveries
 from vendaval.operators.quality import CheckFailed
 from vendaval.schema import SALES_COLUMNS, STAGING_TABLE
 from vendaval.sources import landing
-from vendaval.sources.scratch import materialize, reused
-from vendaval.sources.warehouse import BATCH_COLUMN, Warehouse
+from vendaval.sources.layout import BATCH_COLUMN
+from vendaval.sources.scratch import materialize
+from vendaval.sources.warehouse import Warehouse
 
 MALFORMED_TABLE = "quarantine_malformed_lines"
 BY_HEADER_TABLE = "stg_sales_by_header"
@@ -24,16 +27,9 @@ def load_staging(warehouse: Warehouse, folder: str, *, strict: bool = False) ->
     Malformed lines are quarantined with their file. In `strict` mode any such line fails the load
     before staging is touched.
     """
-    lines = landing.read_lines(warehouse.spark, folder)
-    with landing.below_headers(lines, deliveries.parse_by_position) as parsed:
-        malformed = warehouse.replace(MALFORMED_TABLE, deliveries.malformed_lines(parsed))
-        if strict and (line := malformed.first()):
-            raise CheckFailed(f"{line.source_file} has a malformed line: {line.problem}")
-        return warehouse.replace(
-            STAGING_TABLE,
-            deliveries.records(parsed).select(*SALES_COLUMNS),
-            description="Sales records as delivered, with every column as text",
-        )
+    lines = landing.below_headers(landing.read_lines(warehouse.spark, folder))
+    parsed = deliveries.parse_by_position(lines)
+    return _store_parsed(warehouse, parsed, STAGING_TABLE, SALES_COLUMNS, strict)
 
 
 def load_by_header(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -46,23 +42,24 @@ def load_by_header(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     files = lines.select("file_id").distinct().join(layouts.drop("positions"), "file_id", "left")
     unusual = files.fillna({"layout": "refused"}).where(F.col("layout") != "standard")
     warehouse.replace(LAYOUT_TABLE, unusual)
-    with reused(deliveries.parse_by_header(lines, layouts)) as parsed:
-        warehouse.replace(MALFORMED_TABLE, deliveries.malformed_lines(parsed))
-        return warehouse.replace(BY_HEADER_TABLE, deliveries.records(parsed))
+    parsed = deliveries.parse_by_header(lines, layouts)
+    return _store_parsed(warehouse, parsed, BY_HEADER_TABLE, ["file_id", *SALES_COLUMNS])
 
 
 def load_deliveries(warehouse: Warehouse, export_files: DataFrame, lines: DataFrame) -> DataFrame:
     """Load the logged deliveries that the ledger lacks; a resend replaces its earlier version.
 
     Each call adds one batch to the table and then to the ledger, so a call that stops in between
-    is repeated under the same batch number. Returns the current records of every file name.
+    is repeated under the same batch number. A delivery that is logged before its lines arrive waits
+    for a later call. Returns the current records of every file name.
     """
     batch_id = 0
     if warehouse.has(LEDGER_TABLE):
         ledger = warehouse.read(LEDGER_TABLE)
         (batch_id,) = ledger.agg(F.coalesce(F.max(BATCH_COLUMN) + 1, F.lit(0))).first()
         export_files = export_files.join(ledger, "file_id", "left_anti")
-    unseen = materialize(export_files.select("file_id", "file_name", "received_at"))
+    arrived = export_files.join(lines.select("file_id").distinct(), "file_id", "left_semi")
+    unseen = materialize(arrived.select("file_id", "file_name", "received_at"))
 
     body = lookup_join(lines.where("NOT is_header"), unseen.drop("received_at"), ["file_id"])
     records = deliveries.records(deliveries.parse_by_position(body))
@@ -78,6 +75,20 @@ def load_deliveries(warehouse: Warehouse, export_files: DataFrame, lines: DataFr
     return warehouse.read(DELIVERED_TABLE).select(columns)
 
 
+def _store_parsed(
+    warehouse: Warehouse, parsed: DataFrame, table: str, columns: Sequence[
+        str
+    ], strict: bool = False
+) -> DataFrame:
+    """Replace the quarantine and then the table of records, from a single pass over the lines."""
+    target = F.when(F.isnull("problem"), table).otherwise(MALFORMED_TABLE)
+    with warehouse.writing_apart(deliveries.outcomes(parsed), target) as publish:
+        malformed = publish(MALFORMED_TABLE, deliveries.malformed_lines(parsed).columns)
+        if strict and (line := malformed.first()):
+            raise CheckFailed(f"{line.source_file} has a malformed line: {line.problem}")
+        return publish(table, columns, "Sales records as delivered, with every column as text")
+
+
 def _remove_superseded(warehouse: Warehouse) -> None:
     """Rewrite only the batches that still hold rows of a replaced delivery."""
     current = materialize(deliveries.current_deliveries(warehouse.read(LEDGER_TABLE)))

@@ -4,28 +4,31 @@ Each step can also be run alone. Steps that report return their results by name,
 report order; `concurrent.save_results` stores them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from vendaval.frames import named
 from vendaval.functions.parsing import parse_integer
 from vendaval.operators import cleaning, marts, profiling, quality, reconciliation, reports
 from vendaval.operators.marts import MARTS, Mart
 from vendaval.operators.quality import NO_EXPECTATIONS, CheckFailed, ExpectedCounts
 from vendaval.plans.concurrent import run_together
-from vendaval.schema import FACT_CLUSTERING, FACT_TABLE
+from vendaval.schema import FACT_CLUSTERING, FACT_TABLE, STAGING_TABLE
 from vendaval.sources.warehouse import Warehouse
 
 FACT_DESCRIPTION = "Clean, typed sales lines with net and recognized revenue"
 SUMMARY_TABLE = "fact_sales_summary"
 
 
-def profile(staging: DataFrame) -> dict[str, DataFrame]:
+def profile(
+    staging: DataFrame, raw_counts: Mapping[str, int] | None = None
+) -> dict[str, DataFrame]:
     """What cleaning will have to handle: volume, schema, status spellings and odd numbers."""
     return {
-        "summary": profiling.staging_summary(staging),
+        "summary": profiling.staging_summary(staging, raw_counts),
         "schema": profiling.schema_listing(staging),
         "status_spellings": profiling.most_frequent_first(staging, "payment_status"),
         "quantities": profiling.uncastable_values(staging, "order_id", "quantity", parse_integer),
@@ -35,46 +38,71 @@ def profile(staging: DataFrame) -> dict[str, DataFrame]:
 
 
 def store_fact(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
-    """Replace the fact table, in whatever layout it was, with an unpartitioned, clustered one."""
-    return warehouse.replace(
+    """Replace the fact table, in whatever layout it was, with an unpartitioned, clustered one.
+
+    The distinct raw rows are counted on the way, which saves the reports a second shuffle of all
+    staging. That happens in the writing stage, the only one whose retried tasks count once.
+    """
+    raw_rows, tally = staging.count(), Observation()
+    typed = cleaning.type_rows(cleaning.distinct_records(staging))
+    counted = typed.hint("rebalance", *FACT_CLUSTERING).observe(tally, F.count("*").alias("rows"))
+    fact = warehouse.replace(
         FACT_TABLE,
-        cleaning.build_fact(staging),
+        cleaning.to_fact_rows(counted),
         cluster_by=FACT_CLUSTERING,
         description=FACT_DESCRIPTION,
+        shuffle=False,
     )
+    unique_rows = tally.get["rows"] if raw_rows else 0
+    counts = dict(zip(quality.RAW_COUNTS, (raw_rows, unique_rows, raw_rows - unique_rows)))
+    warehouse.set_properties(FACT_TABLE, raw_counts=counts)
+    return fact
+
+
+def raw_counts(warehouse: Warehouse, *, recount: bool = False) -> dict[str, int]:
+    """Staging's `duplicate_counts` as noted when the fact was built, or else as they are now."""
+    noted = None if recount else warehouse.properties(FACT_TABLE).get("raw_counts")
+    return noted or profiling.duplicate_counts(warehouse.read(STAGING_TABLE)).first().asDict()
+
 
+def measure(warehouse: Warehouse, *, recount: bool = False) -> DataFrame:
+    """The `raw_counts` and the `fact_measures` as one row: a single scan serves every report."""
+    counts = raw_counts(warehouse, recount=recount)
+    row = quality.fact_measures(warehouse.read(FACT_TABLE)).toArrow()
+    for name, count in counts.items():
+        row = row.append_column(name, [[count]])
+    return warehouse.spark.createDataFrame(row)
 
-def check_fact(warehouse: Warehouse, expected: ExpectedCounts = NO_EXPECTATIONS) -> DataFrame:
+
+def check_fact(
+    warehouse: Warehouse, measured: DataFrame, expected: ExpectedCounts = NO_EXPECTATIONS
+) -> DataFrame:
     """Store the summary of the fact table, and stop if an expected count differs.
 
     The fact table stays in place either way, so that the difference can be investigated.
     """
-    summary = warehouse.replace(SUMMARY_TABLE, marts.fact_summary(warehouse.read(FACT_TABLE)))
+    summary = warehouse.replace(SUMMARY_TABLE, measured.select(*marts.summary_measures()))
     quality.assert_metrics(summary, expected)
     return summary
 
 
 def quality_report(
-    warehouse: Warehouse, staging: DataFrame, raw_counts: DataFrame
+    warehouse: Warehouse, staging: DataFrame, measured: DataFrame
 ) -> dict[str, DataFrame]:
-    """Measure the stored fact, and list what staging lost to conversion.
-
-    `raw_counts` is the staging table's `duplicate_counts`. Finding them takes a shuffle of every
-    raw row, so a refresh does it once and passes them to each step.
-    """
-    fact = warehouse.read(FACT_TABLE)
+    """Report on the stored fact, and list what staging lost to conversion."""
     return {
-        "volume": quality.volume_summary(raw_counts, fact),
-        "nulls": quality.null_counts(fact),
-        "ranges": quality.range_violations(fact),
-        "values": quality.value_combinations(fact),
+        "volume": measured.select(*quality.VOLUME_FUNNEL),
+        "nulls": measured.select(*quality.NULL_COUNTERS),
+        "ranges": measured.select(*quality.RANGE_COUNTERS.values()),
+        "values": quality.value_combinations(warehouse.read(FACT_TABLE)),
         "rejected": quality.conversion_rejects(staging),
     }
 
 
-def store_mart(warehouse: Warehouse, mart: Mart, fact: DataFrame) -> DataFrame:
-    """Create or fully replace one mart."""
-    return warehouse.replace(mart.name, mart.build(fact), description=mart.description)
+def store_mart(warehouse: Warehouse, mart: Mart, fact: DataFrame, **notes: object) -> DataFrame:
+    """Create or fully replace one mart, with any `notes` as its properties."""
+    rows = mart.build(fact)
+    return warehouse.replace(mart.name, rows, description=mart.description, properties=notes)
 
 
 def store_marts(warehouse: Warehouse, chosen: Sequence[Mart] = MARTS) -> dict[str, DataFrame]:
@@ -84,16 +112,22 @@ def store_marts(warehouse: Warehouse, chosen: Sequence[Mart] = MARTS) -> dict[st
     return dict(zip((mart.name for mart in chosen), run_together(warehouse.spark, steps)))
 
 
+def replace_marts_in_turn(warehouse: Warehouse, fact: DataFrame) -> None:
+    """Replace the marts one by one, so that a failure leaves that mart and all later ones old."""
+    for mart in MARTS:
+        store_mart(warehouse, mart, fact)
+
+
 def read_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The five stored marts by table name."""
     return {mart.name: warehouse.read(mart.name) for mart in MARTS}
 
 
-def answers(warehouse: Warehouse, raw_counts: DataFrame) -> dict[str, DataFrame]:
+def answers(warehouse: Warehouse, measured: DataFrame) -> dict[str, DataFrame]:
     """Answer the six business questions from the stored fact and marts."""
     stored = read_marts(warehouse)
     return {
-        "volume": reports.volume(quality.volume_summary(raw_counts, warehouse.read(FACT_TABLE))),
+        "volume": reports.volume(measured),
         "monthly_revenue": reports.monthly_revenue(stored[marts.MONTHLY_SALES.name]),
         "category_ranking": reports.category_ranking(stored[marts.CATEGORY_SALES.name]),
         "top_products": reports.top_products(stored[marts.PRODUCT_SALES.name]),
@@ -103,14 +137,15 @@ def answers(warehouse: Warehouse, raw_counts: DataFrame) -> dict[str, DataFrame]
 
 
 def validation(
-    warehouse: Warehouse, raw_counts: DataFrame, expected: ExpectedCounts = NO_EXPECTATIONS
+    warehouse: Warehouse, measured: DataFrame, expected: ExpectedCounts = NO_EXPECTATIONS
 ) -> dict[str, DataFrame]:
     """Check staging, fact and marts against each other. No verdict raises an error."""
     fact, stored = warehouse.read(FACT_TABLE), read_marts(warehouse)
     returns = stored[marts.CATEGORY_RETURNS.name]
+    revenue = {name: F.col(f"total_{name}") for name in reconciliation.REVENUE_COLUMNS}
     return {
-        "checklist": quality.checklist(raw_counts, fact, expected),
-        "totals": reconciliation.reconcile_totals(fact, stored),
+        "checklist": quality.judge_checklist(measured, expected),
+        "totals": reconciliation.reconcile_totals(measured.select(*named(revenue)), stored),
         "structure": reconciliation.mart_sizes(stored),
         "return_rates": reconciliation.reconcile_return_rates(fact, returns),
     }

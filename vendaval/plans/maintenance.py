@@ -1,12 +1,24 @@
-"""Changing how a stored table is laid out."""
+"""Changing how a stored table is laid out, and taking over one that another system wrote."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from vendaval.frames import union_all
+from vendaval.functions.aggregates import sum_or_zero
+from vendaval.functions.dates import order_month
+from vendaval.functions.money import money_or_zero
+from vendaval.operators import cleaning, quarantine
 from vendaval.operators.quality import CheckFailed
+from vendaval.operators.reconciliation import REVENUE_COLUMNS
+from vendaval.plans.layers import FACT_DESCRIPTION
+from vendaval.schema import FACT_CLUSTERING, FACT_COLUMNS, FACT_TABLE, SALES_COLUMNS
+from vendaval.sources.scratch import materialize
 from vendaval.sources.warehouse import Warehouse
 
+LEGACY_QUARANTINE_TABLE = "quarantine_legacy_rows"
+
 
 def recluster(
     warehouse: Warehouse,
@@ -17,18 +29,62 @@ def recluster(
 ) -> DataFrame:
     """Replace a table, under its own name, with an unpartitioned and clustered one.
 
-    The rows are first copied to `<name>_backup`, which is emptied only when the new table is known
-    to hold as many. A run that stopped while the table was being replaced resumes from that copy.
+    The old table stays current until the new one is known to hold as many rows.
     """
-    backup_name = f"{name}_backup"
-    if warehouse.properties(backup_name).get("holds_only_copy"):
-        backup = warehouse.read(backup_name)
-    else:
-        backup = warehouse.replace(backup_name, warehouse.read(name).select(*columns))
-        warehouse.set_properties(backup_name, holds_only_copy=True)
-
-    table = warehouse.replace(name, backup, cluster_by=cluster_by, description=description)
-    if (rows := table.count()) != (expected := backup.count()):
-        raise CheckFailed(f"{name} has {rows} rows instead of {expected}; see {backup_name}")
-    warehouse.replace(backup_name, table.limit(0))
+    rows = warehouse.read(name).select(*columns)
+    check = _has_rows(name, rows.count())
+    table = warehouse.replace(
+        name, rows, cluster_by=cluster_by, description=description, check=check
+    )
+    warehouse.drop_superseded(name)
     return table
+
+
+def migrate_fact(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
+    """Turn an adopted fact table of typed, unvalidated sales into this warehouse's, with staging.
+
+    Copies are dropped and invalid rows quarantined. The old table keeps its name until the new one
+    accounts for all its rows, and its files for good, so migrating again gives the same table.
+    Returns that account per month, beside what a reader now finds under the name.
+    """
+    old = warehouse.read_foreign(FACT_TABLE).select(*SALES_COLUMNS)
+    legacy = materialize(cleaning.dedup_exact(old))
+    staged = materialize(cleaning.build_fact(staging))
+    inspected = legacy.withColumn("raw", F.struct(*SALES_COLUMNS))
+    warehouse.replace(LEGACY_QUARANTINE_TABLE, quarantine.rejected_records(inspected))
+
+    counts = {
+        "legacy_rows": F.col("copies"),
+        "duplicate_rows": F.col("copies") - 1,
+        "rejected_rows": (~cleaning.is_valid()).cast("bigint"),
+        "staged_rows": F.isnull("copies").cast("bigint"),
+    }
+    by_month = union_all([legacy, staged]).groupBy(order_month())
+    account = materialize(by_month.agg(*(sum_or_zero(n).alias(name) for name, n in counts.items())))
+    _, duplicates, rejected, added = account.agg(*map(sum_or_zero, counts)).first()
+    fact = warehouse.replace(
+        FACT_TABLE,
+        union_all([cleaning.to_fact_rows(legacy), staged]).select(*FACT_COLUMNS),
+        cluster_by=FACT_CLUSTERING,
+        description=FACT_DESCRIPTION,
+        check=_has_rows(FACT_TABLE, old.count() - duplicates - rejected + added),
+    )
+    if warehouse.namespace:
+        fact = warehouse.spark.table(warehouse.qualified_name(FACT_TABLE))
+    return (
+        union_all([account, fact.select(order_month(), *REVENUE_COLUMNS)])
+        .groupBy("order_month")
+        .agg(
+            *(sum_or_zero(name).alias(name) for name in counts),
+            F.count("net_revenue").alias("fact_rows"),
+            *(money_or_zero(F.sum(name)).alias(name) for name in REVENUE_COLUMNS),
+        )
+    )
+
+
+def _has_rows(name: str, expected: int) -> Callable[[DataFrame], None]:
+    def check(written: DataFrame) -> None:
+        if (rows := written.count()) != expected:
+            raise CheckFailed(f"The new {name} has {rows} rows instead of {expected}")
+
+    return check

@@ -2,15 +2,15 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.distributed.skew import lookup_join
-from vendaval.frames import group_identical, named
+from vendaval.frames import evaluate_once, group_identical, named
 from vendaval.functions.dates import month_label, utc_date
 from vendaval.functions.money import money_or_zero
 from vendaval.functions.text import fingerprint
-from vendaval.operators import cleaning
+from vendaval.operators import cleaning, corrections
 from vendaval.operators.quality import CheckFailed
 from vendaval.plans.concurrent import run_together
 from vendaval.schema import FACT_COLUMNS, SALES_COLUMNS
@@ -42,47 +42,58 @@ def publish_batches(
 ) -> DataFrame:
     """Publish each sender's messages of a UTC day, unless too many of its records are invalid.
 
-    All batches are judged before anything is written. A failing one is kept whole, as raw text, for
-    replay. Pass complete days; passing one again writes nothing twice. Returns one row per batch.
+    All batches are judged before anything is written. A failing one is held, every message as it
+    came. Pass complete days; passing one again writes nothing twice. Returns one row per batch.
     """
-    batch = F.struct(utc_date("received_at").alias("batch_date"), "source_system").alias("batch")
-    records = group_identical(feed.select(batch, *SALES_COLUMNS))
-    records = records.withColumn("record_hash", fingerprint(records.columns))
-    inspected = materialize(cleaning.type_rows(records, keep_raw=True))
-    total, invalid = F.count("*"), F.count_if(~cleaning.is_valid())
-    outcome = {
-        "record_count": total,
-        "invalid_records": invalid,
-        "published": invalid * 100 <= total * max_invalid_percent,
-    }
-    verdicts = materialize(inspected.groupBy("batch").agg(*named(outcome)))
-    first_day, last_day = verdicts.agg(F.min("batch.batch_date"), F.max("batch.batch_date")).first()
-    in_period = F.col("batch_date").between(F.lit(first_day), F.lit(last_day))
+    messages = feed.withColumn("batch_date", utc_date("received_at"))
+    inspected = materialize(cleaning.type_rows(_batch_records(messages)))
+    verdicts = _judge(inspected, max_invalid_percent)
+    failing = verdicts.where(~F.col("published"))
+    held = lookup_join(messages.select("*", _batch()), failing, ["batch"], "left_semi")
+    steps = [
+        partial(_publish, warehouse, inspected, verdicts),
+        partial(_store, warehouse, HELD_TABLE, held.drop("batch"), "message_id", _days_of(failing)),
+    ]
+    return run_together(warehouse.spark, steps)[0].select("batch.*", "*").drop("batch")
 
-    def store(table: str, rows: DataFrame) -> None:
-        warehouse.declare(table, rows.schema, cluster_by=BATCH_KEY)
-        warehouse.append_missing(table, rows, "record_hash", within=in_period)
 
-    judged = lookup_join(inspected, verdicts, ["batch"])
-    passing = cleaning.to_fact_rows(judged.where("published"))
-    outputs = {
-        PUBLISHED_TABLE: passing.select("batch.*", *FACT_COLUMNS, "record_hash"),
-        HELD_TABLE: judged.where(~F.col("published")).select("batch.*", "raw.*", "record_hash"),
-    }
-    run_together(warehouse.spark, (partial(store, *output) for output in outputs.items()))
+def replay_held(warehouse: Warehouse, max_invalid_percent: int = 20) -> DataFrame:
+    """Judge every held batch again after the known repairs, and publish those that now pass.
 
-    visible = (
-        warehouse.read(PUBLISHED_TABLE)
-        .where(in_period)
-        .groupBy(F.struct(*BATCH_KEY).alias("batch"))
-        .agg(F.count("*").alias("rows"), F.sum("net_revenue").alias("revenue"))
+    Held messages are never changed or removed, so replaying again gives the same answer and
+    publishes nothing twice. Returns one row per batch that was held.
+    """
+    messages = warehouse.read(HELD_TABLE)
+    delivered = cleaning.type_rows(_batch_records(messages), keep_raw=True)
+    records = delivered.select(
+        "batch", "record_hash", "raw.*", cleaning.is_valid().alias("was_valid")
     )
-    return verdicts.join(visible, "batch", "left").select(
-        "batch.*",
-        *outcome,
-        F.coalesce("rows", F.lit(0)).alias("published_rows"),
-        money_or_zero("revenue").alias("published_net_revenue"),
+    inspected = materialize(cleaning.type_rows(evaluate_once(records, corrections.repaired_text())))
+    verdicts = _judge(
+        inspected, max_invalid_percent, invalid_before=F.count_if(~F.col("was_valid"))
     )
+    sizes = messages.groupBy(_batch()).agg(F.count_distinct("message_id").alias("message_count"))
+    return (
+        _publish(warehouse, inspected, verdicts)
+        .join(sizes, "batch")
+        .select(
+            "batch.*",
+            "message_count",
+            "record_count",
+            "invalid_before",
+            F.col("invalid_records").alias("invalid_after"),
+            "published",
+            "published_rows",
+            "published_net_revenue",
+        )
+    )
+
+
+def still_held(warehouse: Warehouse) -> DataFrame:
+    """The held messages whose batch no replay has published."""
+    published = materialize(warehouse.read(PUBLISHED_TABLE).select(_batch()).distinct())
+    messages = warehouse.read(HELD_TABLE).select("*", _batch())
+    return lookup_join(messages, published, ["batch"], "left_anti").drop("batch")
 
 
 def export_fact(fact: DataFrame, folder: str) -> DataFrame:
@@ -111,3 +122,52 @@ def export_fact(fact: DataFrame, folder: str) -> DataFrame:
     if written != wanted:
         raise CheckFailed(f"The export holds {written}, but the fact table {wanted}")
     return exported
+
+
+def _batch() -> Column:
+    """The BATCH_KEY as one value, which joins even where the sender is null."""
+    return F.struct(*BATCH_KEY).alias("batch")
+
+
+def _batch_records(messages: DataFrame) -> DataFrame:
+    records = group_identical(messages.select(_batch(), *SALES_COLUMNS))
+    return records.withColumn("record_hash", fingerprint(records.columns))
+
+
+def _judge(inspected: DataFrame, max_invalid_percent: int, **counts: Column) -> DataFrame:
+    total, invalid = F.count("*"), F.count_if(~cleaning.is_valid())
+    outcome = {
+        "record_count": total,
+        "invalid_records": invalid,
+        "published": invalid * 100 <= total * max_invalid_percent,
+    }
+    return materialize(inspected.groupBy("batch").agg(*named(outcome | counts)))
+
+
+def _days_of(verdicts: DataFrame) -> Column:
+    first_day, last_day = verdicts.agg(F.min("batch.batch_date"), F.max("batch.batch_date")).first()
+    return F.col("batch_date").between(F.lit(first_day), F.lit(last_day))
+
+
+def _store(warehouse: Warehouse, table: str, rows: DataFrame, key: str, days: Column) -> None:
+    warehouse.declare(table, rows.schema, cluster_by=BATCH_KEY)
+    warehouse.append_missing(table, rows, key, within=days)
+
+
+def _publish(warehouse: Warehouse, inspected: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Add the fact rows of the passing batches; return the verdicts with what is now visible."""
+    days = _days_of(verdicts)
+    passing = lookup_join(inspected, verdicts.where("published"), ["batch"], "left_semi")
+    rows = cleaning.to_fact_rows(passing).select("batch.*", *FACT_COLUMNS, "record_hash")
+    _store(warehouse, PUBLISHED_TABLE, rows, "record_hash", days)
+    visible = (
+        warehouse.read(PUBLISHED_TABLE)
+        .where(days)
+        .groupBy(_batch())
+        .agg(F.count("*").alias("rows"), F.sum("net_revenue").alias("revenue"))
+    )
+    return verdicts.join(visible, "batch", "left").select(
+        *verdicts.columns,
+        F.coalesce("rows", F.lit(0)).alias("published_rows"),
+        money_or_zero("revenue").alias("published_net_revenue"),
+    )

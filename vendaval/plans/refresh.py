@@ -21,8 +21,8 @@ from vendaval.sources.warehouse import Warehouse
 class Attempt:
     """One try at building the tables of a run. It skips those that earlier tries completed.
 
-    Completion is noted in each table's own properties, after its data. Since rewriting a table
-    clears them, the note can never describe a table that was left half-written.
+    Completion is noted in each table's own properties, after its data. Since a new version
+    starts without them, the note can never describe a table that was left half-written.
     """
 
     def __init__(self, warehouse: Warehouse, run_id: str):
@@ -82,14 +82,15 @@ def full_refresh(
     """
     attempt, save = Attempt(warehouse, run_id or uuid4().hex), partial(save_results, warehouse)
     staging = attempt.staging(folder, strict=strict)
-    raw_counts = save("profile", layers.profile(staging))["summary"]
     attempt.fact()
-    layers.check_fact(warehouse, expected)
-    save("quality", layers.quality_report(warehouse, staging, raw_counts))
+    save("profile", layers.profile(staging, layers.raw_counts(warehouse)))
+    measured = layers.measure(warehouse)
+    layers.check_fact(warehouse, measured, expected)
+    save("quality", layers.quality_report(warehouse, staging, measured))
     run_together(warehouse.spark, (partial(attempt.mart, mart) for mart in MARTS))
-    save("answer", layers.answers(warehouse, raw_counts))
-    checks = save("validation", layers.validation(warehouse, raw_counts, expected))
-    return _run_summary(warehouse, raw_counts, checks)
+    save("answer", layers.answers(warehouse, measured))
+    checks = save("validation", layers.validation(warehouse, measured, expected))
+    return _run_summary(warehouse, measured, checks)
 
 
 def refresh_tables(warehouse: Warehouse, folder: str, run_id: str) -> DataFrame:
@@ -116,13 +117,12 @@ def refresh_tables(warehouse: Warehouse, folder: str, run_id: str) -> DataFrame:
 
 
 def _run_summary(
-    warehouse: Warehouse, raw_counts: DataFrame, checks: dict[str, DataFrame]
+    warehouse: Warehouse, counts: DataFrame, checks: dict[str, DataFrame]
 ) -> DataFrame:
     verdicts = union_all([checks["totals"], checks["return_rates"]])
     measured = side_by_side(
-        raw_counts,
+        counts,
         warehouse.read(ingest.MALFORMED_TABLE).agg(F.count("*").alias("malformed_lines")),
-        warehouse.read(layers.SUMMARY_TABLE),
         checks["structure"].agg(F.sum("row_count").alias("mart_rows")),
         count_where(verdicts, {"failed_reconciliations": F.col("validation_status") == "FAIL"}),
     )

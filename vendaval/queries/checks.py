@@ -10,7 +10,6 @@ from vendaval.plans import layers
 from vendaval.plans.concurrent import run_together, save_results
 from vendaval.queries.common import (
     ACCEPTANCE_COUNTS,
-    fact_and_raw_counts,
     fact_rows,
     scratch_warehouse,
     staging,
@@ -24,8 +23,8 @@ from vendaval.sources.scratch import materialize
 def report_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the quality report on staging and the stored fact, and list all its counts."""
     raw = staging(spark, data_dir)
-    warehouse, raw_counts = fact_and_raw_counts(raw)
-    sections = layers.quality_report(warehouse, raw, raw_counts)
+    warehouse = warehouse_with_fact(raw)
+    sections = layers.quality_report(warehouse, raw, layers.measure(warehouse))
     return quality.quality_overview(save_results(warehouse, "quality", sections))
 
 
@@ -33,9 +32,9 @@ def validate_warehouse(
     spark: SparkSession, data_dir: str, expected: ExpectedCounts = ACCEPTANCE_COUNTS
 ) -> DataFrame:
     """Save the final validation of the stored staging, fact and marts, and list its verdicts."""
-    warehouse, raw_counts = fact_and_raw_counts(staging(spark, data_dir))
+    warehouse = warehouse_with_fact(staging(spark, data_dir))
     layers.store_marts(warehouse)
-    sections = layers.validation(warehouse, raw_counts, expected)
+    sections = layers.validation(warehouse, layers.measure(warehouse), expected)
     return reconciliation.validation_overview(save_results(warehouse, "validation", sections))
 
 
@@ -50,7 +49,8 @@ def assert_fact_metrics(
     With `enforce`, the fact table is stored and the first difference stops the run.
     """
     if enforce:
-        summary = layers.check_fact(warehouse_with_fact(staging(spark, data_dir)), expected)
+        warehouse = warehouse_with_fact(staging(spark, data_dir))
+        summary = layers.check_fact(warehouse, layers.measure(warehouse), expected)
     else:
         summary = marts.fact_summary(fact_rows(spark, data_dir))
     return quality.metric_checks(summary, expected)

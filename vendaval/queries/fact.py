@@ -10,9 +10,9 @@ from vendaval.operators.quality import NO_EXPECTATIONS, REVENUE_INPUTS, Expected
 from vendaval.plans import layers, maintenance, publishing
 from vendaval.queries.common import fact_rows, scratch_warehouse, staging
 from vendaval.schema import FACT_CLUSTERING, SALES_COLUMNS
+from vendaval.sources.catalog import scan_table
 from vendaval.sources.inputs import read_input
 from vendaval.sources.scratch import materialize, scratch_folder
-from vendaval.sources.warehouse import scan_table
 
 
 def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def build_sales_fact(
     """Store the clustered fact table and its summary, stopping if an `expected` count differs."""
     warehouse = scratch_warehouse(spark, in_catalog=True)
     fact = layers.store_fact(warehouse, staging(spark, data_dir))
-    layers.check_fact(warehouse, expected)
+    layers.check_fact(warehouse, marts.fact_summary(fact), expected)
     return fact
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vendaval.operators import marts, quality, reconciliation, reports
-from vendaval.plans import layers
+from vendaval.plans import layers, report
 from vendaval.plans.concurrent import save_results
 from vendaval.queries.common import (
-    fact_and_raw_counts,
+    ACCEPTANCE_COUNTS,
     fact_rows,
     scratch_warehouse,
     staging,
@@ -78,11 +78,21 @@ def report_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_business_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all six questions from stored tables, save each answer and list them together."""
-    warehouse, raw_counts = fact_and_raw_counts(staging(spark, data_dir))
+    warehouse = warehouse_with_fact(staging(spark, data_dir))
     layers.store_marts(warehouse)
-    answers = layers.answers(warehouse, raw_counts)
+    answers = layers.answers(warehouse, layers.measure(warehouse))
     return reports.answer_sheet(save_results(warehouse, "answer", answers))
 
 
+def export_final_report(
+    spark: SparkSession, data_dir: str, expected: quality.ExpectedCounts = ACCEPTANCE_COUNTS
+) -> DataFrame:
+    """Save the answers and validation results as a report, and list its rows in their order."""
+    warehouse = warehouse_with_fact(staging(spark, data_dir))
+    layers.store_marts(warehouse)
+    report.save_report(warehouse, expected)
+    return report.report_outline(warehouse)
+
+
 def _stored(mart: marts.Mart, spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.store_mart(scratch_warehouse(spark), mart, fact_rows(spark, data_dir))

@@ -1,19 +1,17 @@
 """Run each stream until it has caught up with its input, and return the table that it keeps."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vendaval.queries.common import landing_folder, scratch_warehouse, staging
 from vendaval.schema import FACT_COLUMNS, SALES_COLUMNS
 from vendaval.sources.inputs import stream_input
-from vendaval.sources.landing import delivery_id
 from vendaval.streaming import loading, orders, totals
 
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each CSV file in the landing folder to staging exactly once."""
     job = loading.ingest_csv(scratch_warehouse(spark), landing_folder(spark, data_dir))
-    return job.catch_up().select(delivery_id(F.col("source_file")).alias("file_id"), *SALES_COLUMNS)
+    return job.catch_up().select("file_id", *SALES_COLUMNS)
 
 
 def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:

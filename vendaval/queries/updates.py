@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vendaval.frames import union_all
 from vendaval.functions.money import money_sum
 from vendaval.operators import marts, reports
 from vendaval.operators.order_status import restated_revenue
@@ -16,6 +17,7 @@ from vendaval.sources.scratch import materialize
 from vendaval.sources.warehouse import Warehouse
 
 CLOSINGS = (date(2025, 1, 1), date(2025, 2, 1), date(2025, 3, 1), date(2025, 4, 1))
+RUN_CUTOFFS = (date(2025, 1, 16), date(2025, 2, 16))
 
 
 def merge_feed_into_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +42,40 @@ def refresh_marts_incrementally(spark: SparkSession, data_dir: str) -> DataFrame
     incremental.refresh_marts(warehouse)
     incremental.merge_batch(warehouse, read_input(spark, data_dir, "sales_feed"))
     refreshed = incremental.refresh_marts(warehouse)
-    return reports.mart_listing(layers.read_marts(warehouse), refreshed)
+    marked = {
+        name: warehouse.read(name).join(
+            groups.withColumn("refreshed", F.lit(True)), groups.columns, "left"
+        )
+        for name, groups in refreshed.items()
+    }
+    return reports.mart_listing(marked, [*reports.LISTED_MEASURES, "refreshed"]).fillna(False)
+
+
+def run_incremental_refresh(
+    spark: SparkSession, data_dir: str, cutoffs: tuple[date, ...] = RUN_CUTOFFS
+) -> DataFrame:
+    """Take sales and updates in, up to each cutoff and then all, listing the marts each time."""
+    warehouse = _started_warehouse(spark, data_dir)
+    incremental.refresh_marts(warehouse)
+    inputs = [read_input(spark, data_dir, name) for name in ("sales_feed", "status_updates")]
+    details = ("eligible_order_count", "average_ticket", "quantity_sold", "return_rate_pct")
+
+    def run(cutoff: date | None) -> DataFrame:
+        number = F.lit(incremental.run_refresh(warehouse, *inputs, cutoff)).alias("run_number")
+        listing = reports.mart_listing(
+            layers.read_marts(warehouse), reports.LISTED_MEASURES + details
+        )
+        return materialize(listing.select(number, "*"))
+
+    return union_all(map(run, (*cutoffs, None)))
+
+
+def build_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep dated versions of each customer's name, region and state, corrected by late sales."""
+    warehouse = _started_warehouse(spark, data_dir)
+    incremental.refresh_customers(warehouse)
+    incremental.merge_batch(warehouse, read_input(spark, data_dir, "sales_feed"))
+    return incremental.refresh_customers(warehouse)
 
 
 def backfill_month(
@@ -75,6 +110,13 @@ def publish_validated_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.publish_batches(scratch_warehouse(spark), feed)
 
 
+def replay_held_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the batches that publishing held back, and publish those that then pass."""
+    warehouse = scratch_warehouse(spark)
+    publishing.publish_batches(warehouse, read_input(spark, data_dir, "sales_feed"))
+    return publishing.replay_held(warehouse)
+
+
 def _started_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = scratch_warehouse(spark)
     incremental.start_fact(warehouse, staging(spark, data_dir))

@@ -1,16 +1,20 @@
 """Marker and metadata files on any file system that Spark can reach."""
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made, which are the only ones that it may move or remove.
+_own_folders: set[str] = set()
+
 
 class SharedPath:
     """A path resolved through the session's Hadoop configuration (HDFS, object store or local)."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(location)
+        self._spark = spark
+        self._path = self._hadoop("Path")(location)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -23,27 +27,79 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._path)
 
+    def names(self) -> list[str]:
+        """The sorted names of what the folder holds; none if it does not exist."""
+        entries = self._file_system.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:
-            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+            return getattr(self._spark._jvm, "org.apache.commons.io.IOUtils").toString(
+                stream, "UTF-8"
+            )
         finally:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        stream = self._file_system.create(self._path, True)
+        """Write under another name and rename, so that readers and stops see old text or new."""
+        file_system = self._file_system
+        if file_system.getUri().getScheme() == "file":
+            # A local checksum file could not change at the same moment as the text.
+            file_system = file_system.getRawFileSystem()
+        draft = self._hadoop("Path")(self._path.getParent(), f".draft-{uuid4().hex}")
+        stream = file_system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if not file_system.rename(draft, self._path):
+            self._rename_over(draft)
 
-    def make_temporary_folder(self) -> None:
-        """Create a folder that is removed when the application ends. It must not exist yet."""
+    def make_own_folder(self) -> None:
+        """Create a folder that this process may remove again. It must not exist yet."""
         if self.exists():
             raise FileExistsError(self._path.toString())
         self._file_system.mkdirs(self._path)
+        _own_folders.add(self.qualified())
+
+    def make_temporary_folder(self) -> None:
+        """Create a folder that is removed when the application ends. It must not exist yet."""
+        self.make_own_folder()
         self._file_system.deleteOnExit(self._path)
 
+    def remove_if_own(self) -> None:
+        """Remove a folder that this process has made. Any other is left alone."""
+        if (folder := self.qualified()) in _own_folders:
+            _own_folders.remove(folder)
+            self._file_system.delete(self._path, True)
+
+    def move_out(self, name: str, target: "SharedPath") -> None:
+        """Make a subfolder of an own folder the new own folder `target`, empty if there is none."""
+        part = self._hadoop("Path")(self._path, name)
+        if self.qualified() not in _own_folders or target.exists():
+            raise PermissionError(f"{part.toString()} cannot become {target.qualified()}")
+        if not self._file_system.exists(part):
+            target.make_own_folder()
+            return
+        self._file_system.mkdirs(target._path.getParent())
+        if not self._file_system.rename(part, target._path):
+            raise OSError(f"Could not move {part.toString()} to {target.qualified()}")
+        _own_folders.add(target.qualified())
+
+    def _rename_over(self, draft: object) -> None:
+        """HDFS and object stores replace an existing file only through Hadoop's other interface."""
+        option = self._hadoop("Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        context = self._hadoop("FileContext").getFileContext(
+            self._file_system.getUri(), self._file_system.getConf()
+        )
+        context.rename(draft, self._path, options)
+
+    def _hadoop(self, name: str):
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")
+
 
 def claim_subfolder(spark: SparkSession, folder: str, name: str) -> str:
     """Reserve `<folder>/<name>` for output that later writes will replace, and return its path.

@@ -1,10 +1,13 @@
 """The input tables of a data folder, each stored as `<name>.parquet` (a file or a folder)."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from vendaval.schema import SALES_COLUMNS
 from vendaval.sources.files import SharedPath, as_glob
 
+ANY_FILE_AGE = "365000d"
+
 MESSAGE_SCHEMAS = {
     "sales_feed": "message_id bigint, received_at timestamp, source_system string, "
     + ", ".join(f"{name} string" for name in SALES_COLUMNS),
@@ -23,11 +26,18 @@ def stream_input(
 ) -> DataFrame:
     """Read a table of messages as a stream of its files, those still to arrive included."""
     path = _input_path(data_dir, name)
-    reader = spark.readStream.schema(MESSAGE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(MESSAGE_SCHEMAS[name])
     return reader.parquet(as_glob(path) if SharedPath(spark, path).is_file() else path)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file, however long ago it was last modified.
+
+    By default Spark silently skips one that is over a week older than the newest it has seen.
+    """
+    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def _input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

@@ -1,44 +1,50 @@
 """The landing folder in which CSV exports arrive."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from vendaval.frames import union_all
 from vendaval.session import shuffle_partitions
-from vendaval.sources.scratch import materialize, reused
+from vendaval.sources.inputs import file_stream
 
 LINES_PER_FILE = 100_000
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every `line_text` of every UTF-8 file under `folder`, with its `source_file`."""
+    """Every `line_text` of every UTF-8 file under `folder`, with `source_file` and `file_id`."""
     return _scan_lines(spark.read, folder)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like `read_lines`, for files as they arrive. A batch holds whole files."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _scan_lines(reader, folder)
+    return _scan_lines(file_stream(spark, files_per_batch), folder)
 
 
-@contextmanager
-def below_headers(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
-    """The lines after `parse`, without each file's first, cached for the length of the block.
+def below_headers(lines: DataFrame) -> DataFrame:
+    """Lines, straight from being read, without the first of each file.
 
-    The text reader has no line numbers, and a window over each file would shuffle every line. So
-    lines get ascending positions as they are read, and the lowest of each file is left out. The
-    cache makes both steps see the same positions. `parse` must keep every row and column.
+    The text reader has no line numbers, and a window over each file would shuffle every line. So a
+    function that sees a task's lines in order marks where each file's first split begins. Only a
+    number for the file goes to Python, not the line.
     """
-    with reused(parse(lines.withColumn("position", F.monotonically_increasing_id()))) as parsed:
-        starts = parsed.where("in_first_split").groupBy("source_file")
-        headers = materialize(starts.agg(F.min("position").alias("position")).drop("source_file"))
-        yield parsed.join(headers, "position", "left_anti").drop("position", "in_first_split")
+
+    # Nested, so that it travels with the task and executors need not have this package installed.
+    @F.arrow_udf("boolean")
+    def begins_run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = pa.nulls(1, pa.int64())
+        for numbers in batches:
+            extended = pa.concat_arrays([last, numbers])
+            yield pc.coalesce(pc.not_equal(numbers, extended[:-1]), numbers.is_valid())
+            last = extended[-1:]
+
+    first_split = F.when(F.col("in_first_split"), F.xxhash64("source_file"))
+    marked = lines.withColumn("is_header", begins_run.asNondeterministic()(first_split))
+    return marked.where(~F.col("is_header")).drop("is_header", "in_first_split")
 
 
 def restore_deliveries(
@@ -68,9 +74,10 @@ def restore_deliveries(
     )
 
 
-def delivery_id(source_file: Column) -> Column:
+def _delivery_id(source_file: Column) -> Column:
     """The file_id of a file written by `restore_deliveries`; null for any other file."""
-    return F.regexp_extract(source_file, "/delivery=(-?[0-9]+)_[^/]*/[^/]*$", 1).try_cast("bigint")
+    folder_and_name = F.substring_index(source_file, "/", -2)
+    return F.regexp_extract(folder_and_name, "^delivery=(-?[0-9]+)_", 1).try_cast("bigint")
 
 
 def _scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -79,6 +86,7 @@ def _scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> Data
     without_ending = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("source_file"),
+        _delivery_id(F.col("_metadata.file_path")).alias("file_id"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
         without_ending.alias("line_text"),
     )

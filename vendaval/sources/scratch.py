@@ -1,8 +1,9 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from vendaval.sources.files import SharedPath
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+_passing_steps: ContextVar[list[SharedPath] | None] = ContextVar("passing_steps", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's scratch area, which is removed when it ends."""
@@ -27,10 +30,29 @@ def materialize(df: DataFrame, options: Mapping[str, str] | None = None) -> Data
     of Spark's Parquet writer.
     """
     path = scratch_folder(df.sparkSession, "step")
-    df.write.option(SUCCESS_MARKER_OPTION, False).options(**(options or {})).parquet(path)
+    if (steps := _passing_steps.get()) is not None:
+        steps.append(SharedPath(df.sparkSession, path))
+        steps[-1].make_own_folder()
+    writer = df.write.option(SUCCESS_MARKER_OPTION, False).options(**(options or {}))
+    writer.parquet(path, mode="append")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def distill(
+    build: Callable[[], DataFrame], store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """Store what `build` returns, and remove the steps that it materialized on the way."""
+    outer = _passing_steps.set(steps := [])
+    try:
+        result = build()
+    finally:
+        _passing_steps.reset(outer)
+    stored = store(result)
+    for step in steps:
+        step.remove_if_own()
+    return stored
+
+
 @contextmanager
 def reused(df: DataFrame) -> Iterator[DataFrame]:
     """Cache `df` while it is written to several tables. Lost blocks are simply recomputed."""

@@ -1,63 +1,51 @@
 """Named Parquet tables under one folder."""
 
-import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vendaval.sources.files import SharedPath, claim_subfolder
+from vendaval.distributed.lookup import probably_matching
+from vendaval.sources.catalog import CatalogEntry
+from vendaval.sources.files import SharedPath
+from vendaval.sources.layout import BATCH_COLUMN, ORDER_COLUMN, TableDetails, cluster
+from vendaval.sources.versions import CHANGES_FOLDER, Version
 
-DETAILS_FILE = "_table.json"
-PROPERTIES_FILE = "_properties.json"
-BATCH_COLUMN = "batch_id"
+VERSIONS_FOLDER = "_versions"
 COMMITTER_OPTION = "mapreduce.fileoutputcommitter.algorithm.version"
+# Reading slows down with every upsert, so after this many they are folded into the table.
+UPSERTS_PER_COMPACTION = 50
 
 
 class TableNotReady(LookupError):
-    """The table was never written, or its last rewrite did not finish."""
-
-
-@dataclass(frozen=True)
-class TableDetails:
-    """What a table holds and how it is laid out."""
-
-    schema: dict
-    partition_by: Sequence[str] = ()
-    cluster_by: Sequence[str] = ()
-    description: str = ""
-
-    @property
-    def columns(self) -> list[str]:
-        return [column["name"] for column in self.schema["fields"]]
+    """The table was never written completely."""
 
 
 class Warehouse:
-    """Plain Parquet tables in `<root>/<table>`, readable by any engine.
+    """Plain Parquet tables in `<root>/<table>/_versions/<number>`.
+
+    A table is replaced by writing its next version, so readers keep the old rows until the new ones
+    are complete, and for good if the write fails. With a `namespace`, tables are also registered in
+    the session catalog as `<namespace>.<table>`. A table takes one writer at a time.
 
-    A table counts as complete once its details file is written, which happens after its data.
-    Rewriting a table clears that file with the data, so a half-written table is never read. With
-    a `namespace`, tables are also registered in the session catalog as `<namespace>.<table>`.
-    A table takes one writer at a time.
+    A folder or catalog table that another system wrote under a table's name is refused, unless
+    `adopt` names it. It can then be read and replaced, and even so its files are never touched.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        namespace: str | None = None,
+        adopt: Collection[str] = (),
+    ):
         self.spark = spark
         self.root = SharedPath(spark, root).qualified()
         self.namespace = namespace
-
-    def path(self, name: str) -> str:
-        if not name.isidentifier():
-            raise ValueError(f"Not a table name: {name!r}")
-        return f"{self.root}/{name}"
-
-    def claim(self, name: str) -> str:
-        """The table's path, once it is certain that no one else's files lie there."""
-        path = self.path(name)
-        claim_subfolder(self.spark, self.root, name)
-        return path
+        self.adopt = frozenset(adopt)
 
     def qualified_name(self, name: str) -> str:
         if not self.namespace:
@@ -65,29 +53,53 @@ class Warehouse:
         return f"{self.namespace}.{name}"
 
     def has(self, name: str) -> bool:
-        """Whether the table exists and is complete."""
-        return self._stored_details(name) is not None
+        """Whether the table has a complete version."""
+        return any(version.details for version in self._versions(name))
+
+    def path(self, name: str) -> str:
+        """The folder of the table's current version."""
+        return self._current(name).folder
 
     def details(self, name: str) -> TableDetails:
-        details = self._stored_details(name)
-        if details is None:
-            raise TableNotReady(f"{name} is missing or incomplete in {self.root}")
-        return details
+        return self._current(name).details
 
     def properties(self, name: str) -> dict:
         """What jobs have noted about the table's current contents."""
-        return self._read_json(name, PROPERTIES_FILE)
+        complete = (version for version in self._versions(name) if version.details)
+        return next((version.properties() for version in complete), {})
 
     def set_properties(self, name: str, **properties: object) -> None:
         """Note facts about a complete table's contents. Replacing the table drops them."""
-        self._file(name, PROPERTIES_FILE).write_text(json.dumps(self.properties(name) | properties))
+        self._current(name).set_properties(**properties)
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows as of now. Read again after changing it."""
-        details = self.details(name)
-        schema = StructType.fromJson(details.schema)
-        table = self.spark.read.schema(schema).parquet(self.path(name))
-        return table.select(schema.names) if details.partition_by else table
+        """The table's rows as of now, in their saved order if any. Read again after changing it."""
+        if name in self.adopt and not self.has(name):
+            return self.read_foreign(name)
+        rows = self._current(name).rows()
+        is_ordered = ORDER_COLUMN in rows.columns
+        return rows.orderBy(ORDER_COLUMN).drop(ORDER_COLUMN) if is_ordered else rows
+
+    def read_base(self, name: str) -> DataFrame:
+        """The rows and columns as they were first written, whatever has been upserted since."""
+        return self._current(name).base_rows()
+
+    def read_history(self, name: str) -> DataFrame:
+        """Every stored row, also those that upserts have superseded. This needs no join or sort."""
+        version = self._current(name)
+        base, changed = version.base_rows(), version.changed_rows()
+        return base if changed is None else base.union(changed.drop(BATCH_COLUMN))
+
+    def read_foreign(self, name: str) -> DataFrame:
+        """What another system stored under an adopted name, even after it has been replaced."""
+        if name not in self.adopt:
+            raise FileExistsError(f"{name} is left alone unless it is adopted")
+        rows = self._entry(name).foreign_rows() if self.namespace else None
+        if rows is not None:
+            return rows
+        if not self._has_foreign_files(name):
+            raise TableNotReady(f"There is no {name} to adopt in {self.root}")
+        return self.spark.read.parquet(self._folder(name))
 
     def replace(
         self,
@@ -97,19 +109,52 @@ class Warehouse:
         partition_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
         description: str = "",
+        shuffle: bool = True,
+        properties: Mapping[str, object] | None = None,
+        check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Create the table or replace it whole, whatever its layout was; return the stored rows.
 
         Rows with equal `cluster_by` values are stored together and sorted, so that filters on
-        those columns skip most files and row groups.
+        those columns skip most files and row groups. `rows` may come from the table itself. `check`
+        sees them as written before anyone else does, and can refuse them by raising an error.
         """
         details = TableDetails(rows.schema.jsonValue(), partition_by, cluster_by, description)
-        _writer(rows, details).option("partitionOverwriteMode", "static").parquet(
-            self.claim(name), mode="overwrite"
-        )
-        self._store_details(name, details)
-        self._register(name, details)
-        return self.read(name)
+        version = self._next_version(name)
+        version.path().make_own_folder()
+        try:
+            details.writer(rows, shuffle).parquet(version.folder, mode="append")
+            stored = version.base_rows(details)
+            if check:
+                check(stored)
+        except Exception:
+            version.path().remove_if_own()
+            raise
+        version.set_properties(**(properties or {}))
+        self._publish(name, version, details)
+        return stored
+
+    @contextmanager
+    def writing_apart(self, rows: DataFrame, table: Column) -> Iterator[Callable[..., DataFrame]]:
+        """Write rows once for several tables, each row for the one that `table` names.
+
+        Yields `publish(name, columns, description="")`, which replaces one table with its share.
+        """
+        folder = SharedPath(self.spark, f"{self.root}/_incoming/{uuid4().hex}")
+
+        def publish(name: str, columns: Sequence[str], description: str = "") -> DataFrame:
+            version, schema = self._next_version(name), rows.select(*columns).schema
+            folder.move_out(f"table={name}", version.path())
+            self._publish(name, version, TableDetails(schema.jsonValue(), description=description))
+            return version.base_rows()
+
+        folder.make_own_folder()
+        try:
+            writer = rows.withColumn("table", table).write.partitionBy("table")
+            writer.parquet(folder.qualified(), mode="append")
+            yield publish
+        finally:
+            folder.remove_if_own()
 
     def replace_partitions(self, name: str, rows: DataFrame, *, shuffle: bool = True) -> None:
         """Replace the partitions in which `rows` fall.
@@ -117,43 +162,51 @@ class Warehouse:
         The rows may come from the table itself. If nothing has shuffled them since, they are still
         clustered, and `shuffle` can be turned off.
         """
-        details = self._partitioned_details(name)
-        _writer(rows, details, shuffle).option("partitionOverwriteMode", "dynamic").parquet(
-            self.path(name), mode="overwrite"
-        )
-        self._refresh(name, details)
+        version = self._partitioned(name)
+        writer = version.details.writer(rows, shuffle).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(version.folder, mode="overwrite")
+        self._refresh(name, version)
 
     def replace_partition(self, name: str, value: object, rows: DataFrame) -> None:
         """Make `rows` the whole content of the partition for `value`, even if there are none."""
-        details = self._partitioned_details(name)
-        (column,) = details.partition_by
-        content = rows.select([stored for stored in details.columns if stored != column])
-        _cluster(content, details.cluster_by).write.parquet(
-            f"{self.path(name)}/{column}={value}", mode="overwrite"
+        version = self._partitioned(name)
+        (column,) = version.details.partition_by
+        content = rows.select([stored for stored in version.details.columns if stored != column])
+        cluster(content, version.details.cluster_by).write.parquet(
+            f"{version.folder}/{column}={value}", mode="overwrite"
         )
-        self._refresh(name, details)
+        if (changed := version.changed_rows()) is None:
+            self._refresh(name, version)
+        else:
+            self._write_changes(name, version, changed.where(F.col(column) != value), [])
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to the table in its own layout, creating it if needed."""
-        details = self._stored_details(name)
-        if details is None:
+        if not self.has(name):
             self.replace(name, rows)
             return
-        self._abandon_killed_append(name, details)
-        _writer(rows, details).parquet(self.path(name), mode="append")
-        self._refresh(name, details)
+        version = self._current(name)
+        _abandon_killed_append(version)
+        version.details.writer(rows).parquet(version.folder, mode="append")
+        self._refresh(name, version)
 
     def append_missing(
         self, name: str, rows: DataFrame, key: str, within: Column | None = None
     ) -> None:
-        """Add the rows whose `key` the table lacks, so that repeating the call adds nothing.
+        """Add the `missing` rows, so that repeating the call adds nothing."""
+        self.append(name, self.missing(name, rows, key, within))
+
+    def missing(
+        self, name: str, rows: DataFrame, key: str, within: Column | None = None
+    ) -> DataFrame:
+        """The rows whose `key` the table lacks. They are read twice, and the table is not shuffled.
 
         `within` narrows the search to the part of the table in which those keys can occur.
         """
-        if self.has(name):
-            stored = self.read(name) if within is None else self.read(name).where(within)
-            rows = rows.join(stored.select(key), key, "left_anti")
-        self.append(name, rows)
+        if not self.has(name):
+            return rows
+        stored = self.read_history(name).where(F.lit(True) if within is None else within)
+        return rows.join(probably_matching(stored.select(key), rows, key), key, "left_anti")
 
     def append_batch(self, name: str, batch_id: int, rows: DataFrame) -> None:
         """Add rows under a `batch_id` column. A replayed batch replaces its earlier attempt."""
@@ -161,6 +214,39 @@ class Warehouse:
         self.declare(name, batch.schema, partition_by=[BATCH_COLUMN])
         self.replace_partition(name, batch_id, batch)
 
+    def upsert(
+        self, name: str, batch_id: int, rows: DataFrame, key: Sequence[str], **properties: object
+    ) -> None:
+        """Let `rows` stand for all rows with their `key`, which must not be null.
+
+        Only they are written, and they take effect in one step together with the `properties`.
+        Batch numbers must rise; a replayed batch replaces its earlier attempt.
+        """
+        if not self.has(name):
+            self.replace(name, rows, properties=properties)
+            return
+        version = self._current(name)
+        earlier = version.properties().get("changes", [])
+        others = [folder for folder in earlier if not folder.startswith(f"{batch_id}-")]
+        batch = rows.select(
+            *version.details.columns, F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN)
+        )
+        self._write_changes(name, version, batch, others, f"{batch_id}-", key=key, **properties)
+
+    def compact(self, name: str, min_upserts: int | None = None) -> None:
+        """Fold the upserts into a new version, by default once there are UPSERTS_PER_COMPACTION."""
+        properties = self.properties(name)
+        if len(properties.get("changes", [])) >= (min_upserts or UPSERTS_PER_COMPACTION):
+            details = self.details(name)
+            self.replace(
+                name,
+                self.read(name),
+                partition_by=details.partition_by,
+                cluster_by=details.cluster_by,
+                description=details.description,
+                properties=properties | {"changes": []},
+            )
+
     def declare(
         self,
         name: str,
@@ -171,90 +257,101 @@ class Warehouse:
     ) -> None:
         """Create an empty table, to be filled piece by piece, unless it exists."""
         if not self.has(name):
-            self.claim(name)
-            details = TableDetails(schema.jsonValue(), partition_by, cluster_by)
-            self._store_details(name, details)
-            self._register(name, details)
+            version = self._next_version(name)
+            version.path().make_own_folder()
+            self._publish(name, version, TableDetails(schema.jsonValue(), partition_by, cluster_by))
 
-    def _abandon_killed_append(self, name: str, details: TableDetails) -> None:
-        """Keep the finished tasks of a killed append from being published with the next one.
+    def drop_superseded(self, name: str, keep: int = 0) -> None:
+        """Remove the table's earlier versions, except the `keep` newest, if this run made them."""
+        for version in self._superseded(name)[keep:]:
+            version.path().remove_if_own()
 
-        Hadoop's default committer moves whatever it finds in `_temporary` into the table. Its
-        second algorithm only tidies that folder, so an empty append with it leaves a clean start.
-        """
-        if self._file(name, "_temporary").exists():
-            nothing = _writer(self.read(name).limit(0), details)
-            nothing.option(COMMITTER_OPTION, 2).parquet(self.path(name), mode="append")
-
-    def _file(self, name: str, file_name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path(name)}/{file_name}")
-
-    def _read_json(self, name: str, file_name: str) -> dict:
-        """The file's content; nothing if it is missing or a stop left it empty."""
-        file = self._file(name, file_name)
-        return json.loads(file.read_text() or "{}") if file.exists() else {}
+    def unused_folders(self) -> list[str]:
+        """The superseded versions of all tables. Those of earlier runs are yours to remove."""
+        tables = filter(str.isidentifier, SharedPath(self.spark, self.root).names())
+        return [version.folder for name in tables for version in self._superseded(name)]
 
-    def _stored_details(self, name: str) -> TableDetails | None:
-        details = self._read_json(name, DETAILS_FILE)
-        return TableDetails(**details) if details else None
+    def _folder(self, name: str) -> str:
+        if not name.isidentifier():
+            raise ValueError(f"Not a table name: {name!r}")
+        return f"{self.root}/{name}"
 
-    def _store_details(self, name: str, details: TableDetails) -> None:
-        self._file(name, DETAILS_FILE).write_text(json.dumps(asdict(details)))
+    def _versions(self, name: str) -> list[Version]:
+        """Newest first, complete or not."""
+        folder = f"{self._folder(name)}/{VERSIONS_FOLDER}"
+        numbers = filter(str.isdigit, reversed(SharedPath(self.spark, folder).names()))
+        return [Version(self.spark, f"{folder}/{number}") for number in numbers]
+
+    def _current(self, name: str) -> Version:
+        for version in self._versions(name):
+            if version.details:
+                return version
+        raise TableNotReady(f"{name} is missing or incomplete in {self.root}")
+
+    def _superseded(self, name: str) -> list[Version]:
+        versions = self._versions(name)
+        return next(
+            (versions[n + 1 :] for n, version in enumerate(versions) if version.details), []
+        )
 
-    def _partitioned_details(self, name: str) -> TableDetails:
-        details = self.details(name)
-        if not details.partition_by:
+    def _partitioned(self, name: str) -> Version:
+        version = self._current(name)
+        if not version.details.partition_by:
             raise ValueError(f"{name} is not partitioned, so it can only be replaced whole")
-        return details
-
-    def _register(self, name: str, details: TableDetails) -> None:
-        """Replace the catalog entry. That of a managed table stays, as its data would go too."""
-        if not self.namespace:
-            return
-        catalog, table = self.spark.catalog, self.qualified_name(name)
-        if catalog.tableExists(table):
-            if catalog.getTable(table).tableType != "EXTERNAL":
-                raise FileExistsError(f"{table} was not created by this library and is left alone")
-            self.spark.sql("DROP TABLE IDENTIFIER(?)", [table])
-        self._refresh(name, details)
-
-    def _refresh(self, name: str, details: TableDetails) -> None:
-        """Make the catalog entry show the table's current files."""
-        if not self.namespace:
-            return
-        table = self.qualified_name(name)
-        if not self.spark.catalog.tableExists(table):
-            self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [self.namespace])
-            columns = StructType.fromJson(details.schema).toNullable().toDDL()
-            keys = ", ".join(details.partition_by)
-            layout = f"USING parquet PARTITIONED BY ({keys})" if keys else "USING parquet"
-            self.spark.sql(
-                f"CREATE TABLE IDENTIFIER(?) ({columns}) {layout} COMMENT ? LOCATION ?",
-                [table, details.description, self.path(name)],
+        return version
+
+    def _has_foreign_files(self, name: str) -> bool:
+        return any(n[0] not in "._" for n in SharedPath(self.spark, self._folder(name)).names())
+
+    def _next_version(self, name: str) -> Version:
+        """An unused folder for the table, once it is certain that the name is no one else's."""
+        if name not in self.adopt and (
+            (self._has_foreign_files(name) and not self.has(name))
+            or (self.namespace and self._entry(name).is_foreign())
+        ):
+            raise FileExistsError(
+                f"{name} was not written by this warehouse; adopt it to replace it"
             )
-        if details.partition_by:
-            self.spark.catalog.recoverPartitions(table)
-        self.spark.catalog.refreshTable(table)
-
-
-def scan_table(spark: SparkSession, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a catalog table by its qualified name, optionally only some columns."""
-    table = spark.table(name)
-    return table if columns is None else table.select(*columns)
+        versions = self._versions(name)
+        number = int(versions[0].folder.rpartition("/")[2]) + 1 if versions else 1
+        return Version(self.spark, f"{self._folder(name)}/{VERSIONS_FOLDER}/{number:09}")
+
+    def _publish(self, name: str, version: Version, details: TableDetails) -> None:
+        version.complete(details)
+        if self.namespace:
+            self._entry(name).point_at(version)
+        # The version before stays for whoever is still reading it.
+        self.drop_superseded(name, keep=1)
+
+    def _write_changes(
+        self,
+        name: str,
+        version: Version,
+        rows: DataFrame,
+        kept: list[str],
+        prefix: str = "",
+        **properties: object,
+    ) -> None:
+        folder = f"{prefix}{uuid4().hex[:12]}"
+        rows.write.parquet(f"{version.folder}/{CHANGES_FOLDER}/{folder}")
+        version.set_properties(changes=[*kept, folder], **properties)
+        if self.namespace:
+            self._entry(name).point_at(version)
 
+    def _entry(self, name: str) -> CatalogEntry:
+        return CatalogEntry(self.spark, self.namespace, name, self.root)
 
-def _writer(rows: DataFrame, details: TableDetails, shuffle: bool = True) -> DataFrameWriter:
-    content = rows if rows.columns == details.columns else rows.select(details.columns)
-    writer = _cluster(content, [*details.partition_by, *details.cluster_by], shuffle).write
-    return writer.partitionBy(*details.partition_by) if details.partition_by else writer
+    def _refresh(self, name: str, version: Version) -> None:
+        if self.namespace:
+            self._entry(name).refresh(version)
 
 
-def _cluster(rows: DataFrame, keys: Sequence[str], shuffle: bool = True) -> DataFrame:
-    """Bring equal keys together.
+def _abandon_killed_append(version: Version) -> None:
+    """Keep the finished tasks of a killed append from being published with the next one.
 
-    Rebalancing spreads a dominant key over many files and merges small ones. Unlike a range
-    shuffle it needs no sampling pass, which would compute the rows a second time.
+    Hadoop's default committer moves whatever it finds in `_temporary` into the table. Its second
+    algorithm only tidies that folder, so an empty append with it leaves a clean start.
     """
-    if not keys:
-        return rows
-    return (rows.hint("rebalance", *keys) if shuffle else rows).sortWithinPartitions(*keys)
+    if version.path("_temporary").exists():
+        nothing = version.details.writer(version.base_rows().limit(0))
+        nothing.option(COMMITTER_OPTION, 2).parquet(version.folder, mode="append")

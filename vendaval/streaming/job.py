@@ -8,8 +8,8 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from vendaval.sources.warehouse import BATCH_COLUMN, Warehouse
-from vendaval.streaming.state import current_rows
+from vendaval.sources.layout import BATCH_COLUMN
+from vendaval.sources.warehouse import Warehouse
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,7 +29,6 @@ class StreamJob:
     table: str
     changes: DataFrame
     write_batch: Callable[[DataFrame, int], None]
-    upsert_key: str | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for input at an interval such as '1 minute', or else only until caught up."""
@@ -53,8 +52,6 @@ class StreamJob:
 
     def result(self) -> DataFrame:
         """The table as of the last batch written."""
-        if self.upsert_key:
-            return current_rows(self.warehouse, self.table, self.upsert_key)
         return self.warehouse.read(self.table).drop(BATCH_COLUMN)
 
 

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
+from vendaval.functions.text import fingerprint
 from vendaval.operators import cleaning, deliveries, quarantine
 from vendaval.schema import FACT_COLUMNS, SALES_COLUMNS
 from vendaval.sources import landing
 from vendaval.sources.scratch import reused
 from vendaval.sources.warehouse import Warehouse
 from vendaval.streaming.job import StreamJob
-from vendaval.streaming.state import first_arrivals
+from vendaval.streaming.state import drop_redelivered
 
 STAGING_TABLE = "live_sales_raw"
 MALFORMED_TABLE = "live_malformed_lines"
@@ -19,14 +20,14 @@ QUARANTINE_TABLE = "live_invalid_records"
 def ingest_csv(warehouse: Warehouse, folder: str, files_per_batch: int | None = None) -> StreamJob:
     """Append each CSV file that appears under `folder` to staging, exactly once.
 
-    Records and quarantined lines keep their `source_file`. Files must appear whole, for instance by
-    being moved into the folder.
+    Records and quarantined lines keep their `source_file` and `file_id`. Files must appear whole,
+    for instance by being moved into the folder, and may be of any age.
     """
 
     def write_batch(lines: DataFrame, batch_id: int) -> None:
-        with landing.below_headers(lines, deliveries.parse_by_position) as parsed:
-            warehouse.append_batch(STAGING_TABLE, batch_id, deliveries.records(parsed))
-            warehouse.append_batch(MALFORMED_TABLE, batch_id, deliveries.malformed_lines(parsed))
+        parsed = deliveries.parse_by_position(landing.below_headers(lines))
+        warehouse.append_batch(STAGING_TABLE, batch_id, deliveries.records(parsed))
+        warehouse.append_batch(MALFORMED_TABLE, batch_id, deliveries.malformed_lines(parsed))
 
     lines = landing.stream_lines(warehouse.spark, folder, files_per_batch)
     return StreamJob(warehouse, STAGING_TABLE, lines, write_batch)
@@ -41,5 +42,6 @@ def clean_sales(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
             warehouse.append_batch(FACT_TABLE, batch_id, fact_rows)
             warehouse.append_batch(QUARANTINE_TABLE, batch_id, quarantine.rejected_records(typed))
 
-    new_records = first_arrivals(feed.select(*SALES_COLUMNS))
+    records = feed.select(*SALES_COLUMNS, fingerprint(SALES_COLUMNS).alias("record_hash"))
+    new_records = drop_redelivered(records, "record_hash").drop("record_hash")
     return StreamJob(warehouse, FACT_TABLE, new_records, write_batch)

@@ -5,18 +5,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vendaval.distributed.lookup import probably_matching
 from vendaval.distributed.skew import lookup_join
 from vendaval.frames import union_all
-from vendaval.functions.dates import elapsed_between
+from vendaval.functions.dates import elapsed_between, shifted, utc_date
 from vendaval.operators import cleaning
 from vendaval.operators.order_status import current_status, type_updates, usable
-from vendaval.sources.warehouse import BATCH_COLUMN, Warehouse
+from vendaval.sources.scratch import reused
+from vendaval.sources.warehouse import Warehouse
 from vendaval.streaming.job import StreamJob
-from vendaval.streaming.state import upsert
+from vendaval.streaming.state import drop_redelivered
 
 STATUS_TABLE = "live_order_status"
 MATCHES_TABLE = "live_payment_matches"
-EVENTS_TABLE = "live_payment_events"
+PAYMENTS_TABLE = "live_payments"
 WAITING_TABLE = "live_payment_batch_orders"
 
 
@@ -24,10 +26,10 @@ def order_status(warehouse: Warehouse, updates: DataFrame) -> StreamJob:
     """Keep each order's current payment status and return flag, whatever order updates come in."""
 
     def write_batch(changed_orders: DataFrame, batch_id: int) -> None:
-        upsert(warehouse, STATUS_TABLE, batch_id, changed_orders, "order_id")
+        _upsert_orders(warehouse, STATUS_TABLE, batch_id, changed_orders)
 
-    statuses = current_status(usable(type_updates(updates)).dropDuplicates(["update_id"]))
-    return StreamJob(warehouse, STATUS_TABLE, statuses, write_batch, upsert_key="order_id")
+    statuses = current_status(drop_redelivered(usable(type_updates(updates)), "update_id"))
+    return StreamJob(warehouse, STATUS_TABLE, statuses, write_batch)
 
 
 def payment_matching(
@@ -40,36 +42,50 @@ def payment_matching(
     """Match each pending order with its first payment from `earliest` to `latest` after it.
 
     A late message can move the start of an order's waiting time back, and so change which payment
-    fits. A stream-to-stream join cannot take back a match. So both streams are stored as events,
-    and the orders that a batch touches are matched again from all of theirs.
+    fits. A stream-to-stream join cannot take back a match. So that start is kept in the stream's
+    state, payments are stored by day, and the orders that a batch touches are matched again from
+    the days of their waiting times.
     """
     status = F.col("payment_status")
     pending = cleaning.filter_valid_rows(cleaning.type_rows(feed)).where(status == "pending")
     payments = usable(type_updates(updates)).where(status == "paid")
+    # An order's own row has no `paid_at`. Every payment touches it, so that it is emitted too.
     arriving = union_all(
         [
-            pending.select("order_id", F.col("received_at").alias("pending_since")),
-            payments.select("order_id", F.col("changed_at").alias("paid_at")),
+            pending.select("order_id", "received_at"),
+            payments.select(
+                "order_id", F.explode(F.array("changed_at", F.lit(None))).alias("paid_at")
+            ),
         ]
     )
-    first_pending = F.min("pending_since").alias("pending_since")
+    first_pending = F.min("received_at").alias("pending_since")
+    touched = arriving.groupBy("order_id", "paid_at").agg(first_pending)
+    waiting_days = F.sequence(
+        *(utc_date(shifted("pending_since", by)) for by in (earliest, latest))
+    )
 
-    def write_batch(new_events: DataFrame, batch_id: int) -> None:
-        merged = new_events.groupBy("order_id", "paid_at").agg(first_pending)
-        warehouse.append_batch(EVENTS_TABLE, batch_id, merged)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with reused(batch):
+            made = batch.select("order_id", "paid_at", utc_date("paid_at").alias("day")).dropna()
+            warehouse.declare(PAYMENTS_TABLE, made.schema, partition_by=["day"])
+            # A repeated batch appends its payments twice, which cannot change the earliest.
+            warehouse.append(PAYMENTS_TABLE, made)
+            waiting = warehouse.replace(WAITING_TABLE, batch.drop("paid_at").dropna())
 
-        events = warehouse.read(EVENTS_TABLE)
-        touched = events.where(F.col(BATCH_COLUMN) == batch_id).select("order_id").distinct()
-        notices = events.where(F.isnotnull("pending_since")).join(touched, "order_id", "left_semi")
-        waiting = warehouse.replace(WAITING_TABLE, notices.groupBy("order_id").agg(first_pending))
-        all_payments = events.select("order_id", "paid_at").dropna()
+        days = [str(day) for (day,) in waiting.select(F.explode(waiting_days)).distinct().collect()]
+        nearby = warehouse.read(PAYMENTS_TABLE).where(F.col("day").isin(days))
         paid = (
-            lookup_join(all_payments, waiting, ["order_id"])
+            lookup_join(probably_matching(nearby, waiting, "order_id"), waiting, ["order_id"])
             .where(elapsed_between("pending_since", "paid_at", earliest, latest))
             .groupBy("order_id")
             .agg(F.min("paid_at").alias("paid_at"))
         )
         matches = waiting.join(paid, "order_id", "left").withColumn("overdue", F.isnull("paid_at"))
-        upsert(warehouse, MATCHES_TABLE, batch_id, matches, "order_id")
+        _upsert_orders(warehouse, MATCHES_TABLE, batch_id, matches)
+
+    return StreamJob(warehouse, MATCHES_TABLE, touched, write_batch)
+
 
-    return StreamJob(warehouse, MATCHES_TABLE, arriving, write_batch, upsert_key="order_id")
+def _upsert_orders(warehouse: Warehouse, table: str, batch_id: int, orders: DataFrame) -> None:
+    warehouse.upsert(table, batch_id, orders, ["order_id"])
+    warehouse.compact(table)

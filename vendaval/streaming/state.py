@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendaval.sources.warehouse import BATCH_COLUMN, Warehouse
-
-BATCHES_PER_SNAPSHOT = 100
+from vendaval.session import shuffle_partitions
+from vendaval.sources.warehouse import Warehouse
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -28,6 +27,16 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
+def drop_redelivered(stream: DataFrame, id_column: str) -> DataFrame:
+    """One row per id. Unlike `first_arrivals` it keeps only ids, and an aggregation may follow.
+
+    Copies are first thinned out under a random salt, which spreads a replay storm over all tasks.
+    """
+    salt = F.floor(F.rand() * 16 * shuffle_partitions(stream.sparkSession))
+    thinned = stream.withColumn("_salt", salt).dropDuplicates([id_column, "_salt"])
+    return thinned.drop("_salt").dropDuplicates([id_column])
+
+
 def accumulate(
     warehouse: Warehouse, table: str, batch_id: int, gains: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
@@ -44,31 +53,3 @@ def accumulate(
     sums = (F.sum(name).cast(kind).alias(name) for name, kind in gains.dtypes if name not in keys)
     totals = parts.groupBy(*keys).agg(*sums, F.bool_or("changed").alias("changed"))
     return warehouse.replace(target, totals)
-
-
-def upsert(warehouse: Warehouse, table: str, batch_id: int, changed: DataFrame, key: str) -> None:
-    """Upsert rows into a table that is too large to rewrite for each batch.
-
-    A batch stores only the rows that it changes, and `current_rows` picks the newest per key. Every
-    BATCHES_PER_SNAPSHOT batches one stores all rows instead, after which older ones are not read.
-    """
-    is_snapshot = batch_id > 0 and batch_id % BATCHES_PER_SNAPSHOT == 0
-    if is_snapshot:
-        since_last = F.col(BATCH_COLUMN).between(batch_id - BATCHES_PER_SNAPSHOT, batch_id - 1)
-        versions = changed.withColumn(BATCH_COLUMN, F.lit(batch_id))
-        changed = _newest(versions.unionByName(warehouse.read(table).where(since_last)), key)
-    warehouse.append_batch(table, batch_id, changed)
-    if is_snapshot:
-        warehouse.set_properties(table, last_snapshot=batch_id)
-
-
-def current_rows(warehouse: Warehouse, table: str, key: str) -> DataFrame:
-    """The content of a table that is maintained by `upsert`."""
-    last_snapshot = warehouse.properties(table).get("last_snapshot", 0)
-    return _newest(warehouse.read(table).where(F.col(BATCH_COLUMN) >= last_snapshot), key)
-
-
-def _newest(versions: DataFrame, key: str) -> DataFrame:
-    values = F.struct(*versions.drop(key, BATCH_COLUMN).columns)
-    newest = versions.groupBy(key).agg(F.max_by(values, BATCH_COLUMN).alias("row"))
-    return newest.select(key, "row.*")

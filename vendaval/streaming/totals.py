@@ -11,7 +11,8 @@ from vendaval.functions.text import fingerprint
 from vendaval.operators import cleaning
 from vendaval.operators.reports import best_products_first
 from vendaval.schema import MONEY, PRODUCT_KEY, SALES_COLUMNS
-from vendaval.sources.warehouse import BATCH_COLUMN, Warehouse
+from vendaval.sources.scratch import reused
+from vendaval.sources.warehouse import Warehouse
 from vendaval.streaming.job import StreamJob
 from vendaval.streaming.state import accumulate, first_arrivals
 
@@ -19,7 +20,6 @@ MONTHLY_TABLE = "live_monthly_sales"
 BOARD_TABLE = "live_top_products"
 QUALITY_TABLE = "live_feed_quality"
 LATENESS_TABLE = "live_late_revenue"
-ARRIVALS_TABLE = "live_record_arrivals"
 STAGED_TABLE = "live_staged_records"
 
 
@@ -106,24 +106,21 @@ def late_revenue(warehouse: Warehouse, feed: DataFrame, staging: DataFrame) -> S
     """Total the sales that staging lacks by order month and the UTC date of their first receipt.
 
     A copy that is read later may have been received earlier. Its record is then taken off the date
-    it was counted on and added to the earlier one. Staging is reduced to hashes on the first start.
+    it was counted on and added to the earlier one, so the stream's state holds each record's
+    sightings. Staging is reduced to hashes on the first start, and those are never shuffled again.
     """
     if not warehouse.has(STAGED_TABLE):
         staged = staging.select(fingerprint(SALES_COLUMNS).alias("record_hash")).distinct()
         warehouse.replace(STAGED_TABLE, staged)
 
-    def write_batch(arrivals: DataFrame, batch_id: int) -> None:
-        unstaged = arrivals.join(warehouse.read(STAGED_TABLE), "record_hash", "left_anti")
-        warehouse.append_batch(ARRIVALS_TABLE, batch_id, unstaged)
-        moves = _arrival_moves(warehouse.read(ARRIVALS_TABLE), batch_id)
-        keys = ["order_date", "arrival_date"]
-        days = accumulate(warehouse, LATENESS_TABLE, batch_id, moves, keys)
+    def write_batch(records: DataFrame, batch_id: int) -> None:
+        with reused(records):
+            moves = _arrival_moves(warehouse.missing(STAGED_TABLE, records, "record_hash"))
+            keys = ["order_date", "arrival_date"]
+            days = accumulate(warehouse, LATENESS_TABLE, batch_id, moves, keys)
         warehouse.replace(LATENESS_TABLE, _lateness_by_month(days))
 
-    arrivals = _sales(feed).select(
-        "record_hash", "order_date", "net_revenue", utc_date("received_at").alias("arrival_date")
-    )
-    return StreamJob(warehouse, LATENESS_TABLE, first_arrivals(arrivals), write_batch)
+    return StreamJob(warehouse, LATENESS_TABLE, _earlier_arrivals(_sales(feed)), write_batch)
 
 
 def _sales(feed: DataFrame) -> DataFrame:
@@ -132,9 +129,26 @@ def _sales(feed: DataFrame) -> DataFrame:
     return cleaning.to_fact_rows(cleaning.type_rows(identified))
 
 
-def _arrival_moves(arrivals: DataFrame, batch_id: int) -> DataFrame:
+def _earlier_arrivals(sales: DataFrame) -> DataFrame:
+    """The records whose `earliest` arrival date a batch sets or moves, with the `previous` one."""
+    sighting = F.struct(F.current_timestamp().alias("batch"), utc_date("received_at").alias("day"))
+    before = F.filter("sightings", lambda seen: seen.batch < F.col("this_batch"))
+    earliest, previous = F.array_min("sightings.day"), F.array_min(before["day"])
+    return (
+        sales.withColumn("sighting", sighting)
+        .groupBy("record_hash", "order_date", "net_revenue")
+        .agg(
+            F.collect_set("sighting").alias("sightings"),
+            F.max("sighting.batch").alias("this_batch"),
+        )
+        .withColumns({"earliest": earliest, "previous": previous})
+        .where(~F.equal_null("earliest", "previous"))
+        .drop("sightings", "this_batch")
+    )
+
+
+def _arrival_moves(records: DataFrame) -> DataFrame:
     """What a batch adds on each record's earliest arrival date, and takes off its previous one."""
-    in_batch = F.col(BATCH_COLUMN) == batch_id
     moves = rows_of(
         {
             "arrival_date": F.col(day),
@@ -143,16 +157,7 @@ def _arrival_moves(arrivals: DataFrame, batch_id: int) -> DataFrame:
         }
         for day, sign in (("earliest", 1), ("previous", -1))
     )
-    return (
-        arrivals.join(arrivals.where(in_batch).select("record_hash"), "record_hash", "left_semi")
-        .groupBy("record_hash", "order_date", "net_revenue")
-        .agg(
-            F.min("arrival_date").alias("earliest"),
-            F.min(F.when(~in_batch, F.col("arrival_date"))).alias("previous"),
-        )
-        .select("order_date", moves)
-        .where(F.isnotnull("arrival_date"))
-    )
+    return records.select("order_date", moves).where(F.isnotnull("arrival_date"))
 
 
 def _lateness_by_month(days: DataFrame) -> DataFrame:
