@@ -39,6 +39,7 @@ def test_the_scan_finds_the_best_run(scores):
         ),
         ("<title>no</title><style>p{}</style><p>yes</p><script>never closed", "yes"),
         (f"<nav>{MENU}</nav><footer>{CHATTER}</footer>", ""),
+        ("<form>Search<main><article class='tag-social'>Story</article></main></form>", "Story"),
         (
             f"<header><h1>Site</h1>{MENU}</header><div class='cookie-notice'>{CHATTER}</div>"
             f"<article><header><h1>Title</h1></header><p>{STORY}<div class=ad><p>{CHATTER}</div>"
@@ -53,7 +54,7 @@ def test_the_scan_finds_the_best_run(scores):
             f"Title {STORY} See this.",
         ),
     ],
-    ids=["plain", "inline", "hidden", "unclosed", "no article", "marked", "unmarked"],
+    ids=["plain", "inline", "hidden", "unclosed", "no article", "wrapped", "marked", "unmarked"],
 )
 def test_main_text(page, text):
     assert main_text(page, TokenWeights()) == text

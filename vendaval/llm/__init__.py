@@ -4,6 +4,8 @@ Conventions shared by all of them:
 
 - Input columns are named by keyword arguments. An operator that returns its input rows keeps their
   other columns, and its own outputs replace any of the same name.
+- Ids are integers. Inputs may be read several times, so they should be stored tables.
+- Operators that need characters read invalid UTF-8 as U+FFFD. The others work on bytes.
 - Intermediate results go to the shared checkpoint folder, so a lost executor costs only its tasks.
 - Python tasks work on slices of bounded size, whatever the size of a partition.
 """

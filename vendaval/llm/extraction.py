@@ -65,7 +65,7 @@ def fit_token_weights(
             columns = {"kind": list(seen), "content": [*content.values()], "seen": [*seen.values()]}
             yield pa.record_batch(columns)
 
-    html = pages.select(F.col(html_column).alias("html"))
+    html = pages.select(F.make_valid_utf8(html_column).alias("html"))
     labelled = html.where(F.col("html").rlike(rf"(?i)<({'|'.join(markup.ARTICLE_ELEMENTS)})\b"))
     counts = (
         tables.bounded_sample(labelled, max_pages)
@@ -92,9 +92,8 @@ def extract_main_text(
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array((main_text(html.as_py() or "", weights) for html in htmls), pa.string())
 
-    return tables.unwrap(
-        tables.wrap(pages, {"text": extract(html_column)}), {"text": F.col("text")}
-    )
+    rows = tables.wrap(pages, {"text": extract(F.make_valid_utf8(html_column))})
+    return tables.unwrap(rows, {"text": F.col("text")})
 
 
 def main_text(html: str, weights: TokenWeights) -> str:

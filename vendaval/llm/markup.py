@@ -31,7 +31,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_NAME_WORD = re.compile(r"\b(?:has|no|with)[-_]\S*|[a-z]+")
+# A name such as "has-sidebar" or "tag-social" is about the content, and counts as one word.
+_NAME_WORD = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*|[a-z]+")
 
 
 class Zone(NamedTuple):
@@ -90,6 +91,8 @@ class _OpenElements:
         if block in SELF_ENDING and (block == tag or block == "p" and tag not in INLINE):
             self.close(block)
         article, furniture, link, block = self.zone
+        # Some sites wrap the whole page in a form, or in a block named after its sidebar.
+        furniture = furniture and tag != "main"
         zone = Zone(
             article or tag in ARTICLE_ELEMENTS and not furniture,
             furniture or _is_furniture(tag, attributes, article),
