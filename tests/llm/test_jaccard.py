@@ -18,7 +18,7 @@ from tests.llm.support import (
     run_sql,
     words_of,
 )
-from vendaval.llm import jaccard, queries
+from vendaval.llm import jaccard, queries, shingles
 from vendaval.llm.definitions import sql_definition
 
 
@@ -45,7 +45,9 @@ def numbered(stem, first, last):
     return " ".join(f"{stem}{n}" for n in range(first, last))
 
 
-def test_thresholds_chains_large_groups_and_odd_rows(spark):
+@pytest.mark.parametrize("per_bucket", [100, shingles.SHINGLES_PER_BUCKET])
+def test_thresholds_chains_large_groups_and_odd_rows(spark, monkeypatch, per_bucket):
+    monkeypatch.setattr(shingles, "SHINGLES_PER_BUCKET", per_bucket)
     base, long = prose(1, 140), prose(2, 20_000)
     texts = [
         *(numbered("at", 0, length) for length in (104, 84)),

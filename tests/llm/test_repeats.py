@@ -19,8 +19,7 @@ from tests.llm.support import (
     kept_extra_columns,
     prose,
 )
-from vendaval.llm import arrays, phrases, queries
-from vendaval.llm.repeats import remove_repeats
+from vendaval.llm import arrays, phrases, queries, repeats
 
 FRAGMENTS = st.sampled_from([b"\0", b"a", b"ab", b"\xff" * 9])
 SMALL_ALPHABET = st.lists(FRAGMENTS, max_size=60).map(b"".join)
@@ -41,7 +40,7 @@ def brute_force(texts, length):
 
 
 def assert_exact(spark, rows, length, **options):
-    found = remove_repeats(frame(spark, DOCUMENTS, rows), length, **options).collect()
+    found = repeats.remove_repeats(frame(spark, DOCUMENTS, rows), length, **options).collect()
     expected = [
         row + cut for row, cut in zip(rows, brute_force([text for _, text in rows], length))
     ]
@@ -83,7 +82,9 @@ def test_dictionary_and_parse_ranks_combine_into_sorted_order(texts):
         assert shared == common or shared == 0 and common < 24
 
 
-def test_copies_passages_and_odd_rows(spark):
+@pytest.mark.parametrize("parse_bytes", [777, repeats.PARSE_BYTES])
+def test_copies_passages_and_odd_rows(spark, monkeypatch, parse_bytes):
+    monkeypatch.setattr(repeats, "PARSE_BYTES", parse_bytes)
     passage, base = prose(1, 80, "ba de fi go ku"), prose(2, 300)
     texts = [
         *(f"{a}{passage[:200]}{b}" for a, b in ["<>", "[]"]),
@@ -105,8 +106,11 @@ def test_copies_passages_and_odd_rows(spark):
     assert_exact(spark, [*enumerate(texts), *same_id, *ODD_DOCUMENTS], 200)
 
 
-@pytest.mark.parametrize("contexts_per_task", [3, 2_000])
-def test_a_passage_in_hundreds_of_contexts(spark, contexts_per_task):
+@pytest.mark.parametrize("contexts_per_task, fair_share", [(3, 999), (999, 20), (999, 999)])
+def test_a_passage_in_hundreds_of_contexts(spark, monkeypatch, contexts_per_task, fair_share):
+    monkeypatch.setattr(arrays, "MIN_FAIR_SHARE", fair_share)
+    monkeypatch.setattr(repeats, "shuffle_partitions", lambda session: 10_000)
+    monkeypatch.setattr(repeats, "CONTEXTS_PER_BATCH", 100)
     dice, passage = random.Random(9), prose(9, 12, "ba de fi")[:36]
 
     def noise():
@@ -120,10 +124,15 @@ def test_spans_can_keep_characters_whole(spark):
     # The letters on either side share their last and their first byte.
     shared = prose(10, 20, "ba de fi")[:40]
     rows = [(1, f"aé{shared}éb"), (2, f"cũ{shared}èd")]
-    cut = remove_repeats(frame(spark, DOCUMENTS, rows), 32, whole_characters=True)
+    cut = repeats.remove_repeats(frame(spark, DOCUMENTS, rows), 32, whole_characters=True)
     assert sorted(row.kept for row in cut.collect()) == [b"ab", b"cd"]
 
 
+def test_megabytes_of_one_letter_are_one_span(spark):
+    cut = repeats.remove_repeats(frame(spark, DOCUMENTS, [(1, "<" + "a" * 5_000_000 + ">")]))
+    assert cut.select("kept", "spans").first() == (b"<>", [(1, 5_000_001)])
+
+
 def test_an_empty_table(spark):
     assert_exact(spark, [], 200)
 

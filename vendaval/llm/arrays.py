@@ -13,6 +13,8 @@ import xxhash
 SLICE_BYTES = 4 << 20
 # It computes a large matrix in blocks of about this many cells.
 MATRIX_CELLS = 1 << 20
+# So few equal keys in a slice may be chance, and say nothing of the corpus.
+MIN_FAIR_SHARE = 4
 
 # 2^64 divided by the golden ratio: the usual odd multiplier for spreading bits.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -114,6 +116,14 @@ def repeats_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return counts, is_first
 
 
+def fair_share(items: int, buckets: int) -> int:
+    """How many of a slice's items may have one key: about what an average bucket gets from it.
+
+    Keeping every slice to this keeps a key from overloading its bucket at any size of corpus.
+    """
+    return max(MIN_FAIR_SHARE, items // buckets)
+
+
 def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary value per run of `values`, which Spark moves without looking at its items."""
     byte_offsets = pa.array(np.asarray(offsets) * values.itemsize, pa.int32())

@@ -76,6 +76,14 @@ def parse(grams: np.ndarray, lengths: np.ndarray, match_bytes: int) -> Parse:
     return Parse(text[usable], start[usable], (triggers - start)[usable], end[usable])
 
 
+def identities(grams: np.ndarray, found: Parse, match_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprints of each phrase's closing trigger, and of its whole context."""
+    context = (found.end - found.start).astype(np.uint64)
+    for starts in (found.start, found.end - match_bytes):
+        context = chain_hash(context, fingerprints(grams, starts, match_bytes))
+    return fingerprints(grams, found.start + found.head, trigger_width(match_bytes)), context
+
+
 def suffix_order(
     data: np.ndarray, lengths: np.ndarray, heads: np.ndarray, match_bytes: int
 ) -> SuffixOrder:

@@ -12,7 +12,7 @@ begin in phrases with the same closing trigger. The corpus order thus falls into
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from vendaval.frames import named, union_all
 from vendaval.llm import arrays, phrases, tables
 from vendaval.llm.tables import DOCUMENT_KEY
+from vendaval.session import shuffle_partitions
 
-# A trigger with more distinct contexts than this in one slice of text is known to be crowded.
-CONTEXTS_PER_SLICE = 64
+# However long a document is, a task parses this much of it, or cuts this many contexts, at a time.
+PARSE_BYTES = 2 << 20
+CONTEXTS_PER_BATCH = 8_192
 
 _PLACE = "key_id long, key_text long, start long, end long"
 _SPANS = "array<struct<start: long, end: long>>"
@@ -54,28 +56,27 @@ def remove_repeats(
     if match_bytes < 2 * phrases.GRAM_BYTES:
         raise ValueError(f"match_bytes must be at least {2 * phrases.GRAM_BYTES}")
     key = tables.document_key(id_column, text_column)
+    partitions = shuffle_partitions(docs.sparkSession)
     parse = docs.select(*named(key), F.col(text_column).alias("text")).mapInArrow(
-        partial(_parse_texts, match_bytes=match_bytes),
-        f"{_PLACE}, head long, route long, context long, repeated boolean, crowded boolean",
+        partial(_parse_texts, match_bytes=match_bytes, partitions=partitions),
+        f"{_PLACE}, route long, repeated boolean, head long, context long, crowded boolean",
     )
     marks = tables.store(_classify_phrases(parse, contexts_per_task))
 
     # All three joins take the same columns of `rows`, so Spark shuffles the texts only once.
     rows = tables.wrap(docs, key)
 
-    def fetch(kind: str, reader, columns: str) -> DataFrame:
+    def marked(kind: str) -> DataFrame:
         wanted = marks.where(F.size(kind) > 0).select(*DOCUMENT_KEY, F.col(kind).alias("phrases"))
-        return rows.join(wanted, DOCUMENT_KEY).mapInArrow(
-            lambda batches: reader(_marked_slices(batches, text_column)), f"{_PLACE}, {columns}"
-        )
+        return rows.join(wanted, DOCUMENT_KEY)
 
-    buckets = tables.bucket_count(docs, tables.total(marks, F.size("to_sort")), contexts_per_task)
-    contexts = fetch("to_sort", _cut_contexts, "head long, bytes binary")
-    suffixes = fetch(
-        "to_split",
-        partial(_fingerprint_suffixes, match_bytes=match_bytes),
-        "route long, check long, repeated boolean",
+    fetch = partial(_cut_contexts, text_column=text_column)
+    contexts = marked("to_sort").mapInArrow(fetch, f"{_PLACE}, head long, bytes binary")
+    suffixes = marked("to_split").mapInArrow(
+        lambda batches: _fingerprint_suffixes(fetch(batches), match_bytes),
+        f"{_PLACE}, route long, repeated boolean, check long",
     )
+    buckets = tables.bucket_count(docs, tables.total(marks, F.size("to_sort")), contexts_per_task)
     found = union_all(
         [
             marks.select(*DOCUMENT_KEY, F.inline("repeated")).drop("head"),
@@ -89,38 +90,38 @@ def remove_repeats(
     return tables.unwrap(result, {"kept": F.col("cut.kept"), "spans": F.col("cut.spans")})
 
 
-def _parse_texts(batches: Iterable[pa.RecordBatch], match_bytes: int) -> Iterator[pa.RecordBatch]:
-    """One row per phrase, routed by trigger unless the slice already shows what it would learn.
+def _parse_texts(
+    batches: Iterable[pa.RecordBatch], match_bytes: int, partitions: int
+) -> Iterator[pa.RecordBatch]:
+    """One row per phrase, routed by its trigger.
 
-    As in a map-side combine, a hot trigger gets a bounded number of rows from each slice.
+    Where a trigger has more than a fair share of contexts, they are `crowded` and routed apart.
+    A single messenger keeps the trigger's route, to tell the phrases that come from elsewhere.
     """
     for batch in arrays.text_slices(batches):
-        grams = phrases.rolling_grams(arrays.unpack(batch["text"], np.uint8))
-        found = phrases.parse(grams, arrays.byte_lengths(batch["text"]), match_bytes)
-        width = phrases.trigger_width(match_bytes)
-        route = phrases.fingerprints(grams, found.start + found.head, width)
-        context = (found.end - found.start).astype(np.uint64)
-        for starts in (found.start, found.end - match_bytes):
-            context = arrays.chain_hash(context, phrases.fingerprints(grams, starts, match_bytes))
-
-        copies, is_example = arrays.repeats_of(context)
-        examples = np.flatnonzero(is_example)
-        variety, is_messenger = arrays.repeats_of(route[examples])
-        crowded = np.zeros(len(route), bool)
-        crowded[examples] = variety > CONTEXTS_PER_SLICE
-        diverted = examples[crowded[examples] & ~is_messenger]
-        route[diverted] = arrays.chain_hash(route[diverted], context[diverted])
-        columns = _places(batch, found.text, found.start, found.end)
-        yield pa.record_batch(
-            columns
-            | {
-                "head": found.head,
-                "route": _scatter_copies(route, is_example, columns),
+        data = arrays.unpack(batch["text"], np.uint8)
+        bounds = arrays.offsets_of(arrays.byte_lengths(batch["text"]))
+        for first in range(0, len(data), PARSE_BYTES):
+            grams = phrases.rolling_grams(data[first : first + PARSE_BYTES + match_bytes - 1])
+            lengths = np.diff(np.clip(bounds - first, 0, len(grams)))
+            found = phrases.parse(grams, lengths, match_bytes)
+            route, context = phrases.identities(grams, found, match_bytes)
+
+            copies, is_example = arrays.repeats_of(context)
+            route, context = route[is_example], context[is_example]
+            variety, is_messenger = arrays.repeats_of(route)
+            crowded = variety > arrays.fair_share(len(route), partitions)
+            route = np.where(crowded & ~is_messenger, arrays.chain_hash(route, context), route)
+            examples = {
+                "route": route.view(np.int64),
+                "repeated": copies[is_example] > 1,
+                "head": found.head[is_example],
                 "context": context.view(np.int64),
-                "repeated": copies > 1,
                 "crowded": crowded,
             }
-        )
+            shift = first - bounds[found.text]
+            places = (found.text, found.start + shift, found.end + shift)
+            yield from _examples_and_copies(batch, places, is_example, examples)
 
 
 def _classify_phrases(parse: DataFrame, contexts_per_task: int) -> DataFrame:
@@ -185,64 +186,71 @@ def _matches_in_order(contexts: DataFrame, buckets: int, match_bytes: int) -> Da
     return bucketed.groupBy("bucket").applyInArrow(compare_neighbours, _PLACE)
 
 
-def _marked_slices(
-    batches: Iterable[pa.RecordBatch], text_column: str
-) -> Iterator[tuple[pa.RecordBatch, phrases.Parse]]:
-    """Slices of documents, each with the phrases that were asked of it."""
+def _cut_contexts(batches: Iterable[pa.RecordBatch], text_column: str) -> Iterator[pa.RecordBatch]:
+    """The bytes of the context of each phrase that is asked of a document."""
     path = text_column.split(".")
     texts = (batch.append_column("text", pc.struct_field(batch["row"], path)) for batch in batches)
-    for batch in arrays.text_slices(texts, arrays.SLICE_BYTES // 8):
-        text = arrays.owners_of(batch["phrases"].value_lengths().to_numpy())
-        base = arrays.offsets_of(arrays.byte_lengths(batch["text"]))[text]
-        start, end, head = (field.to_numpy() for field in batch["phrases"].flatten().flatten())
-        yield batch, phrases.Parse(text, base + start, head, base + end)
-
-
-def _cut_contexts(
-    slices: Iterable[tuple[pa.RecordBatch, phrases.Parse]],
-) -> Iterator[pa.RecordBatch]:
-    for batch, found in slices:
-        lengths = found.end - found.start
-        data = arrays.unpack(batch["text"], np.uint8)[arrays.ragged_range(found.start, lengths)]
-        content = {"head": found.head, "bytes": arrays.pack(data, arrays.offsets_of(lengths))}
-        yield pa.record_batch(_places(batch, found.text, found.start, found.end) | content)
+    for batch in arrays.text_slices(texts):
+        data = arrays.unpack(batch["text"], np.uint8)
+        bounds = arrays.offsets_of(arrays.byte_lengths(batch["text"]))
+        owners = arrays.owners_of(batch["phrases"].value_lengths().to_numpy())
+        fields = [owners, *(field.to_numpy() for field in batch["phrases"].flatten().flatten())]
+        for first in range(0, len(owners), CONTEXTS_PER_BATCH):
+            row, start, end, head = (field[first : first + CONTEXTS_PER_BATCH] for field in fields)
+            content = data[arrays.ragged_range(bounds[row] + start, end - start)]
+            context = {"head": head, "bytes": arrays.pack(content, arrays.offsets_of(end - start))}
+            yield pa.record_batch(_placed(batch, row, start, end) | context)
 
 
 def _fingerprint_suffixes(
-    slices: Iterable[tuple[pa.RecordBatch, phrases.Parse]], match_bytes: int
+    contexts: Iterable[pa.RecordBatch], match_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch, found in slices:
-        grams = phrases.rolling_grams(arrays.unpack(batch["text"], np.uint8))
-        counts = found.end - found.start - match_bytes + 1
-        starts = arrays.ragged_range(found.start, counts)
+    """One row per suffix that starts in a context's head, routed by its first `match_bytes`."""
+    for batch in contexts:
+        grams = phrases.rolling_grams(arrays.unpack(batch["bytes"], np.uint8))
+        lengths = arrays.byte_lengths(batch["bytes"])
+        row = arrays.owners_of(lengths - match_bytes + 1)
+        offset = arrays.ragged_range(np.zeros_like(lengths), lengths - match_bytes + 1)
+        starts = arrays.offsets_of(lengths)[row] + offset
         route, check = (phrases.fingerprints(grams, starts, match_bytes, seed) for seed in (0, 1))
         copies, is_example = arrays.repeats_of(route)
-        columns = _places(batch, np.repeat(found.text, counts), starts, starts + match_bytes)
-        route = _scatter_copies(route, is_example, columns)
-        yield pa.record_batch(
-            columns | {"route": route, "check": check.view(np.int64), "repeated": copies > 1}
-        )
+        examples = {
+            "route": route[is_example].view(np.int64),
+            "repeated": copies[is_example] > 1,
+            "check": check[is_example].view(np.int64),
+        }
+        start = batch["start"].to_numpy()[row] + offset
+        places = (row, start, start + match_bytes)
+        yield from _examples_and_copies(batch, places, is_example, examples)
+
+
+def _examples_and_copies(
+    batch: pa.RecordBatch,
+    places: tuple[np.ndarray, np.ndarray, np.ndarray],
+    is_example: np.ndarray,
+    examples: dict[str, np.ndarray],
+) -> Iterator[pa.RecordBatch]:
+    """A row for each example among some ascending places, and one for each run of their copies.
+
+    As in a map-side combine, copies are known to be repeated and need meet no one. So each run gets
+    a route of its own, and however often something repeats, one example of it leaves the batch.
+    """
+    yield pa.record_batch(_placed(batch, *(column[is_example] for column in places)) | examples)
+
+    row, start, end = (column[~is_example] for column in places)
+    runs = arrays.run_starts(row, np.cumsum(is_example)[~is_example])
+    spans = _placed(batch, row[runs], start[runs], np.maximum.reduceat(end, runs))
+    route = reduce(arrays.chain_hash, (column.view(np.uint64) for column in spans.values()))
+    blank = {name: np.zeros(len(runs), column.dtype) for name, column in examples.items()}
+    known = {"route": route.view(np.int64), "repeated": np.ones(len(runs), bool)}
+    yield pa.record_batch(spans | blank | known)
 
 
-def _places(
-    batch: pa.RecordBatch, text: np.ndarray, start: np.ndarray, end: np.ndarray
+def _placed(
+    batch: pa.RecordBatch, row: np.ndarray, start: np.ndarray, end: np.ndarray
 ) -> dict[str, np.ndarray]:
-    """Ranges of a slice's concatenated texts, as document keys and offsets within documents."""
-    base = arrays.offsets_of(arrays.byte_lengths(batch["text"]))[text]
-    keys = {name: batch[name].to_numpy()[text] for name in DOCUMENT_KEY}
-    return keys | {"start": start - base, "end": end - base}
-
-
-def _scatter_copies(
-    route: np.ndarray, is_example: np.ndarray, places: dict[str, np.ndarray]
-) -> np.ndarray:
-    """Keep the route of examples. Their copies need meet no one, so each gets its own."""
-    scattered = route[~is_example]
-    for column in places.values():
-        scattered = arrays.chain_hash(scattered, column[~is_example].view(np.uint64))
-    route = route.copy()
-    route[~is_example] = scattered
-    return route.view(np.int64)
+    keys = {name: batch[name].to_numpy()[row] for name in DOCUMENT_KEY}
+    return keys | {"start": start, "end": end}
 
 
 def _cutter(whole_characters: bool):

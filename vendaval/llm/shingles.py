@@ -22,9 +22,6 @@ HASH_BITS = 56
 COMMONEST_LEVEL = 127
 SHINGLES_PER_BUCKET = 2_000_000
 
-# A shingle in more sets than this within one slice ranks as commonest without being gathered.
-SETS_PER_SLICE = 32
-
 SET_KEY = ["fingerprint", "size"]
 _OWNER = np.dtype([("fingerprint", "<i8"), ("size", "<i4"), ("items", "<i4")])
 _PACKET = "bucket long, common boolean, owners binary, items binary"
@@ -97,14 +94,17 @@ def _shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 def _send_shingles(
     batches: Iterable[pa.RecordBatch], words: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """Send each shingle to its bucket. Of a common one, a single messenger goes there."""
+    """Send each shingle to its bucket, unless it is `common` enough to overload it.
+
+    Such a shingle ranks last without being gathered. A single messenger tells its bucket so.
+    """
     for batch in arrays.text_slices(batches):
         sets, shingles = _shingle_sets(batch["text"], words)
         owner = arrays.owners_of(sets["size"])
         in_first_copy = arrays.repeats_of(sets["fingerprint"])[1][owner]
         owner, shingles = owner[in_first_copy], shingles[in_first_copy]
         counts, is_messenger = arrays.repeats_of(shingles)
-        common = counts > SETS_PER_SLICE
+        common = counts > arrays.fair_share(len(shingles), buckets)
         bucket = np.where(common & ~is_messenger, sets["fingerprint"][owner], shingles) % buckets
         for flag in (False, True):
             chosen = common == flag
