@@ -262,9 +262,12 @@ class Warehouse:
             self._publish(name, version, TableDetails(schema.jsonValue(), partition_by, cluster_by))
 
     def drop_superseded(self, name: str, keep: int = 0) -> None:
-        """Remove the table's earlier versions, except the `keep` newest, if this run made them."""
-        for version in self._superseded(name)[keep:]:
-            version.path().remove_if_own()
+        """Remove the earlier versions that this run made, but `keep` the newest complete ones."""
+        for version in self._superseded(name):
+            if keep and version.details:
+                keep -= 1
+            else:
+                version.path().remove_if_own()
 
     def unused_folders(self) -> list[str]:
         """The superseded versions of all tables. Those of earlier runs are yours to remove."""
