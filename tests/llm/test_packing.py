@@ -1,11 +1,12 @@
 import zlib
 from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -59,13 +60,22 @@ def test_pieces_hold_the_ids_of_whole_texts(spark, name, word_by_word):
     assert counted(pieces.collect()) == counted(plain_pieces(rows, name, 16))
 
 
-def test_remembered_words_can_be_forgotten(monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 150)
+@pytest.fixture(scope="module")
+def encoders():
     definition = tokens.tokenizer_file(queries.TOKENIZER).read_text(encoding="utf-8")
-    plain, remembering = tokens._Encoder(definition), tokens._WordEncoder(definition)
-    for texts in (pa.array([prose(seed, 100), ""]) for seed in range(8)):
-        for found, expected in zip(remembering.encode(texts), plain.encode(texts)):
-            assert found.tolist() == expected.tolist()
+    with patch.object(tokens, "REMEMBERED_BYTES", 2_000):
+        yield tokens._Encoder(definition), tokens._WordEncoder(definition)
+
+
+@settings(deadline=None, max_examples=500)
+@given(
+    st.lists(
+        st.text() | st.text(" \n'asİΣe\u0301\u0323\u0344\u1100\u1161\u2000\ufb2c.1"), min_size=1
+    )
+)
+def test_words_encode_as_their_texts_do_whether_remembered_or_forgotten(encoders, texts):
+    plain, by_word = (encoder.encode(pa.array(texts)) for encoder in encoders)
+    assert [part.tolist() for part in by_word] == [part.tolist() for part in plain]
 
 
 def test_longest_first_fills_what_input_order_would_not(spark):

@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -10,15 +10,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from vendaval.llm import arrays
 
 TOKEN = np.dtype("<u4")
 
-# A task forgets the words it has encoded once it knows this many.
-REMEMBERED_WORDS = 1_000_000
-ENCODER_BYTES = 64 << 10
+# A worker forgets the words it has encoded once they and their ids take this much memory.
+REMEMBERED_BYTES = 40 << 20
+# New words go to the tokenizer as texts of about this length.
+ENCODER_BYTES = 4 << 10
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -44,14 +45,17 @@ def token_pieces(
 
     `tokenizer` is a JSON file of the `tokenizers` library, which is read here and broadcast. If it
     drops white space and never merges across it, `word_by_word` gives the same ids many times
-    faster, by encoding each distinct word once per task.
+    faster, by encoding each distinct word once per Python worker.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer.read_text(encoding="utf-8"))
+    # A worker keeps a broadcast value between tasks, and with it the encoder that is added there.
+    shared = docs.sparkSession.sparkContext.broadcast({"json": tokenizer.read_text("utf-8")})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = (_WordEncoder if word_by_word else _Encoder)(definition.value)
+        state = shared.value
+        if "encoder" not in state:
+            state["encoder"] = (_WordEncoder if word_by_word else _Encoder)(state["json"])
         for batch in arrays.text_slices(batches):
-            ids, lengths = encoder.encode(batch["text"].fill_null(""))
+            ids, lengths = state["encoder"].encode(batch["text"].fill_null(""))
             ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
             counts = -(-lengths // capacity)
             document = arrays.owners_of(counts)
@@ -67,9 +71,9 @@ def token_pieces(
                 }
             )
 
-    texts = docs.select(F.col(id_column).cast("long"), text_column).toDF("id", "text")
-    pieces = texts.mapInArrow(cut, "id long, piece int, start long, length long, ids binary")
-    return pieces.withColumnRenamed("id", id_column)
+    texts = docs.select(F.col(id_column).cast("long"), F.make_valid_utf8(text_column))
+    schema = "id long, piece int, start long, length long, ids binary"
+    return texts.toDF("id", "text").mapInArrow(cut, schema).withColumnRenamed("id", id_column)
 
 
 class _Encoder:
@@ -80,14 +84,12 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each has."""
-        ids, lengths = [np.empty(0, TOKEN)], []
-        for start, stop in arrays.cut_by_weight(arrays.byte_lengths(texts), ENCODER_BYTES):
-            strings = texts[start:stop].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(lists), TOKEN))
-            lengths += map(len, lists)
-        return np.concatenate(ids), np.array(lengths, np.int64)
+        encodings = (self._encoding(text.as_py()) for text in texts)
+        ids = [np.array(encoding.ids, TOKEN) for encoding in encodings]
+        return np.concatenate(ids), np.array([*map(len, ids)], np.int64)
+
+    def _encoding(self, text: str) -> Encoding:
+        return self._tokenizer.encode(text, add_special_tokens=False)
 
 
 class _WordEncoder(_Encoder):
@@ -108,14 +110,27 @@ class _WordEncoder(_Encoder):
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """Where each distinct word is remembered, after encoding those that are new."""
-        if len(self._words) > REMEMBERED_WORDS:
+        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
             self._forget()
         place = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
         entries[place[place >= 0]] = np.flatnonzero(place >= 0)
         new = words.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new))
-        ids, lengths = super().encode(new)
+        ids, lengths = self._encode_words(new)
         self._words = pa.concat_arrays([self._words, new])
         self._ids, self._lengths = np.append(self._ids, ids), np.append(self._lengths, lengths)
         return entries
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode many words as one text, which is cheaper, and tell them apart by offsets."""
+        ids, lengths = [np.empty(0, TOKEN)], [np.empty(0, np.int64)]
+        strings, widths = words.to_numpy(zero_copy_only=False), pc.utf8_length(words).to_numpy() + 1
+        for start, stop in arrays.cut_by_weight(widths, ENCODER_BYTES):
+            encoding = self._encoding(" ".join(strings[start:stop]))
+            token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+            ids.append(np.array(encoding.ids, TOKEN))
+            lengths.append(
+                np.diff(token_starts.searchsorted(arrays.offsets_of(widths[start:stop])))
+            )
+        return np.concatenate(ids), np.concatenate(lengths)
