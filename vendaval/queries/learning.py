@@ -37,7 +37,7 @@ def predict_order_returns(spark: SparkSession, data_dir: str, cutoff: date = CUT
     """Give each order from the cutoff on its probability of having a return."""
     warehouse = scratch_warehouse(spark)
     orders = materialize(returns.order_features(fact_rows(spark, data_dir)))
-    model_path = warehouse.path("return_model")
+    model_path = f"{warehouse.root}/_models/returns"
     returns.fit(orders, before=cutoff).save(model_path)
     new_orders = orders.where(F.col("order_date") >= cutoff)
     scored = returns.score(LogisticRegressionModel.load(model_path), new_orders)
