@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # A task takes this much text at a time, or one document if that is longer.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 # It computes a large matrix in blocks of about this many cells.
 MATRIX_CELLS = 1 << 20
 # So few equal keys in a slice may be chance, and say nothing of the corpus.
@@ -35,6 +35,8 @@ def text_slices(
     for batch in batches:
         for start, stop in cut_by_weight(byte_lengths(batch["text"]), limit):
             yield batch.slice(start, stop - start)
+    # The worker may now idle for a long time, and Arrow would keep its freed pages meanwhile.
+    pa.default_memory_pool().release_unused()
 
 
 def cut_by_weight(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

@@ -1,6 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,11 @@ from vendaval.frames import named
 from vendaval.session import shuffle_partitions
 from vendaval.sources.scratch import materialize
 
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STORE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Several copies of an Arrow batch lie outside the heap, in the JVM and in the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+}
 
 # Rows may hold megabytes, so the writer checks its buffers from the first row on.
 STORE_OPTIONS = {
@@ -27,12 +32,11 @@ DOCUMENT_KEY = ["key_id", "key_text"]
 def store(df: DataFrame) -> DataFrame:
     """Materialize `df` in shared storage and free the shuffle files that computing it took."""
     settings = df.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with ExitStack() as restore:
+        for name, value in STORE_SETTINGS.items():
+            restore.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
         return materialize(df, STORE_OPTIONS)
-    finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def store_numbered(df: DataFrame, name: str) -> DataFrame:
