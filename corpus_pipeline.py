@@ -3,11 +3,14 @@
 Every stage takes all that the one before it kept. All but the last return the documents' columns.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendaval.llm import jaccard, language, mixing, queries, repeats, tables
+from vendaval.llm import jaccard, language, mixing, packing, queries, repeats, tables
 from vendaval.sources.inputs import read_input
+from vendaval.sources.scratch import distill
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of the mix, once per copy, in a sequence of 4,096 tokens."""
-    return queries.packing_manifest(docs)
+    """The token ids of every piece of the mix, with its place in a sequence of 4,096 tokens."""
+    return packing.pack_pieces(queries.training_pieces(docs))
 
 
 STAGES = [
@@ -55,5 +58,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a data folder, through Parquet in shared storage."""
     docs = read_input(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = tables.store(stage(spark, docs, sf_dir))
+        docs = distill(partial(stage, spark, docs, sf_dir), tables.store)
     return docs

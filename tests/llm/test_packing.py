@@ -97,7 +97,7 @@ def test_sequences_from_several_groups_give_the_pieces_back(spark):
 
 
 def test_an_empty_table_and_a_piece_too_long(spark):
-    assert queries.packing_manifest(frame(spark, DOCUMENTS, [])).isEmpty()
+    assert packing.pack_pieces(queries.training_pieces(frame(spark, DOCUMENTS, []))).isEmpty()
     with pytest.raises(ValueError, match="does not fit"):
         packing.pack_pieces(frame(spark, LENGTHS, [(11,)]), 10)
 

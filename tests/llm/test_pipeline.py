@@ -50,6 +50,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     copies = Counter(row.doc_id for row in mixed)
     assert [copies[doc_id] for doc_id in range(3)] == [3, 3, 3] and len(copies) < len(cut)
     assert Counter(row.doc_id for row in packed) == copies
+    assert all(len(row.ids) == 4 * row.length for row in packed)
 
 
 def test_an_empty_corpus(spark, tmp_path):

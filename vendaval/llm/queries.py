@@ -53,14 +53,15 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
-    return packing_manifest(read_input(spark, data_dir, "documents"))
+    pieces = training_pieces(read_input(spark, data_dir, "documents"))
+    return packing.pack_pieces(pieces.drop("ids"))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The place of every piece of `docs`, with a checksum of its token ids."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of `docs` under the production tokenizer, with a checksum of their ids."""
     tokenizer = tokens.tokenizer_file(TOKENIZER)
     pieces = tokens.token_pieces(docs, tokenizer, END_OF_DOCUMENT_ID, word_by_word=True)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
