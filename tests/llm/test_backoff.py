@@ -39,8 +39,9 @@ def test_scores_against_another_corpus_by_hand(spark):
     ]
 
 
-@pytest.mark.parametrize("order", [1, 4])
-def test_each_document_is_scored_against_all_others(spark, monkeypatch, order):
+@pytest.mark.parametrize("order, per_salt", [(1, 999), (4, 5)])
+def test_each_document_is_scored_against_all_others(spark, monkeypatch, order, per_salt):
+    monkeypatch.setattr(backoff, "CHUNKS_PER_SALT", per_salt)
     monkeypatch.setattr(backoff, "CHUNK_BYTES", 2_000)
     texts = [prose(seed, seed * 3, "ba dé") for seed in range(40)] + [prose(0, 8_000, "ba ku")]
     rows = [*enumerate(texts), (5, texts[5]), (5, "la " * 30), *ODD_DOCUMENTS]

@@ -48,6 +48,7 @@ def numbered(stem, first, last):
 @pytest.mark.parametrize("per_bucket", [100, shingles.SHINGLES_PER_BUCKET])
 def test_thresholds_chains_large_groups_and_odd_rows(spark, monkeypatch, per_bucket):
     monkeypatch.setattr(shingles, "SHINGLES_PER_BUCKET", per_bucket)
+    monkeypatch.setattr(shingles, "PROBE_STRIDE", 8)
     base, long = prose(1, 140), prose(2, 20_000)
     texts = [
         *(numbered("at", 0, length) for length in (104, 84)),
@@ -79,6 +80,13 @@ def test_links_that_bypass_the_central_sets(spark, monkeypatch, as_if_large, per
     assert_exact(spark, list(enumerate(texts)), 1, percent)
 
 
+def test_a_shared_line_is_common_but_a_much_copied_text_is_not(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "PROBE_STRIDE", 4)
+    texts = [f"{n} all rights are reserved here" for n in range(200)] + [prose(1, 99)] * 400
+    docs = frame(spark, DOCUMENTS, list(enumerate(texts))).select("doc_id", "text")
+    assert len(shingles._common_shingles(shingles.describe_sets(docs, 5), min_sets=100)) == 1
+
+
 @given(st.data(), *[st.sets(st.integers(0, 70), min_size=1)] * 2)
 def test_the_suffix_filter_never_changes_a_verdict(data, left, right):
     needed = data.draw(st.integers(1, min(len(left), len(right))))

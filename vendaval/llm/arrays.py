@@ -118,6 +118,13 @@ def repeats_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return counts, is_first
 
 
+def among_sorted(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is one of the sorted `known` ones."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known.take(known.searchsorted(values), mode="clip") == values
+
+
 def fair_share(items: int, buckets: int) -> int:
     """How many of a slice's items may have one key: about what an average bucket gets from it.
 
@@ -135,4 +142,6 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def unpack(column: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
     """The items of all values of a binary or string column, one after the other."""
-    return np.frombuffer(b"".join(value.as_buffer() for value in column if value.is_valid), dtype)
+    values = pa.chunked_array(column).drop_null().cast(pa.large_binary()).combine_chunks()
+    whole = pa.ListArray.from_arrays([0, len(values)], values)
+    return np.frombuffer(pc.binary_join(whole, pa.scalar(b"", values.type))[0].as_buffer(), dtype)

@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.frames import union_all
+from vendaval.functions.aggregates import sum_or_zero
 from vendaval.llm import arrays, tables
 
 CHUNK_BYTES = 6 << 20
 NGRAMS_PER_BUCKET = 2_000_000
+# A common n-gram comes from every chunk, so with more chunks than this, buckets are salted.
+CHUNKS_PER_SALT = 1_000_000
 
 
 def score_documents(
@@ -48,18 +51,20 @@ def score_documents(
     chunks = _chunks(docs.select(F.col(id_column).cast("long"), text_column))
     known = chunks if leave_out else _chunks(corpus.select(F.lit(0).cast("long"), text_column))
     corpus_words = tables.total(known, "n_words")
-    most_words = corpus_words if leave_out else max(corpus_words, tables.total(chunks, "n_words"))
-    buckets = tables.bucket_count(docs, most_words, NGRAMS_PER_BUCKET)
+    everything = chunks if leave_out else chunks.union(known)
+    chunk_count, word_count = everything.agg(F.count("*"), sum_or_zero("n_words")).first()
+    buckets = tables.bucket_count(docs, word_count, NGRAMS_PER_BUCKET)
+    salts = chunk_count // CHUNKS_PER_SALT + 1
 
     def counts_of_order(n: int) -> DataFrame:
-        ngrams = _exploded_ngrams(chunks, n, buckets)
+        ngrams = _exploded_ngrams(chunks, n, buckets, salts)
         # An n-gram that occurs once is unknown to every document but its own.
         table = (
-            _count_table(ngrams, min_count=2)
+            _count_table(ngrams, salts, min_count=2)
             if leave_out
-            else _count_table(_exploded_ngrams(known, n, buckets), min_count=1)
+            else _count_table(_exploded_ngrams(known, n, buckets, salts), salts, min_count=1)
         )
-        joined = ngrams.groupBy("bucket").cogroup(table.groupBy("bucket"))
+        joined = ngrams.groupBy("bucket", "salt").cogroup(table.groupBy("bucket", "salt"))
         found = joined.applyInArrow(_join_counts, "chunk long, bucket long, counts binary")
         return tables.store(found).withColumn("n", F.lit(n))
 
@@ -108,7 +113,7 @@ def _ngrams(chunk: pa.Table | pa.RecordBatch, n: int) -> tuple[np.ndarray, np.nd
     return ends, hashes[ends]
 
 
-def _exploded_ngrams(chunks: DataFrame, n: int, buckets: int) -> DataFrame:
+def _exploded_ngrams(chunks: DataFrame, n: int, buckets: int, salts: int) -> DataFrame:
     """Each chunk's distinct n-grams with their counts there. A bucket is a range of hashes."""
 
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,29 +131,39 @@ def _exploded_ngrams(chunks: DataFrame, n: int, buckets: int) -> DataFrame:
                 }
             )
 
-    return chunks.mapInArrow(explode, "chunk long, bucket long, ngrams binary, counts binary")
-
-
-def _count_table(exploded: DataFrame, min_count: int) -> DataFrame:
-    """Per bucket, the sorted n-grams of the corpus and how often each occurs."""
-
-    def add_up(rows: pa.Table) -> pa.Table:
-        ngrams = arrays.unpack(rows["ngrams"], np.uint64)
-        order = np.argsort(ngrams)
-        starts = arrays.run_starts(ngrams[order])
-        counts = arrays.unpack(rows["counts"], np.int32)[order]
-        totals = np.add.reduceat(counts, starts, dtype=np.int64)
-        kept = totals >= min_count
-        return pa.table(
-            {
-                "bucket": rows["bucket"][:1],
-                "ngrams": [ngrams[order[starts[kept]]].tobytes()],
-                "totals": [totals[kept].tobytes()],
-            }
-        )
+    rows = chunks.mapInArrow(explode, "chunk long, bucket long, ngrams binary, counts binary")
+    return rows.withColumn("salt", F.pmod(F.hash("chunk"), F.lit(salts)))
+
+
+def _count_table(exploded: DataFrame, salts: int, min_count: int) -> DataFrame:
+    """Per bucket, the sorted n-grams of the corpus and their `totals`, repeated for each salt."""
+
+    def added_up(rows: DataFrame, keys: list[str], least: int) -> DataFrame:
+        schema = "bucket long, ngrams binary, totals binary"
+        return rows.groupBy(*keys).applyInArrow(lambda group: _add_up(group, least), schema)
+
+    if salts == 1:
+        table = added_up(exploded, ["bucket", "salt"], min_count)
+    else:
+        table = added_up(added_up(exploded, ["bucket", "salt"], 1), ["bucket"], min_count)
+    return table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
 
-    schema = "bucket long, ngrams binary, totals binary"
-    return exploded.groupBy("bucket").applyInArrow(add_up, schema)
+
+def _add_up(rows: pa.Table, min_count: int) -> pa.Table:
+    """Merge rows of one bucket that hold the `counts` of chunks, or partial `totals`."""
+    name, dtype = ("counts", np.int32) if "counts" in rows.column_names else ("totals", np.int64)
+    ngrams = arrays.unpack(rows["ngrams"], np.uint64)
+    order = np.argsort(ngrams)
+    starts = arrays.run_starts(ngrams[order])
+    totals = np.add.reduceat(arrays.unpack(rows[name], dtype)[order], starts, dtype=np.int64)
+    kept = totals >= min_count
+    return pa.table(
+        {
+            "bucket": rows["bucket"][:1],
+            "ngrams": [ngrams[order[starts[kept]]].tobytes()],
+            "totals": [totals[kept].tobytes()],
+        }
+    )
 
 
 def _join_counts(rows: pa.Table, table: pa.Table) -> pa.Table:

@@ -73,7 +73,7 @@ def _group(
     columns = {"id": F.col(id_column), "text": F.col(text_column)}
     texts = docs.select(*named(tables.document_key(id_column, text_column) | columns))
     members = tables.store(shingles.describe_sets(texts, words))
-    ranked = shingles.ranked_sets(texts, words, percent, tables.total(members, "size"))
+    ranked = shingles.ranked_sets(texts, members, words, percent)
     sets = tables.store_numbered(ranked, "node")
     labels = _components(sets, percent).join(sets.select("node", *SET_KEY), "node")
 

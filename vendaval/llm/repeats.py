@@ -190,7 +190,7 @@ def _cut_contexts(batches: Iterable[pa.RecordBatch], text_column: str) -> Iterat
     """The bytes of the context of each phrase that is asked of a document."""
     path = text_column.split(".")
     texts = (batch.append_column("text", pc.struct_field(batch["row"], path)) for batch in batches)
-    for batch in arrays.text_slices(texts):
+    for batch in arrays.text_slices(map(_at_most_twice, texts)):
         data = arrays.unpack(batch["text"], np.uint8)
         bounds = arrays.offsets_of(arrays.byte_lengths(batch["text"]))
         owners = arrays.owners_of(batch["phrases"].value_lengths().to_numpy())
@@ -202,6 +202,12 @@ def _cut_contexts(batches: Iterable[pa.RecordBatch], text_column: str) -> Iterat
             yield pa.record_batch(_placed(batch, row, start, end) | context)
 
 
+def _at_most_twice(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The first and the last of each set of repeated rows: more of them could show nothing more."""
+    keys = arrays.chain_hash(*(batch[name].to_numpy().view(np.uint64) for name in DOCUMENT_KEY))
+    return batch.filter(arrays.repeats_of(keys)[1] | arrays.repeats_of(keys[::-1])[1][::-1])
+
+
 def _fingerprint_suffixes(
     contexts: Iterable[pa.RecordBatch], match_bytes: int
 ) -> Iterator[pa.RecordBatch]:

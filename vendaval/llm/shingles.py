@@ -5,6 +5,8 @@ bits above, so sorting tokens puts rare shingles first. A set is known by its `f
 `size`, which makes documents with equal sets one set from the start.
 
 Shingles cross the network in packets: one row for all that a slice of text has for one bucket.
+A shingle so common that it would overload its bucket is not gathered, and simply ranks last. Any
+order gives the same links, as long as all sets share it.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vendaval.llm import arrays, tables
 
@@ -22,37 +25,43 @@ HASH_BITS = 56
 COMMONEST_LEVEL = 127
 SHINGLES_PER_BUCKET = 2_000_000
 
+# One in this many of every set's shingles is a probe for finding the common ones.
+PROBE_STRIDE = 512
+MAX_COMMON_SHINGLES = 1_000_000
+
 SET_KEY = ["fingerprint", "size"]
 _OWNER = np.dtype([("fingerprint", "<i8"), ("size", "<i4"), ("items", "<i4")])
 _PACKET = "bucket long, common boolean, owners binary, items binary"
 
 
 def describe_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Replace the `text` of each row by the `fingerprint` and `size` of its set."""
+    """Replace the `text` of each row by the `fingerprint`, `size` and `probes` of its set."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches):
-            sets, _ = _shingle_sets(batch["text"], words)
+            sets, shingles = _shingle_sets(batch["text"], words)
             described = batch.drop_columns("text")
             for name in SET_KEY:
                 described = described.append_column(name, pa.array(sets[name].astype(np.int64)))
-            yield described
+            yield described.append_column("probes", _probes(sets, shingles))
 
     others = docs.drop("text").schema.toNullable().toDDL()
-    return docs.mapInArrow(describe, f"{others}, fingerprint long, size long")
+    return docs.mapInArrow(describe, f"{others}, fingerprint long, size long, probes array<long>")
 
 
-def ranked_sets(docs: DataFrame, words: int, percent: int, shingle_count: int) -> DataFrame:
+def ranked_sets(docs: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
     """The distinct sets that have `percent` of their shingles in common with other sets.
 
     `tokens` packs a set's shared tokens in order, and `prefix` lists those among its rarest
     100 - `percent` per cent. Shingles that occur once head every order and can match nothing, so
     they are only counted, and a set whose prefix holds nothing else is left out.
     """
+    shingle_count = tables.total(described, "size")
     buckets = tables.bucket_count(docs, shingle_count, SHINGLES_PER_BUCKET)
+    common = _common_shingles(described, min_sets=shingle_count / buckets / 4)
     return (
         docs.select("text")
-        .mapInArrow(partial(_send_shingles, words=words, buckets=buckets), _PACKET)
+        .mapInArrow(partial(_send_shingles, words=words, buckets=buckets, common=common), _PACKET)
         .groupBy("bucket")
         .applyInArrow(lambda packets: _rank_shingles(packets, buckets), _PACKET)
         .groupBy("bucket")
@@ -63,6 +72,23 @@ def ranked_sets(docs: DataFrame, words: int, percent: int, shingle_count: int) -
     )
 
 
+def _probes(sets: np.ndarray, shingles: np.ndarray) -> pa.Array:
+    """Chosen by set and shingle together, so that each set has its own and copies have the same."""
+    owners = np.repeat(sets["fingerprint"], sets["size"])
+    dice = arrays.chain_hash(owners.view(np.uint64), shingles.view(np.uint64))
+    chosen = np.flatnonzero(dice % np.uint64(PROBE_STRIDE) == 0)
+    offsets = chosen.searchsorted(arrays.offsets_of(sets["size"]))
+    return pa.ListArray.from_arrays(offsets, shingles[chosen])
+
+
+def _common_shingles(described: DataFrame, min_sets: float) -> np.ndarray:
+    """The shingles that the probes show to be in about `min_sets` sets or more, sorted."""
+    probes = described.select("fingerprint", F.explode("probes").alias("shingle")).distinct()
+    common = probes.groupBy("shingle").count().where(F.col("count") > 4 + min_sets / PROBE_STRIDE)
+    commonest = common.orderBy(F.desc("count")).limit(MAX_COMMON_SHINGLES)
+    return np.sort(commonest.toArrow()["shingle"].to_numpy())
+
+
 def _shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """A record for each text's set, and the distinct shingles of one set after the other."""
     split = arrays.split_words(pc.ascii_lower(texts))
@@ -92,22 +118,20 @@ def _shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _send_shingles(
-    batches: Iterable[pa.RecordBatch], words: int, buckets: int
+    batches: Iterable[pa.RecordBatch], words: int, buckets: int, common: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Send each shingle to its bucket, unless it is `common` enough to overload it.
-
-    Such a shingle ranks last without being gathered. A single messenger tells its bucket so.
-    """
+    """Send each shingle to its bucket, or a `common` one to its set's. A task sends a set once."""
+    sent = np.empty(0, np.int64)
     for batch in arrays.text_slices(batches):
         sets, shingles = _shingle_sets(batch["text"], words)
-        owner = arrays.owners_of(sets["size"])
-        in_first_copy = arrays.repeats_of(sets["fingerprint"])[1][owner]
-        owner, shingles = owner[in_first_copy], shingles[in_first_copy]
-        counts, is_messenger = arrays.repeats_of(shingles)
-        common = counts > arrays.fair_share(len(shingles), buckets)
-        bucket = np.where(common & ~is_messenger, sets["fingerprint"][owner], shingles) % buckets
+        fingerprints, owner = sets["fingerprint"], arrays.owners_of(sets["size"])
+        is_new = arrays.repeats_of(fingerprints)[1] & ~arrays.among_sorted(fingerprints, sent)
+        sent = np.sort(np.append(sent, fingerprints[is_new]), kind="stable")
+        owner, shingles = owner[is_new[owner]], shingles[is_new[owner]]
+        is_common = arrays.among_sorted(shingles, common)
+        bucket = np.where(is_common, fingerprints[owner], shingles) % buckets
         for flag in (False, True):
-            chosen = common == flag
+            chosen = is_common == flag
             yield _packets(bucket[chosen], sets, owner[chosen], shingles[chosen], flag)
 
 
@@ -122,7 +146,7 @@ def _rank_shingles(packets: pa.Table, buckets: int) -> pa.Table:
     is_common = np.zeros(len(distinct), bool)
     is_common[np.searchsorted(distinct, common)] = True
 
-    # Copies of a set may have come from several slices, and must count once.
+    # Copies of a set may have come from several tasks, and must count once.
     again = np.repeat((counts > 1) | is_common, counts)
     pairs = owner[again].astype(np.int64) * len(distinct) + arrays.owners_of(counts)[again]
     pairs.sort()
