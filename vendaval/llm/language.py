@@ -7,7 +7,7 @@ The Nyström method restricts them to a few landmark texts, so fitting is a sum
 rows and one small linear system.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -21,7 +21,6 @@ from vendaval.distributed.ordering import top_per_group
 from vendaval.llm import arrays, tables
 
 UNDETERMINED = "und"
-TEXTS_PER_PRODUCT = 64
 FITTING_TASKS = 8
 
 # 2^32 divided by the golden ratio.
@@ -37,9 +36,9 @@ class Spectrum:
 
     def presence(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For a few texts at a time, a 0/1 matrix of their n-grams, and the length of each row."""
-        texts = pc.utf8_lower(texts.fill_null(""))
-        for start in range(0, len(texts), TEXTS_PER_PRODUCT):
-            group = [f" {text} " for text in texts[start : start + TEXTS_PER_PRODUCT].to_pylist()]
+        cells = arrays.byte_lengths(texts) + (1 << self.bits)
+        for start, stop in arrays.cut_by_weight(cells, arrays.MATRIX_CELLS):
+            group = [f" {text or ''} ".lower() for text in texts[start:stop].to_pylist()]
             present = np.zeros((len(group), 1 << self.bits), bool)
             characters = np.frombuffer("".join(group).encode("utf-32-le"), np.uint32)
             bounds = list(pairwise(arrays.offsets_of([*map(len, group)]).tolist()))
@@ -102,15 +101,17 @@ def fit_languages(
     text. Rows with a null label or without a letter teach nothing, and repeated rows count once.
     With no usable row, the model knows no language. More languages than landmarks are an error.
     """
-    labelled = docs.select(F.col(label_column).cast("string"), text_column).toDF("label", "text")
-    sample = _training_sample(labelled.where(F.col("label").isNotNull()), texts_per_language)
-    labels = sample.where(F.col("place") == 1).select("label").limit(landmarks + 1).collect()
-    languages = tuple(sorted(row.label for row in labels))
-    if len(languages) > landmarks:
+    columns = (F.col(label_column).cast("string"), F.make_valid_utf8(text_column))
+    labelled = docs.select(*columns).toDF("label", "text")
+    labelled = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    counted = labelled.groupBy("label").agg(F.approx_count_distinct("text"))
+    sizes = dict(counted.limit(landmarks + 1).collect())
+    if len(sizes) > landmarks:
         raise ValueError(f"{landmarks} landmarks are too few for the languages in {label_column}")
-    if not languages:
+    if not sizes:
         return LanguageModel((), spectrum, np.empty((0, 0), np.float32))
 
+    languages, sample = tuple(sorted(sizes)), _training_sample(labelled, sizes, texts_per_language)
     chosen = sample.where(F.col("place") <= landmarks // len(languages)).toArrow()
     chosen = chosen.sort_by([("label", "ascending"), ("place", "ascending")])
     basis = spectrum.unit_columns(chosen["text"].combine_chunks())
@@ -134,7 +135,8 @@ def identify_languages(
         return pa.StructArray.from_arrays(model.predict(texts), ["lang_pred", "score"])
 
     # Marked so that a filter on the outputs does not evaluate the function a second time.
-    rows = tables.wrap(docs, {"guess": predict.asNondeterministic()(text_column)})
+    guess = predict.asNondeterministic()(F.make_valid_utf8(text_column))
+    rows = tables.wrap(docs, {"guess": guess})
     return tables.unwrap(rows, {name: F.col("guess")[name] for name in ("lang_pred", "score")})
 
 
@@ -147,16 +149,15 @@ def keep_identified(
     return tables.unwrap(guessed.where(accepted), {})
 
 
-def _training_sample(labelled: DataFrame, limit: int) -> DataFrame:
+def _training_sample(labelled: DataFrame, sizes: Mapping[str, int], limit: int) -> DataFrame:
     """Up to `limit` distinct texts per label, numbered in `place`.
 
-    They are chosen on hashes alone, so only the chosen texts are ever shuffled.
+    By the labels' rough `sizes`, only about twice that many leave their partitions.
     """
-    hashed = labelled.where(F.col("text").rlike(r"\p{L}")).withColumn("hash", F.xxhash64("text"))
-    ranked = top_per_group(hashed.select("label", "hash").distinct(), ["label"], ["hash"], limit)
-    limits = tables.store(ranked.groupBy("label").agg(F.max("hash").alias("highest")))
-    chosen = hashed.join(limits, "label").where(F.col("hash") <= F.col("highest")).drop("highest")
-    return tables.store(top_per_group(chosen.distinct(), ["label"], ["hash"], limit))
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("label")]
+    chance = tables.draw("text")
+    drawn = labelled.where(chance * size < 2 * limit + 16).distinct()
+    return tables.store(top_per_group(drawn, ["label"], [chance], limit))
 
 
 def _kernel_moments(
