@@ -10,6 +10,7 @@ every pair that is still in two components: the pairs it skips could not change
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from vendaval.frames import named
 from vendaval.llm import shingles, tables
 from vendaval.llm.shingles import SET_KEY
 from vendaval.llm.tables import DOCUMENT_KEY
+from vendaval.sources.scratch import distill
 
 # A longer list of sets with one prefix shingle is joined in blocks of about this size.
 POSTINGS_PER_BLOCK = 2_000
@@ -59,7 +61,7 @@ def drop_near_duplicates(
     text_column: str = "text",
 ) -> DataFrame:
     """Keep one row of each of the `near_duplicate_groups`, one with the least id."""
-    grouped = _group(docs, words, percent, id_column, text_column)
+    grouped = distill(partial(_group, docs, words, percent, id_column, text_column), tables.store)
     rows = tables.wrap(docs, tables.document_key(id_column, text_column))
     once = top_per_group(rows, DOCUMENT_KEY, DOCUMENT_KEY, 1)
     return tables.unwrap(once.join(grouped.where("is_first"), DOCUMENT_KEY, "left_semi"), {})
@@ -110,9 +112,9 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
     labels = connected_components(_verified(central_pairs, sets))
     other_pairs = _candidates(_across_components(postings, labels, percent), percent)
     other_pairs = tables.store(other_pairs.join(central_pairs, ["node", "neighbor"], "left_anti"))
-    if other_pairs.isEmpty():
+    links = tables.store(_verified(other_pairs, sets))
+    if links.isEmpty():
         return labels
-    links = _verified(other_pairs, sets)
     return connected_components(links.union(labels.select("node", "component")))
 
 
