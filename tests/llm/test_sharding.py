@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import DOCUMENTS, ODD_DOCUMENTS, counted, frame, kept_extra_columns, prose
-from vendaval.llm import queries, sharding
+from vendaval.llm import queries, sharding, tables
 
 
 def assert_balanced(sharded, count, tolerance=0.001):
@@ -41,7 +41,8 @@ def test_fewer_rows_than_shards(spark, texts):
 
 
 def test_rows_are_exchanged_once_and_written_by_shard(spark, tmp_path):
-    sharded = sharding.assign_shards(frame(spark, DOCUMENTS, [(n, "text") for n in range(99)]), 3)
+    docs = tables.store(frame(spark, DOCUMENTS, [(n, "text") for n in range(99)]))
+    sharded = sharding.assign_shards(docs, 3)
     sharding.write_shards(sharded, str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards")).groupBy("shard").count()
     assert sorted(written.collect()) == [(0, 33), (1, 33), (2, 33)]

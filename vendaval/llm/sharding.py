@@ -1,7 +1,7 @@
 """Shards of near-equal bytes by histogram sort, with built-in functions only.
 
 Splitters are found without moving a row (Kalé and Krishnan, "A comparison based parallel sorting
-algorithm", 1993). Each round counts the exact bytes below a set of probe keys, and the next probes
+algorithm", 1993). Each pass counts the exact bytes below a set of probe keys, and the next probes
 only inside the intervals where a splitter is still too far off. The rows are then exchanged once.
 """
 
@@ -13,11 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vendaval.functions.aggregates import sum_or_zero
 from vendaval.llm import tables
 from vendaval.session import shuffle_partitions
 
-# Keys are hexadecimal, and each round reads this many more digits: 256 probes per interval.
-DIGITS_PER_ROUND = 2
+# Keys are hexadecimal, and each pass reads this many more digits: 256 probes per interval.
+DIGITS_PER_PASS = 2
 
 
 class _Interval(NamedTuple):
@@ -55,12 +56,16 @@ def assign_shards(
         "size": F.greatest(size.cast("long"), F.lit(0)),
         "key": F.coalesce(key.cast("long"), F.lit(0)),
     }
-    rows = tables.store_numbered(tables.wrap(docs, working), "number")
-    rows = rows.withColumn("key", F.concat(_sortable_digits("key"), _sortable_digits("number")))
+    rows = tables.wrap(docs, working).withColumn("key", _sortable_digits("key"))
 
     # Shards are cut further, so that no task has to sort a whole one.
     parts = ceil(shuffle_partitions(docs.sparkSession) / shards)
-    cuts = _find_cuts(rows, shards * parts, tolerance * parts)
+    cuts = _find_cuts(tables.store(rows.drop("row")), shards * parts, tolerance * parts)
+    if cuts is None:
+        # Telling equal keys apart takes row numbers, and only storing the rows can fix those.
+        rows = tables.store_numbered(rows, "number")
+        rows = rows.withColumn("key", F.concat("key", _sortable_digits("number")))
+        cuts = _find_cuts(rows, shards * parts, tolerance * parts)
     first_slots = [cut.rows_below - cuts[n - n % parts].rows_below for n, cut in enumerate(cuts)]
     part = F.col("part")
     place = F.row_number().over(Window.partitionBy(part).orderBy("key"))
@@ -78,9 +83,10 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _find_cuts(rows: DataFrame, count: int, tolerance: float) -> list[_Interval]:
-    """The intervals at which `count` ranges of near-equal bytes begin."""
-    row_count, byte_count = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+def _find_cuts(rows: DataFrame, count: int, tolerance: float) -> list[_Interval] | None:
+    """Where `count` ranges of near-equal bytes begin; None if one must begin among equal keys."""
+    totals = rows.agg(F.count("*"), sum_or_zero("size"), F.max(F.length("key")))
+    row_count, byte_count, key_digits = totals.first()
     ideals = [byte_count * n / count for n in range(1, count)]
     slack = tolerance * byte_count / count
     everything = _Interval("", row_count, byte_count, 0, 0)
@@ -93,6 +99,8 @@ def _find_cuts(rows: DataFrame, count: int, tolerance: float) -> list[_Interval]
             nearest = min(around, _after(around), key=lambda cut: abs(cut.bytes_below - ideal))
             if around.rows <= 1 or abs(nearest.bytes_below - ideal) <= slack:
                 cuts.append(nearest)
+            elif len(around.prefix) == key_digits:
+                return None
             else:
                 unsettled.append((ideal, around))
         ideals = [ideal for ideal, _ in unsettled]
@@ -113,7 +121,7 @@ def _refine(rows: DataFrame, intervals: Iterable[_Interval]) -> list[_Interval]:
     depth = len(next(iter(last)))
     histogram = (
         rows.where(F.substring("key", 1, depth).isin(list(last)))
-        .groupBy(F.substring("key", 1, depth + DIGITS_PER_ROUND))
+        .groupBy(F.substring("key", 1, depth + DIGITS_PER_PASS))
         .agg(F.count("*"), F.sum("size"))
     )
     refined = []
