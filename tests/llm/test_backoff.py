@@ -4,7 +4,7 @@ from math import log10
 import pytest
 
 from tests.llm.support import DOCUMENTS, ODD_DOCUMENTS, frame, prose, run_sql, words_of
-from vendaval.llm import backoff, queries
+from vendaval.llm import backoff, counting, queries
 from vendaval.llm.definitions import sql_definition
 
 
@@ -41,8 +41,8 @@ def test_scores_against_another_corpus_by_hand(spark):
 
 @pytest.mark.parametrize("order, per_salt", [(1, 999), (4, 5)])
 def test_each_document_is_scored_against_all_others(spark, monkeypatch, order, per_salt):
-    monkeypatch.setattr(backoff, "CHUNKS_PER_SALT", per_salt)
-    monkeypatch.setattr(backoff, "CHUNK_BYTES", 2_000)
+    monkeypatch.setattr(counting, "CHUNKS_PER_SALT", per_salt)
+    monkeypatch.setattr(counting, "CHUNK_BYTES", 2_000)
     texts = [prose(seed, seed * 3, "ba dé") for seed in range(40)] + [prose(0, 8_000, "ba ku")]
     rows = [*enumerate(texts), (5, texts[5]), (5, "la " * 30), *ODD_DOCUMENTS]
     everything = ngram_counts([text for _, text in rows], order)

@@ -18,7 +18,7 @@ from tests.llm.support import (
     run_sql,
     words_of,
 )
-from vendaval.llm import jaccard, queries, shingles
+from vendaval.llm import counting, jaccard, queries, shingles
 from vendaval.llm.definitions import sql_definition
 
 
@@ -45,10 +45,12 @@ def numbered(stem, first, last):
     return " ".join(f"{stem}{n}" for n in range(first, last))
 
 
-@pytest.mark.parametrize("per_bucket", [100, shingles.SHINGLES_PER_BUCKET])
-def test_thresholds_chains_large_groups_and_odd_rows(spark, monkeypatch, per_bucket):
-    monkeypatch.setattr(shingles, "SHINGLES_PER_BUCKET", per_bucket)
-    monkeypatch.setattr(shingles, "PROBE_STRIDE", 8)
+@pytest.mark.parametrize("divided", [False, True])
+def test_thresholds_chains_large_groups_and_odd_rows(spark, monkeypatch, divided):
+    if divided:
+        monkeypatch.setattr(counting, "NGRAMS_PER_BUCKET", 100)
+        monkeypatch.setattr(counting, "CHUNK_BYTES", 50_000)
+        monkeypatch.setattr(counting, "CHUNKS_PER_SALT", 6)
     base, long = prose(1, 140), prose(2, 20_000)
     texts = [
         *(numbered("at", 0, length) for length in (104, 84)),
@@ -81,10 +83,14 @@ def test_links_that_bypass_the_central_sets(spark, monkeypatch, as_if_large, per
 
 
 def test_a_shared_line_is_common_but_a_much_copied_text_is_not(spark, monkeypatch):
-    monkeypatch.setattr(shingles, "PROBE_STRIDE", 4)
-    texts = [f"{n} all rights are reserved here" for n in range(200)] + [prose(1, 99)] * 400
-    docs = frame(spark, DOCUMENTS, list(enumerate(texts))).select("doc_id", "text")
-    assert len(shingles._common_shingles(shingles.describe_sets(docs, 5), min_sets=100)) == 1
+    monkeypatch.setattr(counting, "CHUNK_BYTES", 2_000)
+    texts = [f"{n} {n // 2} all rights are reserved here" for n in range(256)]
+    docs = frame(spark, DOCUMENTS, list(enumerate(texts + [prose(1, 99)] * 400)))
+    chunks = counting.word_chunks(docs.select("doc_id", "text"))
+    sets = shingles.ranked_sets(chunks, shingles.describe_sets(chunks, 5), 5, 50).collect()
+    levels = (np.frombuffer(row.tokens, np.int64) >> shingles.HASH_BITS for row in sets)
+    frequencies = (2 ** (level / shingles.LEVELS_PER_DOUBLING) for level in levels)
+    assert counted(frequencies) == {(2, 256): 256}
 
 
 @given(st.data(), *[st.sets(st.integers(0, 70), min_size=1)] * 2)

@@ -1,14 +1,11 @@
 """Language-model scores by stupid backoff, as a join of n-grams to hash-partitioned count tables.
 
-The model is that of Brants et al., "Large language models in machine translation", 2007. Documents
-are taken in chunks. For each order, a chunk's n-grams are exploded and merged, so that even the
-commonest one leaves a chunk once, and they travel as one row per chunk and hash bucket. The rows of
-a bucket add up to its part of the count table, and are then joined to it. The counts return to
-their chunk, where the scores are summed per document. Nothing is broadcast or pruned for size.
+The model is that of Brants et al., "Large language models in machine translation", 2007. For each
+order, the exploded n-grams add up to a count table and are then joined to it (see `counting`). The
+counts return to their chunk of documents, where the scores are summed per document. Nothing is
+broadcast or pruned for size.
 """
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.frames import union_all
-from vendaval.functions.aggregates import sum_or_zero
 from vendaval.llm import arrays, tables
-
-CHUNK_BYTES = 6 << 20
-NGRAMS_PER_BUCKET = 2_000_000
-# A common n-gram comes from every chunk, so with more chunks than this, buckets are salted.
-CHUNKS_PER_SALT = 1_000_000
+from vendaval.llm.counting import (
+    Buckets,
+    Chunk,
+    returned_counts,
+    word_chunks,
+    word_counts,
+    word_hashes,
+)
 
 
 def score_documents(
@@ -48,25 +47,24 @@ def score_documents(
     if order < 1 or not 0 < penalty <= 1:
         raise ValueError("order must be positive, and penalty above 0 and at most 1")
     leave_out = corpus is None
-    chunks = _chunks(docs.select(F.col(id_column).cast("long"), text_column))
-    known = chunks if leave_out else _chunks(corpus.select(F.lit(0).cast("long"), text_column))
+    text = F.col(text_column).alias("text")
+    chunks = word_chunks(docs.select(F.col(id_column).cast("long").alias("id"), text))
+    known = chunks if leave_out else word_chunks(corpus.select(F.lit(0).alias("id"), text))
     corpus_words = tables.total(known, "n_words")
-    everything = chunks if leave_out else chunks.union(known)
-    chunk_count, word_count = everything.agg(F.count("*"), sum_or_zero("n_words")).first()
-    buckets = tables.bucket_count(docs, word_count, NGRAMS_PER_BUCKET)
-    salts = chunk_count // CHUNKS_PER_SALT + 1
+    buckets = Buckets.sized_for(chunks if leave_out else chunks.union(known))
+
+    def exploded(side: DataFrame, n: int) -> DataFrame:
+        return buckets.explode(side.drop("documents"), lambda chunk: _ngrams(chunk, n)[1])
 
     def counts_of_order(n: int) -> DataFrame:
-        ngrams = _exploded_ngrams(chunks, n, buckets, salts)
+        ngrams = exploded(chunks, n)
         # An n-gram that occurs once is unknown to every document but its own.
         table = (
-            _count_table(ngrams, salts, min_count=2)
+            buckets.count_table(ngrams, min_count=2)
             if leave_out
-            else _count_table(_exploded_ngrams(known, n, buckets, salts), salts, min_count=1)
+            else buckets.count_table(exploded(known, n), min_count=1)
         )
-        joined = ngrams.groupBy("bucket", "salt").cogroup(table.groupBy("bucket", "salt"))
-        found = joined.applyInArrow(_join_counts, "chunk long, bucket long, counts binary")
-        return tables.store(found).withColumn("n", F.lit(n))
+        return buckets.join(ngrams, table).withColumn("n", F.lit(n))
 
     def sum_scores(chunk: pa.Table, found: pa.Table) -> pa.Table:
         return _score_chunk(chunk, found, order, penalty, corpus_words, leave_out)
@@ -81,31 +79,9 @@ def score_documents(
     return scores.withColumn("perplexity", perplexity).withColumnRenamed("id", id_column)
 
 
-def _chunks(ids_and_texts: DataFrame) -> DataFrame:
-    """Documents split into words once, one stored row per `chunk`."""
-
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_slices(batches, CHUNK_BYTES):
-            words = arrays.split_words(pc.ascii_lower(batch["text"]))
-            yield pa.record_batch(
-                {
-                    "ids": pa.ListArray.from_arrays([0, len(batch)], batch["id"]),
-                    "n_words": [len(words.ids)],
-                    "lengths": [words.lengths.tobytes()],
-                    "vocabulary": [arrays.hash_strings(words.vocabulary).tobytes()],
-                    "words": [words.ids.tobytes()],
-                }
-            )
-
-    schema = "ids array<long>, n_words long, lengths binary, vocabulary binary, words binary"
-    chunks = ids_and_texts.toDF("id", "text").mapInArrow(encode, schema)
-    return tables.store_numbered(chunks, "chunk")
-
-
-def _ngrams(chunk: pa.Table | pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:
+def _ngrams(chunk: Chunk, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Which words of a chunk end an n-gram, and the hashes of those n-grams."""
-    lengths = arrays.unpack(chunk["lengths"], np.int64)
-    words = arrays.unpack(chunk["vocabulary"], np.uint64)[arrays.unpack(chunk["words"], np.int32)]
+    lengths, words = word_counts(chunk), word_hashes(chunk)
     hashes = words
     for _ in range(n - 1):
         hashes = arrays.chain_hash(np.roll(hashes, 1), words)
@@ -113,81 +89,17 @@ def _ngrams(chunk: pa.Table | pa.RecordBatch, n: int) -> tuple[np.ndarray, np.nd
     return ends, hashes[ends]
 
 
-def _exploded_ngrams(chunks: DataFrame, n: int, buckets: int, salts: int) -> DataFrame:
-    """Each chunk's distinct n-grams with their counts there. A bucket is a range of hashes."""
-
-    def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            ngrams, counts = np.unique(_ngrams(chunk, n)[1], return_counts=True)
-            bucket = ((ngrams >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-            starts = arrays.run_starts(bucket)
-            offsets = np.append(starts, len(ngrams))
-            yield pa.record_batch(
-                {
-                    "chunk": np.full(len(starts), chunk["chunk"][0].as_py()),
-                    "bucket": bucket[starts].view(np.int64),
-                    "ngrams": arrays.pack(ngrams, offsets),
-                    "counts": arrays.pack(counts.astype(np.int32), offsets),
-                }
-            )
-
-    rows = chunks.mapInArrow(explode, "chunk long, bucket long, ngrams binary, counts binary")
-    return rows.withColumn("salt", F.pmod(F.hash("chunk"), F.lit(salts)))
-
-
-def _count_table(exploded: DataFrame, salts: int, min_count: int) -> DataFrame:
-    """Per bucket, the sorted n-grams of the corpus and their `totals`, repeated for each salt."""
-
-    def added_up(rows: DataFrame, keys: list[str], least: int) -> DataFrame:
-        schema = "bucket long, ngrams binary, totals binary"
-        return rows.groupBy(*keys).applyInArrow(lambda group: _add_up(group, least), schema)
-
-    if salts == 1:
-        table = added_up(exploded, ["bucket", "salt"], min_count)
-    else:
-        table = added_up(added_up(exploded, ["bucket", "salt"], 1), ["bucket"], min_count)
-    return table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-
-
-def _add_up(rows: pa.Table, min_count: int) -> pa.Table:
-    """Merge rows of one bucket that hold the `counts` of chunks, or partial `totals`."""
-    name, dtype = ("counts", np.int32) if "counts" in rows.column_names else ("totals", np.int64)
-    ngrams = arrays.unpack(rows["ngrams"], np.uint64)
-    order = np.argsort(ngrams)
-    starts = arrays.run_starts(ngrams[order])
-    totals = np.add.reduceat(arrays.unpack(rows[name], dtype)[order], starts, dtype=np.int64)
-    kept = totals >= min_count
-    return pa.table(
-        {
-            "bucket": rows["bucket"][:1],
-            "ngrams": [ngrams[order[starts[kept]]].tobytes()],
-            "totals": [totals[kept].tobytes()],
-        }
-    )
-
-
-def _join_counts(rows: pa.Table, table: pa.Table) -> pa.Table:
-    """Replace the n-grams of one bucket's rows by their counts in the table, 0 if absent."""
-    wanted, known = (arrays.unpack(side["ngrams"], np.uint64) for side in (rows, table))
-    place = np.searchsorted(known, wanted)
-    totals = np.append(arrays.unpack(table["totals"], np.int64), 0)
-    counts = np.where(np.append(known, np.uint64(0))[place] == wanted, totals[place], 0)
-    offsets = arrays.offsets_of(arrays.byte_lengths(rows["ngrams"]) // wanted.itemsize)
-    return rows.select(["chunk", "bucket"]).append_column("counts", arrays.pack(counts, offsets))
-
-
 def _score_chunk(
     chunk: pa.Table, found: pa.Table, order: int, penalty: float, corpus_words: int, leave_out: bool
 ) -> pa.Table:
-    lengths = arrays.unpack(chunk["lengths"], np.int64)
+    lengths = word_counts(chunk)
     document = arrays.owners_of(lengths)
 
     def counts_of_order(n: int) -> np.ndarray:
         ends, ngrams = _ngrams(chunk, n)
         rank = np.unique(ngrams, return_inverse=True)[1]
-        answers = found.filter(pc.field("n") == n).sort_by("bucket")
         counts = np.zeros(len(document), np.int64)
-        counts[ends] = arrays.unpack(answers["counts"], np.int64)[rank]
+        counts[ends] = returned_counts(found.filter(pc.field("n") == n))[rank]
         if leave_out:
             counts[ends] -= arrays.repeats_of(document[ends] * np.int64(len(rank)) + rank)[0]
         return counts
@@ -204,7 +116,7 @@ def _score_chunk(
     log_scores = np.log10(share) + backoffs * np.log10(penalty)
     return pa.table(
         {
-            "id": pc.list_flatten(chunk["ids"]),
+            "id": pc.struct_field(pc.list_flatten(chunk["documents"]), "id"),
             "n_words": lengths,
             "n_backoffs": np.bincount(document, backoffs, len(lengths)).astype(np.int64),
             "log10_score": np.bincount(document, log_scores, len(lengths)).astype(np.float64),

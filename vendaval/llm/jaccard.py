@@ -21,7 +21,7 @@ from vendaval.distributed.components import connected_components
 from vendaval.distributed.ordering import top_per_group
 from vendaval.distributed.skew import lookup_join
 from vendaval.frames import named
-from vendaval.llm import shingles, tables
+from vendaval.llm import counting, shingles, tables
 from vendaval.llm.shingles import SET_KEY
 from vendaval.llm.tables import DOCUMENT_KEY
 from vendaval.sources.scratch import distill
@@ -74,8 +74,9 @@ def _group(
         raise ValueError("words must be positive, and percent between 1 and 100")
     columns = {"id": F.col(id_column), "text": F.col(text_column)}
     texts = docs.select(*named(tables.document_key(id_column, text_column) | columns))
-    members = tables.store(shingles.describe_sets(texts, words))
-    ranked = shingles.ranked_sets(texts, members, words, percent)
+    chunks = counting.word_chunks(texts)
+    members = tables.store(shingles.describe_sets(chunks, words))
+    ranked = shingles.ranked_sets(chunks, members, words, percent)
     sets = tables.store_numbered(ranked, "node")
     labels = _components(sets, percent).join(sets.select("node", *SET_KEY), "node")
 

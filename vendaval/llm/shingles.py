@@ -1,16 +1,15 @@
 """Documents as sets of word shingles, ordered from the rarest in the corpus to the commonest.
 
-A shingle is a 56-bit hash. Its *token* has the corpus frequency, on a logarithmic scale, in the
-bits above, so sorting tokens puts rare shingles first. A set is known by its `fingerprint` and
-`size`, which makes documents with equal sets one set from the start.
+A set is known by its `fingerprint` and `size`, which makes documents with equal sets one set from
+the start. A shingle's *token* is 56 bits of its hash, and above them the number of sets that hold
+it, on a logarithmic scale, so sorting tokens puts rare shingles first.
 
-Shingles cross the network in packets: one row for all that a slice of text has for one bucket.
-A shingle so common that it would overload its bucket is not gathered, and simply ranks last. Any
-order gives the same links, as long as all sets share it.
+Every shingle of every set is counted, by its bucket and 32 more bits. About one in 2,000 shares
+those with another and so seems commoner than it is. That changes no link: any order gives the same
+ones, as long as all sets share it.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,158 +19,119 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.llm import arrays, tables
+from vendaval.llm.counting import (
+    Buckets,
+    Chunk,
+    each_chunk,
+    returned_counts,
+    word_counts,
+    word_hashes,
+)
 
 HASH_BITS = 56
+LEVELS_PER_DOUBLING = 4
 COMMONEST_LEVEL = 127
-SHINGLES_PER_BUCKET = 2_000_000
-
-# One in this many of every set's shingles is a probe for finding the common ones.
-PROBE_STRIDE = 512
-MAX_COMMON_SHINGLES = 1_000_000
 
 SET_KEY = ["fingerprint", "size"]
-_OWNER = np.dtype([("fingerprint", "<i8"), ("size", "<i4"), ("items", "<i4")])
-_PACKET = "bucket long, common boolean, owners binary, items binary"
 
 
-def describe_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Replace the `text` of each row by the `fingerprint`, `size` and `probes` of its set."""
+def describe_sets(chunks: DataFrame, words: int) -> DataFrame:
+    """Each document of `counting.word_chunks` with its `chunk`, `place` there, and SET_KEY."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_slices(batches):
-            sets, shingles = _shingle_sets(batch["text"], words)
-            described = batch.drop_columns("text")
-            for name in SET_KEY:
-                described = described.append_column(name, pa.array(sets[name].astype(np.int64)))
-            yield described.append_column("probes", _probes(sets, shingles))
-
-    others = docs.drop("text").schema.toNullable().toDDL()
-    return docs.mapInArrow(describe, f"{others}, fingerprint long, size long, probes array<long>")
+        for chunk in each_chunk(batches):
+            documents = pa.RecordBatch.from_struct_array(chunk["documents"].flatten())
+            places = np.arange(len(documents))
+            sizes, shingles = _shingle_sets(chunk, places, words)
+            yield pa.record_batch(
+                dict(zip(documents.column_names, documents.columns))
+                | {"chunk": chunk["chunk"].take(np.zeros_like(places)), "place": places}
+                | {"fingerprint": _fingerprints(sizes, shingles), "size": sizes}
+            )
+
+    fields = chunks.schema["documents"].dataType.elementType.toDDL()
+    return chunks.mapInArrow(
+        describe, f"{fields}, chunk long, place long, fingerprint long, size long"
+    )
 
 
-def ranked_sets(docs: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
+def ranked_sets(chunks: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
     """The distinct sets that have `percent` of their shingles in common with other sets.
 
     `tokens` packs a set's shared tokens in order, and `prefix` lists those among its rarest
     100 - `percent` per cent. Shingles that occur once head every order and can match nothing, so
     they are only counted, and a set whose prefix holds nothing else is left out.
     """
-    shingle_count = tables.total(described, "size")
-    buckets = tables.bucket_count(docs, shingle_count, SHINGLES_PER_BUCKET)
-    common = _common_shingles(described, min_sets=shingle_count / buckets / 4)
+    chunks = chunks.drop("documents").join(_one_document_per_set(described), "chunk")
+    buckets = Buckets.sized_for(chunks, np.uint32)
+    exploded = buckets.explode(chunks, lambda chunk: _chosen_sets(chunk, words)[1])
+    counts = buckets.join(exploded, buckets.count_table(exploded, min_count=2))
     return (
-        docs.select("text")
-        .mapInArrow(partial(_send_shingles, words=words, buckets=buckets, common=common), _PACKET)
-        .groupBy("bucket")
-        .applyInArrow(lambda packets: _rank_shingles(packets, buckets), _PACKET)
-        .groupBy("bucket")
+        chunks.groupBy("chunk")
+        .cogroup(counts.groupBy("chunk"))
         .applyInArrow(
-            lambda packets: _gather_sets(packets, percent),
+            lambda chunk, found: _rank_chunk(chunk, found, words, percent),
             "fingerprint long, size long, shared long, tokens binary, prefix array<long>",
         )
     )
 
 
-def _probes(sets: np.ndarray, shingles: np.ndarray) -> pa.Array:
-    """Chosen by set and shingle together, so that each set has its own and copies have the same."""
-    owners = np.repeat(sets["fingerprint"], sets["size"])
-    dice = arrays.chain_hash(owners.view(np.uint64), shingles.view(np.uint64))
-    chosen = np.flatnonzero(dice % np.uint64(PROBE_STRIDE) == 0)
-    offsets = chosen.searchsorted(arrays.offsets_of(sets["size"]))
-    return pa.ListArray.from_arrays(offsets, shingles[chosen])
+def _one_document_per_set(described: DataFrame) -> DataFrame:
+    """Per `chunk`, the `places` of its documents that stand for a set which is not empty."""
+    first = F.min(F.struct("chunk", "place")).alias("first")
+    chosen = described.where(F.col("size") > 0).groupBy(*SET_KEY).agg(first).select("first.*")
+    return tables.store(chosen.groupBy("chunk").agg(F.collect_list("place").alias("places")))
 
 
-def _common_shingles(described: DataFrame, min_sets: float) -> np.ndarray:
-    """The shingles that the probes show to be in about `min_sets` sets or more, sorted."""
-    probes = described.select("fingerprint", F.explode("probes").alias("shingle")).distinct()
-    common = probes.groupBy("shingle").count().where(F.col("count") > 4 + min_sets / PROBE_STRIDE)
-    commonest = common.orderBy(F.desc("count")).limit(MAX_COMMON_SHINGLES)
-    return np.sort(commonest.toArrow()["shingle"].to_numpy())
+def _chosen_sets(chunk: Chunk, words: int) -> tuple[np.ndarray, np.ndarray]:
+    return _shingle_sets(chunk, pc.list_flatten(chunk["places"]).to_numpy(), words)
 
 
-def _shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """A record for each text's set, and the distinct shingles of one set after the other."""
-    split = arrays.split_words(pc.ascii_lower(texts))
+def _shingle_sets(chunk: Chunk, places: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The set sizes of some documents of a chunk, and the shingles of one set after the other."""
+    lengths = word_counts(chunk)
+    firsts, lengths = arrays.offsets_of(lengths)[places], lengths[places]
+    hashes = word_hashes(chunk)[arrays.ragged_range(firsts, lengths)]
     # Zeros after each text complete the single shingle of a short one.
-    starts = arrays.offsets_of(split.lengths + words - 1)
+    starts = arrays.offsets_of(lengths + words - 1)
     padded = np.zeros(starts[-1] + words - 1, np.uint64)
-    hashes = arrays.hash_strings(split.vocabulary)
-    padded[arrays.ragged_range(starts[:-1], split.lengths)] = hashes[split.ids]
+    padded[arrays.ragged_range(starts[:-1], lengths)] = hashes
     shingles = padded[: starts[-1]]
     for shift in range(1, words):
         shingles = arrays.chain_hash(shingles, padded[shift : shift + starts[-1]])
 
-    counts = np.maximum(split.lengths - words + 1, split.lengths > 0)
-    shingles = shingles[arrays.ragged_range(starts[:-1], counts)] >> np.uint64(64 - HASH_BITS)
-    for first, last in pairwise(arrays.offsets_of(counts).tolist()):
-        shingles[first:last].sort()
+    counts = np.maximum(lengths - words + 1, lengths > 0)
+    shingles = shingles[arrays.ragged_range(starts[:-1], counts)]
+    _sort_runs(shingles, counts)
     owner = arrays.owners_of(counts)
     distinct = arrays.run_starts(owner, shingles)
-    owner, shingles = owner[distinct], shingles[distinct]
-
-    fingerprints = np.zeros(len(texts), np.uint64)
-    np.add.at(fingerprints, owner, arrays.chain_hash(shingles, shingles))
-    sets = np.zeros(len(texts), _OWNER)
-    sets["fingerprint"] = fingerprints.view(np.int64)
-    sets["size"] = np.bincount(owner, minlength=len(texts))
-    return sets, shingles.view(np.int64)
-
-
-def _send_shingles(
-    batches: Iterable[pa.RecordBatch], words: int, buckets: int, common: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Send each shingle to its bucket, or a `common` one to its set's. A task sends a set once."""
-    sent = np.empty(0, np.int64)
-    for batch in arrays.text_slices(batches):
-        sets, shingles = _shingle_sets(batch["text"], words)
-        fingerprints, owner = sets["fingerprint"], arrays.owners_of(sets["size"])
-        is_new = arrays.repeats_of(fingerprints)[1] & ~arrays.among_sorted(fingerprints, sent)
-        sent = np.sort(np.append(sent, fingerprints[is_new]), kind="stable")
-        owner, shingles = owner[is_new[owner]], shingles[is_new[owner]]
-        is_common = arrays.among_sorted(shingles, common)
-        bucket = np.where(is_common, fingerprints[owner], shingles) % buckets
-        for flag in (False, True):
-            chosen = is_common == flag
-            yield _packets(bucket[chosen], sets, owner[chosen], shingles[chosen], flag)
-
-
-def _rank_shingles(packets: pa.Table, buckets: int) -> pa.Table:
-    """Count the sets of each shingle, and send the tokens of shared ones back to their sets."""
-    sets, owner, shingles = _open(packets)
-    common = np.unique(arrays.unpack(packets.filter(packets["common"])["items"], np.int64))
-    order = np.argsort(shingles)
-    owner, shingles = owner[order], shingles[order]
-    starts = arrays.run_starts(shingles)
-    distinct, counts = shingles[starts], np.diff(starts, append=len(shingles))
-    is_common = np.zeros(len(distinct), bool)
-    is_common[np.searchsorted(distinct, common)] = True
-
-    # Copies of a set may have come from several tasks, and must count once.
-    again = np.repeat((counts > 1) | is_common, counts)
-    pairs = owner[again].astype(np.int64) * len(distinct) + arrays.owners_of(counts)[again]
-    pairs.sort()
-    owner, shingle = np.divmod(pairs[arrays.run_starts(pairs)], len(distinct))
-    frequency = np.bincount(shingle, minlength=len(distinct))[shingle]
-    level = np.where(is_common[shingle], COMMONEST_LEVEL, np.ceil(4 * np.log2(frequency)))
-    tokens = level.astype(np.int64) << HASH_BITS | distinct[shingle]
-    owner, tokens = owner[level > 0], tokens[level > 0]
-    return pa.table(_packets(sets["fingerprint"][owner] % buckets, sets, owner, tokens, False))
-
-
-def _gather_sets(packets: pa.Table, percent: int) -> pa.Table:
-    sets, owner, tokens = _open(packets)
-    order = np.lexsort((tokens, owner))
-    order = order[arrays.run_starts(owner[order], tokens[order])]
-    owner, tokens = owner[order], tokens[order]
-    size, shared = sets["size"].astype(np.int64), np.bincount(owner, minlength=len(sets))
-    in_prefix = shared - (percent * size + 99) // 100 + 1
+    return np.bincount(owner[distinct], minlength=len(places)), shingles[distinct]
+
+
+def _fingerprints(sizes: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    sums = np.zeros(len(sizes), np.uint64)
+    np.add.at(sums, arrays.owners_of(sizes), arrays.chain_hash(shingles, shingles))
+    return sums.view(np.int64)
+
+
+def _rank_chunk(chunk: pa.Table, found: pa.Table, words: int, percent: int) -> pa.Table:
+    sizes, shingles = _chosen_sets(chunk, words)
+    owner = arrays.owners_of(sizes)
+    frequency = returned_counts(found)[np.unique(shingles, return_inverse=True)[1]]
+    shared = np.bincount(owner[frequency > 1], minlength=len(sizes))
+    in_prefix = shared - (percent * sizes + 99) // 100 + 1
     kept = in_prefix > 0
-    tokens, offsets = tokens[kept[owner]], arrays.offsets_of(shared[kept])
+
+    wanted = (frequency > 1) & kept[owner]
+    level = np.minimum(np.ceil(LEVELS_PER_DOUBLING * np.log2(frequency[wanted])), COMMONEST_LEVEL)
+    hashes = (shingles[wanted] >> np.uint64(64 - HASH_BITS)).view(np.int64)
+    tokens, offsets = level.astype(np.int64) << HASH_BITS | hashes, arrays.offsets_of(shared[kept])
+    _sort_runs(tokens, shared[kept])
     prefixes = tokens[arrays.ragged_range(offsets[:-1], in_prefix[kept])]
     return pa.table(
         {
-            "fingerprint": sets["fingerprint"][kept],
-            "size": size[kept],
+            "fingerprint": _fingerprints(sizes, shingles)[kept],
+            "size": sizes[kept],
             "shared": shared[kept],
             "tokens": arrays.pack(tokens, offsets),
             "prefix": pa.ListArray.from_arrays(arrays.offsets_of(in_prefix[kept]), prefixes),
@@ -179,32 +139,6 @@ def _gather_sets(packets: pa.Table, percent: int) -> pa.Table:
     )
 
 
-def _packets(
-    bucket: np.ndarray, sets: np.ndarray, owner: np.ndarray, items: np.ndarray, common: bool
-) -> pa.RecordBatch:
-    """One row per bucket, for items that are listed set by set."""
-    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
-    bucket, owner = bucket[order], owner[order]
-    runs, firsts = arrays.run_starts(bucket, owner), arrays.run_starts(bucket)
-    owners = sets[owner[runs]]
-    owners["items"] = np.diff(runs, append=len(items))
-    offsets = np.append(firsts, len(items))
-    return pa.record_batch(
-        {
-            "bucket": bucket[firsts],
-            "common": np.full(len(firsts), common),
-            "owners": arrays.pack(owners, np.searchsorted(runs, offsets)),
-            "items": arrays.pack(items[order], offsets),
-        }
-    )
-
-
-def _open(packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct sets of some packets, the set of each item, and the items."""
-    owners = arrays.unpack(packets["owners"], _OWNER)
-    order = np.lexsort([owners[name] for name in SET_KEY])
-    starts = arrays.run_starts(*(owners[name][order] for name in SET_KEY))
-    number = np.empty(len(owners), np.int32)
-    number[order] = arrays.owners_of(np.diff(starts, append=len(owners)))
-    items = arrays.unpack(packets["items"], np.int64)
-    return owners[order[starts]], np.repeat(number, owners["items"]), items
+def _sort_runs(values: np.ndarray, lengths: np.ndarray) -> None:
+    for first, last in pairwise(arrays.offsets_of(lengths).tolist()):
+        values[first:last].sort()
