@@ -82,6 +82,22 @@ def test_links_that_bypass_the_central_sets(spark, monkeypatch, as_if_large, per
     assert_exact(spark, list(enumerate(texts)), 1, percent)
 
 
+def test_pairs_within_a_large_group_or_out_of_reach_are_never_listed(spark):
+    # By component: how many sets, their size, and their tokens from the posted one on.
+    copies, excerpts, strays, neighbour = (500, 200, 195), (300, 96, 96), (1, 200, 170), (1, 96, 90)
+    kinds = [copies, excerpts, neighbour, *[strays] * 400]
+    sets = [(number, *kind[1:]) for number, kind in enumerate(kinds) for _ in range(kind[0])]
+    postings = spark.createDataFrame(
+        [(7, (node, size, rest)) for node, (_, size, rest) in enumerate(sets)],
+        "token long, this struct<node: long, size: long, rest: long>",
+    )
+    labels = [(node, component) for node, (component, _, _) in enumerate(sets)]
+    labels = spark.createDataFrame(labels, "node long, component long")
+    pairs = jaccard._across_components(postings, labels, 80)
+    listed = counted(pairs.select("this.component", "that.component").collect())
+    assert listed == {(1, 2): 300, (2, 1): 300}
+
+
 def test_a_shared_line_is_common_but_a_much_copied_text_is_not(spark, monkeypatch):
     monkeypatch.setattr(counting, "CHUNK_BYTES", 2_000)
     texts = [f"{n} {n // 2} all rights are reserved here" for n in range(256)]

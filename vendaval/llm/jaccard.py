@@ -6,7 +6,8 @@ et al., "Efficient similarity joins for near duplicate detection", 2008).
 
 A large group of near copies would make that join quadratic. So each set first meets only the most
 central set of each of its prefix shingles, which connects such groups. The join proper then takes
-every pair that is still in two components: the pairs it skips could not change the result.
+every pair that is still in two components: the pairs it skips could not change the result. It
+applies the filters to whole bands of similar sets first, so that it lists few pairs that fail them.
 """
 
 from collections.abc import Iterable, Iterator
@@ -28,6 +29,8 @@ from vendaval.sources.scratch import distill
 
 # A longer list of sets with one prefix shingle is joined in blocks of about this size.
 POSTINGS_PER_BLOCK = 2_000
+# The sets of one band differ by less than this factor, in size and in the sizes they can match.
+BAND_WIDTH = 1.02
 SUFFIX_SEGMENTS = 16
 
 
@@ -106,12 +109,13 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
     lists = postings.groupBy("token").agg(
         F.max_by("this", centrality).alias("that"), F.count("*").alias("postings")
     )
-    lists = tables.store(lists.where(F.col("postings") > 1))
+    lists = tables.store(lists.where(F.col("postings") > 1).drop("postings"))
     postings = tables.store(lookup_join(postings, lists, ["token"]))
 
     central_pairs = tables.store(_candidates(postings, percent))
     labels = connected_components(_verified(central_pairs, sets))
-    other_pairs = _candidates(_across_components(postings, labels, percent), percent)
+    apart = F.col("this.component") != F.col("that.component")
+    other_pairs = _candidates(_across_components(postings, labels, percent).where(apart), percent)
     other_pairs = tables.store(other_pairs.join(central_pairs, ["node", "neighbor"], "left_anti"))
     links = tables.store(_verified(other_pairs, sets))
     if links.isEmpty():
@@ -120,35 +124,68 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _across_components(postings: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Pairs of postings of one token that lie in different components.
+    """Pairs of postings of one token, among them all that pass the filters and join components.
 
-    One of each such pair is outside the component of the token's central set, so the members of
-    that component never meet each other.
+    One of each such pair is outside the token's main component. That outsider visits only the bands
+    that it could match, and there passes over the blocks that its own component fills.
     """
+    nodes = postings.select("token", "this", "this.node")
+    size, component = F.col("this.size"), F.coalesce("component", "node")
+    # The positional filter, solved for the largest partner that a posting can have.
+    reach = F.call_function("div", F.col("this.rest") * (100 + percent), F.lit(percent)) - size
+    steps = {"size": F.floor(F.log(BAND_WIDTH, size)), "reach": F.floor(F.log(BAND_WIDTH, reach))}
+    this = F.col("this").withField("component", component).withField("reach", reach)
+    banded = lookup_join(nodes, labels, ["node"], "left")
+    banded = tables.store(
+        banded.select("token", F.struct(*named(steps)).alias("band"), this.alias("this"))
+    )
+    lists = tables.store(_mixed_lists(banded))
 
-    def with_component(df: DataFrame, side: str) -> DataFrame:
-        joined = lookup_join(df.withColumn("node", F.col(side)["node"]), labels, ["node"], "left")
-        labelled = F.col(side).withField("component", F.coalesce("component", "node"))
-        return tables.store(joined.withColumn(side, labelled).drop("node", "component"))
+    in_major, dice = F.col("this.component") == F.col("major"), F.xxhash64("this.node")
+    major_blocks, other_blocks = F.col("major_blocks"), F.col("other_blocks")
+    block = F.when(in_major, F.pmod(dice, major_blocks))
+    block = block.otherwise(major_blocks + F.pmod(dice, other_blocks))
+    everyone = lookup_join(banded, lists.select("token", F.inline("bands")), ["token", "band"])
+    everyone = everyone.select("token", "band", block.alias("block"), F.col("this").alias("that"))
 
-    apart = F.col("this.component") != F.col("that.component")
-    postings = with_component(with_component(postings, "this"), "that")
-    blocks = F.ceil(F.col("postings") / POSTINGS_PER_BLOCK)
-    # The smaller set of a pair must hold the token early enough to match a set of its own size.
-    early = F.col("this.rest") * (100 + percent) >= 2 * percent * F.col("this.size")
-    everyone = postings.select(
-        "token",
-        F.pmod(F.xxhash64("this.node"), blocks).alias("block"),
-        early.alias("early"),
-        F.col("this").alias("that"),
-    )
-    partners = F.when(early, F.lit([True, False])).otherwise(F.lit([True]))
+    first, last = F.when(in_major, major_blocks).otherwise(0), major_blocks + other_blocks - 1
+    could_match = (F.col("least_size") <= F.col("this.reach")) & (size <= F.col("most_reach"))
     outsiders = (
-        postings.where(apart)
-        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("token", "block", F.explode(partners).alias("early"), "this")
+        lookup_join(banded, lists, ["token"])
+        .where(F.col("this.component") != F.col("main"))
+        .select("token", "this", F.inline("bands"))
+        .where(could_match & (first <= last))
+        .select("token", "band", F.explode(F.sequence(first, last)).alias("block"), "this")
+    )
+    # The optimizer does not see by how much the outsiders multiply, and might broadcast them.
+    return everyone.join(outsiders.hint("merge"), ["token", "band", "block"])
+
+
+def _mixed_lists(banded: DataFrame) -> DataFrame:
+    """Per token that several components post, its `main` one and a summary of its `bands`.
+
+    The `major` component of a band, the one with most postings there, gets blocks of its own.
+    """
+    parts = banded.groupBy("token", "band", "this.component").agg(
+        F.count("*").alias("postings"),
+        F.min("this.size").alias("size"),
+        F.max("this.reach").alias("reach"),
+    )
+    bands = parts.groupBy("token", "band").agg(
+        F.max(F.struct("postings", "component")).alias("largest"),
+        F.ceil(F.max("postings") / POSTINGS_PER_BLOCK).alias("major_blocks"),
+        F.ceil((F.sum("postings") - F.max("postings")) / POSTINGS_PER_BLOCK).alias("other_blocks"),
+        F.min("size").alias("least_size"),
+        F.max("reach").alias("most_reach"),
+    )
+    bands = bands.withColumn("major", F.col("largest.component"))
+    summary = F.struct(*bands.drop("token", "largest").columns)
+    lists = bands.groupBy("token").agg(
+        F.max("largest")["component"].alias("main"),
+        F.collect_list(summary).alias("bands"),
+        ((F.min("major") < F.max("major")) | (F.max("other_blocks") > 0)).alias("mixed"),
     )
-    return everyone.join(outsiders, ["token", "block", "early"]).where(apart)
+    return lists.where("mixed").drop("mixed")
 
 
 def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
