@@ -64,7 +64,7 @@ def score_documents(
             if leave_out
             else buckets.count_table(exploded(known, n), min_count=1)
         )
-        return buckets.join(ngrams, table).withColumn("n", F.lit(n))
+        return tables.store(buckets.join(ngrams, table)).withColumn("n", F.lit(n))
 
     def sum_scores(chunk: pa.Table, found: pa.Table) -> pa.Table:
         return _score_chunk(chunk, found, order, penalty, corpus_words, leave_out)

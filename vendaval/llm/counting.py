@@ -120,7 +120,7 @@ class Buckets:
         table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
         joined = exploded.groupBy("bucket", "salt").cogroup(table.groupBy("bucket", "salt"))
         key, schema = self.key, "chunk long, bucket long, counts binary"
-        return tables.store(joined.applyInArrow(lambda rows, part: _find(rows, part, key), schema))
+        return joined.applyInArrow(lambda rows, part: _find(rows, part, key), schema)
 
 
 def _deal(

@@ -65,6 +65,7 @@ def ranked_sets(chunks: DataFrame, described: DataFrame, words: int, percent: in
     chunks = chunks.drop("documents").join(_one_document_per_set(described), "chunk")
     buckets = Buckets.sized_for(chunks, np.uint32)
     exploded = buckets.explode(chunks, lambda chunk: _chosen_sets(chunk, words)[1])
+    # The counts are not stored, so that one exchange of the chunks serves both of their uses.
     counts = buckets.join(exploded, buckets.count_table(exploded, min_count=2))
     return (
         chunks.groupBy("chunk")
