@@ -8,7 +8,7 @@ import pytest
 from pyspark.serializers import CloudPickleSerializer
 
 from tests.llm.support import DOCUMENTS, ODD_DOCUMENTS, frame, prose, words_of
-from vendaval.llm import backoff, counting, jaccard
+from vendaval.llm import arrays, backoff, counting, jaccard
 
 LOAD_WITHOUT_THE_PACKAGE = """
 import pickle, sys
@@ -37,6 +37,29 @@ def test_every_word_gets_its_count_in_the_whole_corpus(spark, monkeypatch, salts
     assert Counter(words) == expected and counts == [expected[word] for word in words]
 
 
+@pytest.mark.parametrize("key", [np.uint32, np.uint64])
+@pytest.mark.parametrize("size", [0, 1, 1024, 5000])
+def test_hashes_that_differ_only_in_their_low_bits_are_sorted_stably(key, size):
+    high, low = np.random.default_rng(size).integers(0, 40, (2, size)).astype(key)
+    hashes = high << key(8 * high.itemsize - 6) | low
+    ordered, positions = arrays.sort_hashes(hashes)
+    assert positions.tolist() == np.argsort(hashes, kind="stable").tolist()
+    assert ordered.tolist() == sorted(hashes.tolist())
+
+
+def test_ngrams_meet_their_own_counts_in_one_shuffle_and_return_as_bytes(spark, capsys):
+    repeats = {"once": 1, "twice": 2, "below": 254, "at": 255, "above": 256, "often": 70_000}
+    text = " ".join(word for word, count in repeats.items() for _ in range(count))
+    chunks = counting.word_chunks(frame(spark, DOCUMENTS, [(1, text)]))
+    buckets = counting.Buckets(3, 1, np.uint64)
+    joined = buckets.self_join(buckets.explode(chunks, counting.word_hashes), min_count=2)
+    joined.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    rows = joined.toArrow()
+    assert sorted(counting.returned_counts(rows)) == [0, 2, 254, 255, 256, 70_000]
+    assert arrays.byte_lengths(rows["counts"]).sum() == len(repeats)
+
+
 def test_task_code_loads_on_executors_that_lack_the_package(spark, monkeypatch):
     sent, dumps = [], CloudPickleSerializer.dumps
 

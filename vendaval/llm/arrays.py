@@ -107,6 +107,34 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned hashes in order, and the position that each had. Equal ones keep their order.
+
+    Sorting values is several times faster than an indirect sort, so positions ride in the low bits.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keys = np.left_shift(hashes, np.uint64(64 - 8 * hashes.itemsize), dtype=np.uint64)
+    keys &= ~low_bits
+    keys |= np.arange(len(hashes), dtype=np.uint32)
+    keys.sort()
+    positions = (keys & low_bits).view(np.int64)
+    ordered = hashes.take(positions)
+    # Hashes that differ only in the bits that were given up may still be out of order.
+    ties = np.unique(keys[1:][ordered[1:] < ordered[:-1]] & ~low_bits)
+    first = keys.searchsorted(ties)
+    tied = ragged_range(first, keys.searchsorted(ties | low_bits, "right") - first)
+    exact = tied[np.argsort(ordered[tied], kind="stable")]
+    ordered[tied], positions[tied] = ordered[exact], positions[exact]
+    return ordered, positions
+
+
+def ranks_of(ordered: np.ndarray) -> np.ndarray:
+    """For each of the sorted values, how many different ones come before it."""
+    ranks = np.zeros(len(ordered), np.int64)
+    np.not_equal(ordered[1:], ordered[:-1], out=ranks[1:])
+    return np.cumsum(ranks, out=ranks)
+
+
 def repeats_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each value, how often it occurs, and whether it is the one that stands for the rest."""
     order = np.argsort(values)

@@ -59,12 +59,12 @@ def score_documents(
     def counts_of_order(n: int) -> DataFrame:
         ngrams = exploded(chunks, n)
         # An n-gram that occurs once is unknown to every document but its own.
-        table = (
-            buckets.count_table(ngrams, min_count=2)
+        found = (
+            buckets.self_join(ngrams, min_count=2)
             if leave_out
-            else buckets.count_table(exploded(known, n), min_count=1)
+            else buckets.join(ngrams, buckets.count_table(exploded(known, n), min_count=1))
         )
-        return tables.store(buckets.join(ngrams, table)).withColumn("n", F.lit(n))
+        return tables.store(found).withColumn("n", F.lit(n))
 
     def sum_scores(chunk: pa.Table, found: pa.Table) -> pa.Table:
         return _score_chunk(chunk, found, order, penalty, corpus_words, leave_out)
@@ -85,31 +85,46 @@ def _ngrams(chunk: Chunk, n: int) -> tuple[np.ndarray, np.ndarray]:
     hashes = words
     for _ in range(n - 1):
         hashes = arrays.chain_hash(np.roll(hashes, 1), words)
-    ends = arrays.ragged_range(np.zeros_like(lengths), lengths) >= n - 1
+    ends = np.ones(len(words), bool)
+    ends[arrays.ragged_range(arrays.offsets_of(lengths)[:-1], np.minimum(lengths, n - 1))] = False
     return ends, hashes[ends]
 
 
+def _known_ngrams(
+    chunk: Chunk, n: int, totals: np.ndarray, document: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The words that end a known n-gram, and its count: outside their `document`, if given.
+
+    `totals` are the counts of the chunk's distinct n-grams, by hash.
+    """
+    ends, ngrams = _ngrams(chunk, n)
+    ngrams, positions = arrays.sort_hashes(ngrams)
+    rank = arrays.ranks_of(ngrams)
+    known = np.flatnonzero((totals > 0).take(rank))
+    words, rank = np.flatnonzero(ends).take(positions.take(known)), rank.take(known)
+    counts = totals.take(rank)
+    if document is not None:
+        # Equal n-grams kept their order, so those of one document lie together.
+        run = arrays.ranks_of(rank << 32 | document.take(words))
+        counts -= np.bincount(run).take(run)
+    return words, counts
+
+
 def _score_chunk(
     chunk: pa.Table, found: pa.Table, order: int, penalty: float, corpus_words: int, leave_out: bool
 ) -> pa.Table:
     lengths = word_counts(chunk)
     document = arrays.owners_of(lengths)
 
-    def counts_of_order(n: int) -> np.ndarray:
-        ends, ngrams = _ngrams(chunk, n)
-        rank = np.unique(ngrams, return_inverse=True)[1]
-        counts = np.zeros(len(document), np.int64)
-        counts[ends] = returned_counts(found.filter(pc.field("n") == n))[rank]
-        if leave_out:
-            counts[ends] -= arrays.repeats_of(document[ends] * np.int64(len(rank)) + rank)[0]
-        return counts
-
-    context_counts = np.maximum(corpus_words - leave_out * lengths, 1)[document]
-    share, matched = 1 / context_counts, np.zeros(len(document), np.int64)
+    context_counts = np.repeat(np.maximum(corpus_words - leave_out * lengths, 1), lengths)
+    share, matched = 1 / context_counts, np.zeros(len(document), np.int32)
     for n in range(1, order + 1):
-        counts = counts_of_order(n)
-        seen = (counts > 0) & (context_counts > 0)
-        share[seen], matched[seen] = counts[seen] / context_counts[seen], n
+        totals = returned_counts(found.filter(pc.equal(found["n"], n)))
+        words, known_counts = _known_ngrams(chunk, n, totals, document if leave_out else None)
+        counts = np.zeros(len(document), np.int64)
+        counts[words] = known_counts
+        seen = np.flatnonzero((counts > 0) & (context_counts > 0))
+        share[seen], matched[seen] = counts.take(seen) / context_counts.take(seen), n
         context_counts = np.roll(counts, 1)
 
     backoffs = np.minimum(arrays.ragged_range(np.ones_like(lengths), lengths), order) - matched

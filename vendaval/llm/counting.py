@@ -24,6 +24,9 @@ CHUNK_BYTES = 6 << 20
 NGRAMS_PER_BUCKET = 2_000_000
 # A common n-gram comes from every chunk, so with more chunks than this, buckets are salted.
 CHUNKS_PER_SALT = 1_000_000
+# Counts return as one byte each. This one stands for the next of the 64-bit `large_counts`.
+LARGE_COUNT = 255
+JOINED_SCHEMA = "chunk long, bucket long, counts binary, large_counts binary"
 
 Chunk = pa.Table | pa.RecordBatch
 Ngrams = Callable[[Chunk], np.ndarray]
@@ -69,12 +72,16 @@ def word_counts(chunk: Chunk) -> np.ndarray:
 
 def word_hashes(chunk: Chunk) -> np.ndarray:
     """The words of a chunk's documents, one after the other, as 64-bit hashes."""
-    return arrays.unpack(chunk["vocabulary"], np.uint64)[arrays.unpack(chunk["words"], np.int32)]
+    vocabulary = arrays.unpack(chunk["vocabulary"], np.uint64)
+    return vocabulary.take(arrays.unpack(chunk["words"], np.int32))
 
 
 def returned_counts(rows: pa.Table) -> np.ndarray:
     """From one chunk's rows of `Buckets.join`, the counts of its distinct n-grams, by hash."""
-    return arrays.unpack(rows.sort_by("bucket")["counts"], np.int64)
+    rows = rows.sort_by("bucket")
+    counts = arrays.unpack(rows["counts"], np.uint8).astype(np.int64)
+    counts[counts == LARGE_COUNT] = arrays.unpack(rows["large_counts"], np.int64)
+    return counts
 
 
 @dataclass(frozen=True)
@@ -119,8 +126,19 @@ class Buckets:
         """Per `chunk` and `bucket`, the `counts` of its n-grams in `table`, 0 where absent."""
         table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
         joined = exploded.groupBy("bucket", "salt").cogroup(table.groupBy("bucket", "salt"))
-        key, schema = self.key, "chunk long, bucket long, counts binary"
-        return joined.applyInArrow(lambda rows, part: _find(rows, part, key), schema)
+        key = self.key
+        return joined.applyInArrow(lambda rows, part: _find(rows, part, key), JOINED_SCHEMA)
+
+    def self_join(self, exploded: DataFrame, min_count: int) -> DataFrame:
+        """The `join` of n-grams to their own `count_table`.
+
+        An unsalted bucket holds all that its part of the table is made from, so one task builds
+        that part and joins it, and the n-grams are fetched and sorted once.
+        """
+        if self.salts > 1:
+            return self.join(exploded, self.count_table(exploded, min_count))
+        key, parts = self.key, exploded.groupBy("bucket", "salt")
+        return parts.applyInArrow(lambda rows: _find_own(rows, min_count, key), JOINED_SCHEMA)
 
 
 def _deal(
@@ -144,24 +162,46 @@ def _deal(
 def _add_up(rows: pa.Table, min_count: int, key: KeyType) -> pa.Table:
     """Merge rows of one bucket that hold the `counts` of chunks, or partial `totals`."""
     name, dtype = ("counts", np.int32) if "counts" in rows.column_names else ("totals", np.int64)
-    ngrams = arrays.unpack(rows["ngrams"], key)
-    order = np.argsort(ngrams)
-    starts = arrays.run_starts(ngrams[order])
+    ngrams, order = arrays.sort_hashes(arrays.unpack(rows["ngrams"], key))
+    starts = arrays.run_starts(ngrams)
     totals = np.add.reduceat(arrays.unpack(rows[name], dtype)[order], starts, dtype=np.int64)
     kept = totals >= min_count
     return pa.table(
         {
             "bucket": rows["bucket"][:1],
-            "ngrams": [ngrams[order[starts[kept]]].tobytes()],
+            "ngrams": [ngrams[starts[kept]].tobytes()],
             "totals": [totals[kept].tobytes()],
         }
     )
 
 
 def _find(rows: pa.Table, table: pa.Table, key: KeyType) -> pa.Table:
-    wanted, known = (arrays.unpack(side["ngrams"], key) for side in (rows, table))
+    # Searching in order stays in the cache, however many chunks the rows come from.
+    wanted, order = arrays.sort_hashes(arrays.unpack(rows["ngrams"], key))
+    known = arrays.unpack(table["ngrams"], key)
     place = np.searchsorted(known, wanted)
     totals = np.append(arrays.unpack(table["totals"], np.int64), 0)
     counts = np.where(np.append(known, key(0))[place] == wanted, totals[place], 0)
-    offsets = arrays.offsets_of(arrays.byte_lengths(rows["ngrams"]) // wanted.itemsize)
-    return rows.select(["chunk", "bucket"]).append_column("counts", arrays.pack(counts, offsets))
+    return _joined(rows, counts, order, key)
+
+
+def _find_own(rows: pa.Table, min_count: int, key: KeyType) -> pa.Table:
+    ngrams, order = arrays.sort_hashes(arrays.unpack(rows["ngrams"], key))
+    rank = arrays.ranks_of(ngrams)
+    totals = np.bincount(rank, arrays.unpack(rows["counts"], np.int32).take(order)).astype(np.int64)
+    totals *= totals >= min_count
+    return _joined(rows, totals.take(rank), order, key)
+
+
+def _joined(rows: pa.Table, sorted_counts: np.ndarray, order: np.ndarray, key: KeyType) -> pa.Table:
+    """Give each of the rows the counts of its n-grams, which were sorted by `order`."""
+    counts = np.empty_like(sorted_counts)
+    counts[order] = sorted_counts
+    offsets = arrays.offsets_of(arrays.byte_lengths(rows["ngrams"]) // np.dtype(key).itemsize)
+    small, large = counts.astype(np.uint8), np.flatnonzero(counts >= LARGE_COUNT)
+    small[large] = LARGE_COUNT
+    return (
+        rows.select(["chunk", "bucket"])
+        .append_column("counts", arrays.pack(small, offsets))
+        .append_column("large_counts", arrays.pack(counts[large], large.searchsorted(offsets)))
+    )
