@@ -1,9 +1,12 @@
 """Finding a batch's keys in a long history, which is scanned but not shuffled."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vendaval.distributed.skew import lookup_join
+from vendaval.distributed.skew import is_broadcast_size, lookup_join
 
 # The filter has 64 bits in each of at most this many rows, however large the batch is.
 FILTER_WORDS = 1 << 21
@@ -14,18 +17,63 @@ def probably_matching(history: DataFrame, batch: DataFrame, key: str) -> DataFra
 
     With ten million keys in the batch, about one other row in a hundred passes.
     """
-    hashed = F.xxhash64(key)
-    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    return _probe(history, _filter_of(batch, F.xxhash64(key)), F.xxhash64(key), "left_semi")
+
+
+def matching(
+    history: DataFrame, keys: DataFrame, key: str, how: Literal["left_semi", "inner"] = "left_semi"
+) -> DataFrame:
+    """The rows of `history` whose `key` is among the stored, distinct `keys`."""
+    return lookup_join(probably_matching(history, keys, key), keys, [key], how)
+
+
+def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split stored rows into those whose `keys` may be in `others`, and those whose are not."""
+    return _split(rows, _filter_of(others, F.xxhash64(*keys)), F.xxhash64(*keys))
+
+
+def sift_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split stored rows into those that may share their `keys` with another, and those that don't.
+
+    Only a hash of each row is shuffled. Rows whose hashes collide are among the former.
+    """
+    if is_broadcast_size(rows):
+        return rows, rows.limit(0)
+    hashed = F.xxhash64(*keys)
+    repeated = rows.groupBy(hashed.alias("_hash")).count().where(F.col("count") > 1)
+    return _split(rows, _filter_of(repeated, F.col("_hash")), hashed)
+
+
+def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose `keys` are not in `others`. Only those that may be are shuffled."""
+    if is_broadcast_size(rows) or is_broadcast_size(others):
+        return rows.join(others, list(keys), "left_anti")
+    doubtful, absent = sift(rows, others, keys)
+    return doubtful.join(others, list(keys), "left_anti").unionByName(absent)
+
+
+def _word_and_bits(hashed: Column) -> tuple[Column, Column]:
     first, second, third = (
         F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, shift).cast("int"))
         for shift in (40, 46, 52)
     )
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return F.pmod(hashed, F.lit(FILTER_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
+
+
+def _filter_of(rows: DataFrame, hashed: Column) -> DataFrame:
+    word, bits = _word_and_bits(hashed)
+    words = rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    # Spark infers this for a semi join only, which would keep an anti join from sharing the filter.
+    return F.broadcast(words.where(F.isnotnull("_word") & F.isnotnull("_bits")))
+
+
+def _probe(rows: DataFrame, words: DataFrame, hashed: Column, how: str) -> DataFrame:
+    word, bits = _word_and_bits(F.col("_hash"))
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return history.join(F.broadcast(words), passes, "left_semi")
+    # A generator keeps the hash from being computed again wherever the condition names it.
+    probes = rows.withColumn("_hash", F.explode(F.array(hashed)))
+    return probes.join(words, passes, how).drop("_hash")
 
 
-def matching(history: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows of `history` whose `key` is among the stored, distinct `keys`."""
-    return lookup_join(probably_matching(history, keys, key), keys, [key], "left_semi")
+def _split(rows: DataFrame, words: DataFrame, hashed: Column) -> tuple[DataFrame, DataFrame]:
+    return _probe(rows, words, hashed, "left_semi"), _probe(rows, words, hashed, "left_anti")

@@ -11,6 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vendaval.distributed.lookup import sift_repeats
 from vendaval.frames import evaluate_once, group_identical, union_all
 from vendaval.functions import money, parsing
 from vendaval.functions.text import normalize_case, normalize_text
@@ -52,31 +53,41 @@ VALIDITY_RULES: Mapping[str, Rule] = {
 }
 
 
-def build_fact(raw: DataFrame) -> DataFrame:
+def build_fact(raw: DataFrame, *, is_stored: bool = False) -> DataFrame:
     """The fact rows of a staging table or feed: one per distinct valid sales record.
 
     Records are compared before typing, so two that differ only in padding both count. Columns that
     no rule tests are typed last, where Spark skips those that a query does not use.
     """
-    validated = to_fact_rows(type_rows(distinct_records(raw), list(VALIDITY_RULES)))
+    records = distinct_records(raw, is_stored=is_stored)
+    validated = to_fact_rows(type_rows(records, list(VALIDITY_RULES)))
     return validated.withColumns(
         {name: typed(name) for name in SALES_COLUMNS if name not in VALIDITY_RULES}
     )
 
 
 def build_merged_fact(staging: DataFrame, feed: DataFrame) -> DataFrame:
-    """The fact rows of both sources together; `is_staged` marks those that staging alone gives."""
+    """The fact rows of two stored sources; `is_staged` marks those that staging alone gives."""
     records = union_all(
         source.select(*SALES_COLUMNS, F.lit(is_staged).alias("is_staged"))
         for source, is_staged in ((staging, True), (feed, False))
     )
     is_staged = F.bool_or("is_staged").alias("is_staged")
-    return to_fact_rows(type_rows(group_identical(records, is_staged, ignoring=["is_staged"])))
+    repeats, singles = sift_repeats(records, SALES_COLUMNS)
+    merged = group_identical(repeats, is_staged, ignoring=["is_staged"]).unionByName(singles)
+    return to_fact_rows(type_rows(merged))
 
 
-def distinct_records(raw: DataFrame) -> DataFrame:
-    """The different sales records among the raw rows, whatever else the rows carry."""
-    return group_identical(raw.select(*SALES_COLUMNS))
+def distinct_records(raw: DataFrame, *, is_stored: bool = False) -> DataFrame:
+    """The different sales records among the raw rows, whatever else the rows carry.
+
+    If `raw` `is_stored`, it is read three times, and only records that may repeat are shuffled.
+    """
+    records = raw.select(*SALES_COLUMNS)
+    if not is_stored:
+        return group_identical(records)
+    repeats, singles = sift_repeats(records, SALES_COLUMNS)
+    return group_identical(repeats).unionByName(singles)
 
 
 def dedup_exact(df: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vendaval.distributed.lookup import matching
+from vendaval.distributed.lookup import matching, probably_matching, sift
 from vendaval.operators.marts import MARTS
 from vendaval.schema import FACT_TABLE
 from vendaval.sources.layout import BATCH_COLUMN
@@ -82,14 +82,19 @@ def orders_since(warehouse: Warehouse, load_id: int) -> DataFrame:
 def line_history(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     """Every stored state of some orders' lines, with the load that it was `superseded_by`, if any.
 
-    Only the months that hold such a line are read.
+    Only months that may hold such a line are read. Lines get any other columns of their order.
     """
-    months = months_of(matching(_order_index(warehouse), orders, "order_id"))
-    lines = matching(
-        warehouse.read_history(FACT_TABLE).where(in_months(months)), orders, "order_id"
-    )
-    states = Window.partitionBy("record_hash").orderBy("load_id")
-    return lines.withColumn("superseded_by", F.lead("load_id").over(states))
+    return _with_successors(matching(_history_near(warehouse, orders), orders, "order_id", "inner"))
+
+
+def loose_line_history(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """The `line_history` of these orders and a few other lines. Only changed lines are shuffled."""
+    lines = probably_matching(_history_near(warehouse, orders), orders, "order_id")
+    never = F.lit(None).cast("int")
+    if (changes := warehouse.read_changes(FACT_TABLE)) is None:
+        return lines.withColumn("superseded_by", never)
+    doubtful, unchanged = sift(lines, changes, ["record_hash"])
+    return _with_successors(doubtful).union(unchanged.withColumn("superseded_by", never))
 
 
 def months_of(rows: DataFrame) -> list[date]:
@@ -101,6 +106,17 @@ def in_months(months: Collection[date]) -> Column:
     return F.col("order_month").isin([month.isoformat() for month in months])
 
 
+def _history_near(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    months = months_of(probably_matching(_order_index(warehouse), orders, "order_id"))
+    return warehouse.read_history(FACT_TABLE).where(in_months(months))
+
+
+def _with_successors(lines: DataFrame) -> DataFrame:
+    # Naming the order lets the window use the partitions of a join on it.
+    states = Window.partitionBy("order_id", "record_hash").orderBy("load_id")
+    return lines.withColumn("superseded_by", F.lead("load_id").over(states))
+
+
 def _order_months(rows: DataFrame) -> DataFrame:
     return rows.select("order_id", "order_month").distinct()
 

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vendaval.distributed.skew import is_broadcast_size
 from vendaval.frames import union_all
 from vendaval.functions.dates import month_of
 from vendaval.functions.text import fingerprint
@@ -26,6 +27,7 @@ from vendaval.plans.incremental.fact_table import (
 from vendaval.plans.incremental.mart_refresh import refresh_month
 from vendaval.plans.incremental.statuses import with_logged_updates
 from vendaval.schema import FACT_CLUSTERING, FACT_TABLE, SALES_COLUMNS
+from vendaval.sources.layout import COMPRESSED, sortable_splits
 from vendaval.sources.scratch import materialize
 from vendaval.sources.warehouse import Warehouse
 
@@ -33,32 +35,43 @@ FEED_QUARANTINE_TABLE = "quarantine_feed_records"
 
 
 def start_fact(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
-    """Replace the fact table with the rows of staging, in the layout that these jobs maintain."""
+    """Replace the fact table with the rows of staging, in the layout that these jobs maintain.
+
+    Staging must be stored, as it is read several times. Unless it is small, its rows are clustered
+    within the files of the task that cleans them, and not shuffled.
+    """
     mark_dependents_outdated(warehouse)
-    rows = _stored_rows(warehouse, cleaning.type_rows(_identified(staging)))
-    return warehouse.replace(
-        FACT_TABLE,
-        rows.withColumn("load_id", F.lit(0)),
-        partition_by=["order_month"],
-        cluster_by=FACT_CLUSTERING,
-        description=layers.FACT_DESCRIPTION,
-    )
+    with sortable_splits(warehouse.spark):
+        rows = _stored_rows(warehouse, cleaning.type_rows(_identified(staging, is_stored=True)))
+        return warehouse.replace(
+            FACT_TABLE,
+            rows.withColumn("load_id", F.lit(0)),
+            partition_by=["order_month"],
+            cluster_by=FACT_CLUSTERING,
+            description=layers.FACT_DESCRIPTION,
+            shuffle=is_broadcast_size(staging),
+        )
 
 
 def merge_batch(warehouse: Warehouse, messages: DataFrame) -> None:
     """Add the valid records that the fact table has not seen, and quarantine the invalid ones.
 
     Only the record hashes of the months in the batch are read, and no stored file is rewritten.
+    The messages must be stored, as they are read several times.
     """
     require_whole(warehouse)
-    inspected = materialize(cleaning.type_rows(_identified(messages), keep_raw=True))
+    typed = cleaning.type_rows(_identified(messages, is_stored=True), keep_raw=True)
+    rejected_text = F.when(~cleaning.is_valid(), F.col("raw"))
+    inspected = materialize(typed.withColumn("raw", rejected_text), COMPRESSED)
     rows = _as_next_load(warehouse, _stored_rows(warehouse, inspected))
     rejected, in_batch_months = quarantine.rejected_records(inspected), in_months(months_of(rows))
+    append = partial(warehouse.append_missing, shuffle=is_broadcast_size(inspected))
     steps = [
-        partial(warehouse.append_missing, FACT_TABLE, rows, "record_hash", in_batch_months),
-        partial(warehouse.append_missing, FEED_QUARANTINE_TABLE, rejected, "record_hash"),
+        partial(append, FACT_TABLE, rows, "record_hash", in_batch_months),
+        partial(append, FEED_QUARANTINE_TABLE, rejected, "record_hash"),
     ]
-    run_together(warehouse.spark, steps)
+    with sortable_splits(warehouse.spark):
+        run_together(warehouse.spark, steps)
 
 
 def backfill_month(warehouse: Warehouse, month: date, sources: Sequence[DataFrame]) -> None:
@@ -74,8 +87,9 @@ def backfill_month(warehouse: Warehouse, month: date, sources: Sequence[DataFram
     refresh_month(warehouse, month)
 
 
-def _identified(raw: DataFrame) -> DataFrame:
-    return cleaning.distinct_records(raw).withColumn("record_hash", fingerprint(SALES_COLUMNS))
+def _identified(raw: DataFrame, *, is_stored: bool = False) -> DataFrame:
+    records = cleaning.distinct_records(raw, is_stored=is_stored)
+    return records.withColumn("record_hash", fingerprint(SALES_COLUMNS))
 
 
 def _as_next_load(warehouse: Warehouse, rows: DataFrame) -> DataFrame:

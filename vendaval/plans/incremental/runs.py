@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vendaval.distributed.lookup import probably_matching
 from vendaval.functions.dates import utc_midnight
 from vendaval.plans.incremental.mart_refresh import refresh_marts
 from vendaval.plans.incremental.records import merge_batch
 from vendaval.plans.incremental.statuses import apply_status_updates
 from vendaval.schema import FACT_TABLE
-from vendaval.sources.layout import BATCH_COLUMN
+from vendaval.sources.layout import BATCH_COLUMN, COMPRESSED
 from vendaval.sources.scratch import materialize
 from vendaval.sources.warehouse import Warehouse
 
@@ -28,9 +29,8 @@ def run_refresh(
     """
     run = warehouse.properties(FACT_TABLE).get("last_run", 0) + 1
     in_time = F.col("received_at") < utc_midnight(cutoff) if cutoff else F.lit(True)
-    finished = F.col(BATCH_COLUMN) < run
     new = {
-        key: materialize(warehouse.missing(table, rows.where(in_time), key, finished))
+        key: _not_taken(warehouse, table, rows.where(in_time), key, run)
         for (key, table), rows in zip(INTAKE_TABLES.items(), (feed, updates))
     }
     merge_batch(warehouse, new["message_id"])
@@ -40,3 +40,13 @@ def run_refresh(
         warehouse.append_batch(table, run, new[key].select(key, "received_at").distinct())
     warehouse.set_properties(FACT_TABLE, last_run=run)
     return run
+
+
+def _not_taken(warehouse: Warehouse, table: str, rows: DataFrame, key: str, run: int) -> DataFrame:
+    """The rows that no earlier run took in. Nearly all others are ruled out by their id alone."""
+    finished = F.col(BATCH_COLUMN) < run
+    if warehouse.has(table):
+        new_ids = materialize(warehouse.missing(table, rows.select(key), key, finished))
+        likely_new = probably_matching(rows, new_ids, key)
+        rows = warehouse.missing(table, likely_new, key, finished, shuffle=False)
+    return materialize(rows, COMPRESSED)

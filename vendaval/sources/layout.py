@@ -1,14 +1,21 @@
 """How the rows of a stored table are arranged in files."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch_id"
 # A table with this column is read in its order, and without it.
 ORDER_COLUMN = "saved_order"
+# Parquet options for tables, and for intermediate results that are about as large.
+COMPRESSED = {"compression": "zstd"}
+
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+# Sales take up to thirty times their stored size in a sort.
+SORTABLE_SPLIT_BYTES = 24 << 20
 
 
 @dataclass(frozen=True)
@@ -31,7 +38,8 @@ class TableDetails:
     def writer(self, rows: DataFrame, shuffle: bool = True) -> DataFrameWriter:
         """A writer for rows in this layout. Rows that are already together need no `shuffle`."""
         content = rows if rows.columns == self.columns else rows.select(self.columns)
-        writer = cluster(content, [*self.partition_by, *self.cluster_by], shuffle).write
+        clustered = cluster(content, [*self.partition_by, *self.cluster_by], shuffle)
+        writer = clustered.write.options(**COMPRESSED)
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
 
@@ -44,3 +52,14 @@ def cluster(rows: DataFrame, keys: Sequence[str], shuffle: bool = True) -> DataF
     if not keys:
         return rows
     return (rows.hint("rebalance", *keys) if shuffle else rows).sortWithinPartitions(*keys)
+
+
+@contextmanager
+def sortable_splits(spark: SparkSession) -> Iterator[None]:
+    """Read files in pieces that a task can sort in memory, for a write that shuffles nothing."""
+    before = spark.conf.get(SPLIT_SETTING)
+    spark.conf.set(SPLIT_SETTING, min(spark._jconf.filesMaxPartitionBytes(), SORTABLE_SPLIT_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(SPLIT_SETTING, before)

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vendaval.distributed.lookup import probably_matching
+from vendaval.distributed.lookup import probably_matching, without
 from vendaval.sources.catalog import CatalogEntry
 from vendaval.sources.files import SharedPath
-from vendaval.sources.layout import BATCH_COLUMN, ORDER_COLUMN, TableDetails, cluster
+from vendaval.sources.layout import BATCH_COLUMN, COMPRESSED, ORDER_COLUMN, TableDetails, cluster
+from vendaval.sources.scratch import materialize
 from vendaval.sources.versions import CHANGES_FOLDER, Version
 
 VERSIONS_FOLDER = "_versions"
@@ -84,6 +85,10 @@ class Warehouse:
         """The rows and columns as they were first written, whatever has been upserted since."""
         return self._current(name).base_rows()
 
+    def read_changes(self, name: str) -> DataFrame | None:
+        """All upserted rows with their `batch_id`, or None if nothing has been upserted."""
+        return self._current(name).changed_rows()
+
     def read_history(self, name: str) -> DataFrame:
         """Every stored row, also those that upserts have superseded. This needs no join or sort."""
         version = self._current(name)
@@ -180,33 +185,49 @@ class Warehouse:
         else:
             self._write_changes(name, version, changed.where(F.col(column) != value), [])
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, *, shuffle: bool = True) -> None:
         """Add rows to the table in its own layout, creating it if needed."""
         if not self.has(name):
             self.replace(name, rows)
             return
         version = self._current(name)
         _abandon_killed_append(version)
-        version.details.writer(rows).parquet(version.folder, mode="append")
+        version.details.writer(rows, shuffle).parquet(version.folder, mode="append")
         self._refresh(name, version)
 
     def append_missing(
-        self, name: str, rows: DataFrame, key: str, within: Column | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: str,
+        within: Column | None = None,
+        *,
+        shuffle: bool = True,
     ) -> None:
         """Add the `missing` rows, so that repeating the call adds nothing."""
-        self.append(name, self.missing(name, rows, key, within))
+        self.append(name, self.missing(name, rows, key, within, shuffle=shuffle), shuffle=shuffle)
 
     def missing(
-        self, name: str, rows: DataFrame, key: str, within: Column | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: str,
+        within: Column | None = None,
+        *,
+        shuffle: bool = True,
     ) -> DataFrame:
         """The rows whose `key` the table lacks. They are read twice, and the table is not shuffled.
 
-        `within` narrows the search to the part of the table in which those keys can occur.
+        `within` narrows the search to the part of the table in which those keys can occur. Without
+        `shuffle`, a third read lets rows stay in their partitions unless their key may be stored.
         """
         if not self.has(name):
             return rows
         stored = self.read_history(name).where(F.lit(True) if within is None else within)
-        return rows.join(probably_matching(stored.select(key), rows, key), key, "left_anti")
+        seen = probably_matching(stored.select(key), rows, key)
+        if shuffle:
+            return rows.join(seen, key, "left_anti")
+        return without(rows, materialize(seen), [key])
 
     def append_batch(self, name: str, batch_id: int, rows: DataFrame) -> None:
         """Add rows under a `batch_id` column. A replayed batch replaces its earlier attempt."""
@@ -336,7 +357,7 @@ class Warehouse:
         **properties: object,
     ) -> None:
         folder = f"{prefix}{uuid4().hex[:12]}"
-        rows.write.parquet(f"{version.folder}/{CHANGES_FOLDER}/{folder}")
+        rows.write.options(**COMPRESSED).parquet(f"{version.folder}/{CHANGES_FOLDER}/{folder}")
         version.set_properties(changes=[*kept, folder], **properties)
         if self.namespace:
             self._entry(name).point_at(version)
