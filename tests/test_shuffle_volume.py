@@ -7,7 +7,8 @@ import pytest
 
 from tests.support import frame, message, sale, values
 from tests.test_costs import measuring
-from vendaval.plans import incremental
+from vendaval.operators import cleaning
+from vendaval.plans import incremental, layers
 from vendaval.plans.incremental import runs
 from vendaval.schema import FACT_TABLE
 
@@ -50,3 +51,12 @@ def test_messages_of_earlier_runs_are_not_shuffled_again(spark, warehouse):
     with shuffling_less_than(spark, 0.1):
         new = runs._not_taken(warehouse, "intake", feed, "message_id", 2)
     assert values(new, "message_id") == list(range(120, 200))
+
+
+def test_the_facts_behind_old_and_new_marts_take_one_shuffle(spark, warehouse, staged):
+    with shuffling_less_than(spark, 1.3):
+        old = layers.store_fact(warehouse, staged(*SALES, SALES[0]))
+        new = cleaning.build_merged_fact(staged(*SALES[:150]), staged(*SALES[148:]))
+        merged = values(new, "salesperson", "is_staged")
+    assert values(old, "salesperson") == SELLERS
+    assert merged == sorted((row["salesperson"], n < 150) for n, row in enumerate(SALES))

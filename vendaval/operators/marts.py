@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vendaval.frames import named
+from vendaval.frames import named, rows_of
 from vendaval.functions import money
 from vendaval.functions.dates import month_of, order_month
 from vendaval.schema import MONEY, PRODUCT_KEY
@@ -40,14 +40,11 @@ def sales_by(fact: DataFrame, grain: Sequence[str], measures: Sequence[str]) ->
     """The named SUMS and exact ORDER_COUNTS per group. The grain may include `order_month`.
 
     Lines are first combined per order. That spreads a large group over all tasks, shrinks a large
-    order before the shuffle, and serves any number of order counts without copying rows.
+    order before the shuffle, and serves any number of order counts in one pass.
     """
-    per_order = {
-        name: F.sum(SUMS[name][0]) if name in SUMS else F.bool_or(_counts(name)).cast("int")
-        for name in measures
-    }
-    orders = fact.groupBy(*grain_columns(grain), "order_id").agg(*named(per_order))
-    return add_up(orders, grain, measures)
+    amounts = {name: F.col(SUMS[name][0]) for name in measures if name in SUMS}
+    flags = {name: _counts(name) for name in measures if name not in SUMS}
+    return add_up(_orders_and_sums(fact, grain, flags, amounts), grain, measures)
 
 
 def sales_change(
@@ -58,17 +55,15 @@ def sales_change(
     Only groups with a line in just one of the two appear. `lines` must hold whole orders, so that a
     late line does not count its order a second time.
     """
-
-    def change(name: str) -> Column:
-        if name in SUMS:
-            return F.sum(F.col(SUMS[name][0]) * (now.cast("tinyint") - then.cast("tinyint")))
-        before, after = (F.bool_or(_counts(name) & moment).cast("int") for moment in (then, now))
-        return after - before
-
-    orders = lines.groupBy(*grain_columns(grain), "order_id").agg(
-        F.bool_or(then != now).alias("is_touched"), *(change(name).alias(name) for name in measures)
-    )
-    return add_up(orders.where("is_touched"), grain, measures)
+    sign = now.cast("tinyint") - then.cast("tinyint")
+    amounts = {name: F.col(SUMS[name][0]) * sign for name in measures if name in SUMS}
+    counts = [name for name in measures if name not in SUMS]
+    flags = {"is_touched": then != now}
+    for name in counts:
+        flags |= {name: _counts(name) & now, f"{name}_before": _counts(name) & then}
+    parts = _orders_and_sums(lines, grain, flags, amounts).where("is_touched = 1")
+    changes = parts.withColumns({name: F.col(name) - F.col(f"{name}_before") for name in counts})
+    return add_up(changes, grain, measures)
 
 
 def add_up(parts: DataFrame, grain: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -167,6 +162,32 @@ def summary_measures() -> dict[str, Column]:
     }
 
 
+def _orders_and_sums(
+    lines: DataFrame,
+    grain: Sequence[str],
+    flags: Mapping[str, Column],
+    amounts: Mapping[str, Column],
+) -> DataFrame:
+    """Per group and order, 1 for each flag that one of its lines has, else 0.
+
+    The amounts are booked under the group's null order, where each task adds them up before the
+    shuffle. That row has the flags of the group's lines as if they had no order id.
+    """
+    order_id = F.col("order_id")
+    entries = [{"order_id": order_id, **dict.fromkeys(amounts)}]
+    if amounts:
+        entries.append({"order_id": None, **amounts})
+    others = [name for name in lines.columns if name not in entries[0]]
+    return (
+        lines.select(*others, rows_of(entries))
+        .groupBy(*grain_columns(grain), order_id)
+        .agg(
+            *(F.bool_or(flag).cast("int").alias(name) for name, flag in flags.items()),
+            *(F.sum(name).alias(name) for name in amounts),
+        )
+    )
+
+
 def _counts(measure: str) -> Column:
     """Whether a line makes its order count towards one of the ORDER_COUNTS."""
     flag = ORDER_COUNTS[measure]

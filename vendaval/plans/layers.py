@@ -44,7 +44,7 @@ def store_fact(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     staging. That happens in the writing stage, the only one whose retried tasks count once.
     """
     raw_rows, tally = staging.count(), Observation()
-    typed = cleaning.type_rows(cleaning.distinct_records(staging))
+    typed = cleaning.type_rows(cleaning.distinct_records(staging, is_stored=True))
     counted = typed.hint("rebalance", *FACT_CLUSTERING).observe(tally, F.count("*").alias("rows"))
     fact = warehouse.replace(
         FACT_TABLE,
