@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from tests.support import frame, message, sale, values
+from tests.support import frame, message, sale, update, values
 from tests.test_costs import measuring
 from vendaval.operators import cleaning
 from vendaval.plans import incremental, layers
@@ -60,3 +60,12 @@ def test_the_facts_behind_old_and_new_marts_take_one_shuffle(spark, warehouse, s
         merged = values(new, "salesperson", "is_staged")
     assert values(old, "salesperson") == SELLERS
     assert merged == sorted((row["salesperson"], n < 150) for n, row in enumerate(SALES))
+
+
+def test_only_updated_lines_are_shuffled_to_change_and_read_the_fact(spark, warehouse, staged):
+    incremental.start_fact(warehouse, staged(*SALES))
+    returns = [update(n, "2025-01-09", order_id=f"{n:03}", returned="true") for n in range(20)]
+    with shuffling_less_than(spark, 0.5):
+        incremental.apply_status_updates(warehouse, frame(spark, "status_updates", returns))
+        found = values(warehouse.read(FACT_TABLE), "salesperson", "returned")
+    assert found == sorted((row["salesperson"], n < 20) for n, row in enumerate(SALES))

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vendaval.distributed.lookup import matching
-from vendaval.distributed.skew import lookup_join
+from vendaval.distributed.lookup import matching, sift
+from vendaval.distributed.skew import is_broadcast_size, lookup_join
 from vendaval.operators import cleaning, order_status
 from vendaval.operators.order_status import STATUS_FIELDS
 from vendaval.plans.incremental.fact_table import begin_load, line_history, require_whole
 from vendaval.schema import FACT_TABLE
+from vendaval.sources.layout import COMPRESSED
 from vendaval.sources.scratch import materialize
 from vendaval.sources.warehouse import Warehouse
 
@@ -28,12 +29,13 @@ def apply_status_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     warehouse.append_missing(UPDATE_LOG_TABLE, order_status.usable(typed), "update_id")
 
     orders = _orders_of(order_status.usable(typed))
-    lines = line_history(warehouse, orders).where(F.isnull("superseded_by"))
-    lines = materialize(lines.withColumns({f"old_{name}": F.col(name) for name in STATUS_FIELDS}))
-    _set_aside(warehouse, typed, lines)
+    statuses = materialize(orders.join(_logged_statuses(warehouse, orders), "order_id", "left"))
+    lines = line_history(warehouse, statuses).where(F.isnull("superseded_by"))
+    lines = lines.withColumns({f"old_{name}": F.col(name) for name in STATUS_FIELDS})
+    updated = materialize(_with_new_statuses(lines), COMPRESSED)
+    _set_aside(warehouse, typed, updated)
 
-    updated = _with_statuses(lines, _logged_statuses(warehouse, orders))
-    changed = materialize(updated.where(_status_differs("old")))
+    changed = updated.where(_status_differs("old"))
     if not changed.isEmpty():
         load_id = begin_load(warehouse, changed)
         rows = changed.withColumn("load_id", F.lit(load_id))
@@ -44,8 +46,15 @@ def with_logged_updates(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Fact rows that are about to be stored, with the updates that came before them applied."""
     if not warehouse.has(UPDATE_LOG_TABLE):
         return rows
-    rows = materialize(rows)
-    return _with_statuses(rows, _logged_statuses(warehouse, _orders_of(rows)))
+    statuses = materialize(_logged_statuses(warehouse, _orders_of(rows)))
+
+    def updated(part: DataFrame) -> DataFrame:
+        return _with_new_statuses(lookup_join(part, statuses, ["order_id"], "left"))[rows.columns]
+
+    if is_broadcast_size(statuses):
+        return updated(rows)
+    doubtful, others = sift(rows, statuses, ["order_id"])
+    return materialize(updated(doubtful), COMPRESSED).union(others)
 
 
 def was_changed() -> Column:
@@ -73,14 +82,12 @@ def _logged_statuses(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     """The winning `new_` status and flag of each of the orders."""
     updates = matching(warehouse.read(UPDATE_LOG_TABLE), orders, "order_id")
     winners = (F.col(field).alias(f"new_{field}") for field in STATUS_FIELDS)
-    return materialize(order_status.current_status(updates).select("order_id", *winners))
+    return order_status.current_status(updates).select("order_id", *winners)
 
 
-def _with_statuses(rows: DataFrame, statuses: DataFrame) -> DataFrame:
-    updated = lookup_join(rows, statuses, ["order_id"], "left").withColumns(
-        {field: F.coalesce(f"new_{field}", field) for field in STATUS_FIELDS}
-    )
-    return cleaning.recognize_revenue(updated).select(rows.columns)
+def _with_new_statuses(rows: DataFrame) -> DataFrame:
+    fields = {field: F.coalesce(f"new_{field}", field) for field in STATUS_FIELDS}
+    return cleaning.recognize_revenue(rows.withColumns(fields))
 
 
 def _status_differs(prefix: str) -> Column:

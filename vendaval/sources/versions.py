@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vendaval.distributed.lookup import without
 from vendaval.sources.files import SharedPath
 from vendaval.sources.layout import BATCH_COLUMN, TableDetails
 
@@ -67,7 +68,7 @@ class Version:
         key = self.properties()["key"]
         age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(BATCH_COLUMN)))
         newest = changed.withColumn("_age", age).where("_age = 1")
-        return base.join(changed, key, "left_anti").select(base.columns).union(newest[base.columns])
+        return without(base, changed, key).select(base.columns).union(newest[base.columns])
 
     def rows_sql(self) -> str | None:
         """`rows` as a statement for a catalog view, if the folder alone does not give them."""
