@@ -9,7 +9,7 @@ from tests.support import frame, message, sale, update, values
 from tests.test_costs import measuring
 from vendaval.operators import cleaning
 from vendaval.plans import incremental, layers
-from vendaval.plans.incremental import runs
+from vendaval.plans.incremental import fact_table, runs
 from vendaval.schema import FACT_TABLE
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -69,3 +69,14 @@ def test_only_updated_lines_are_shuffled_to_change_and_read_the_fact(spark, ware
         incremental.apply_status_updates(warehouse, frame(spark, "status_updates", returns))
         found = values(warehouse.read(FACT_TABLE), "salesperson", "returned")
     assert found == sorted((row["salesperson"], n < 20) for n, row in enumerate(SALES))
+
+
+def test_lines_that_never_changed_reach_the_marts_unshuffled(spark, warehouse, staged):
+    fact = incremental.start_fact(warehouse, staged(*SALES))
+    changed = fact.where("order_id = '000'").withColumn("load_id", fact.load_id + 1)
+    warehouse.upsert(FACT_TABLE, 1, changed, ["order_month", "record_hash"])
+    with shuffling_less_than(spark, 0.1):
+        lines = fact_table.loose_line_history(warehouse, staged(*SALES).select("order_id"))
+        found = values(lines, "order_id", "load_id", "superseded_by", "salesperson")
+    unchanged = [(row["order_id"], 0, None) for row in SALES[1:]]
+    assert [row[:3] for row in found] == [("000", 0, 1), ("000", 1, None), *unchanged]

@@ -14,11 +14,12 @@ from vendaval.plans.concurrent import run_together
 from vendaval.plans.incremental.fact_table import (
     in_months,
     last_load,
-    line_history,
+    loose_line_history,
     orders_since,
     read_fact,
 )
-from vendaval.schema import FACT_TABLE
+from vendaval.schema import FACT_TABLE, PRODUCT_KEY
+from vendaval.sources.layout import COMPRESSED
 from vendaval.sources.scratch import materialize
 from vendaval.sources.warehouse import Warehouse
 
@@ -64,13 +65,16 @@ def refresh_month(warehouse: Warehouse, month: date) -> None:
 
 
 def _lines_then_and_now(warehouse: Warehouse, load_id: int) -> DataFrame:
-    """The lines of the orders touched since a load, and if each `held` then and `holds` now."""
+    """The lines of the orders touched since a load, and if each `held` then and `holds` now.
+
+    Any other line among them is the same at both moments, and so moves no measure.
+    """
     until = F.col("superseded_by")
     held = (F.col("load_id") <= load_id) & (until.isNull() | (until > load_id))
-    lines = line_history(warehouse, orders_since(warehouse, load_id))
-    return materialize(
-        lines.select(*marts.MART_INPUTS, held.alias("held"), until.isNull().alias("holds"))
-    )
+    lines = loose_line_history(warehouse, orders_since(warehouse, load_id))
+    marked = lines.select(*marts.MART_INPUTS, held.alias("held"), until.isNull().alias("holds"))
+    # Lines of one group side by side let its names compress away in the shuffle of every mart.
+    return materialize(marked.sortWithinPartitions(*PRODUCT_KEY, "region", "channel"), COMPRESSED)
 
 
 def _change_groups(warehouse: Warehouse, mart: Mart, lines: DataFrame, load_id: int) -> DataFrame:
