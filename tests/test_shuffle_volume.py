@@ -5,11 +5,12 @@ from contextlib import contextmanager
 
 import pytest
 
-from tests.support import frame, message, sale, update, values
+from tests.support import frame, message, sale, update, values, write_inputs
 from tests.test_costs import measuring
 from vendaval.operators import cleaning
 from vendaval.plans import incremental, layers
 from vendaval.plans.incremental import fact_table, runs
+from vendaval.queries.updates import build_customer_dimension
 from vendaval.schema import FACT_TABLE
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -80,3 +81,11 @@ def test_lines_that_never_changed_reach_the_marts_unshuffled(spark, warehouse, s
         found = values(lines, "order_id", "load_id", "superseded_by", "salesperson")
     unchanged = [(row["order_id"], 0, None) for row in SALES[1:]]
     assert [row[:3] for row in found] == [("000", 0, 1), ("000", 1, None), *unchanged]
+
+
+def test_the_customer_dimension_shuffles_no_whole_sales(spark, tmp_path):
+    feed = [message(n, **row) for n, row in enumerate(SALES[148:])]
+    data_dir = write_inputs(tmp_path, stg_sales_raw=SALES[:150], sales_feed=feed)
+    with shuffling_less_than(spark, 0.2):
+        versions = values(build_customer_dimension(spark, data_dir), "version", "fact_rows")
+    assert versions == [(1, len(SALES))]
