@@ -89,3 +89,11 @@ def test_the_customer_dimension_shuffles_no_whole_sales(spark, tmp_path):
     with shuffling_less_than(spark, 0.2):
         versions = values(build_customer_dimension(spark, data_dir), "version", "fact_rows")
     assert versions == [(1, len(SALES))]
+
+
+def test_merging_shuffles_only_records_that_may_be_stored(spark, warehouse, staged):
+    incremental.start_fact(warehouse, staged(*SALES[:5]))
+    with shuffling_less_than(spark, 0.2):
+        incremental.merge_batch(warehouse, staged(*SALES, SALES[9], sale(quantity="dois")))
+    assert values(warehouse.read(FACT_TABLE), "salesperson") == SELLERS
+    assert values(warehouse.read(incremental.FEED_QUARANTINE_TABLE), "quantity") == ["dois"]
