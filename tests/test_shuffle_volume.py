@@ -10,6 +10,7 @@ from tests.test_costs import measuring
 from vendaval.operators import cleaning
 from vendaval.plans import incremental, layers
 from vendaval.plans.incremental import fact_table, runs
+from vendaval.queries.fact import export_fact_csv
 from vendaval.queries.updates import build_customer_dimension
 from vendaval.schema import FACT_TABLE
 
@@ -97,3 +98,10 @@ def test_merging_shuffles_only_records_that_may_be_stored(spark, warehouse, stag
         incremental.merge_batch(warehouse, staged(*SALES, SALES[9], sale(quantity="dois")))
     assert values(warehouse.read(FACT_TABLE), "salesperson") == SELLERS
     assert values(warehouse.read(incremental.FEED_QUARANTINE_TABLE), "quantity") == ["dois"]
+
+
+def test_an_export_shuffles_the_sales_once(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, stg_sales_raw=[*SALES, SALES[0]])
+    with shuffling_less_than(spark, 1.3):
+        exported = export_fact_csv(spark, data_dir)
+    assert values(exported, "salesperson") == SELLERS

@@ -12,6 +12,7 @@ from vendaval.queries.common import fact_rows, scratch_warehouse, staging
 from vendaval.schema import FACT_CLUSTERING, SALES_COLUMNS
 from vendaval.sources.catalog import scan_table
 from vendaval.sources.inputs import read_input
+from vendaval.sources.layout import COMPRESSED
 from vendaval.sources.scratch import materialize, scratch_folder
 
 
@@ -94,7 +95,7 @@ def fact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_fact_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the fact rows as monthly CSV folders and read them back without loss."""
-    fact = materialize(fact_rows(spark, data_dir))
+    fact = materialize(cleaning.build_fact(staging(spark, data_dir), is_stored=True), COMPRESSED)
     return publishing.export_fact(fact, scratch_folder(spark, "export"))
 
 
