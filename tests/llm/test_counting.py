@@ -50,7 +50,7 @@ def test_hashes_that_differ_only_in_their_low_bits_are_sorted_stably(key, size):
 def test_ngrams_meet_their_own_counts_in_one_shuffle_and_return_as_bytes(spark, capsys):
     repeats = {"once": 1, "twice": 2, "below": 254, "at": 255, "above": 256, "often": 70_000}
     text = " ".join(word for word, count in repeats.items() for _ in range(count))
-    chunks = counting.word_chunks(frame(spark, DOCUMENTS, [(1, text)]))
+    chunks = counting.word_chunks(frame(spark, DOCUMENTS, [(1, text)]).select("doc_id", "text"))
     buckets = counting.Buckets(3, 1, np.uint64)
     joined = buckets.self_join(buckets.explode(chunks, counting.word_hashes), min_count=2)
     joined.explain()
