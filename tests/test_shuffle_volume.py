@@ -2,12 +2,14 @@
 
 import random
 from contextlib import contextmanager
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame, message, sale, update, values, write_inputs
 from tests.test_costs import measuring
-from vendaval.operators import cleaning
+from vendaval.operators import cleaning, customers
 from vendaval.plans import incremental, layers
 from vendaval.plans.incremental import fact_table, runs
 from vendaval.queries.fact import export_fact_csv
@@ -92,6 +94,39 @@ def test_the_customer_dimension_shuffles_no_whole_sales(spark, tmp_path):
     assert versions == [(1, len(SALES))]
 
 
+def test_the_link_check_shuffles_sales_days_once(spark):
+    first, second = date(2024, 3, 5), date(2024, 3, 6)
+    days = [(name, day) for name in SELLERS for day in (first, second, second)]
+    fact = spark.createDataFrame([*days, ("undated", None)], "customer_id string, order_date date")
+    spans = [(name, first, None) for name in SELLERS[1:]]
+    versions = spark.createDataFrame(
+        [*spans, (SELLERS[0], first, second), (SELLERS[1], second, None)],
+        "customer_id string, valid_from date, valid_to date",
+    )
+    # The long ids move once with the days and once with the versions.
+    with shuffling_less_than(spark, 2.3):
+        found = values(customers.badly_linked_days(fact, versions))
+    assert found == [(SELLERS[0], second, 0), (SELLERS[1], second, 2), ("undated", None, 0)]
+
+
+def test_the_rows_of_a_single_upsert_are_read_unshuffled(spark, warehouse, staged):
+    warehouse.replace("sales", staged(sale(order_id="000"), sale(salesperson="z")))
+    warehouse.upsert("sales", 1, staged(*SALES), ["order_id"])
+    with shuffling_less_than(spark, 0.1):
+        found = values(warehouse.read("sales"), "salesperson")
+    assert found == [*SELLERS, "z"]
+
+
+def test_the_newest_upsert_wins_among_those_folded_into_one_folder(warehouse, staged):
+    rows = staged(sale(), sale(order_id="PED-2", state="SC"))
+    warehouse.replace("sales", rows, partition_by=["state"])
+    for batch in (1, 2):
+        moved = rows.withColumn("region", F.lit(f"r{batch}"))
+        warehouse.upsert("sales", batch, moved, ["order_id"])
+    warehouse.replace_partition("sales", "SC", rows.where("state = 'SC'"))
+    assert values(warehouse.read("sales"), "state", "region") == [("RS", "r2"), ("SC", "Sul")]
+
+
 def test_merging_shuffles_only_records_that_may_be_stored(spark, warehouse, staged):
     incremental.start_fact(warehouse, staged(*SALES[:5]))
     with shuffling_less_than(spark, 0.2):

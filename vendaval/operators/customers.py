@@ -108,8 +108,17 @@ def customer_versions(fact: DataFrame) -> DataFrame:
 
 
 def badly_linked_days(fact: DataFrame, versions: DataFrame) -> DataFrame:
-    """The days on which a customer bought but did not have exactly one of the `versions`."""
-    days = identified_sales(fact).select("customer_id", "order_date").distinct()
+    """The days on which a customer bought but did not have exactly one of the `versions`.
+
+    Days are gathered per customer, a set that the calendar bounds, so that one shuffle serves both
+    to make them distinct and to join them.
+    """
+    days = (
+        identified_sales(fact)
+        .groupBy("customer_id")
+        .agg(F.collect_set(F.struct("order_date")).alias("days"))
+        .select("customer_id", F.inline("days"))
+    )
     spans = versions.select(F.col("customer_id").alias("holder"), "valid_from", "valid_to")
     day, until = F.col("order_date"), F.col("valid_to")
     holds = (day >= F.col("valid_from")) & (until.isNull() | (day < until))

@@ -8,9 +8,12 @@ from vendaval.operators import customers
 from vendaval.operators.quality import CheckFailed
 from vendaval.plans.incremental.fact_table import CUSTOMER_TABLE, last_load, require_whole
 from vendaval.schema import FACT_TABLE
+from vendaval.sources.layout import sortable_shuffles
 from vendaval.sources.scratch import materialize
 from vendaval.sources.warehouse import Warehouse
 
+DESCRIPTION = "Each customer's name, region and state, with the days on which they held"
+
 
 def refresh_customers(warehouse: Warehouse) -> DataFrame:
     """Rewrite the versions of the customers in new loads, and check that every sale has one.
@@ -22,19 +25,21 @@ def refresh_customers(warehouse: Warehouse) -> DataFrame:
     fact, latest = warehouse.read_base(FACT_TABLE), last_load(warehouse)
     covered = warehouse.properties(CUSTOMER_TABLE).get("last_load")
     if covered is None:
-        warehouse.replace(
-            CUSTOMER_TABLE,
-            customers.customer_versions(fact),
-            description="Each customer's name, region and state, with the days on which they held",
-            properties={"last_load": latest},
-        )
+        with sortable_shuffles(fact):
+            warehouse.replace(
+                CUSTOMER_TABLE,
+                customers.customer_versions(fact),
+                description=DESCRIPTION,
+                properties={"last_load": latest},
+            )
     elif covered < latest:
         new_sales = customers.identified_sales(fact.where(F.col("load_id") > covered))
         sales = matching(
             fact, materialize(new_sales.select("customer_id").distinct()), "customer_id"
         )
         versions = customers.customer_versions(sales)
-        warehouse.upsert(CUSTOMER_TABLE, latest, versions, ["customer_id"], last_load=latest)
+        with sortable_shuffles(fact):
+            warehouse.upsert(CUSTOMER_TABLE, latest, versions, ["customer_id"], last_load=latest)
         warehouse.compact(CUSTOMER_TABLE)
 
     stored = warehouse.read(CUSTOMER_TABLE)

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +14,10 @@ ORDER_COLUMN = "saved_order"
 # Parquet options for tables, and for intermediate results that are about as large.
 COMPRESSED = {"compression": "zstd"}
 
+# A sale takes about 500 bytes in a sort, however well it is compressed elsewhere.
+SORTABLE_ROWS = 600_000
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+MERGING_SETTING = "spark.sql.adaptive.coalescePartitions.enabled"
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 # Sales take up to thirty times their stored size in a sort.
 SORTABLE_SPLIT_BYTES = 24 << 20
@@ -63,3 +68,21 @@ def sortable_splits(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(SPLIT_SETTING, before)
+
+
+@contextmanager
+def sortable_shuffles(stored: DataFrame) -> Iterator[None]:
+    """Shuffle `stored` into enough partitions for a task to sort its share in memory.
+
+    Spark would merge them by their compressed size, which can be a twentieth of what sorts take.
+    """
+    spark, needed = stored.sparkSession, ceil(stored.count() / SORTABLE_ROWS)
+    before = {name: spark.conf.get(name) for name in (PARTITIONS_SETTING, MERGING_SETTING)}
+    if needed > 1:
+        spark.conf.set(PARTITIONS_SETTING, max(needed, int(before[PARTITIONS_SETTING])))
+        spark.conf.set(MERGING_SETTING, False)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

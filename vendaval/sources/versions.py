@@ -65,9 +65,12 @@ class Version:
         base, changed = self.base_rows(), self.changed_rows()
         if changed is None:
             return base
-        key = self.properties()["key"]
+        properties = self.properties()
+        key, folders = properties["key"], properties["changes"]
+        # A folder named `<batch_id>-...` holds that batch alone, in which no row replaces another.
+        is_one_batch = len(folders) == 1 and "-" in folders[0]
         age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(BATCH_COLUMN)))
-        newest = changed.withColumn("_age", age).where("_age = 1")
+        newest = changed if is_one_batch else changed.withColumn("_age", age).where("_age = 1")
         return without(base, changed, key).select(base.columns).union(newest[base.columns])
 
     def rows_sql(self) -> str | None:
