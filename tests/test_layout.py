@@ -24,3 +24,21 @@ def test_customer_versions_are_sorted_in_pieces(spark, warehouse, staged, as_if_
     assert max(pq.read_metadata(file).num_rows for file in files) <= 60
     assert values(versions, "customer_id", "fact_rows") == [(buyer, 2) for buyer in buyers]
     assert [spark.conf.get(name) for name in settings] == before
+
+
+def test_small_files_with_many_sales_are_sorted_in_pieces(
+    spark, warehouse, tmp_path, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(layout, "SORTABLE_ROWS", 500)
+    monkeypatch.setattr(layout, "MIN_SPLIT_BYTES", 1)
+    orders, file = [f"{n:04}" for n in range(6_000)], tmp_path / "staging.parquet"
+    staging = arrow_table("stg_sales_raw", (sale(order_id=order) for order in orders))
+    pq.write_table(staging, file, row_group_size=250, write_statistics=False)
+    setting = spark.conf.get(layout.SPLIT_SETTING)
+
+    fact = incremental.start_fact(warehouse, spark.read.parquet(str(file)))
+
+    # All sales are of one month, so each task writes one file.
+    assert max(pq.read_metadata(f).num_rows for f in data_files(warehouse, FACT_TABLE)) <= 1_000
+    assert values(fact, "order_id") == orders
+    assert spark.conf.get(layout.SPLIT_SETTING) == setting

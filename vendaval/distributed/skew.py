@@ -7,6 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vendaval.frames import estimated_bytes
 from vendaval.session import shuffle_partitions
 from vendaval.sources.scratch import materialize
 
@@ -55,8 +56,7 @@ def with_group_totals(
 
 def is_broadcast_size(df: DataFrame) -> bool:
     """Whether the optimizer's size for `df` is within the session's broadcast threshold."""
-    threshold = df.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _salts_for_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:

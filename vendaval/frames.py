@@ -27,6 +27,11 @@ def evaluate_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return df.withColumns(dict(columns)).selectExpr("inline(array(struct(*)))")
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size for `df`, which for a stored table is that of its files."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def group_identical(df: DataFrame, *aggregates: Column, ignoring: Sequence[str] = ()) -> DataFrame:
     """One row per set of rows that are identical, `ignoring` some columns, with any aggregates.
 

@@ -41,7 +41,7 @@ def start_fact(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     within the files of the task that cleans them, and not shuffled.
     """
     mark_dependents_outdated(warehouse)
-    with sortable_splits(warehouse.spark):
+    with sortable_splits(staging):
         rows = _stored_rows(warehouse, cleaning.type_rows(_identified(staging, is_stored=True)))
         return warehouse.replace(
             FACT_TABLE,
@@ -70,7 +70,7 @@ def merge_batch(warehouse: Warehouse, messages: DataFrame) -> None:
         partial(append, FACT_TABLE, rows, "record_hash", in_batch_months),
         partial(append, FEED_QUARANTINE_TABLE, rejected, "record_hash"),
     ]
-    with sortable_splits(warehouse.spark):
+    with sortable_splits(inspected):
         run_together(warehouse.spark, steps)
 
 

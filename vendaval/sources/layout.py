@@ -5,9 +5,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
+from vendaval.frames import estimated_bytes
+
 BATCH_COLUMN = "batch_id"
 # A table with this column is read in its order, and without it.
 ORDER_COLUMN = "saved_order"
@@ -19,8 +21,9 @@ SORTABLE_ROWS = 600_000
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MERGING_SETTING = "spark.sql.adaptive.coalescePartitions.enabled"
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
-# Sales take up to thirty times their stored size in a sort.
+# The upper bound is for very long rows; the lower keeps tasks from becoming too many.
 SORTABLE_SPLIT_BYTES = 24 << 20
+MIN_SPLIT_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -60,10 +63,18 @@ def cluster(rows: DataFrame, keys: Sequence[str], shuffle: bool = True) -> DataF
 
 
 @contextmanager
-def sortable_splits(spark: SparkSession) -> Iterator[None]:
-    """Read files in pieces that a task can sort in memory, for a write that shuffles nothing."""
+def sortable_splits(stored: DataFrame) -> Iterator[None]:
+    """Read `stored` in pieces that a task can sort in memory, for a write that shuffles nothing.
+
+    Their size follows from its bytes per row. No piece can be less than a Parquet row group.
+    """
+    spark = stored.sparkSession
+    split = min(spark._jconf.filesMaxPartitionBytes(), SORTABLE_SPLIT_BYTES)
+    if (rows := stored.count()) > SORTABLE_ROWS:
+        fitting = estimated_bytes(stored) * SORTABLE_ROWS // rows
+        split = min(split, max(fitting, MIN_SPLIT_BYTES))
     before = spark.conf.get(SPLIT_SETTING)
-    spark.conf.set(SPLIT_SETTING, min(spark._jconf.filesMaxPartitionBytes(), SORTABLE_SPLIT_BYTES))
+    spark.conf.set(SPLIT_SETTING, split)
     try:
         yield
     finally:
