replace_marts_atomically: reuse the stored fact and mart totals

Symptom: Replacing the marts read 44.4M rows for 2.55M rows of staging and feed.
Evidence: Staging was cleaned for the old fact and again for the merged one, and a fact was added up 13 times: once per mart and attempt, although two marts have the same grain.
Fix: Compute each result once. The merge takes the stored fact and cleans only what the feed adds; a fact is added up once per grain, and both attempts write their marts from those totals.
Effect: at 1 GB of input CPU 2330 -> 1868 s, shuffle 6.80 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 5.50 -> 3.76 GB, longest task 41 -> 28 s, peak JVM execution memory of a task 437 -> 471 MB; at 6 GB of input CPU 11704 -> 8868 s, shuffle 40.19 -> 29.35 GB, spill 3.94 -> 2.68 GB, read 33.12 -> 22.53 GB, longest task 53 -> 54 s, peak JVM execution memory of a task 1007 -> 1074 MB; with hot keys, at 1 GB of input CPU 2412 -> 1716 s, shuffle 6.74 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 3.72 GB, longest task 44 -> 29 s, peak JVM execution memory of a task 437 -> 471 MB.

@@ -17,6 +17,7 @@ from vendaval.functions import money, parsing
 from vendaval.functions.text import normalize_case, normalize_text
 from vendaval.schema import LINE_MONEY, PAYMENT_STATUSES, SALES_COLUMNS
 from vendaval.session import once_per_application
+from vendaval.sources.scratch import materialize
 
 Parser = Callable[[Column], Column]
 Rule = Callable[[Column], Column]
@@ -66,8 +67,14 @@ def build_fact(raw: DataFrame, *, is_stored: bool = False) -> DataFrame:
     )
 
 
-def build_merged_fact(staging: DataFrame, feed: DataFrame) -> DataFrame:
-    """The fact rows of two stored sources; `is_staged` marks those that staging alone gives."""
+def build_merged_fact(
+    staging: DataFrame, feed: DataFrame, staged_fact: DataFrame | None = None
+) -> DataFrame:
+    """The fact rows of two stored sources; `is_staged` marks those that staging alone gives.
+
+    Given the `staged_fact` already stored from this staging, only the records that the feed adds
+    are cleaned. They are stored too, so the result can be read again without being recomputed.
+    """
     records = union_all(
         source.select(*SALES_COLUMNS, F.lit(is_staged).alias("is_staged"))
         for source, is_staged in ((staging, True), (feed, False))
@@ -75,7 +82,10 @@ def build_merged_fact(staging: DataFrame, feed: DataFrame) -> DataFrame:
     is_staged = F.bool_or("is_staged").alias("is_staged")
     repeats, singles = sift_repeats(records, SALES_COLUMNS)
     merged = group_identical(repeats, is_staged, ignoring=["is_staged"]).unionByName(singles)
-    return to_fact_rows(type_rows(merged))
+    if staged_fact is None:
+        return to_fact_rows(type_rows(merged))
+    added = materialize(to_fact_rows(type_rows(merged.where("NOT is_staged"))))
+    return added.unionByName(staged_fact.withColumn("is_staged", F.lit(True)))
 
 
 def distinct_records(raw: DataFrame, *, is_stored: bool = False) -> DataFrame:

@@ -11,6 +11,9 @@ from vendaval.functions import money
 from vendaval.functions.dates import month_of, order_month
 from vendaval.schema import MONEY, PRODUCT_KEY
 
+# Results of `sales_by` for one fact, by grain.
+GrainTotals = Mapping[tuple[str, ...], DataFrame]
+
 # Measures that add up a fact column: the column and the type of the sum.
 SUMS = {
     "net_revenue": ("net_revenue", MONEY),
@@ -100,7 +103,10 @@ class Mart:
         """The columns that are sums or counts."""
         return [name for name in self.columns if name not in self.ratios]
 
-    def build(self, fact: DataFrame) -> DataFrame:
+    def build(self, fact: DataFrame, totals: GrainTotals | None = None) -> DataFrame:
+        """The mart's rows. The fact is read only if its `totals` lack this grain."""
+        if totals and self.grain in totals:
+            return self.with_ratios(totals[self.grain])
         return self.with_ratios(sales_by(fact, self.grain, self.measures))
 
     def with_ratios(self, measured: DataFrame) -> DataFrame:

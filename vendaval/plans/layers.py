@@ -4,6 +4,7 @@ Each step can also be run alone. Steps that report return their results by name,
 report order; `concurrent.save_results` stores them.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from vendaval.frames import named
 from vendaval.functions.parsing import parse_integer
 from vendaval.operators import cleaning, marts, profiling, quality, reconciliation, reports
-from vendaval.operators.marts import MARTS, Mart
+from vendaval.operators.marts import MARTS, GrainTotals, Mart
 from vendaval.operators.quality import NO_EXPECTATIONS, CheckFailed, ExpectedCounts
 from vendaval.plans.concurrent import run_together
 from vendaval.schema import FACT_CLUSTERING, FACT_TABLE, STAGING_TABLE
+from vendaval.sources.scratch import materialize
 from vendaval.sources.warehouse import Warehouse
 
 FACT_DESCRIPTION = "Clean, typed sales lines with net and recognized revenue"
@@ -99,23 +101,47 @@ def quality_report(
     }
 
 
-def store_mart(warehouse: Warehouse, mart: Mart, fact: DataFrame, **notes: object) -> DataFrame:
+def grain_totals(fact: DataFrame, chosen: Sequence[Mart] = MARTS) -> GrainTotals:
+    """Add up the fact once per grain of the marts, and store the totals to build them from."""
+
+    def stored_totals(grain: tuple[str, ...]) -> DataFrame:
+        measures = {name for mart in chosen if mart.grain == grain for name in mart.measures}
+        return materialize(marts.sales_by(fact, grain, sorted(measures)))
+
+    grains = sorted({mart.grain for mart in chosen})
+    steps = (partial(stored_totals, grain) for grain in grains)
+    return dict(zip(grains, run_together(fact.sparkSession, steps)))
+
+
+def store_mart(
+    warehouse: Warehouse,
+    mart: Mart,
+    fact: DataFrame,
+    totals: GrainTotals | None = None,
+    **notes: object,
+) -> DataFrame:
     """Create or fully replace one mart, with any `notes` as its properties."""
-    rows = mart.build(fact)
+    rows = mart.build(fact, totals)
     return warehouse.replace(mart.name, rows, description=mart.description, properties=notes)
 
 
 def store_marts(warehouse: Warehouse, chosen: Sequence[Mart] = MARTS) -> dict[str, DataFrame]:
-    """Create or fully replace the marts, all from the same stored fact table."""
-    fact = warehouse.read(FACT_TABLE)
-    steps = (partial(store_mart, warehouse, mart, fact) for mart in chosen)
+    """Create or fully replace the marts, reading the same stored fact table once per grain."""
+    fact, grains = warehouse.read(FACT_TABLE), Counter(mart.grain for mart in chosen)
+    shared = grain_totals(fact, [mart for mart in chosen if grains[mart.grain] > 1])
+    steps = (partial(store_mart, warehouse, mart, fact, shared) for mart in chosen)
     return dict(zip((mart.name for mart in chosen), run_together(warehouse.spark, steps)))
 
 
-def replace_marts_in_turn(warehouse: Warehouse, fact: DataFrame) -> None:
-    """Replace the marts one by one, so that a failure leaves that mart and all later ones old."""
+def replace_marts_in_turn(
+    warehouse: Warehouse, fact: DataFrame, totals: GrainTotals | None = None
+) -> None:
+    """Replace the marts one by one, so that a failure leaves that mart and all later ones old.
+
+    Given the fact's `grain_totals`, another attempt repeats only the writes.
+    """
     for mart in MARTS:
-        store_mart(warehouse, mart, fact)
+        store_mart(warehouse, mart, fact, totals)
 
 
 def read_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
